@@ -1,0 +1,26 @@
+"""The scoring rules as functions that analysts call by name from SQL text."""
+
+from pyspark.sql import SparkSession
+
+from airstrata.columns import POLLUTANTS
+from airstrata.functions import scoring, text
+
+
+def register_functions(spark: SparkSession) -> None:
+    """Create the temporary SQL functions below. Spark inlines them into the calling plan.
+
+    ``prominent_index``, ``three_sub_index_criteria`` and ``air_quality_index`` take
+    (pm25, pm10, so2, no2, nh3, co, o3), round fractions and count null as 0.
+    ``get_int`` converts a text value and fails on junk; ``try_get_int`` gives null instead.
+    """
+    levels = ", ".join(f"{pollutant.prefix} DECIMAL(18,0)" for pollutant in POLLUTANTS)
+    values = [f"coalesce(CAST({pollutant.prefix} AS BIGINT), 0L)" for pollutant in POLLUTANTS]
+    definitions = {
+        f"prominent_index({levels}) RETURNS STRING": scoring.prominent_pollutant(values),
+        f"three_sub_index_criteria({levels}) RETURNS BIGINT": scoring.sub_index_count(values),
+        f"air_quality_index({levels}) RETURNS BIGINT": scoring.aqi(values),
+        "get_int(value STRING) RETURNS BIGINT": text.to_integer("value", strict=True),
+        "try_get_int(value STRING) RETURNS BIGINT": text.to_integer("value"),
+    }
+    for signature, body in definitions.items():
+        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURN {body}")

@@ -1,0 +1,32 @@
+"""Views of the silver tables that reports, models and streams start from."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from airstrata.columns import STATION
+from airstrata.functions import clock, scoring, text
+
+
+def with_spaced_state(records: DataFrame) -> DataFrame:
+    return records.withColumn("state", F.expr(text.spaced("state")))
+
+
+def usable(records: DataFrame) -> DataFrame:
+    """The records of a known pollutant whose average is a numeral."""
+    is_usable = f"{text.is_known_code('pollutant_id')} AND {text.is_numeral('pollutant_avg')}"
+    return with_spaced_state(records.where(is_usable))
+
+
+def scored(hours: DataFrame) -> DataFrame:
+    """The station hours that earn an AQI, with it in ``aqi``."""
+    return hours.where(scoring.is_scored()).selectExpr("*", f"{scoring.highest()} AS aqi")
+
+
+def hourly_aqi(scored_hours: DataFrame) -> DataFrame:
+    """Each station's greatest ``aqi`` per ``hour`` number.
+
+    However many rows a station has, this leaves it at most 8,784 a year, so that a
+    window over one station's history is of bounded size.
+    """
+    by_hour = scored_hours.groupBy(*STATION, F.expr(clock.hour_number()).alias("hour"))
+    return by_hour.agg(F.max("aqi").alias("aqi"))
