@@ -123,6 +123,10 @@ class Warehouse:
             time=None,
         )
 
+    def tables(self) -> dict[str, Table]:
+        """The tables above, by name."""
+        return {name: value for name, value in vars(self).items() if isinstance(value, Table)}
+
     def table(
         self,
         name: str,

@@ -1,17 +1,21 @@
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame
 
 from airstrata.session import local_session
 from airstrata.sources.stage import Stage
+from airstrata.sources.table import Table
 from airstrata.sources.warehouse import Warehouse
 from tests import odd_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = local_session(8, {"spark.driver.memory": "4g"})
+def spark(tmp_path_factory):
+    catalog_dir = str(tmp_path_factory.mktemp("catalog"))
+    session = local_session(8, {"spark.driver.memory": "4g", "spark.sql.warehouse.dir": catalog_dir})
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -55,9 +59,45 @@ def settings(spark):
 
     def change(values: dict[str, str]) -> None:
         for key, value in values.items():
-            before.setdefault(key, spark.conf.get(key))
+            before.setdefault(key, spark.conf.get(key, None))
             spark.conf.set(key, value)
 
     yield change
     for key, value in before.items():
-        spark.conf.set(key, value)
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
+
+
+@pytest.fixture
+def fail_writes(monkeypatch):
+    """A block that must die when it comes to write the given table, as if it were killed."""
+
+    @contextmanager
+    def failing(victim: Table):
+        write = Table._write
+
+        def write_or_die(table: Table, *arguments):
+            if table.path == victim.path:
+                raise RuntimeError("killed by the test")
+            return write(table, *arguments)
+
+        with monkeypatch.context() as patch:
+            patch.setattr(Table, "_write", write_or_die)
+            with pytest.raises(Exception, match="killed by the test"):
+                yield
+
+    return failing
+
+
+@pytest.fixture
+def inbox(spark, tmp_path):
+    """A function that delivers rows to one folder, and returns the stream of that folder."""
+    folder = str(tmp_path / "inbox")
+
+    def deliver(rows: DataFrame) -> DataFrame:
+        rows.coalesce(1).write.mode("append").parquet(folder)
+        return spark.readStream.schema(rows.schema).parquet(folder)
+
+    return deliver

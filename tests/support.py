@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airstrata.columns import AVERAGES, TIME
 from airstrata.sources.inputs import SCHEMAS
+from airstrata.sources.warehouse import Warehouse
 
 NOON = datetime(2024, 1, 2, 12)
 SITE = {"country": "Norland", "state": "East_Coast", "city": "Avon", "station": "Mill"}
@@ -106,5 +107,14 @@ def plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def contents(warehouse: Warehouse) -> dict[str, list[tuple]]:
+    """The rows of the silver and gold tables, less what depends on when files were loaded."""
+    return {
+        name: values(table.read().drop("raw_id", "_copy_data_ts"))
+        for name, table in warehouse.tables().items()
+        if Path(table.path).parent.name in ("silver", "gold") and name != "restatements"
+    }
+
+
 def stored_files(folder: str) -> set[Path]:
     return set(Path(folder).rglob("*.parquet"))
