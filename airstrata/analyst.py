@@ -2,13 +2,11 @@
 
 from pyspark.sql import functions as F
 
-from airstrata.functions.named import register_functions
+from airstrata.functions.sql_functions import register_functions
 from airstrata.layers import bronze
 from airstrata.sources.stage import Stage
 from airstrata.sources.warehouse import Warehouse
 
-_AS_VARIANT = "try_parse_json(json_data)"
-
 
 def attach(warehouse: Warehouse, stage: Stage | None = None) -> None:
     """Register every table under its name, the scoring functions, and the stage as ``stage``.
@@ -21,6 +19,6 @@ def attach(warehouse: Warehouse, stage: Stage | None = None) -> None:
         views["stage"] = bronze.envelopes(stage.read())
     for name, rows in views.items():
         if "json_data" in rows.columns:
-            rows = rows.withColumn("json_data", F.expr(_AS_VARIANT))
+            rows = rows.withColumn("json_data", F.try_parse_json("json_data"))
         rows.createOrReplaceTempView(name)
     register_functions(warehouse.spark)

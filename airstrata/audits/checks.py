@@ -5,12 +5,16 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airstrata.functions import clock
 
-def daily_report(counts: DataFrame, checked: str, checks: Iterable[str]) -> DataFrame:
-    """One row per ``reading_day`` and check, from partial counts with a column per check."""
-    names = list(checks)
-    totals = counts.groupBy("reading_day").agg(
-        *(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in (checked, *names))
-    )
-    rows = totals.unpivot(["reading_day", checked], names, "check_name", "failing")
+
+def daily_totals(counts: DataFrame, names: Iterable[str]) -> DataFrame:
+    """The sums of the named columns per ``reading_day``."""
+    days = counts.groupBy(clock.day().alias("reading_day"))
+    return days.agg(*(F.sum(name).alias(name) for name in names))
+
+
+def one_row_per_check(days: DataFrame, checked: str) -> DataFrame:
+    """Turn a column per check into rows of ``check_name`` and ``failing``, beside ``checked``."""
+    rows = days.unpivot(["reading_day", checked], None, "check_name", "failing")
     return rows.select("reading_day", "check_name", checked, "failing")

@@ -5,43 +5,62 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airstrata.audits.checks import daily_report
-from airstrata.columns import AUDIT, PLACE, POINT, READING, RECENCY, TIME
+from airstrata.audits.checks import daily_totals, one_row_per_check
+from airstrata.columns import AUDIT, PLACE, POINT, RECENCY, TIME
 from airstrata.functions import clock, documents, text
+from airstrata.functions.base import any_of, named, stacked
 from airstrata.layers import silver
 from airstrata.operators.quantiles import exact_percentiles
 
 
 def quality_report(raw: DataFrame) -> DataFrame:
-    """Per reading day and check, how many of the day's documents fail it."""
-    lacks_audit = " OR ".join(f"{column} IS NULL" for column in AUDIT)
-    per_time = raw.groupBy(TIME).agg(
-        F.count("*").alias("documents"),
-        F.expr(f"count_if(record_count != {documents.record_count('json_data')}) AS total_mismatch"),
-        F.expr("count(*) - 1 AS superseded"),
-        F.expr(f"count_if({lacks_audit}) AS missing_audit"),
-        F.count("_stg_file_md5").alias("repeated_content"),
-        F.count("_stg_file_name").alias("repeated_name"),
+    """Per reading day and check, how many of the day's documents fail it.
+
+    A document fails if its stated total isn't its number of records, if another replaces
+    it, if an audit column is null, or if an earlier row has the same checksum or name.
+    """
+    counts = {
+        "documents": F.count("*"),
+        "total_mismatch": F.count_if(F.col("record_count") != documents.record_count("json_data")),
+        "superseded": F.count("*") - 1,
+        "missing_audit": F.count_if(any_of(map(F.isnull, AUDIT))),
+    }
+    days = daily_totals(raw.groupBy(TIME).agg(*named(counts)), counts)
+    with_repeats = (
+        days.join(_daily_repeats(raw, "_stg_file_md5", "repeated_content"), "reading_day", "left")
+        .join(_daily_repeats(raw, "_stg_file_name", "repeated_name"), "reading_day", "left")
+        .fillna(0)
     )
-    counts, checks = per_time, per_time.columns[2:]
-    # Every row with a checksum or name was counted as a repeat; take back each first one.
-    for check, column in (("repeated_content", "_stg_file_md5"), ("repeated_name", "_stg_file_name")):
-        firsts = raw.where(f"{column} IS NOT NULL").groupBy(column).agg(F.min_by(TIME, "id").alias(TIME))
-        counts = counts.unionByName(firsts.selectExpr(TIME, f"-1L AS {check}"), allowMissingColumns=True)
-    return daily_report(counts.withColumn("reading_day", F.expr(clock.day())), "documents", checks)
+    return one_row_per_check(with_repeats, "documents")
+
+
+def _daily_repeats(raw: DataFrame, column: str, name: str) -> DataFrame:
+    """Per day, the rows whose value in ``column`` a row with a smaller id has too.
+
+    That is all rows less the first of each value, which needs no ranking of the copies.
+    """
+    rows = raw.where(F.isnotnull(column)).withColumn("reading_day", clock.day())
+    firsts = rows.groupBy(column).agg(F.min_by("reading_day", "id").alias("reading_day"))
+    new = firsts.groupBy("reading_day").agg(F.count("*").alias("new"))
+    days = rows.groupBy("reading_day").count().join(new, "reading_day", "left")
+    return days.select("reading_day", F.expr("count - coalesce(new, 0)").alias(name))
 
 
 def load_lag_by_day(raw: DataFrame, target: timedelta) -> DataFrame:
-    """Per day, how long reading times took to first reach the raw table."""
-    times = raw.groupBy(TIME).agg(F.min("_copy_data_ts").alias("copied"), F.count("*").alias("loads"))
-    lags = times.selectExpr(
-        f"{clock.day()} AS reading_day", f"{clock.seconds_between(TIME, 'copied')} AS lag", "loads"
+    """Per day, how long reading times took to first reach the raw table.
+
+    A time none of whose rows has a copy time has no lag.
+    """
+    lags = raw.groupBy(TIME).agg(
+        clock.day().alias("reading_day"),
+        clock.seconds_between(TIME, F.min("_copy_data_ts")).alias("lag"),
+        F.count("*").alias("loads"),
     )
     days = lags.groupBy("reading_day").agg(
         F.count("*").alias("reading_times"),
-        F.expr("count_if(lag IS NULL) AS without_lag"),
-        F.expr(f"count_if(lag > {int(target.total_seconds())}) AS over_target"),
-        F.expr("count_if(loads > 1) AS resent_times"),
+        F.count_if(F.isnull("lag")).alias("without_lag"),
+        F.count_if(F.col("lag") > target.total_seconds()).alias("over_target"),
+        F.count_if(F.col("loads") > 1).alias("resent_times"),
     )
     percents = {"median_lag_seconds": 50, "max_lag_seconds": 100}
     spread = exact_percentiles(lags.where("lag IS NOT NULL"), ["reading_day"], "lag", percents)
@@ -49,16 +68,18 @@ def load_lag_by_day(raw: DataFrame, target: timedelta) -> DataFrame:
 
 
 def record_time_mismatches(raw: DataFrame) -> DataFrame:
-    """The documents with a record whose own update time is unreadable or another one."""
-    records = documents.records("json_data", ["last_update"])
-    updates = raw.selectExpr("id", TIME, f"inline({records})").selectExpr(
-        "id", TIME, f"{clock.feed_time('last_update')} AS updated"
-    )
+    """The documents with a record whose own update time is unreadable or another one.
+
+    Silver files every record under its document's reading time, so these end up in the
+    wrong hour.
+    """
+    records = raw.select("id", TIME, F.inline(documents.records("json_data", ["last_update"])))
+    updates = records.withColumn("updated", clock.feed_time("last_update"))
     per_document = updates.groupBy("id", TIME).agg(
         F.count("*").alias("records"),
-        F.expr(f"count_if(updated < {TIME}) AS earlier"),
-        F.expr(f"count_if(updated > {TIME}) AS later"),
-        F.expr("count_if(updated IS NULL) AS unreadable"),
+        F.count_if(F.col("updated") < F.col(TIME)).alias("earlier"),
+        F.count_if(F.col("updated") > F.col(TIME)).alias("later"),
+        F.count_if(F.isnull("updated")).alias("unreadable"),
         F.min("updated").alias("oldest_update"),
     )
     return per_document.where("earlier + later + unreadable > 0")
@@ -66,14 +87,16 @@ def record_time_mismatches(raw: DataFrame) -> DataFrame:
 
 def schema_drift(raw: DataFrame) -> DataFrame:
     """The fields and JSON types that the records of each feed version carry."""
-    objects = "try_variant_get(try_parse_json(json_data), '$.records', 'ARRAY<MAP<STRING, VARIANT>>')"
     document = ("id", TIME, "json_version")
-    fields = (
-        raw.selectExpr(*document, f"explode({objects}) AS record")
-        .selectExpr(*document, "explode(record) AS (field_name, value)")
-        .selectExpr(*document, "field_name", f"{documents.json_type('value')} AS json_type")
+    objects = F.try_variant_get(
+        F.try_parse_json("json_data"), "$.records", "ARRAY<MAP<STRING, VARIANT>>"
+    )
+    per_document = (
+        raw.select(*document, F.explode(objects).alias("record"))
+        .select(*document, F.explode("record").alias("field_name", "value"))
+        .groupBy(*document, "field_name", documents.json_type("value").alias("json_type"))
+        .count()
     )
-    per_document = fields.groupBy(*document, "field_name", "json_type").count()
     return per_document.groupBy("json_version", "field_name", "json_type").agg(
         F.sum("count").alias("records"),
         F.count("*").alias("documents"),
@@ -86,7 +109,7 @@ def bad_fields(raw: DataFrame) -> DataFrame:
     """Each field of a current document that a strict refresh could fail on.
 
     ``record_index`` is the record's place in its document, and ``record`` the whole
-    record as JSON text.
+    record as JSON text, so that the source can find and correct it.
     """
     is_bad = {
         **{axis: text.is_bad_coordinate(axis) for axis in POINT},
@@ -94,42 +117,48 @@ def bad_fields(raw: DataFrame) -> DataFrame:
     }
     document = ("raw_id", TIME, "_stg_file_name")
     current = silver.newest_documents(raw).withColumnRenamed("id", "raw_id")
-    records = silver.text_records(current, list(is_bad), *document, "json_data")
-    findings = ", ".join(
-        f"IF({bad}, struct('{name}' AS field_name, {name} AS field_text), NULL)"
-        for name, bad in is_bad.items()
+    whole = F.try_variant_get(F.try_parse_json("json_data"), "$.records", "ARRAY<VARIANT>")
+    records = silver.text_records(
+        current.withColumn("whole", whole), list(is_bad), *document, "whole"
     )
-    whole = "to_json(try_variant_get(try_parse_json(json_data), concat('$.records[', record_index, ']')))"
-    return records.where(" OR ".join(is_bad.values())).selectExpr(
-        *document,
-        "CAST(record_index AS BIGINT) AS record_index",
-        f"inline(array_compact(array({findings})))",
-        f"{whole} AS record",
+    findings = ((F.lit(name), name, bad) for name, bad in is_bad.items())
+    return (
+        records.where(any_of(is_bad.values()))
+        .withColumn("record", F.expr("to_json(get(whole, record_index))"))
+        .select(
+            *document,
+            "record_index",
+            stacked(findings, "field_name", "field_text", "is_bad"),
+            "record",
+        )
+        .where("is_bad")
+        .drop("is_bad")
     )
 
 
 def reconciliation(raw: DataFrame) -> DataFrame:
-    """Per reading time, what becomes of its records on the way to the silver tables."""
-    sized = raw.selectExpr(
-        TIME, *RECENCY, "record_count", f"{documents.record_count('json_data')} AS records"
-    )
+    """Per reading time, what becomes of its records on the way to the silver tables.
+
+    Records are superseded with their document, rejected for their coordinates, unmapped
+    for their pollutant code, or transposed into ``station_rows``.
+    """
+    sized = raw.withColumn("records", documents.record_count("json_data"))
     bronze = sized.groupBy(TIME).agg(
         F.count("*").alias("documents"),
         F.sum("records").alias("all_records"),
         F.max(F.struct(*RECENCY, "record_count", "records")).alias("winner"),
     )
-    per_place = (
-        silver.flatten(silver.newest_documents(raw), fields=READING[:1])
-        .groupBy(TIME, "is_bad", *PLACE)
-        .agg(
-            F.count("*").alias("records"),
-            F.expr(f"count_if(NOT {text.is_known_code('pollutant_id')}) AS unmapped"),
-        )
+    records = silver.flatten(silver.newest_documents(raw), fields=["pollutant_id"])
+    is_bad = F.col("is_bad")
+    per_place = records.groupBy(TIME, *PLACE).agg(
+        F.count_if(is_bad).alias("rejected"),
+        F.count_if(~is_bad & ~text.is_known_code("pollutant_id")).alias("unmapped"),
+        F.bool_or(~is_bad).alias("has_row"),
     )
     flattened = per_place.groupBy(TIME).agg(
-        F.expr("sum(IF(is_bad, records, 0)) AS rejected_records"),
-        F.expr("sum(IF(is_bad, 0, unmapped)) AS unmapped_records"),
-        F.expr("count_if(NOT is_bad) AS station_rows"),
+        F.sum("rejected").alias("rejected_records"),
+        F.sum("unmapped").alias("unmapped_records"),
+        F.count_if("has_row").alias("station_rows"),
     )
     return bronze.join(flattened, TIME, "left").selectExpr(
         TIME,
@@ -137,5 +166,7 @@ def reconciliation(raw: DataFrame) -> DataFrame:
         "all_records - winner.records AS superseded_records",
         "winner.record_count AS declared_records",
         "winner.records AS found_records",
-        *(f"coalesce({count}, 0) AS {count}" for count in flattened.columns[1:]),
+        "coalesce(rejected_records, 0) AS rejected_records",
+        "coalesce(unmapped_records, 0) AS unmapped_records",
+        "coalesce(station_rows, 0) AS station_rows",
     )

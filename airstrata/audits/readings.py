@@ -1,89 +1,103 @@
 """Checks of the flattened pollutant readings."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airstrata.audits.checks import daily_report
+from airstrata.audits.checks import daily_totals, one_row_per_check
 from airstrata.columns import CODES, PLACE, STATION, TIME
 from airstrata.functions import clock, text
-from airstrata.layers.readings import with_spaced_state
+from airstrata.functions.base import any_of, named, stacked
+from airstrata.layers.views import with_spaced_state
+from airstrata.operators.joins import broadcast_if_small
 
+# A feed should send one record for each of these.
 _READING_KEY = (TIME, *PLACE, "pollutant_id")
 
 
 def quality_report(readings: DataFrame) -> DataFrame:
     """Per reading day and check, how many of the day's readings fail it."""
-    checks = {
-        "unknown_pollutant": f"NOT {text.is_known_code('pollutant_id')}",
-        "missing_average": text.is_missing("pollutant_avg"),
-        "bad_average": f"average IS NULL AND NOT {text.is_missing('pollutant_avg')}",
-        "negative_average": "average < 0",
-        "bad_range": "low IS NOT NULL AND high IS NOT NULL AND average NOT BETWEEN low AND high",
-        "missing_location": " OR ".join(f"{column} IS NULL" for column in PLACE),
-    }
-    numbers = readings.selectExpr(
-        "*",
-        f"{text.number('pollutant_min')} AS low",
-        f"{text.number('pollutant_avg')} AS average",
-        f"{text.number('pollutant_max')} AS high",
-    )
-    per_reading = numbers.groupBy(*_READING_KEY).agg(
-        F.count("*").alias("readings"),
-        *(F.expr(f"count_if({fails}) AS {name}") for name, fails in checks.items()),
-        F.expr("count(*) - 1 AS repeated_reading"),
+    numbers = readings.withColumns(
+        {
+            "low": text.number("pollutant_min"),
+            "average": text.number("pollutant_avg"),
+            "high": text.number("pollutant_max"),
+        }
     )
-    counts = per_reading.withColumn("reading_day", F.expr(clock.day()))
-    return daily_report(counts, "readings", [*checks, "repeated_reading"])
+    low, average, high = F.col("low"), F.col("average"), F.col("high")
+    is_missing = text.is_missing("pollutant_avg")
+    counts = {
+        "readings": F.count("*"),
+        "unknown_pollutant": F.count_if(~text.is_known_code("pollutant_id")),
+        "missing_average": F.count_if(is_missing),
+        "bad_average": F.count_if(average.isNull() & ~is_missing),
+        "negative_average": F.count_if(average < 0),
+        "bad_range": F.count_if(low.isNotNull() & high.isNotNull() & ~average.between(low, high)),
+        "missing_location": F.count_if(any_of(map(F.isnull, PLACE))),
+        "repeated_reading": F.count("*") - 1,
+    }
+    per_reading = numbers.groupBy(*_READING_KEY).agg(*named(counts))
+    return one_row_per_check(daily_totals(per_reading, counts), "readings")
 
 
 def value_conflicts(readings: DataFrame) -> DataFrame:
-    """Readings sent with several values; ``misleading`` if silver's choice isn't the greatest."""
-    per_text = readings.groupBy(*_READING_KEY, "pollutant_avg").count()
+    """Readings sent with several values; ``misleading`` if silver's choice isn't the greatest.
+
+    Few readings are sent twice at all. A first pass finds those by shuffling one hash per
+    row, and only their rows are then compared in full, so a collision changes nothing.
+    """
+    hashed = readings.withColumn("key_hash", F.xxhash64(*_READING_KEY))
+    repeated = hashed.groupBy("key_hash").count().where("count > 1").select("key_hash")
+    candidates = hashed.join(broadcast_if_small(repeated), "key_hash", "left_semi")
+
+    per_text = candidates.groupBy(*_READING_KEY, "pollutant_avg").count()
     choices = per_text.groupBy(*_READING_KEY).agg(
         F.sum("count").alias("readings"),
         F.count("pollutant_avg").alias("texts"),
         F.max("pollutant_avg").alias("text_choice"),
-        F.expr(f"max({text.number('pollutant_avg')}) AS number_choice"),
-    )
-    return choices.where("texts > 1").selectExpr(
-        "*",
-        f"number_choice IS NOT NULL AND NOT {text.number('text_choice')} <=> number_choice "
-        "AS misleading",
+        F.max(text.number("pollutant_avg")).alias("number_choice"),
     )
+    agree = F.equal_null(text.number("text_choice"), "number_choice")
+    misleading = F.isnotnull("number_choice") & ~agree
+    return choices.where("texts > 1").withColumn("misleading", misleading)
 
 
 def completeness(readings: DataFrame) -> DataFrame:
-    """Per station, day and pollutant: at how many of the day's times it sent a value."""
-    code_bit = " ".join(f"WHEN '{code}' THEN {1 << bit}" for bit, code in enumerate(CODES))
-    marked = with_spaced_state(readings).selectExpr(
-        *STATION, TIME, "pollutant_avg", f"CASE pollutant_id {code_bit} ELSE 0 END AS code_bit"
-    )
-    per_time = marked.groupBy(*STATION, TIME).agg(
-        F.bit_or("code_bit").alias("reported"),
-        F.expr(f"bit_or(IF({text.is_numeral('pollutant_avg')}, code_bit, 0)) AS valued"),
+    """Per station, day and pollutant: at how many of the day's times it sent a value.
+
+    A station is expected at every time at which any station reported. The pollutants that
+    it sent at a time are folded into one bit each, which also removes repeats.
+    """
+    code = F.col("pollutant_id")
+    code_bit = F.coalesce(*(F.when(code == known, 1 << bit) for bit, known in enumerate(CODES)))
+    per_time = (
+        with_spaced_state(readings)
+        .withColumn("code_bit", code_bit)
+        .groupBy(*STATION, TIME)
+        .agg(
+            F.bit_or("code_bit").alias("reported"),
+            F.bit_or(F.when(text.is_numeral("pollutant_avg"), F.col("code_bit"))).alias("valued"),
+        )
     )
-    reading_day = F.expr(clock.day()).alias("reading_day")
+
+    def times_with(bits: str, bit: int) -> Column:
+        return F.count_if(F.getbit(bits, F.lit(bit)) == 1).alias(f"{bits}_{bit}")
+
+    reading_day, positions = clock.day().alias("reading_day"), range(len(CODES))
     per_day = per_time.groupBy(*STATION, reading_day).agg(
-        *(
-            F.expr(f"sum(getbit({mask}, {bit})) AS {mask}_{bit}")
-            for mask in ("reported", "valued")
-            for bit in range(len(CODES))
-        )
+        *(times_with(bits, bit) for bits in ("reported", "valued") for bit in positions)
     )
     expected = readings.groupBy(reading_day).agg(F.count_distinct(TIME).alias("expected_times"))
-    pollutants = ", ".join(f"'{code}', reported_{bit}, valued_{bit}" for bit, code in enumerate(CODES))
-    rows = per_day.join(expected, "reading_day").selectExpr(
-        *STATION,
-        "reading_day",
-        "expected_times",
-        f"stack({len(CODES)}, {pollutants}) AS (pollutant_id, reported_times, valued_times)",
-    )
-    return rows.selectExpr(
-        *STATION,
-        "reading_day",
-        "pollutant_id",
-        "expected_times",
-        "reported_times",
-        "valued_times",
-        "valued_times / expected_times AS completeness",
+    pollutants = ((F.lit(CODES[bit]), f"reported_{bit}", f"valued_{bit}") for bit in positions)
+    return (
+        per_day.join(expected, "reading_day")
+        .select("*", stacked(pollutants, "pollutant_id", "reported_times", "valued_times"))
+        .selectExpr(
+            *STATION,
+            "reading_day",
+            "pollutant_id",
+            "expected_times",
+            "reported_times",
+            "valued_times",
+            "valued_times / expected_times AS completeness",
+        )
     )

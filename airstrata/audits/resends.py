@@ -1,19 +1,24 @@
 """What resent files and restatements replace, change and lose."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airstrata.columns import RECENCY, STATION, STATION_HOUR, TIME
 from airstrata.functions import scoring
 from airstrata.layers import restatements, silver
+from airstrata.operators.grouping import sorted_aggregate
 from airstrata.operators.joins import broadcast_if_small
 from airstrata.operators.ordering import ranked
 
 
 def document_ranking(raw: DataFrame) -> DataFrame:
-    """Every document's rank within its reading time, newest first, and what replaced it."""
+    """Every document's rank within its reading time, newest first, and what replaced it.
+
+    A stalled source can put a large part of the table under one time, so this ranks in
+    ranges rather than with a window per time.
+    """
     # A digest stands in for the text, so that no document is shuffled.
-    digests = raw.selectExpr(TIME, *RECENCY, "unhex(sha2(json_data, 256)) AS digest")
+    digests = raw.select(TIME, *RECENCY, F.unhex(F.sha2("json_data", 256)).alias("digest"))
     order = ranked(
         digests,
         [TIME],
@@ -38,59 +43,60 @@ def revision_diff(raw: DataFrame) -> DataFrame:
     reading = (*STATION, "pollutant_id")
     pairs = silver.newest_documents(raw, count=2)
     resent = pairs.withColumn("kept", F.count("*").over(Window.partitionBy(TIME))).where("kept = 2")
-    records = silver.text_records(resent, (*reading, "pollutant_avg"), TIME, "recency = 1 AS is_new")
-    sides = records.groupBy(TIME, *reading).agg(
-        F.expr("bool_or(NOT is_new) AS in_old"),
-        F.expr("bool_or(is_new) AS in_new"),
-        F.expr("max(IF(is_new, NULL, pollutant_avg)) AS old_value"),
-        F.expr("max(IF(is_new, pollutant_avg, NULL)) AS new_value"),
-    )
-    return sides.where("in_old != in_new OR NOT old_value <=> new_value").selectExpr(
-        TIME,
-        *reading,
-        "CASE WHEN NOT in_old THEN 'added' WHEN NOT in_new THEN 'removed' ELSE 'changed' END "
-        "AS change_type",
-        "old_value",
-        "new_value",
+    records = silver.text_records(resent, (*reading, "pollutant_avg"), TIME, "recency")
+
+    is_new, value = F.col("recency") == 1, F.col("pollutant_avg")
+    change = F.when(F.bool_and(is_new), "added").when(F.bool_and(~is_new), "removed")
+    sides = sorted_aggregate(
+        records,
+        (TIME, *reading),
+        change.otherwise("changed").alias("change_type"),
+        F.max(F.when(~is_new, value)).alias("old_value"),
+        F.max(F.when(is_new, value)).alias("new_value"),
     )
+    return sides.where("change_type != 'changed' OR old_value IS DISTINCT FROM new_value")
 
 
 def lost_stations(raw: DataFrame) -> DataFrame:
     """Stations that only superseded documents of a time hold, and where to recover them."""
-    newest = F.max(F.struct(*RECENCY)).getField("id")
-    times = raw.groupBy(TIME).agg(F.count("*").alias("loads"), newest.alias("winner_id"))
+    newest_id = F.max(F.struct(*RECENCY))["id"]
+    times = raw.groupBy(TIME).agg(F.count("*").alias("loads"), newest_id.alias("winner_id"))
     resent = raw.join(broadcast_if_small(times.where("loads > 1").drop("loads")), TIME)
-    mentions = silver.text_records(resent, STATION, TIME, "winner_id", *RECENCY)
     stations = (
-        mentions.drop("record_index")
+        silver.text_records(resent, STATION, TIME, "winner_id", *RECENCY)
+        .drop("record_index")
         .distinct()
         .groupBy(TIME, *STATION, "winner_id")
-        .agg(F.count("*").alias("documents"), newest.alias("recover_from_id"))
+        .agg(F.count("*").alias("documents"), newest_id.alias("recover_from_id"))
     )
     return stations.where("recover_from_id != winner_id")
 
 
 def restatement_impact(hours: DataFrame, restated: DataFrame) -> DataFrame:
-    """Per restated time, its rows and mean AQI before and after its newest version."""
+    """Per restated time, its rows and mean AQI before and after its newest version.
+
+    A row held m times before and n times after counts as unchanged min(m, n) times.
+    """
     newest = restatements.newest_versions(restated)
     before = hours.join(newest, TIME, "left_semi").selectExpr(*STATION_HOUR, "false AS is_new")
     after = restatements.rows_of(restated, newest).selectExpr(*STATION_HOUR, "true AS is_new")
     copies = (
         before.union(after)
         .groupBy(*STATION_HOUR)
-        .agg(F.expr("count_if(NOT is_new) AS before"), F.expr("count_if(is_new) AS after"))
-        .selectExpr(TIME, "before", "after", f"nullif({scoring.aqi()}, 0) AS aqi")
+        .agg(F.count_if(~F.col("is_new")).alias("before"), F.count_if("is_new").alias("after"))
+        .withColumn("aqi", scoring.aqi())
     )
+
+    def mean_aqi(side: str) -> Column:
+        weight = F.when(F.col("aqi") > 0, F.col(side))
+        return F.try_divide(F.sum(weight * F.col("aqi")), F.sum(weight))
+
     changes = copies.groupBy(TIME).agg(
         F.sum("before").alias("rows_before"),
         F.sum("after").alias("rows_after"),
-        F.expr("sum(least(before, after)) AS rows_unchanged"),
-        *(
-            F.expr(
-                f"try_divide(sum(aqi * {side}), sum(IF(aqi IS NULL, 0, {side}))) AS mean_aqi_{side}"
-            )
-            for side in ("before", "after")
-        ),
+        F.sum(F.least("before", "after")).alias("rows_unchanged"),
+        mean_aqi("before").alias("mean_aqi_before"),
+        mean_aqi("after").alias("mean_aqi_after"),
     )
     versions = restated.groupBy(TIME).agg(F.count_distinct("restated_at").alias("versions"))
     return versions.join(changes, TIME)

@@ -4,46 +4,52 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airstrata.columns import TIME
+from airstrata.functions import clock
 from airstrata.layers import bronze
-from airstrata.operators.joins import with_group_totals
+from airstrata.operators.grouping import Total, with_group_totals
 from airstrata.sources.scratch import checkpointed
 
 
 def listing_with_copies(files: DataFrame) -> DataFrame:
     """Each file's size and checksum, and which files are byte-identical copies.
 
-    Of a set of copies, the first is the earliest upload.
+    Of a set of copies, the first is the earliest upload. A stalled source can fill the
+    stage with one content, so copies are counted without gathering them.
     """
-    listed = checkpointed(bronze.checksums(files))
-    totals = {"copies": ("sum", "1L"), "first": ("min", "struct(last_modified, file_name)")}
-    return with_group_totals(listed, ["md5", "size_bytes"], "file_name", totals).selectExpr(
-        *listed.columns, "copies", "file_name = first.file_name AS is_first_copy"
+    # Different files with the same MD5 can be crafted, so copies are told by SHA-256.
+    digests = bronze.with_checksums(files).withColumn("digest", F.unhex(F.sha2("content", 256)))
+    counted = with_group_totals(
+        checkpointed(digests.drop("content")),
+        ["digest"],
+        spread_by="file_name",
+        copies=Total(F.sum, F.lit(1)),
+        earliest=Total(F.min, F.struct("last_modified", "file_name")),
+    )
+    return counted.selectExpr(
+        "file_name",
+        "last_modified",
+        "size_bytes",
+        "md5",
+        "copies",
+        "file_name = earliest.file_name AS is_first_copy",
     )
 
 
 def envelope_preview(files: DataFrame) -> DataFrame:
     """What a load would take from each file; null where that is missing or malformed."""
-    return bronze.envelopes(files).select(
-        "file_name",
-        "last_modified",
-        "readable",
-        TIME,
-        "record_count",
-        "json_version",
-        "records_found",
-    )
+    return bronze.envelopes(files).drop("size_bytes", "md5", "json_data")
 
 
 def file_problems(files: DataFrame) -> DataFrame:
     """One row per file and problem; those that don't abort a strict load are warnings."""
     found = bronze.problem_list({**bronze.LOAD_PROBLEMS, **bronze.WARNINGS})
-    problems = bronze.envelopes(files).selectExpr("file_name", f"explode({found}) AS problem")
+    problems = bronze.envelopes(files).select("file_name", F.explode(found).alias("problem"))
     return problems.withColumn("aborts_load", F.col("problem").isin(*bronze.LOAD_PROBLEMS))
 
 
 def load_status(files: DataFrame, raw: DataFrame) -> DataFrame:
     """Per file name: 'loaded', 'rewritten' since, 'waiting' to load, or 'not_staged'."""
-    staged = bronze.checksums(files).selectExpr("file_name", "md5", "true AS staged")
+    staged = bronze.with_checksums(files).selectExpr("file_name", "md5", "true AS staged")
     loads = raw.where("_stg_file_name IS NOT NULL").selectExpr(
         "_stg_file_name AS file_name", "_stg_file_md5 AS md5", "false AS staged", "_copy_data_ts"
     )
@@ -52,17 +58,41 @@ def load_status(files: DataFrame, raw: DataFrame) -> DataFrame:
         .groupBy("file_name", "md5")
         .agg(
             F.bool_or("staged").alias("staged"),
-            F.expr("count_if(NOT staged) AS loads"),
+            F.count_if(~F.col("staged")).alias("loads"),
             F.max("_copy_data_ts").alias("last_copied"),
         )
     )
-    status = """CASE
-        WHEN NOT bool_or(staged) THEN 'not_staged'
-        WHEN sum(loads) = 0 THEN 'waiting'
-        WHEN bool_or(staged AND loads > 0) THEN 'loaded'
-        ELSE 'rewritten' END"""
+    status = (
+        F.when(~F.bool_or("staged"), "not_staged")
+        .when(F.sum("loads") == 0, "waiting")
+        .when(F.bool_or(F.col("staged") & (F.col("loads") > 0)), "loaded")
+        .otherwise("rewritten")
+    )
     return versions.groupBy("file_name").agg(
-        F.expr(status).alias("status"),
+        status.alias("status"),
         F.sum("loads").alias("times_loaded"),
         F.max("last_copied").alias("last_copied"),
     )
+
+
+def feed_health(files: DataFrame) -> DataFrame:
+    """Per feed and day of upload: how many files came, how many were bad, and how late.
+
+    A feed is a top-level folder of the stage; files outside any have a null feed. The
+    delay of a good file runs from its reading time to its upload.
+    """
+    is_good = F.size(bronze.problem_list()) == 0
+    uploads = bronze.envelopes(files).select(
+        F.regexp_substr("file_name", F.lit(r"\A[^/]+(?=/)")).alias("feed"),
+        clock.day("last_modified").alias("upload_day"),
+        F.when(is_good, F.col(TIME)).alias("delivered"),
+        "last_modified",
+        "size_bytes",
+    )
+    return uploads.groupBy("feed", "upload_day").agg(
+        F.count("*").alias("files"),
+        F.sum("size_bytes").alias("size_bytes"),
+        F.count_if(F.isnull("delivered")).alias("bad_files"),
+        F.count_distinct("delivered").alias("reading_times"),
+        F.max(clock.seconds_between("delivered", "last_modified")).alias("max_delay_seconds"),
+    )

@@ -4,45 +4,51 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airstrata.columns import CITY, PLACE, POINT, STATION, TIME
-from airstrata.functions import clock
-from airstrata.layers.gold import HAS_POINT
+from airstrata.functions import clock, geo, keys
 from airstrata.operators.joins import broadcast_if_small, join_nulls_equal
 
 
 def integrity_report(facts: DataFrame, dates: DataFrame, locations: DataFrame) -> DataFrame:
-    """Per day: facts, their distinct keys, orphans, and the rows that a plain join gives."""
+    """Per day: facts, their distinct keys, orphans, and the rows that a plain join gives.
+
+    ``joined_rows`` is worked out from counts on both sides, because the join itself would
+    multiply the facts of a crowded point by all of its places.
+    """
     per_key = facts.groupBy("date_id", "location_id", TIME).agg(
-        F.count("*").alias("facts"), F.expr(f"count_if(NOT ({HAS_POINT})) AS without_point")
+        F.count("*").alias("facts"), F.count_if(~geo.has_point()).alias("without_point")
     )
     places = locations.groupBy("location_id").agg(F.count("*").alias("places"))
     per_time = (
-        per_key.join(places, "location_id", "left")
+        join_nulls_equal(per_key, places, ["location_id"], "left")
         .groupBy("date_id", TIME)
         .agg(
             F.sum("facts").alias("facts"),
             F.count("*").alias("fact_keys"),
             F.sum("without_point").alias("without_point"),
-            F.expr("sum(facts * coalesce(places, 0)) AS joined_rows"),
-            F.expr("sum(IF(places IS NULL, facts, 0)) AS without_place"),
+            F.sum(F.expr("facts * coalesce(places, 0)")).alias("joined_rows"),
+            F.sum(F.expr("IF(places IS NULL, facts, 0)")).alias("without_place"),
         )
     )
     known_dates = dates.groupBy("date_id").agg(F.count("*").alias("date_rows"))
     return (
         per_time.join(known_dates, "date_id", "left")
-        .groupBy(F.expr(clock.day()).alias("reading_day"))
+        .groupBy(clock.day().alias("reading_day"))
         .agg(
             F.sum("facts").alias("facts"),
             F.sum("fact_keys").alias("fact_keys"),
-            F.expr("coalesce(sum(date_rows), 0) AS date_rows"),
+            F.sum(F.coalesce("date_rows", F.lit(0))).alias("date_rows"),
             F.sum("without_point").alias("facts_without_point"),
             F.sum("joined_rows").alias("joined_rows"),
-            F.expr("sum(IF(date_rows IS NULL, facts, without_place)) AS orphan_facts"),
+            F.sum(F.expr("IF(date_rows IS NULL, facts, without_place)")).alias("orphan_facts"),
         )
     )
 
 
 def key_conflicts(hours: DataFrame) -> DataFrame:
-    """The coordinate pairs that several places share, and so their ``location_id``."""
+    """The coordinate pairs that several places share, and so their ``location_id``.
+
+    At a ``clashing_time`` two of those places both report, and share an ``aqi_id`` too.
+    """
     places = hours.groupBy(*PLACE).agg(
         F.count("*").alias("fact_rows"),
         F.min(TIME).alias("first_seen"),
@@ -60,28 +66,27 @@ def key_conflicts(hours: DataFrame) -> DataFrame:
         .where("places > 1")
     )
     # Few points are shared, so only their rows go on to be grouped by time.
-    at_shared = join_nulls_equal(hours, broadcast_if_small(shared), POINT)
-    summary = shared.columns
-    per_time = at_shared.select(*summary, TIME, *STATION).distinct().groupBy(*summary, TIME).count()
-    clashes = per_time.groupBy(*summary).agg(F.expr("count_if(count > 1) AS clashing_times"))
-    return clashes.select(
-        *POINT, "places", "cities", "fact_rows", "clashing_times", "first_seen", "last_seen"
+    return (
+        join_nulls_equal(hours, broadcast_if_small(shared), POINT)
+        .groupBy(*shared.columns, TIME)
+        .agg(F.count_distinct(F.struct(*STATION)).alias("reporting"))
+        .groupBy(*shared.columns)
+        .agg(F.count_if(F.col("reporting") > 1).alias("clashing_times"))
+        .select(
+            *POINT, "places", "cities", "fact_rows", "clashing_times", "first_seen", "last_seen"
+        )
     )
 
 
 def place_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """The places 'kept', 'added' and 'removed' between two states of ``place_activity``."""
-    sides = before.selectExpr(*POINT, *STATION, "station_rows AS before", "0L AS after").union(
-        after.selectExpr(*POINT, *STATION, "0L AS before", "station_rows AS after")
+    sides = before.selectExpr(*PLACE, "station_rows AS before", "0L AS after").union(
+        after.selectExpr(*PLACE, "0L AS before", "station_rows AS after")
     )
+    change = F.when(F.sum("before") == 0, "added").when(F.sum("after") == 0, "removed")
     places = sides.groupBy(*POINT, *STATION).agg(
-        F.sum("before").alias("rows_before"), F.sum("after").alias("rows_after")
-    )
-    return places.selectExpr(
-        *POINT,
-        *STATION,
-        "CASE WHEN rows_before = 0 THEN 'added' WHEN rows_after = 0 THEN 'removed' ELSE 'kept' END "
-        "AS change_type",
-        "rows_before",
-        "rows_after",
+        change.otherwise("kept").alias("change_type"),
+        F.sum("before").alias("rows_before"),
+        F.sum("after").alias("rows_after"),
     )
+    return places.select(keys.location_id().alias("location_id"), "*")

@@ -1,6 +1,7 @@
 """Load, refresh and query an air-quality warehouse."""
 
 import argparse
+import logging
 import sys
 from collections.abc import Sequence
 from datetime import timedelta
@@ -12,8 +13,8 @@ from airstrata.errors import BadDataError
 from airstrata.plans import load, medallion, standing
 from airstrata.queries.catalog import QUERIES
 from airstrata.session import cluster_session
+from airstrata.sources.periods import Grain
 from airstrata.sources.stage import Stage
-from airstrata.sources.table import Grain
 from airstrata.sources.warehouse import Warehouse
 
 _GRAINS = {"hour": Grain.HOUR, "day": Grain.DAY, "month": Grain.MONTH}
@@ -25,6 +26,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
         for name, query in QUERIES.items():
             print(f"{name:32}{query.__doc__.splitlines()[0]}")
         return 0
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("airstrata").setLevel(logging.INFO)
     try:
         options.command(cluster_session(), options)
     except BadDataError as error:
@@ -110,9 +113,9 @@ def _parser() -> argparse.ArgumentParser:
     asking.add_argument("--stage", help="folder to offer as the view named stage")
     asking.add_argument("statement")
 
-    querying = command("query", _query, "run a named query over exported tables", result)
+    querying = command("query", _query, "run a named job or report", result)
     querying.add_argument("name", choices=QUERIES, metavar="NAME")
-    querying.add_argument("--data", required=True, help="folder of the input tables")
+    querying.add_argument("--data", required=True, help="a warehouse, or exported tables")
 
     command("list", None, "name and describe all queries")
     return parser

@@ -4,6 +4,8 @@ from typing import NamedTuple
 
 
 class Pollutant(NamedTuple):
+    """A pollutant, and the names of the columns that hold its values."""
+
     code: str
     label: str
 
@@ -15,6 +17,10 @@ class Pollutant(NamedTuple):
     def average(self) -> str:
         return f"{self.prefix}_avg"
 
+    @property
+    def average_text(self) -> str:
+        return f"{self.prefix}_text"
+
 
 # Each pollutant's code in the feed and its label in reports. The order settles
 # ties for the prominent pollutant.
@@ -27,12 +33,16 @@ POLLUTANTS = (
     Pollutant("CO", "CO"),
     Pollutant("OZONE", "O3"),
 )
+PARTICULATES, GASES = POLLUTANTS[:2], POLLUTANTS[2:]
 CODES = tuple(pollutant.code for pollutant in POLLUTANTS)
 LABELS = tuple(pollutant.label for pollutant in POLLUTANTS)
 AVERAGES = tuple(pollutant.average for pollutant in POLLUTANTS)
+AVERAGE_TEXTS = tuple(pollutant.average_text for pollutant in POLLUTANTS)
 
+# The reading time: that of the first record of the document that a row comes from.
 TIME = "index_record_ts"
 
+# Names are compared exactly, and null is a name like any other.
 STATE = ("country", "state")
 CITY = (*STATE, "city")
 STATION = (*CITY, "station")

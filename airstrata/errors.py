@@ -1,5 +1,21 @@
 """Failures that come from the data, as opposed to the cluster or the code."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.errors import PySparkException
+
 
 class BadDataError(Exception):
-    """A strict job met data that it can't read, and left its tables as they were."""
+    """A strict job met data that it can't accept, and left its tables as they were."""
+
+
+@contextmanager
+def reporting_bad_data() -> Iterator[None]:
+    """Turn a ``raise_error`` inside a Spark job into a ``BadDataError``."""
+    try:
+        yield
+    except PySparkException as error:
+        if error.getCondition() != "USER_RAISED_EXCEPTION":
+            raise
+        raise BadDataError(error.getMessageParameters()["errorMessage"]) from error

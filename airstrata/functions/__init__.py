@@ -1,6 +1 @@
-"""The rules for single values, as Spark SQL expressions.
-
-Every function takes and returns expression text, for ``selectExpr``, ``where`` or
-``F.expr``. One definition thus serves both the DataFrame jobs and the named SQL
-functions, and all of it runs inside the JVM.
-"""
+"""The rules for single values, as column expressions that run inside the JVM."""

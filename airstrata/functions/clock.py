@@ -1,67 +1,69 @@
 """Calendar arithmetic on reading times.
 
 Reading times are wall-clock values without a zone. Spark's ``date_trunc``,
-``timestampdiff`` and ``try_to_timestamp`` pass through the session's time zone and
+``timestamp_diff`` and ``try_to_timestamp`` pass through the session's time zone and
 shift times that fall into a daylight-saving gap; nothing here does.
 """
 
 from datetime import datetime
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from airstrata.columns import CALENDAR, TIME
+from airstrata.functions.base import ColumnOrName, as_column
 
-EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
-NOW = "localtimestamp()"
+EPOCH = datetime(1970, 1, 1)
 
 # The feed writes times as dd-MM-yyyy HH:mm:ss.
-FEED_TIME_PATTERN = r"\A[0-9]{2}-[0-9]{2}-(?!0000)[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+FEED_TIME_PATTERN = r"\A(\d\d)-(\d\d)-((?!0000)\d{4}) (\d\d:\d\d:\d\d)\z"
 
 
-def literal(moment: datetime) -> str:
-    return f"TIMESTAMP_NTZ '{moment.isoformat(' ')}'"
+def literal(moment: datetime) -> Column:
+    return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat(' ')}'")
 
 
-def feed_time(text: str) -> str:
+def feed_time(text: ColumnOrName) -> Column:
     """The time that a feed field spells; null unless it is zero-padded and exists."""
-    iso = f"concat(substr({text}, 7, 4), substr({text}, 3, 4), left({text}, 2), substr({text}, 11))"
-    return f"CASE WHEN {text} RLIKE r'{FEED_TIME_PATTERN}' THEN try_cast({iso} AS TIMESTAMP_NTZ) END"
+    iso = F.regexp_replace(text, FEED_TIME_PATTERN, "$3-$2-$1 $4")
+    return F.when(F.rlike(text, F.lit(FEED_TIME_PATTERN)), iso.try_cast("timestamp_ntz"))
+
+
+def day(time: ColumnOrName = TIME) -> Column:
+    return F.to_date(time)
 
 
-def day(time: str = TIME) -> str:
-    return f"CAST({time} AS DATE)"
+def month_start(time: ColumnOrName = TIME) -> Column:
+    return F.trunc(day(time), "month")
 
 
-def month_start(time: str = TIME) -> str:
-    return f"trunc({day(time)}, 'month')"
+def year(time: ColumnOrName = TIME) -> Column:
+    return F.year(day(time)).cast("long")
 
 
-def hour_number(time: str = TIME) -> str:
+def hour_number(time: ColumnOrName = TIME) -> Column:
     """Clock hours since 1970, so that consecutive hours differ by one."""
-    return f"(unix_date({day(time)}) * 24L + hour({time}))"
+    return F.unix_date(day(time)) * 24 + F.hour(time)
 
 
-def hour_start(number: str) -> str:
+def hour_start(number: ColumnOrName) -> Column:
     """The first moment of the hour with this ``hour_number``."""
-    return f"timestampadd(HOUR, {number}, {EPOCH})"
+    return F.timestamp_add("HOUR", number, literal(EPOCH))
 
 
-def seconds_between(start: str, end: str) -> str:
+def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Whole seconds, cut toward zero."""
-    return f"CAST({end} - {start} AS BIGINT)"
+    return (as_column(end) - as_column(start)).cast("long")
 
 
-def microseconds(time: str = TIME) -> str:
+def microseconds(time: ColumnOrName = TIME) -> Column:
     """Microseconds since 1970."""
-    return f"CAST(CAST({time} - {EPOCH} AS DECIMAL(18,6)) * 1000000 AS BIGINT)"
+    seconds = (as_column(time) - literal(EPOCH)).cast("decimal(18,6)")
+    return (seconds * 1_000_000).cast("long")
 
 
-def calendar_columns(time: str, *, first_hour: int) -> list[str]:
+def calendar_columns(time: ColumnOrName, *, first_hour: int) -> list[Column]:
     """The calendar columns of the gold tables, with hours counted from ``first_hour``."""
     date = day(time)
-    parts = (
-        f"year({date})",
-        f"month({date})",
-        f"quarter({date})",
-        f"day({date})",
-        f"hour({time}) + {first_hour}",
-    )
-    return [f"CAST({part} AS BIGINT) AS {name}" for part, name in zip(parts, CALENDAR)]
+    parts = (F.year(date), F.month(date), F.quarter(date), F.day(date), F.hour(time) + first_hour)
+    return [part.cast("long").alias(name) for part, name in zip(parts, CALENDAR)]

@@ -2,21 +2,36 @@
 
 from collections.abc import Sequence
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from airstrata.functions.base import ColumnOrName
+
 # An unquoted number that is the value of a key. A quote that follows a word character
 # always closes a string, so this can't match inside one.
-_BARE_NUMBER = r'(?<=\w)"\s*:\s*(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)(?=[\s,}])'
+_BARE_NUMBER = r'"(?<=\w")\s*+:\s*+(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)(?=[\s,}])'
+
+# The type of a JSON value by its first character. Anything else starts a number.
+_JSON_TYPES = {
+    '"': "string",
+    "[": "array",
+    "{": "object",
+    "t": "boolean",
+    "f": "boolean",
+    "n": "null",
+}
 
 
-def quote_numbers(json: str) -> str:
+def quote_numbers(json: ColumnOrName) -> Column:
     """The document with its numbers quoted.
 
     Spark's parsers respell numbers (12.50 becomes 12.5, 1e2 becomes 100.0), while the
     silver layer compares values as the feed wrote them.
     """
-    return f"""regexp_replace({json}, r'{_BARE_NUMBER}', '":"$1"')"""
+    return F.regexp_replace(json, _BARE_NUMBER, '":"$1"')
 
 
-def records(json: str, fields: Sequence[str]) -> str:
+def records(json: ColumnOrName, fields: Sequence[str]) -> Column:
     """The array ``records`` as structs of text fields; null if there is no such array.
 
     Only the given fields are materialised. An element that is no object defeats
@@ -24,42 +39,41 @@ def records(json: str, fields: Sequence[str]) -> str:
     """
     members = ", ".join(f"{field}: STRING" for field in fields)
     array_type = f"ARRAY<STRUCT<{members}>>"
-    fast = f"from_json({json}, 'records {array_type}').records"
-    tolerant = f"try_variant_get(try_parse_json({json}), '$.records', '{array_type}')"
-    return f"coalesce({fast}, {tolerant})"
+    fast = F.from_json(json, f"records {array_type}")["records"]
+    tolerant = F.try_variant_get(F.try_parse_json(json), "$.records", array_type)
+    return F.coalesce(fast, tolerant)
 
 
-def written_records(json: str, fields: Sequence[str]) -> str:
+def written_records(json: ColumnOrName, fields: Sequence[str]) -> Column:
     """Like ``records``, with every number spelled as in the document."""
     return records(quote_numbers(json), fields)
 
 
-def record_count(json: str) -> str:
+def record_count(json: ColumnOrName) -> Column:
     """The length of the array ``records``; 0 if there is no such array."""
-    return f"CAST(coalesce(array_size({records(json, ['pollutant_id'])}), 0) AS BIGINT)"
+    return F.coalesce(F.array_size(records(json, ["pollutant_id"])), F.lit(0)).cast("long")
 
 
-def framed(json: str, seal: str) -> str:
+def framed(json: ColumnOrName, seal: ColumnOrName) -> Column:
     """The variant ``[document, seal]``, or null if that text is no JSON.
 
     Spark stops parsing after the first value, and so accepts trailing text. Inside an
     array it has to read on; see ``is_one_object``.
     """
-    return f"""try_parse_json(concat('[', {json}, ',"', {seal}, '"]'))"""
+    return F.try_parse_json(F.concat(F.lit("["), json, F.lit(',"'), seal, F.lit('"]')))
 
 
-def is_one_object(frame: str, json: str, seal: str) -> str:
+def is_one_object(frame: ColumnOrName, json: ColumnOrName, seal: ColumnOrName) -> Column:
     """True if the ``framed`` text is one JSON object with only white space around it.
 
     The seal must be text that the document can't contain, such as its own checksum.
     """
-    sealed = f"try_variant_get({frame}, '$[1]', 'string') <=> {seal}"
-    return rf"({sealed} AND {json} RLIKE r'\A\s*\{{')"
+    is_sealed = F.equal_null(F.try_variant_get(frame, "$[1]", "string"), seal)
+    return is_sealed & F.rlike(json, F.lit(r"\A\s*\{"))
 
 
-def json_type(variant: str) -> str:
+def json_type(variant: ColumnOrName) -> Column:
     """'string', 'number', 'boolean', 'null', 'array' or 'object'."""
-    return f"""CASE left(to_json({variant}), 1)
-        WHEN '"' THEN 'string' WHEN '[' THEN 'array' WHEN '{{' THEN 'object'
-        WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' WHEN 'n' THEN 'null'
-        ELSE 'number' END"""
+    types = F.create_map(*(F.lit(part) for entry in _JSON_TYPES.items() for part in entry))
+    first_character = F.substring(F.to_json(variant), 1, 1)
+    return F.coalesce(F.try_element_at(types, first_character), F.lit("number"))

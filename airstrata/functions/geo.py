@@ -1,35 +1,50 @@
-"""Distances and map cells."""
+"""Distances and map cells, for rows with ``latitude`` and ``longitude`` in degrees."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 EARTH_RADIUS_KM = 6371.0
 
 
-def distance_km(latitude: str, longitude: str, other_latitude: str, other_longitude: str) -> str:
-    """Great-circle distance by the haversine formula.
+def has_point() -> Column:
+    return F.isnotnull("latitude") & F.isnotnull("longitude")
+
+
+def is_on_globe() -> Column:
+    return (F.abs("latitude") <= 90) & (F.abs("longitude") <= 180)
+
+
+def distance_km(other_latitude: str, other_longitude: str) -> Column:
+    """The great-circle distance from the row's point to another, by the haversine formula.
 
     Coordinates are subtracted while still decimal, so points that lie symmetrically
     around another tie exactly.
     """
-    gap = f"abs({other_longitude} - {longitude})"
-    north = f"sin(radians(abs({other_latitude} - {latitude})) / 2)"
-    east = f"sin(radians(least({gap}, 360 - {gap})) / 2)"
-    shrink = f"cos(radians({latitude})) * cos(radians({other_latitude}))"
-    haversine = f"pow({north}, 2) + {shrink} * pow({east}, 2)"
-    return f"({2 * EARTH_RADIUS_KM}D * asin(sqrt(least({haversine}, 1D))))"
+
+    def haversine(degrees: Column) -> Column:
+        return F.pow(F.sin(F.radians(degrees) / 2), 2)
+
+    north = F.abs(F.col(other_latitude) - F.col("latitude"))
+    east = F.abs(F.col(other_longitude) - F.col("longitude"))
+    shrink = F.cos(F.radians("latitude")) * F.cos(F.radians(other_latitude))
+    total = haversine(north) + shrink * haversine(F.least(east, 360 - east))
+    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(total, F.lit(1.0))))
 
 
-def space_columns(latitude: str, longitude: str) -> list[str]:
+def space_columns() -> list[Column]:
     """``x``, ``y`` and ``z`` in kilometres from the Earth's centre."""
-    ring = f"{EARTH_RADIUS_KM}D * cos(radians({latitude}))"
+    latitude, longitude = F.radians("latitude"), F.radians("longitude")
+    ring = EARTH_RADIUS_KM * F.cos(latitude)
     return [
-        f"{ring} * cos(radians({longitude})) AS x",
-        f"{ring} * sin(radians({longitude})) AS y",
-        f"{EARTH_RADIUS_KM}D * sin(radians({latitude})) AS z",
+        (ring * F.cos(longitude)).alias("x"),
+        (ring * F.sin(longitude)).alias("y"),
+        (EARTH_RADIUS_KM * F.sin(latitude)).alias("z"),
     ]
 
 
-def cell_columns(cells_per_degree: int) -> list[str]:
+def cell_columns(cells_per_degree: int) -> list[Column]:
     """``cell_y`` and ``cell_x`` of a row's coordinates, rounded down exactly."""
     return [
-        f"CAST(floor(latitude * {cells_per_degree}) AS BIGINT) AS cell_y",
-        f"CAST(floor(longitude * {cells_per_degree}) AS BIGINT) AS cell_x",
+        F.floor(F.col("latitude") * cells_per_degree).cast("long").alias("cell_y"),
+        F.floor(F.col("longitude") * cells_per_degree).cast("long").alias("cell_x"),
     ]

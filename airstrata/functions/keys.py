@@ -5,8 +5,12 @@ without a lookup, and keys survive every rebuild. The two keys that joins use ar
 encodings rather than hashes, because 64-bit hashes do collide on large tables.
 """
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from airstrata.columns import TIME
 from airstrata.functions import clock
+from airstrata.functions.base import ColumnOrName
 
 _STEPS_PER_DEGREE = 10**7
 _MAX_DEGREES = 180
@@ -16,27 +20,32 @@ _FIRST_HASHED_KEY = _STEPS_PER_AXIS**2 // 2 + 1
 _HASHED_KEYS = 2**63 - _FIRST_HASHED_KEY
 
 
-def date_id(time: str = TIME) -> str:
+def date_id(time: ColumnOrName = TIME) -> Column:
     """Different for every two times, and in time order."""
     return clock.microseconds(time)
 
 
-def location_id(latitude: str = "latitude", longitude: str = "longitude") -> str:
-    """A key for a coordinate pair, in which null is a value of its own.
+def location_id() -> Column:
+    """A key for a row's coordinate pair, in which null is a value of its own.
 
     Pairs within 180 degrees on both axes, which includes swapped pairs, are numbered
     along a grid and can't collide. Impossible pairs are hashed into the keys left over.
     """
-    y, x = (
-        f"coalesce(CAST({axis} * {_STEPS_PER_DEGREE} AS BIGINT), {_NULL_STEP}L)"
-        for axis in (latitude, longitude)
-    )
-    impossible = f"greatest(abs({latitude}), abs({longitude})) > {_MAX_DEGREES}"
-    spelled = f"xxhash64({latitude} IS NULL, {latitude}, {longitude} IS NULL, {longitude})"
-    hashed = f"{_FIRST_HASHED_KEY}L + pmod({spelled}, {_HASHED_KEYS}L)"
-    return f"IF({impossible}, {hashed}, {y} * {_STEPS_PER_AXIS}L + {x})"
+
+    def step(axis: str) -> Column:
+        return F.coalesce((F.col(axis) * _STEPS_PER_DEGREE).cast("long"), F.lit(_NULL_STEP))
+
+    on_grid = step("latitude") * _STEPS_PER_AXIS + step("longitude")
+    hashed = _FIRST_HASHED_KEY + F.pmod(fingerprint("latitude", "longitude"), F.lit(_HASHED_KEYS))
+    is_impossible = F.greatest(F.abs("latitude"), F.abs("longitude")) > _MAX_DEGREES
+    return F.when(is_impossible, hashed).otherwise(on_grid)
 
 
-def aqi_id(date_key: str = "date_id", location_key: str = "location_id") -> str:
+def aqi_id() -> Column:
     """A hash of both keys, which together don't fit 64 bits. Join on the pair instead."""
-    return f"xxhash64({date_key}, {location_key})"
+    return F.xxhash64("date_id", "location_id")
+
+
+def fingerprint(*values: ColumnOrName) -> Column:
+    """A 64-bit hash that, unlike Spark's own, tells (null, 5) from (5, null)."""
+    return F.xxhash64(*(part for value in values for part in (F.isnull(value), value)))

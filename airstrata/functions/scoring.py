@@ -1,60 +1,71 @@
-"""The air quality index (AQI) and the prominent pollutant.
+"""The air quality index (AQI) and the prominent pollutant of a row with the seven averages.
 
-``values`` are seven non-null expressions in the order of ``POLLUTANTS``, in which
-0 stands for a pollutant that wasn't measured.
+The averages are index points already, so the AQI is the highest of them. It is only
+published if enough was measured: one kind of particulate matter and two gases. An
+average of 0 or null stands for a pollutant that wasn't measured.
+
+Analysts call the same rules by name (see ``sql_functions``), so each is defined once,
+as SQL text.
 """
 
-from collections.abc import Sequence
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-from airstrata.columns import AVERAGES, LABELS
+from airstrata.columns import AVERAGES, GASES, LABELS, PARTICULATES
+from airstrata.functions.base import ColumnOrName, as_column, quotient
 
-# An AQI needs three sub-indices: one kind of particulate matter and two gases.
 REQUIRED_GASES = 2
 REQUIRED_SUB_INDICES = 1 + REQUIRED_GASES
 
+_LEVELS = ", ".join(f"coalesce({average}, 0)" for average in AVERAGES)
+_LABELS = ", ".join(f"'{label}'" for label in LABELS)
+_HIGHEST = f"greatest({_LEVELS})"
+_PROMINENT_POSITION = f"int(array_position(array({_LEVELS}), {_HIGHEST}))"
+_HAS_PARTICULATES = " OR ".join(f"coalesce({pm.average}, 0) > 0" for pm in PARTICULATES)
+_GAS_COUNT = " + ".join(f"if({gas.average} != 0, 1, 0)" for gas in GASES)
 
-def highest(values: Sequence[str] = AVERAGES) -> str:
-    return f"greatest({', '.join(values)})"
+PROMINENT_POLLUTANT_SQL = f"elt({_PROMINENT_POSITION}, {_LABELS})"
+SUB_INDEX_COUNT_SQL = f"bigint({_HAS_PARTICULATES}) + least({_GAS_COUNT}, {REQUIRED_GASES})"
+AQI_SQL = f"if({SUB_INDEX_COUNT_SQL} = {REQUIRED_SUB_INDICES}, {_HIGHEST}, 0)"
 
 
-def has_particulates(values: Sequence[str] = AVERAGES) -> str:
-    return f"({highest(values[:2])} > 0)"
+def highest() -> Column:
+    return F.expr(_HIGHEST)
 
 
-def sub_index_count(values: Sequence[str] = AVERAGES) -> str:
-    """How many of the required sub-indices are present. A negative gas counts as present."""
-    gases = " + ".join(f"CAST({gas} != 0 AS BIGINT)" for gas in values[2:])
-    return f"(CAST({has_particulates(values)} AS BIGINT) + least({gases}, {REQUIRED_GASES}))"
+def has_particulates() -> Column:
+    return F.expr(_HAS_PARTICULATES)
 
 
-def is_scored(values: Sequence[str] = AVERAGES) -> str:
-    return f"({sub_index_count(values)} = {REQUIRED_SUB_INDICES})"
+def sub_index_count() -> Column:
+    """How many of the required sub-indices are present. A negative gas counts as present."""
+    return F.expr(SUB_INDEX_COUNT_SQL)
 
 
-def aqi(values: Sequence[str] = AVERAGES) -> str:
-    """The highest value where all required sub-indices are present, else 0."""
-    return f"IF({is_scored(values)}, {highest(values)}, 0)"
+def is_scored() -> Column:
+    return sub_index_count() == REQUIRED_SUB_INDICES
 
 
-def prominent_position(values: Sequence[str] = AVERAGES) -> str:
-    """The position, from 1, of the first pollutant that has the highest value."""
-    return f"CAST(array_position(array({', '.join(values)}), {highest(values)}) AS INT)"
+def aqi() -> Column:
+    """The highest average where all required sub-indices are present, else 0."""
+    return F.expr(AQI_SQL)
 
 
-def label_at(position: str) -> str:
-    labels = ", ".join(f"'{label}'" for label in LABELS)
-    return f"elt({position}, {labels})"
+def prominent_position() -> Column:
+    """The position in ``POLLUTANTS``, from 1, of the first one with the highest average."""
+    return F.expr(_PROMINENT_POSITION)
 
 
-def prominent_pollutant(values: Sequence[str] = AVERAGES) -> str:
-    return label_at(prominent_position(values))
+def prominent_pollutant() -> Column:
+    """The label of the pollutant at ``prominent_position``, even where the AQI is 0."""
+    return F.expr(PROMINENT_POLLUTANT_SQL)
 
 
-def score_columns() -> list[str]:
-    """The columns ``prominent_pollutant`` and ``aqi`` of a row with the seven averages."""
-    return [f"{prominent_pollutant()} AS prominent_pollutant", f"{aqi()} AS aqi"]
+def score_columns() -> list[Column]:
+    return [prominent_pollutant().alias("prominent_pollutant"), aqi().alias("aqi")]
 
 
-def rounded_mean(total: str, count: str) -> str:
+def rounded_mean(total: ColumnOrName, count: ColumnOrName) -> Column:
     """``total / count`` rounded half away from zero, in integers so that halves are exact."""
-    return f"((2 * {total} + IF({total} < 0, -{count}, {count})) DIV (2 * {count}))"
+    total, count = as_column(total), as_column(count)
+    return quotient(2 * total, count) - quotient(total, count)

@@ -1,6 +1,13 @@
-"""Reading numbers, coordinates and names out of the feed's text fields."""
+"""Reading numbers, coordinates and names out of the feed's text fields.
+
+A pollutant value is a numeral such as 57, 12.5 or -3; or missing; or else junk.
+"""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from airstrata.columns import CODES
+from airstrata.functions.base import ColumnOrName, as_column
 
 # What the feed sends in place of a value that it doesn't have.
 MISSING_MARKER = "NA"
@@ -9,57 +16,62 @@ NUMERAL_PATTERN = r"\A-?[0-9]{1,9}(?:[.][0-9]+)?\z"
 COORDINATE_TYPE = "DECIMAL(12,7)"
 
 
-def is_numeral(text: str) -> str:
-    return f"({text} RLIKE r'{NUMERAL_PATTERN}')"
+def is_numeral(text: ColumnOrName) -> Column:
+    return F.rlike(text, F.lit(NUMERAL_PATTERN))
 
 
-def is_missing(text: str) -> str:
-    return f"({text} IS NULL OR {text} = '{MISSING_MARKER}')"
+def is_missing(text: ColumnOrName) -> Column:
+    return F.isnull(text) | (as_column(text) == MISSING_MARKER)
 
 
-def is_junk(text: str) -> str:
+def is_junk(text: ColumnOrName) -> Column:
     """True for text that is neither a numeral nor missing. Never null."""
-    return f"(NOT {is_missing(text)} AND NOT {is_numeral(text)})"
+    return ~(is_missing(text) | is_numeral(text))
 
 
-def number(text: str) -> str:
+def number(text: ColumnOrName) -> Column:
     """A numeral's value; null for any other text."""
-    return f"CASE WHEN {is_numeral(text)} THEN CAST({text} AS DOUBLE) END"
+    return F.when(is_numeral(text), as_column(text).cast("double"))
+
 
+def to_integer(name: str, *, strict: bool = False) -> Column:
+    """A numeral rounded half away from zero, or 0 for a missing value.
 
-def rounded_number(text: str) -> str:
-    """A numeral rounded half away from zero; null for any other text."""
-    return f"CASE WHEN {is_numeral(text)} THEN CAST(CAST({text} AS DECIMAL(10,0)) AS BIGINT) END"
+    Junk gives null, or fails the job if ``strict``.
+    """
+    return F.expr(to_integer_sql(name, strict=strict))
 
 
-def to_integer(text: str, *, strict: bool = False) -> str:
-    """A rounded numeral, or 0 for a missing value. Junk gives null, or fails if strict."""
-    value = f"CASE WHEN {is_missing(text)} THEN 0L ELSE {rounded_number(text)} END"
-    if strict:
-        return f"coalesce({value}, raise_error(concat('not a number: \"', {text}, '\"')))"
-    return value
+def to_integer_sql(name: str, *, strict: bool = False) -> str:
+    """The definition of ``to_integer``, which analysts also call by name."""
+    on_junk = f"""raise_error('not a number: "' || {name} || '"')""" if strict else "NULL"
+    return f"""CASE
+        WHEN {name} IS NULL OR {name} = '{MISSING_MARKER}' THEN 0L
+        WHEN {name} RLIKE r'{NUMERAL_PATTERN}' THEN bigint(CAST({name} AS DECIMAL(10,0)))
+        ELSE {on_junk}
+    END"""
 
 
-def whole_number(text: str) -> str:
+def whole_number(text: ColumnOrName) -> Column:
     """The value of text that spells an integer; null for fractions and anything else."""
-    return rf"CASE WHEN {text} RLIKE r'\A-?[0-9]+\z' THEN try_cast({text} AS BIGINT) END"
+    text = as_column(text)
+    return F.when(text.rlike(r"\A-?[0-9]+\z"), text.try_cast("long"))
 
 
-def coordinate(text: str) -> str:
+def coordinate(text: ColumnOrName) -> Column:
     """Degrees rounded to seven decimals; null if the text is no number or too large."""
-    return f"try_cast({text} AS {COORDINATE_TYPE})"
+    return as_column(text).try_cast(COORDINATE_TYPE)
 
 
-def is_bad_coordinate(text: str) -> str:
-    return f"({text} IS NOT NULL AND {coordinate(text)} IS NULL)"
+def is_bad_coordinate(text: ColumnOrName) -> Column:
+    return F.isnotnull(text) & F.isnull(coordinate(text))
 
 
-def is_known_code(code: str) -> str:
+def is_known_code(code: ColumnOrName) -> Column:
     """True for the seven pollutant codes, spelled exactly. Never null."""
-    known = ", ".join(f"'{known_code}'" for known_code in CODES)
-    return f"({code} IS NOT NULL AND {code} IN ({known}))"
+    return F.isnotnull(code) & as_column(code).isin(*CODES)
 
 
-def spaced(name: str) -> str:
+def spaced(name: ColumnOrName) -> Column:
     """A state's name with spaces where the feed writes underscores."""
-    return f"replace({name}, '_', ' ')"
+    return F.replace(name, F.lit("_"), F.lit(" "))

@@ -1,33 +1,30 @@
-"""Gold: the wide reporting table, the star schema and the city aggregates."""
+"""Gold: the wide reporting table, the star schema and the city aggregates.
+
+All of them derive from the station hours and keep repeated rows. Averages over rows
+include the zeros that stand for missing values; ``reports.pollutants.zero_fill_bias``
+measures what that costs.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airstrata.columns import AVERAGES, CITY, PLACE, POINT, STATION, TIME
-from airstrata.functions import clock, keys, scoring
-from airstrata.sources.table import Grain
-
-HAS_POINT = "latitude IS NOT NULL AND longitude IS NOT NULL"
+from airstrata.columns import AVERAGES, CITY, POINT, STATION, TIME
+from airstrata.functions import clock, geo, keys, scoring
+from airstrata.sources.periods import Grain
 
 
 def wide_table(hours: DataFrame) -> DataFrame:
-    """Every station hour with calendar fields (hours 0 to 23) and its score."""
-    restated = "restated_at" if "restated_at" in hours.columns else "NULL"
-    return hours.selectExpr(
-        TIME,
-        *clock.calendar_columns(TIME, first_hour=0),
-        *PLACE,
-        *AVERAGES,
-        *scoring.score_columns(),
-        f"CAST({restated} AS TIMESTAMP_NTZ) AS restated_at",
-    )
+    """Add calendar fields (hours 0 to 23) and the score to every station hour."""
+    if "restated_at" not in hours.columns:
+        hours = hours.withColumn("restated_at", F.lit(None).cast("timestamp_ntz"))
+    return hours.select("*", *clock.calendar_columns(TIME, first_hour=0), *scoring.score_columns())
 
 
 def date_dimension(hours: DataFrame) -> DataFrame:
     """One row per reading time. Its hours run from 1 to 24, unlike the wide table's."""
-    times = hours.selectExpr(f"{TIME} AS measurement_time").distinct()
-    return times.selectExpr(
-        f"{keys.date_id('measurement_time')} AS date_id",
+    times = hours.select(F.col(TIME).alias("measurement_time")).distinct()
+    return times.select(
+        keys.date_id("measurement_time").alias("date_id"),
         "measurement_time",
         *clock.calendar_columns("measurement_time", first_hour=1),
     )
@@ -36,13 +33,13 @@ def date_dimension(hours: DataFrame) -> DataFrame:
 def location_dimension(places: DataFrame) -> DataFrame:
     """One row per distinct place. Places at the same coordinates share a ``location_id``."""
     distinct = places.select(*POINT, *STATION).distinct()
-    return distinct.selectExpr(f"{keys.location_id()} AS location_id", "*")
+    return distinct.select(keys.location_id().alias("location_id"), "*")
 
 
 def place_activity(hours: DataFrame, grain: Grain) -> DataFrame:
     """The places of each period, from which the location dimension is cheap to rebuild."""
     return (
-        hours.groupBy(F.expr(grain.period()).alias("period"), *POINT, *STATION)
+        hours.groupBy(grain.period().alias("period"), *POINT, *STATION)
         .agg(F.min(TIME).alias("first_seen"), F.count("*").alias("station_rows"))
         .drop("period")
     )
@@ -50,14 +47,14 @@ def place_activity(hours: DataFrame, grain: Grain) -> DataFrame:
 
 def fact_table(hours: DataFrame) -> DataFrame:
     """Every station hour with its score, under the keys of both dimensions."""
-    keyed = hours.selectExpr(
-        f"{keys.date_id()} AS date_id",
-        f"{keys.location_id()} AS location_id",
+    keyed = hours.select(
+        keys.date_id().alias("date_id"),
+        keys.location_id().alias("location_id"),
         TIME,
         *POINT,
         *AVERAGES,
     )
-    return keyed.selectExpr(f"{keys.aqi_id()} AS aqi_id", "*", *scoring.score_columns())
+    return keyed.select(keys.aqi_id().alias("aqi_id"), "*", *scoring.score_columns())
 
 
 def location_cities(locations: DataFrame) -> DataFrame:
@@ -65,59 +62,65 @@ def location_cities(locations: DataFrame) -> DataFrame:
 
     Joining facts to the dimension itself would count a fact once per station name.
     """
-    return locations.where(HAS_POINT).select("location_id", *CITY).distinct()
+    return locations.where(geo.has_point()).select("location_id", *CITY).distinct()
 
 
 def city_hours(facts: DataFrame, dates: DataFrame, locations: DataFrame) -> DataFrame:
     """Mean pollutant levels and their score per city and clock hour.
 
     A fact counts once in every city at its coordinates. Facts are summed per point and
-    time first, so a crowded point reaches the joins as one row per time.
+    time first, so a crowded point reaches the joins as one row per time. Neither
+    dimension is forced into a broadcast; Spark decides by their measured sizes.
     """
+    sums = _summed_averages()
     at_points = (
-        facts.where(HAS_POINT)
+        facts.where(geo.has_point())
         .groupBy("date_id", "location_id")
-        .agg(F.count("*").alias("fact_rows"), *summed_averages())
+        .agg(F.count("*").alias("fact_rows"), *sums)
     )
-    hours = dates.selectExpr("date_id", f"{clock.hour_number('measurement_time')} AS hour")
+    hours = dates.select("date_id", clock.hour_number("measurement_time").alias("hour"))
     in_cities = (
         at_points.join(hours, "date_id")
         .join(location_cities(locations), "location_id")
         .groupBy("hour", *CITY)
-        .agg(F.sum("fact_rows").alias("fact_rows"), *summed_averages())
-        .withColumn("measurement_time", F.expr(clock.hour_start("hour")))
+        .agg(F.sum("fact_rows").alias("fact_rows"), *sums)
+        .withColumn("measurement_time", clock.hour_start("hour"))
     )
-    return in_cities.selectExpr(
+    means = in_cities.select(
         "measurement_time",
         *clock.calendar_columns("measurement_time", first_hour=1),
         *CITY,
         "fact_rows",
-        *mean_averages("fact_rows"),
-    ).selectExpr("*", *scoring.score_columns())
+        *_mean_averages("fact_rows"),
+    )
+    return means.select("*", *scoring.score_columns())
 
 
 def unplaced_facts(facts: DataFrame) -> DataFrame:
     """Per reading time, the facts that no city counts because they lack a coordinate."""
-    return facts.where(f"NOT ({HAS_POINT})").groupBy(TIME).agg(F.count("*").alias("facts"))
+    return facts.where(~geo.has_point()).groupBy(TIME).agg(F.count("*").alias("facts"))
 
 
 def city_days(hours: DataFrame) -> DataFrame:
     """Mean pollutant levels and their score per city and day; each row in its own city."""
-    days = hours.groupBy(F.expr(clock.day()).alias("reading_day"), *CITY).agg(
+    # One bit per hour of the day counts distinct hours without a second shuffle.
+    hours_seen = F.bit_or(F.expr(f"shiftleft(1, hour({TIME}))"))
+    days = hours.groupBy(clock.day().alias("reading_day"), *CITY).agg(
         F.count("*").alias("station_rows"),
-        F.expr(f"CAST(bit_count(bit_or(shiftleft(1, hour({TIME})))) AS BIGINT) AS hours"),
-        *summed_averages(),
+        F.bit_count(hours_seen).cast("long").alias("hours"),
+        *_summed_averages(),
     )
-    means = days.selectExpr(
-        "reading_day", *CITY, "station_rows", "hours", *mean_averages("station_rows")
+    means = days.select(
+        "reading_day", *CITY, "station_rows", "hours", *_mean_averages("station_rows")
     )
-    return means.selectExpr("*", *scoring.score_columns())
+    return means.select("*", *scoring.score_columns())
 
 
-def summed_averages() -> list[Column]:
-    return [F.expr(f"sum({column}) AS {column}") for column in AVERAGES]
+def _summed_averages() -> list[Column]:
+    return [F.sum(name).alias(name) for name in AVERAGES]
 
 
-def mean_averages(count: str) -> list[str]:
-    """Turns the columns of ``summed_averages`` into rounded means."""
-    return [f"{scoring.rounded_mean(column, count)} AS {column}" for column in AVERAGES]
+def _mean_averages(count: str) -> list[Column]:
+    """Turns the columns of ``_summed_averages`` into rounded means."""
+    rows = F.col(count)
+    return [scoring.rounded_mean(name, rows).alias(name) for name in AVERAGES]

@@ -1,4 +1,10 @@
-"""Silver: the newest document of each reading time, flattened and then transposed."""
+"""Silver: the newest document of each reading time, flattened and then transposed.
+
+The first table, ``clean_aqi``, has one row per record, that is per station and
+pollutant. The second, ``station_hours``, has one row per reading time and place with
+the seven averages side by side. Both steps mark the rows they can't read as ``is_bad``
+and leave it to the writer to set those aside or to fail.
+"""
 
 from collections.abc import Sequence
 
@@ -7,16 +13,18 @@ from pyspark.sql import functions as F
 
 from airstrata.columns import (
     AUDIT,
+    AVERAGE_TEXTS,
     AVERAGES,
     PLACE,
     POINT,
     POLLUTANTS,
     READING,
     RECENCY,
-    STATION,
     TIME,
 )
 from airstrata.functions import documents, text
+from airstrata.functions.base import ColumnOrName, any_of
+from airstrata.operators.grouping import sorted_aggregate
 
 
 def newest_documents(raw: DataFrame, count: int = 1) -> DataFrame:
@@ -25,76 +33,66 @@ def newest_documents(raw: DataFrame, count: int = 1) -> DataFrame:
     Spark applies the limit in every task before the shuffle, so a reading time that a
     stalled source sends over and over doesn't pile up anywhere.
     """
-    newest_first = Window.partitionBy(TIME).orderBy(*(F.desc(column) for column in RECENCY))
-    timed = raw.where(f"{TIME} IS NOT NULL")
-    return timed.withColumn("recency", F.row_number().over(newest_first)).where(
-        f"recency <= {count}"
+    newest_first = Window.partitionBy(TIME).orderBy(*map(F.desc, RECENCY))
+    return (
+        raw.where(F.isnotnull(TIME))
+        .withColumn("recency", F.row_number().over(newest_first))
+        .where(F.col("recency") <= count)
     )
 
 
-def text_records(raw: DataFrame, fields: Sequence[str], *keep: str) -> DataFrame:
-    """One row per record: the ``keep`` expressions, ``record_index`` and fields as written."""
-    records = documents.written_records("json_data", fields)
-    exploded = raw.selectExpr(*keep, f"posexplode({records}) AS (record_index, record)")
-    return exploded.selectExpr("* EXCEPT (record)", "record.*")
+def text_records(raw: DataFrame, fields: Sequence[str], *keep: ColumnOrName) -> DataFrame:
+    """One row per record: the ``keep`` columns, ``record_index`` and its fields as written."""
+    records = F.posexplode(documents.written_records("json_data", fields))
+    exploded = raw.select(*keep, records.alias("position", "record"))
+    return exploded.selectExpr(
+        "* EXCEPT (position, record)", "bigint(position) AS record_index", "record.*"
+    )
 
 
 def flatten(current: DataFrame, fields: Sequence[str] = READING) -> DataFrame:
     """Each record's place and ``fields``; ``is_bad`` if a coordinate can't be typed."""
-    records = text_records(current, (*PLACE, *fields), TIME, *AUDIT, "id AS raw_id")
-    typed = records.selectExpr(
-        TIME,
-        *STATION,
-        *(f"{text.coordinate(axis)} AS {axis}" for axis in POINT),
-        *(f"{axis} AS {axis}_text" for axis in POINT),
-        *fields,
-        *AUDIT,
-        "raw_id",
-        "CAST(record_index AS BIGINT) AS record_index",
+    records = text_records(current, (*PLACE, *fields), TIME, *AUDIT, F.col("id").alias("raw_id"))
+    texts = {axis: f"{axis}_text" for axis in POINT}
+    is_bad = any_of(F.isnull(axis) & F.isnotnull(written) for axis, written in texts.items())
+    return (
+        records.withColumnsRenamed(texts)
+        .withColumns({axis: text.coordinate(written) for axis, written in texts.items()})
+        .withColumn("is_bad", is_bad)
     )
-    is_bad = " OR ".join(f"({axis} IS NULL AND {axis}_text IS NOT NULL)" for axis in POINT)
-    return typed.selectExpr("*", f"{is_bad} AS is_bad")
 
 
-def spread_pollutants(readings: DataFrame) -> DataFrame:
-    """Each reading with its average under its pollutant's column, and null in the others."""
-    return readings.selectExpr(
+def transpose(readings: DataFrame) -> DataFrame:
+    """One row per reading time and place, with its seven averages still as text.
+
+    A reading of any other pollutant adds no value, but its place still gets a row.
+    """
+    code, average = F.col("pollutant_id"), F.col("pollutant_avg")
+    origin = F.col("raw_id") if "raw_id" in readings.columns else F.lit(None).cast("long")
+    spread = readings.select(
         TIME,
         *PLACE,
-        *(f"IF(pollutant_id = '{p.code}', pollutant_avg, NULL) AS {p.average}" for p in POLLUTANTS),
-        "raw_id" if "raw_id" in readings.columns else "CAST(NULL AS BIGINT) AS raw_id",
+        *(F.when(code == p.code, average).alias(p.average_text) for p in POLLUTANTS),
+        origin.alias("raw_id"),
     )
+    return merge_transposed(spread)
 
 
-def greatest_texts(spread: DataFrame) -> DataFrame:
-    """One row per reading time and place, with the greatest text of each average.
+def merge_transposed(parts: DataFrame) -> DataFrame:
+    """Combine transposed rows of the same time and place, in any order and with any repeats.
 
-    Texts compare byte-wise, so '9' beats '57' and 'NA' beats both. Applying this to its
-    own output plus further rows gives the same as applying it to all rows at once.
+    Of several texts for one average the byte-wise greatest is kept, so '9' beats '57' and
+    'NA' beats both. ``audits.readings.value_conflicts`` shows where that misleads.
     """
-    greatest = [F.expr(f"max({column}) AS {column}") for column in (*AVERAGES, "raw_id")]
-    # A maximum of text makes Spark sort. Leading with a hash lets that sort compare one
-    # number instead of four long names.
-    keyed = spread.selectExpr(f"xxhash64({', '.join((TIME, *PLACE))}) AS sort_hint", "*")
-    return keyed.groupBy("sort_hint", TIME, *PLACE).agg(*greatest).drop("sort_hint")
-
-
-def transpose(readings: DataFrame) -> DataFrame:
-    """The seven averages of each reading time and place, still as text."""
-    return greatest_texts(spread_pollutants(readings))
-
-
-def flag_junk(transposed: DataFrame) -> DataFrame:
-    """Add ``is_bad``: some average is neither a number nor missing."""
-    is_bad = " OR ".join(text.is_junk(column) for column in AVERAGES)
-    return transposed.selectExpr("*", f"{is_bad} AS is_bad")
+    greatest = (F.max(name).alias(name) for name in (*AVERAGE_TEXTS, "raw_id"))
+    return sorted_aggregate(parts, (TIME, *PLACE), *greatest)
 
 
 def to_station_hours(transposed: DataFrame) -> DataFrame:
-    """Rounded averages with 0 for missing ones, and spaces in the state's name."""
-    return transposed.selectExpr(
-        TIME,
-        *(f"{text.spaced(name)} AS state" if name == "state" else name for name in PLACE),
-        *(f"{text.to_integer(column)} AS {column}" for column in AVERAGES),
-        "raw_id",
-    )
+    """Add the rounded averages, 0 where missing, and put spaces into the state's name.
+
+    A row ``is_bad`` if one of its texts is junk.
+    """
+    averages = {p.average: text.to_integer(p.average_text) for p in POLLUTANTS}
+    typed = transposed.withColumns({"state": text.spaced("state"), **averages})
+    return typed.withColumn("is_bad", any_of(map(F.isnull, AVERAGES)))

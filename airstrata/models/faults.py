@@ -9,13 +9,18 @@ statistics that the faults themselves don't distort:
 
 A jump counts as a fault only as far as it is unusual on both of the first two counts,
 because real pollution moves the neighbours too. Scores are in standard deviations.
+
+A station's seven sensors travel side by side, one struct each, through all shuffles and
+sorts; they become separate rows only to be scored.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airstrata.columns import AVERAGES, CITY, POLLUTANTS, STATION
+from airstrata.columns import CITY, POLLUTANTS, STATION
 from airstrata.functions import clock
+from airstrata.functions.base import stacked, sum_of
+from airstrata.operators.grouping import sorted_aggregate
 from airstrata.operators.joins import join_nulls_equal
 from airstrata.sources.scratch import checkpointed
 
@@ -23,100 +28,123 @@ FAULT_SCORE = 5.0
 # No sensor can measure less than nothing, whatever its habits.
 NEGATIVE_SCORE = 10.0
 
-_SENSOR = (*STATION, "pollutant")
+_SENSORS = tuple(pollutant.prefix for pollutant in POLLUTANTS)
 _NORMAL_INTERQUARTILE_RANGE = 1.349
 _SMALLEST_SPREAD = 0.05
 # Added to values before taking logarithms, so that a step from 1 to 3 is no tripling.
 _NOISE_FLOOR = 5
+# A sensor's last three values stand for its recent level if none is older than this.
+_RECENT_HOURS = 6
 _QUANTILE_ACCURACY = 100
 
 
+def likely_faults(hours: DataFrame, min_score: float = FAULT_SCORE) -> DataFrame:
+    """The rows of ``score_readings`` that deserve a technician's attention."""
+    return score_readings(hours).where(F.col("fault_score") >= min_score)
+
+
 def score_readings(hours: DataFrame) -> DataFrame:
     """Every sensor's hourly values with a ``fault_score`` and the likeliest ``fault_type``."""
-    readings = _readings_in_context(hours)
-
-    def unusual(measure: str) -> str:
-        spread = f"({measure}_quartiles[2] - {measure}_quartiles[0]) / {_NORMAL_INTERQUARTILE_RANGE}"
-        return f"abs({measure} - {measure}_quartiles[1]) / greatest({spread}, {_SMALLEST_SPREAD})"
-
-    compared = join_nulls_equal(readings, _habits(readings), _SENSOR).selectExpr(
-        "*",
-        f"{unusual('own_gap')} AS history_score",
-        f"{unusual('peer_gap')} AS peer_score",
-        # The deviation that is as improbable as this many repeats in a row.
-        "sqrt(-2 * repeats * ln(repeat_rate)) AS frozen_score",
+    readings = checkpointed(_with_history(_with_peers(hours)))
+    habits = sorted_aggregate(readings, STATION, *map(_habits, _SENSORS))
+    sensors = ((F.lit(p.label), p.prefix, f"{p.prefix}_habits") for p in POLLUTANTS)
+    compared = (
+        join_nulls_equal(readings, habits, STATION)
+        .select(*STATION, "hour", stacked(sensors, "pollutant", "reading", "habits"))
+        .select(*STATION, "pollutant", "hour", "reading.*", "habits.*")
+        .where("value IS NOT NULL")
+        .withColumns({"history_score": _surprise("own_gap"), "peer_score": _surprise("peer_gap")})
     )
-    jump = "IF(history_score IS NULL, 0D, least(history_score, peer_score))"
-    return compared.selectExpr(
-        *_SENSOR,
-        f"{clock.hour_start('hour')} AS hour_start",
+
+    jump = F.nvl2("history_score", F.least("history_score", "peer_score"), F.lit(0.0))
+    # The deviation that is as improbable as this many repeats in a row.
+    frozen = F.sqrt(-2 * F.col("repeats") * F.log("repeat_rate"))
+    is_negative = F.col("value") < 0
+    fault_score = F.when(is_negative, NEGATIVE_SCORE).otherwise(F.greatest(jump, frozen))
+    fault_type = (
+        F.when(is_negative, "negative")
+        .when(frozen > jump, "frozen")
+        .when(F.col("own_gap") < 0, "dip")
+        .otherwise("spike")
+    )
+    return compared.select(
+        *STATION,
+        "pollutant",
+        clock.hour_start("hour").alias("hour_start"),
         "value",
-        f"greatest(exp(level - own_gap) - {_NOISE_FLOOR}, 0D) AS recent_value",
+        (F.exp(_level("value") - F.col("own_gap")) - _NOISE_FLOOR).alias("recent_value"),
         "history_score",
         "peer_score",
-        "repeats + 1 AS hours_unchanged",
-        f"IF(value < 0, {NEGATIVE_SCORE}D, greatest({jump}, frozen_score)) AS fault_score",
-        f"""CASE WHEN value < 0 THEN 'negative' WHEN frozen_score > {jump} THEN 'frozen'
-            WHEN own_gap < 0 THEN 'dip' ELSE 'spike' END AS fault_type""",
+        (F.col("repeats") + 1).cast("long").alias("hours_unchanged"),
+        fault_score.alias("fault_score"),
+        fault_type.alias("fault_type"),
     )
 
 
-def likely_faults(hours: DataFrame, min_score: float = FAULT_SCORE) -> DataFrame:
-    return score_readings(hours).where(f"fault_score >= {min_score}")
+def _level(name: str) -> Column:
+    value = F.col(name)
+    return F.when(value > 0, F.log(value + _NOISE_FLOOR))
 
 
-def _readings_in_context(hours: DataFrame) -> DataFrame:
-    """Hourly values, with how they differ from the sensor's last hours and from its peers."""
-    names = [pollutant.prefix for pollutant in POLLUTANTS]
-    hourly = hours.groupBy(*STATION, F.expr(clock.hour_number()).alias("hour")).agg(
-        *(F.expr(f"max(nullif({column}, 0)) AS {column}") for column in AVERAGES)
-    )
-    levels = hourly.selectExpr(
-        "*", *(f"IF({x}_avg > 0, ln({x}_avg + {_NOISE_FLOOR}), NULL) AS {x}" for x in names)
-    )
-    cities = levels.groupBy(*CITY, "hour").agg(
-        *(F.expr(f"{total}({x}) AS {x}_{total}") for x in names for total in ("sum", "count"))
-    )
-    in_order = f"OVER (PARTITION BY {', '.join(STATION)} ORDER BY hour)"
-
-    def recent(x: str) -> str:
-        """The median of the last three values, if they lie within six hours."""
-        a, b, c = (f"lag({x}, {back}) {in_order}" for back in (1, 2, 3))
-        median = f"{a} + {b} + {c} - least({a}, {b}, {c}) - greatest({a}, {b}, {c})"
-        return f"IF(hour - lag(hour, 3) {in_order} <= 6, {median}, NULL)"
-
-    def changed(x: str) -> str:
-        same = f"lag(hour) {in_order} = hour - 1 AND lag({x}_avg) {in_order} = {x}_avg"
-        return f"IF({same}, NULL, hour)"
-
-    compared = join_nulls_equal(levels, cities, [*CITY, "hour"]).selectExpr(
-        *levels.columns,
-        *(f"{x} - {recent(x)} AS {x}_own" for x in names),
-        *(f"{x} - try_divide({x}_sum - {x}, {x}_count - 1) AS {x}_peer" for x in names),
-        *(f"{changed(x)} AS {x}_changed" for x in names),
+def _with_peers(hours: DataFrame) -> DataFrame:
+    """Each station's hourly values and levels, with the sum and count of its city's levels."""
+    hourly = (
+        hours.groupBy(*STATION, clock.hour_number().alias("hour"))
+        .agg(*(F.max(F.nullifzero(p.average)).alias(f"{p.prefix}_value") for p in POLLUTANTS))
+        .withColumns({f"{sensor}_level": _level(f"{sensor}_value") for sensor in _SENSORS})
     )
-    wide = checkpointed(
-        compared.selectExpr("*", *(f"hour - max({x}_changed) {in_order} AS {x}_repeats" for x in names))
-    )
-    sensors = ", ".join(
-        f"'{p.label}', {x}_avg, {x}, {x}_own, {x}_peer, {x}_repeats" for p, x in zip(POLLUTANTS, names)
-    )
-    return wide.selectExpr(
-        *STATION,
-        "hour",
-        f"stack({len(names)}, {sensors}) AS (pollutant, value, level, own_gap, peer_gap, repeats)",
-    ).where("value IS NOT NULL")
-
-
-def _habits(readings: DataFrame) -> DataFrame:
-    """What is normal for each sensor. Repeated values don't count toward its spread."""
-    return readings.groupBy(*_SENSOR).agg(
-        *(
-            F.expr(
-                f"percentile_approx(IF(repeats < 2, {measure}, NULL), array(0.25, 0.5, 0.75), "
-                f"{_QUANTILE_ACCURACY}) AS {measure}_quartiles"
-            )
-            for measure in ("own_gap", "peer_gap")
-        ),
-        F.expr("(count_if(repeats = 1) + 1) / (count_if(repeats = 0) + 2) AS repeat_rate"),
+    cities = hourly.groupBy(*CITY, "hour").agg(
+        *(F.sum(f"{sensor}_level").alias(f"{sensor}_sum") for sensor in _SENSORS),
+        *(F.count(f"{sensor}_level").alias(f"{sensor}_count") for sensor in _SENSORS),
     )
+    return join_nulls_equal(hourly, cities, [*CITY, "hour"])
+
+
+def _with_history(hourly: DataFrame) -> DataFrame:
+    """Per sensor a struct: its value, its gaps to its past and its peers, and its repeats."""
+    in_order, hour = Window.partitionBy(*STATION).orderBy("hour"), F.col("hour")
+    follows = F.lag(hour).over(in_order) == hour - 1
+    has_recent = F.lag(hour, 3).over(in_order) >= hour - _RECENT_HOURS
+
+    def reading(sensor: str) -> Column:
+        value, level = F.col(f"{sensor}_value"), F.col(f"{sensor}_level")
+        last = [F.lag(level, back).over(in_order) for back in (1, 2, 3)]
+        median = sum_of(last) - F.least(*last) - F.greatest(*last)
+        others = F.try_divide(F.col(f"{sensor}_sum") - level, F.col(f"{sensor}_count") - 1)
+        is_repeat = follows & (F.lag(value).over(in_order) == value)
+        return F.struct(
+            value.alias("value"),
+            F.when(has_recent, level - median).alias("own_gap"),
+            (level - others).alias("peer_gap"),
+            F.when(is_repeat, None).otherwise(hour).alias("changed_at"),
+        )
+
+    def with_repeats(sensor: str) -> Column:
+        repeats = hour - F.max(f"{sensor}.changed_at").over(in_order)
+        kept = (f"{sensor}.{field}" for field in ("value", "own_gap", "peer_gap"))
+        return F.struct(*kept, repeats.alias("repeats"))
+
+    compared = hourly.select(*STATION, hour, *(reading(name).alias(name) for name in _SENSORS))
+    return compared.withColumns({name: with_repeats(name) for name in _SENSORS})
+
+
+def _habits(sensor: str) -> Column:
+    """What is normal for a sensor. Repeated values don't count toward its spread."""
+    repeats = F.when(F.isnotnull(f"{sensor}.value"), F.col(f"{sensor}.repeats"))
+
+    def quartiles(gap: str) -> Column:
+        fresh = F.when(repeats < 2, F.col(f"{sensor}.{gap}"))
+        return F.percentile_approx(fresh, [0.25, 0.5, 0.75], _QUANTILE_ACCURACY)
+
+    return F.struct(
+        quartiles("own_gap").alias("own_gap_quartiles"),
+        quartiles("peer_gap").alias("peer_gap_quartiles"),
+        ((F.count_if(repeats == 1) + 1) / (F.count_if(repeats == 0) + 2)).alias("repeat_rate"),
+    ).alias(f"{sensor}_habits")
+
+
+def _surprise(gap: str) -> Column:
+    """How many of the sensor's own standard deviations a gap lies from its usual size."""
+    lower, median, upper = (F.get(f"{gap}_quartiles", position) for position in range(3))
+    spread = F.greatest((upper - lower) / _NORMAL_INTERQUARTILE_RANGE, F.lit(_SMALLEST_SPREAD))
+    return F.abs(F.col(gap) - median) / spread

@@ -7,12 +7,12 @@ is known at the time of each forecast. The outcome is returned beside it for eva
 import math
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airstrata.columns import CITY, STATION, TIME
 from airstrata.functions import clock
-from airstrata.layers.readings import hourly_aqi, scored
+from airstrata.layers.views import hourly_aqi, scored
 from airstrata.models import regression
 from airstrata.sources.scratch import checkpointed
 
@@ -20,49 +20,51 @@ EVENING_FROM_HOUR = 18
 
 # The logistic curve of this steepness is within 0.01 of the normal distribution function.
 _NORMAL_STEEPNESS = 1.702
-# Bounds for the spread of tomorrow's log mean, and its value when nothing was learned.
+# The least spread of tomorrow's log mean, and the spread when nothing was learned.
 _SMALLEST_SPREAD = 0.05
 _UNLEARNED_SPREAD = 0.3
 
 
 def station_forecast(hours: DataFrame, cutoff: datetime, horizon: int = 6) -> DataFrame:
-    """Each station's AQI ``horizon`` hours (at most 23) ahead.
+    """Each station's AQI ``horizon`` hours ahead.
 
     The model learns how far the level moves back toward its recent and long-run means,
     and how it moved at this time yesterday.
     """
-    history = f"PARTITION BY {', '.join(STATION)} ORDER BY hour"
+    if not 0 < horizon < 24:
+        raise ValueError("the horizon must be from 1 to 23 hours")
+    history, level = Window.partitionBy(*STATION).orderBy("hour"), F.col("level")
 
-    def mean_level(oldest: int | str, newest: int = 0) -> str:
-        frame = f"RANGE BETWEEN {oldest} PRECEDING AND {newest} PRECEDING"
-        return f"avg(level) OVER ({history} {frame})"
+    def mean_level(start: int, end: int = 0) -> Column:
+        return F.avg(level).over(history.rangeBetween(start, end))
 
-    def yesterday(hours_ago: int) -> str:
-        return f"coalesce({mean_level(hours_ago + 1, hours_ago - 1)}, {mean_level(23)})"
+    def around(offset: int) -> Column:
+        return F.coalesce(mean_level(offset - 1, offset + 1), mean_level(-23))
 
     features = {
-        "last_3_hours": f"{mean_level(2)} - level",
-        "last_day": f"{mean_level(23)} - level",
-        "long_run": f"{mean_level('UNBOUNDED')} - level",
-        "origin_yesterday": f"{yesterday(24)} - level",
-        "target_yesterday": f"{yesterday(24 - horizon)} - level",
-        **regression.time_of_day_features("pmod(hour, 24)"),
+        "last_3_hours": mean_level(-2) - level,
+        "last_day": mean_level(-23) - level,
+        "long_run": mean_level(Window.unboundedPreceding) - level,
+        "origin_yesterday": around(-24) - level,
+        "target_yesterday": around(horizon - 24) - level,
+        **regression.time_of_day_features(F.col("hour") % 24),
     }
-    ahead = f"RANGE BETWEEN {horizon} FOLLOWING AND {horizon} FOLLOWING"
+    actual = F.max("aqi").over(history.rangeBetween(horizon, horizon))
     origins = checkpointed(
         hourly_aqi(scored(hours))
-        .selectExpr("*", "ln(aqi) AS level")
-        .selectExpr("*", f"max(aqi) OVER ({history} {ahead}) AS actual", *regression.named(features))
+        .withColumn("level", F.log("aqi"))
+        .withColumns({"actual": actual, **features})
     )
+
     first_hour = clock.hour_number(clock.literal(cutoff))
-    examples = origins.where(f"actual IS NOT NULL AND hour + {horizon} < {first_hour}")
-    model = regression.fit(examples, list(features), "ln(actual) - level")
-    return origins.where(f"hour >= {first_hour}").selectExpr(
+    examples = origins.where(F.isnotnull("actual") & (F.col("hour") + horizon < first_hour))
+    model = regression.fit(examples, features, F.log("actual") - level)
+    return origins.where(F.col("hour") >= first_hour).select(
         *STATION,
-        f"{clock.hour_start('hour')} AS origin_hour",
-        "aqi AS current_aqi",
-        "actual AS actual_aqi",
-        f"aqi * exp({model.prediction()}) AS predicted_aqi",
+        clock.hour_start("hour").alias("origin_hour"),
+        F.col("aqi").alias("current_aqi"),
+        F.col("actual").alias("actual_aqi"),
+        F.exp(level + model.prediction()).alias("predicted_aqi"),
     )
 
 
@@ -72,33 +74,32 @@ def bad_day_warning(hours: DataFrame, cutoff: datetime, bad_above: int = 150) ->
     The model forecasts the mean itself and reads the probability off its error, which
     learns from every day rather than only from those near the limit.
     """
+    in_evening = F.when(F.hour(TIME) >= EVENING_FROM_HOUR, F.col("aqi"))
     days = (
         scored(hours)
-        .groupBy(*CITY, F.expr(clock.day()).alias("reading_day"))
-        .agg(
-            F.avg("aqi").alias("mean_aqi"),
-            F.expr(f"avg(IF(hour({TIME}) >= {EVENING_FROM_HOUR}, aqi, NULL)) AS evening_aqi"),
-        )
-        .selectExpr("*", "ln(mean_aqi) AS level")
+        .groupBy(*CITY, clock.day().alias("reading_day"))
+        .agg(F.avg("aqi").alias("mean_aqi"), F.avg(in_evening).alias("evening_aqi"))
+        .withColumns({"level": F.log("mean_aqi"), "day": F.unix_date("reading_day")})
     )
-    history = f"PARTITION BY {', '.join(CITY)} ORDER BY unix_date(reading_day)"
+    history, level = Window.partitionBy(*CITY).orderBy("day"), F.col("level")
     features = {
-        "evening": "ln(coalesce(evening_aqi, mean_aqi)) - level",
-        "last_week": f"avg(level) OVER ({history} RANGE 6 PRECEDING) - level",
-        "long_run": f"avg(level) OVER ({history}) - level",
+        "evening": F.log(F.coalesce("evening_aqi", "mean_aqi")) - level,
+        "last_week": F.avg(level).over(history.rangeBetween(-6, 0)) - level,
+        "long_run": F.avg(level).over(history) - level,
     }
-    tomorrow = f"max(mean_aqi) OVER ({history} RANGE BETWEEN 1 FOLLOWING AND 1 FOLLOWING)"
-    origins = checkpointed(days.selectExpr("*", f"{tomorrow} AS actual", *regression.named(features)))
-    first_day = clock.day(clock.literal(cutoff))
-    examples = origins.where(f"actual IS NOT NULL AND reading_day + 1 < {first_day}")
-    model = regression.fit(examples, list(features), "ln(actual) - level")
+    tomorrow = F.max("mean_aqi").over(history.rangeBetween(1, 1))
+    origins = checkpointed(days.withColumns({"actual": tomorrow, **features}))
+
+    is_past = F.date_add("reading_day", 1) < cutoff.date()
+    examples = origins.where(F.isnotnull("actual") & is_past)
+    model = regression.fit(examples, features, F.log("actual") - level)
 
     spread = _UNLEARNED_SPREAD if model.error is None else max(model.error, _SMALLEST_SPREAD)
-    margin = f"(level + {model.prediction()} - {math.log(bad_above)}D) / {spread}D"
-    return origins.where(f"reading_day >= {first_day}").selectExpr(
+    margin = (level + model.prediction() - math.log(bad_above)) / spread
+    return origins.where(F.col("reading_day") >= cutoff.date()).select(
         *CITY,
         "reading_day",
         "mean_aqi",
-        f"actual > {bad_above} AS next_day_bad",
-        f"1 / (1 + exp(-{_NORMAL_STEEPNESS}D * {margin})) AS probability",
+        (F.col("actual") > bad_above).alias("next_day_bad"),
+        (1 / (1 + F.exp(-_NORMAL_STEEPNESS * margin))).alias("probability"),
     )

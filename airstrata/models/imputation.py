@@ -2,10 +2,10 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airstrata.columns import POLLUTANTS, STATION, TIME
+from airstrata.columns import GASES, STATION, TIME
 from airstrata.functions import clock
 from airstrata.models import regression
 from airstrata.operators.joins import join_nulls_equal
@@ -20,27 +20,33 @@ def estimate_pm25(hours: DataFrame, cutoff: datetime) -> DataFrame:
     One model for the network predicts the ratio of PM2.5 to PM10 from the gases and the
     time of day. Each station then adds the amount by which it usually differs.
     """
-    features = {"pm10_level": "ln(pm10_avg)", **regression.time_of_day_features(f"hour({TIME})")}
-    for gas in POLLUTANTS[2:]:
-        features[f"has_{gas.prefix}"] = f"CAST({gas.average} > 0 AS DOUBLE)"
-        features[f"{gas.prefix}_ratio"] = f"IF({gas.average} > 0, ln({gas.average} / pm10_avg), 0D)"
-    rows = hours.where("pm10_avg > 0").selectExpr("*", *regression.named(features))
-
-    examples = rows.where(f"{TIME} < {clock.literal(cutoff)} AND pm25_avg > 0")
-    ratio = "ln(pm25_avg / pm10_avg)"
-    predicted = regression.fit(examples, list(features), ratio).prediction()
+    features = _features()
+    rows = hours.where("pm10_avg > 0").withColumns(features)
+    is_past = F.col(TIME) < clock.literal(cutoff)
+
+    examples = rows.where(is_past).where("pm25_avg > 0")
+    ratio = F.log(F.col("pm25_avg") / F.col("pm10_avg"))
+    predicted = regression.fit(examples, features, ratio).prediction()
     corrections = examples.groupBy(*STATION).agg(
-        F.expr(f"sum({ratio} - {predicted}) / (count(*) + {_ROWS_FOR_HALF_WEIGHT}) AS correction")
+        (F.sum(ratio - predicted) / (F.count("*") + _ROWS_FOR_HALF_WEIGHT)).alias("correction")
     )
 
-    later = rows.where(f"{TIME} >= {clock.literal(cutoff)}").selectExpr(
-        TIME, *STATION, "pm10_avg", "pm25_avg", f"{predicted} AS ratio"
-    )
+    later = rows.where(~is_past).withColumn("ratio", predicted)
     return join_nulls_equal(later, corrections, STATION, "left").selectExpr(
         TIME,
         *STATION,
         "pm10_avg",
         "pm25_avg",
         "pm25_avg <= 0 AS is_missing",
-        "pm10_avg * exp(ratio + coalesce(correction, 0D)) AS estimated_pm25",
+        "pm10_avg * exp(ratio + coalesce(correction, 0)) AS estimated_pm25",
     )
+
+
+def _features() -> dict[str, Column]:
+    pm10 = F.col("pm10_avg")
+    features = {"pm10_level": F.log(pm10), **regression.time_of_day_features(F.hour(TIME))}
+    for gas in GASES:
+        level = F.col(gas.average)
+        features[f"has_{gas.prefix}"] = (level > 0).cast("double")
+        features[f"{gas.prefix}_ratio"] = F.when(level > 0, F.log(level / pm10)).otherwise(0.0)
+    return features

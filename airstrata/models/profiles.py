@@ -2,10 +2,11 @@
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airstrata.columns import AVERAGES, POLLUTANTS, STATION
+from airstrata.functions.base import sum_of
 from airstrata.sources.scratch import checkpointed
 
 SHARES = tuple(f"{pollutant.prefix}_share" for pollutant in POLLUTANTS)
@@ -15,29 +16,32 @@ _SEEDS = range(5)
 
 def pollutant_shares(hours: DataFrame) -> DataFrame:
     """Each pollutant's share in the sum of a station's mean positive levels."""
-    means = hours.groupBy(*STATION).agg(
-        *(F.expr(f"coalesce(avg(IF({c} > 0, {c}, NULL)), 0D) AS {c}") for c in AVERAGES)
-    )
-    total = f"({' + '.join(AVERAGES)})"
-    return means.where(f"{total} > 0").selectExpr(
-        *STATION, *(f"{mean} / {total} AS {share}" for mean, share in zip(AVERAGES, SHARES))
+
+    def mean_level(name: str) -> Column:
+        return F.coalesce(F.avg(F.when(F.col(name) > 0, F.col(name))), F.lit(0.0)).alias(name)
+
+    means = hours.groupBy(*STATION).agg(*map(mean_level, AVERAGES))
+    total = sum_of(AVERAGES)
+    return means.where(total > 0).select(
+        *STATION, *((F.col(mean) / total).alias(share) for mean, share in zip(AVERAGES, SHARES))
     )
 
 
 def cluster_stations(hours: DataFrame, clusters: int = 4) -> DataFrame:
     """Each station's shares and its k-means ``cluster``, numbered from 0."""
     shares = checkpointed(pollutant_shares(hours))
-    if shares.isEmpty():
-        return shares.selectExpr("*", "0L AS cluster")
+    clusters = min(clusters, shares.select(*SHARES).distinct().count())
+    if clusters < 2:
+        return shares.withColumn("cluster", F.lit(0).cast("long"))
     vectors = VectorAssembler(inputCols=list(SHARES), outputCol="features").transform(shares)
     assigned = _fit(vectors, clusters).transform(vectors)
-    return assigned.selectExpr(*shares.columns, "CAST(prediction AS BIGINT) AS cluster")
+    return assigned.select(*shares.columns, F.col("prediction").cast("long").alias("cluster"))
 
 
 def _fit(vectors: DataFrame, clusters: int) -> KMeansModel:
     """K-means can leave a centre without members; start it afresh if it does."""
     for seed in _SEEDS:
         model = KMeans(k=clusters, seed=seed).fit(vectors)
-        if all(model.summary.clusterSizes[: len(model.clusterCenters())]):
+        if all(model.summary.clusterSizes):
             break
     return model

@@ -5,12 +5,15 @@ logarithms, where a least-squares fit estimates the median rather than the mean.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from airstrata.functions.base import sum_of
 
 # Just enough to keep the fit defined when features repeat one another.
 _RIDGE = 1e-4
@@ -18,36 +21,33 @@ _RIDGE = 1e-4
 
 @dataclass(frozen=True)
 class LinearModel:
+    """A fitted model. ``error`` is its root mean squared error, None if it had no examples."""
+
     intercept: float
     weights: Mapping[str, float]
-    # The root mean squared error on the examples; None if there were none.
     error: float | None
 
-    def prediction(self) -> str:
-        """An SQL expression over the feature columns."""
-        terms = [f"{weight!r}D * {feature}" for feature, weight in self.weights.items()]
-        return f"({' + '.join([f'{self.intercept!r}D', *terms])})"
+    def prediction(self) -> Column:
+        """The model's value for a row that has the feature columns."""
+        terms = (F.col(feature) * weight for feature, weight in self.weights.items())
+        return sum_of([F.lit(self.intercept), *terms])
 
 
-def fit(examples: DataFrame, features: Sequence[str], target: str) -> LinearModel:
+def fit(examples: DataFrame, features: Collection[str], target: Column) -> LinearModel:
     """Least squares by the normal equations. Without examples, the model predicts 0."""
     if examples.isEmpty():
         return LinearModel(0.0, {}, None)
-    labelled = examples.selectExpr(*features, f"{target} AS label")
+    labelled = examples.select(*features, target.alias("label"))
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(labelled)
     model = LinearRegression(solver="normal", regParam=_RIDGE).fit(vectors)
     weights = dict(zip(features, map(float, model.coefficients)))
     return LinearModel(model.intercept, weights, model.summary.rootMeanSquaredError)
 
 
-def time_of_day_features(hour: str) -> dict[str, str]:
+def time_of_day_features(hour: Column) -> dict[str, Column]:
     """Daily and half-daily waves, which can follow a morning and an evening rush."""
     return {
-        f"{wave}_{cycles}": f"{wave}({hour} * {cycles * math.tau / 24}D)"
+        f"{name}_{cycles}": wave(hour * (cycles * math.tau / 24))
         for cycles in (1, 2)
-        for wave in ("sin", "cos")
+        for name, wave in (("sin", F.sin), ("cos", F.cos))
     }
-
-
-def named(expressions: Mapping[str, str]) -> list[str]:
-    return [f"{expression} AS {name}" for name, expression in expressions.items()]

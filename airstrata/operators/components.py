@@ -2,12 +2,14 @@
 
 See Kiveris, Lattanzi, Mirrokni, Rastogi and Vassilvitskii, "Connected Components in
 MapReduce and Beyond" (SoCC 2014). The number of passes grows with the logarithm of a
-chain's length, and the number of edges never grows.
+chain's length, and the number of edges never grows. A node's neighbours are reduced to
+their minimum and joined back, never gathered, so one giant component does no harm.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airstrata.operators.joins import join_nulls_equal
 from airstrata.sources.scratch import checkpointed
 
 
@@ -16,9 +18,8 @@ def component_roots(edges: DataFrame) -> DataFrame:
 
     ``edges`` has the columns ``a`` and ``b``, of any one sortable type.
     """
-    links = checkpointed(
-        edges.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root").distinct()
-    )
+    downward = edges.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
+    links = checkpointed(downward.distinct())
     while not _are_stars(links):
         links = checkpointed(_small_star(_large_star(links)))
     return links
@@ -27,14 +28,17 @@ def component_roots(edges: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the smallest node that it knows."""
     smallest = _smallest_neighbours(links).withColumnRenamed("node", "root")
-    moved = links.join(smallest, "root", "left")
-    return moved.selectExpr("node", "coalesce(smallest, root) AS root")
+    moved = join_nulls_equal(links, smallest, ["root"], "left")
+    return moved.select("node", F.coalesce("smallest", "root").alias("root"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
-    moved = links.join(_smallest_neighbours(links), "node")
-    return moved.selectExpr("IF(root = smallest, node, root) AS node", "smallest AS root").distinct()
+    return (
+        join_nulls_equal(links, _smallest_neighbours(links), ["node"])
+        .selectExpr("IF(root = smallest, node, root) AS node", "smallest AS root")
+        .distinct()
+    )
 
 
 def _smallest_neighbours(links: DataFrame) -> DataFrame:

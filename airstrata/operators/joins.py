@@ -1,8 +1,8 @@
 """Joins that stay balanced when one key holds a large part of the rows."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airstrata.sources.scratch import checkpointed
@@ -32,35 +32,12 @@ def broadcast_if_small(side: DataFrame) -> DataFrame:
 def join_nulls_equal(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner, left, semi or anti equi-join in which null matches null."""
-    renamed = {key: f"right_{key}" for key in keys}
-    condition = " AND ".join(f"{key} <=> {other}" for key, other in renamed.items())
-    joined = left.join(right.withColumnsRenamed(renamed), F.expr(condition), how)
-    return joined.drop(*renamed.values())
-
-
-def with_group_totals(
-    rows: DataFrame, keys: Sequence[str], spread_by: str, totals: Mapping[str, tuple[str, str]]
-) -> DataFrame:
-    """Add aggregates of each row's group, like a window that never gathers the group.
+    """An inner, left, semi or anti equi-join in which null matches null.
 
-    ``totals`` maps a new column to ("sum", "min" or "max", expression). Groups are salted
-    by the column ``spread_by``; the salted parts exchange their partial results, and each
-    row joins its own part. ``rows`` is read twice, so it must not change in between.
+    This is also the join to use between rows and an aggregate of them. Spark splits a hot
+    key only if both sides come straight from a shuffle, and a plain join would reuse the
+    aggregate's partitioning instead.
     """
-    salts = shuffle_partitions(rows.sparkSession)
-    salted = rows.selectExpr("*", f"pmod(xxhash64({spread_by}), {salts}) AS salt")
-    parts = salted.groupBy(*keys, "salt").agg(
-        *(F.expr(f"{merge}({value}) AS {name}") for name, (merge, value) in totals.items())
-    )
-    group = f"PARTITION BY {', '.join(keys)}"
-    merged = parts.selectExpr(
-        *keys,
-        "salt",
-        *(f"{merge}({name}) OVER ({group}) AS {name}" for name, (merge, _) in totals.items()),
-    )
-    return join_nulls_equal(salted, merged, [*keys, "salt"]).drop("salt")
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    renamed = {key: f"right_{key}" for key in keys}
+    matches = [F.equal_null(key, other) for key, other in renamed.items()]
+    return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())

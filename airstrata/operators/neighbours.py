@@ -9,15 +9,19 @@ the number of candidate pairs grows linearly with the number of points.
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airstrata.columns import POINT
 from airstrata.functions import geo
+from airstrata.functions.base import sum_of
+from airstrata.operators.joins import join_nulls_equal
 from airstrata.sources.scratch import checkpointed
 
+NEIGHBOUR = ("neighbour_latitude", "neighbour_longitude")
+
 _AXES = ("x", "y", "z")
-_CUBE = ("level", *(f"cube_{axis}" for axis in _AXES))
+_CUBE = ("level", "cube_x", "cube_y", "cube_z")
 
 # Coordinates have seven decimals, which is about a centimetre.
 _SMALLEST_CUBE_KM = 2e-5
@@ -29,33 +33,35 @@ def nearest_points(points: DataFrame, count: int, within_km: float) -> DataFrame
 
     Equal distances are ordered by latitude, then longitude.
     """
+
+    def cube_of(position: Column) -> Column:
+        """Cubes of level 0 are ``within_km`` wide, and each further level halves them."""
+        return F.floor(position / within_km * F.pow(2, "level"))
+
     deepest = max(0, math.ceil(math.log2(within_km / _SMALLEST_CUBE_KM)))
-    side = f"({within_km}D / shiftleft(1L, level))"
-    placed = checkpointed(points.selectExpr(*POINT, *geo.space_columns(*POINT)))
-    in_cubes = placed.selectExpr("*", f"explode(sequence(0, {deepest})) AS level").selectExpr(
-        "*", *(f"floor({axis} / {side}) AS cube_{axis}" for axis in _AXES)
+    in_cubes = (
+        checkpointed(points.select(*POINT, *geo.space_columns()))
+        .withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(deepest))))
+        .withColumns({f"cube_{axis}": cube_of(F.col(axis)) for axis in _AXES})
     )
 
-    searches = _search_radii(in_cubes, count, within_km)
+    searches, radius = _search_radii(in_cubes, count, within_km), F.col("radius")
     for axis in _AXES:
-        low, high = (f"floor(({axis} {sign} radius) / {side})" for sign in "-+")
-        searches = searches.selectExpr("*", f"explode(sequence({low}, {high})) AS cube_{axis}")
+        in_reach = F.sequence(cube_of(F.col(axis) - radius), cube_of(F.col(axis) + radius))
+        searches = searches.withColumn(f"cube_{axis}", F.explode(in_reach))
 
-    others = in_cubes.selectExpr(
-        *_CUBE, "latitude AS neighbour_latitude", "longitude AS neighbour_longitude"
-    )
-    neighbour = ("neighbour_latitude", "neighbour_longitude")
+    others = in_cubes.select(*_CUBE, *POINT).toDF(*_CUBE, *NEIGHBOUR)
     candidates = (
         searches.join(others, list(_CUBE))
         .where("latitude != neighbour_latitude OR longitude != neighbour_longitude")
-        .selectExpr(*POINT, *neighbour, f"{geo.distance_km(*POINT, *neighbour)} AS distance_km")
-        .where(f"distance_km <= {within_km}D")
+        .select(*POINT, *NEIGHBOUR, geo.distance_km(*NEIGHBOUR).alias("distance_km"))
+        .where(F.col("distance_km") <= within_km)
     )
-    nearest_first = Window.partitionBy(*POINT).orderBy("distance_km", *neighbour)
+    nearest_first = Window.partitionBy(*POINT).orderBy("distance_km", *NEIGHBOUR)
     return (
         candidates.withColumn("place", F.row_number().over(nearest_first))
-        .where(f"place <= {count}")
-        .selectExpr(*POINT, "CAST(place AS BIGINT) AS neighbour_rank", *neighbour, "distance_km")
+        .where(F.col("place") <= count)
+        .selectExpr(*POINT, "bigint(place) AS neighbour_rank", *NEIGHBOUR, "distance_km")
     )
 
 
@@ -65,15 +71,21 @@ def _search_radii(in_cubes: DataFrame, count: int, within_km: float) -> DataFram
         in_cubes.groupBy(*_CUBE)
         .agg(
             F.count("*").alias("members"),
-            *(F.expr(f"{end}({axis}) AS {end}_{axis}") for axis in _AXES for end in ("min", "max")),
+            *(F.min(axis).alias(f"min_{axis}") for axis in _AXES),
+            *(F.max(axis).alias(f"max_{axis}") for axis in _AXES),
         )
-        .where(f"members > {count}")
-    )
-    farthest_corner = " + ".join(
-        f"pow(greatest({axis} - min_{axis}, max_{axis} - {axis}), 2)" for axis in _AXES
+        .where(F.col("members") > count)
     )
-    bounds = in_cubes.join(crowded, list(_CUBE), "left").groupBy(*POINT, *_AXES)
-    return bounds.agg(
-        F.expr("max(IF(members IS NULL, 0, level)) AS level"),
-        F.expr(f"least(min(sqrt({farthest_corner})), {within_km}D) + {_ROUNDING_SLACK_KM} AS radius"),
+
+    def to_far_side(axis: str) -> Column:
+        return F.greatest(F.col(axis) - F.col(f"min_{axis}"), F.col(f"max_{axis}") - F.col(axis))
+
+    to_far_corner = F.sqrt(sum_of(F.pow(to_far_side(axis), 2) for axis in _AXES))
+    return (
+        join_nulls_equal(in_cubes, crowded, _CUBE, "left")
+        .groupBy(*POINT, *_AXES)
+        .agg(
+            F.max(F.nvl2("members", "level", F.lit(0))).alias("level"),
+            (F.least(F.min(to_far_corner), F.lit(within_km)) + _ROUNDING_SLACK_KM).alias("radius"),
+        )
     )

@@ -7,12 +7,15 @@ ranges before it.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from airstrata.functions.base import ColumnOrName
 from airstrata.operators.joins import join_nulls_equal
 from airstrata.sources.scratch import checkpointed
 
+_RANGE = "range_number"
+
 
 def ranked(
     rows: DataFrame,
@@ -30,66 +33,65 @@ def ranked(
     order without ties.
     """
     previous, leading = previous or {}, leading or {}
-    ranges = _Ranges(rows, keys, order, descending)
-    position = f"struct({', '.join(order)})"
-    first_by, last_by = ("max_by", "min_by") if descending else ("min_by", "max_by")
-    joined = ranges.with_summaries(
-        [
-            "count(*) AS size",
-            *(f"{last_by}({old}, {position}) AS {new}" for new, old in previous.items()),
-            *(f"{first_by}({old}, {position}) AS {new}" for new, old in leading.items()),
-        ],
-        [
-            f"sum(size) OVER ({ranges.across}) - size AS rows_before",
-            f"sum(size) OVER ({ranges.group}) AS group_rows",
-            *(f"lag({new}) OVER ({ranges.across}) AS {new}" for new in previous),
-            *(f"first({new}) OVER ({ranges.across}) AS {new}" for new in leading),
-        ],
+    sort = [F.desc(column) if descending else F.asc(column) for column in order]
+    in_ranges = _in_ranges(rows, *keys, *sort)
+
+    position = F.struct(*order)
+    first_by, last_by = (F.max_by, F.min_by) if descending else (F.min_by, F.max_by)
+    summaries = in_ranges.groupBy(*keys, _RANGE).agg(
+        F.count("*").alias("size"),
+        *(last_by(old, position).alias(new) for new, old in previous.items()),
+        *(first_by(old, position).alias(new) for new, old in leading.items()),
+    )
+    group = Window.partitionBy(*keys)
+    across = group.orderBy(_RANGE)
+    carried = summaries.select(
+        *keys,
+        _RANGE,
+        (F.sum("size").over(across) - F.col("size")).alias("rows_before"),
+        F.sum("size").over(group).alias("group_rows"),
+        *(F.lag(new).over(across).alias(new) for new in previous),
+        *(F.first(new).over(across).alias(new) for new in leading),
     )
-    within = f"OVER ({ranges.within})"
-    return joined.selectExpr(
+
+    within = Window.partitionBy(*keys, _RANGE).orderBy(*sort)
+    rank_within = F.rank().over(within)
+    return join_nulls_equal(in_ranges, carried, [*keys, _RANGE]).select(
         *rows.columns,
-        f"rows_before + rank() {within} AS rank",
+        (F.col("rows_before") + rank_within).alias("rank"),
         "group_rows",
         *(
-            f"IF(rank() {within} = 1, {new}, lag({old}) {within}) AS {new}"
+            F.when(rank_within == 1, F.col(new)).otherwise(F.lag(old).over(within)).alias(new)
             for new, old in previous.items()
         ),
         *leading,
     )
 
 
-def with_running_total(rows: DataFrame, order: Sequence[str], value: str, name: str) -> DataFrame:
+def with_running_total(
+    rows: DataFrame, order: Sequence[str], value: ColumnOrName, name: str
+) -> DataFrame:
     """Add the sum of ``value`` over all rows up to and including each one's position."""
-    ranges = _Ranges(rows, (), order, descending=False)
-    joined = ranges.with_summaries(
-        [f"sum({value}) AS subtotal"],
-        [f"sum(subtotal) OVER ({ranges.across}) - subtotal AS carried"],
-    )
-    return joined.selectExpr(
-        *rows.columns, f"carried + sum({value}) OVER ({ranges.within}) AS {name}"
+    in_ranges = _in_ranges(rows, *order)
+    subtotals = in_ranges.groupBy(_RANGE).agg(F.sum(value).alias("subtotal"))
+    # This window has no partitions, but it sees only one row per task.
+    before = F.sum("subtotal").over(Window.orderBy(_RANGE)) - F.col("subtotal")
+    carried = subtotals.select(_RANGE, before.alias("carried"))
+    within = Window.partitionBy(_RANGE).orderBy(*order)
+    return in_ranges.join(carried, _RANGE).select(
+        *rows.columns, (F.col("carried") + F.sum(value).over(within)).alias(name)
     )
 
 
-class _Ranges:
-    """Rows numbered by the range they fall in, and the windows that go with that."""
-
-    def __init__(
-        self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], descending: bool
-    ):
-        direction = F.desc if descending else F.asc
-        spread = rows.repartitionByRange(*keys, *map(direction, order))
-        # Range boundaries come from a sample, so both readers must see the same split.
-        self._rows = checkpointed(spread.withColumn("range_number", F.spark_partition_id()))
-        self._parts = [*keys, "range_number"]
-        sort = ", ".join(f"{column} {'DESC' if descending else 'ASC'}" for column in order)
-        self.group = f"PARTITION BY {', '.join(keys)}" if keys else ""
-        self.across = f"{self.group} ORDER BY range_number"
-        self.within = f"PARTITION BY {', '.join(self._parts)} ORDER BY {sort}"
-
-    def with_summaries(self, aggregates: Sequence[str], carried: Sequence[str]) -> DataFrame:
-        """The rows with ``carried``: windows over one row of ``aggregates`` per range."""
-        summaries = self._rows.groupBy(*self._parts).agg(*map(F.expr, aggregates))
-        return join_nulls_equal(
-            self._rows, summaries.selectExpr(*self._parts, *carried), self._parts
-        )
+def run_number(keys: Sequence[str], step: str) -> Column:
+    """A number that rows of a group share while their distinct ``step`` values are consecutive.
+
+    This does gather the group, so ``step`` should count hours or days, which the
+    calendar bounds.
+    """
+    return F.col(step) - F.row_number().over(Window.partitionBy(*keys).orderBy(step))
+
+
+def _in_ranges(rows: DataFrame, *order: ColumnOrName) -> DataFrame:
+    # Range boundaries come from a sample, so both readers must see the same split.
+    return checkpointed(rows.repartitionByRange(*order).withColumn(_RANGE, F.spark_partition_id()))

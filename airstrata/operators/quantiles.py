@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -16,15 +16,17 @@ def exact_percentiles(
     be null.
     """
     histogram = rows.groupBy(*keys, value).agg(F.count("*").alias("copies"))
-    group = f"PARTITION BY {', '.join(keys)}"
-    cumulative = histogram.selectExpr(
+    group = Window.partitionBy(*keys)
+    cumulative = histogram.select(
         "*",
-        f"sum(copies) OVER ({group} ORDER BY {value}) AS up_to",
-        f"sum(copies) OVER ({group}) AS counted",
+        F.sum("copies").over(group.orderBy(value)).alias("up_to"),
+        F.sum("copies").over(group).alias("counted"),
     )
+
+    def value_at(percent: int) -> Column:
+        is_reached = 100 * F.col("up_to") >= percent * F.col("counted")
+        return F.min(F.when(is_reached, F.col(value)))
+
     return cumulative.groupBy(*keys, "counted").agg(
-        *(
-            F.expr(f"min(IF(100 * up_to >= {percent} * counted, {value}, NULL)) AS {name}")
-            for name, percent in percents.items()
-        )
+        *(value_at(percent).alias(name) for name, percent in percents.items())
     )

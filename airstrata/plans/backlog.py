@@ -10,12 +10,14 @@ import threading
 from collections.abc import Iterable
 from datetime import datetime
 
-from airstrata.sources.paths import SharedPath
-from airstrata.sources.table import Periods
+from airstrata.sources.paths import DamagedFileError, SharedPath
+from airstrata.sources.periods import Periods
 from airstrata.sources.warehouse import Warehouse
 
 
 class Backlog:
+    """A warehouse's notes. Every change is stored at once; threads may share an instance."""
+
     def __init__(self, warehouse: Warehouse):
         # Two files are written in turn, so a write that is cut off spoils only the newer one.
         self._files = [
@@ -37,6 +39,7 @@ class Backlog:
         return datetime.fromisoformat(since) if since else None
 
     def add(self, tables: Iterable[str], periods: Periods, since: datetime | None = None) -> None:
+        """Mark periods of these tables as out of date, because of files uploaded ``since``."""
         if not periods:
             return
         with self._lock:
@@ -62,5 +65,5 @@ class Backlog:
 def _parsed(file: SharedPath) -> dict | None:
     try:
         return json.loads(file.read_bytes()) if file.exists() else None
-    except json.JSONDecodeError:
+    except (DamagedFileError, json.JSONDecodeError):
         return None

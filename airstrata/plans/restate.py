@@ -5,12 +5,13 @@ from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airstrata.layers import restatements
 from airstrata.plans.backlog import Backlog
 from airstrata.plans.refresh import GOLD_TABLES, HoursSource, refresh
-from airstrata.sources.table import Periods
+from airstrata.sources.periods import Periods
 from airstrata.sources.warehouse import Warehouse
 from airstrata.streaming.runner import start_batches
 
@@ -29,26 +30,23 @@ class RestatedGold:
 
     def build(self, periods: Periods) -> None:
         """Write the tables for the periods that ``original`` covers."""
-        self._refresh(periods)
+        Backlog(self.warehouse).add(GOLD_TABLES, periods)
+        refresh(self.warehouse, self.tables, station_hours=self.current_hours)
 
     def apply(self, restated: DataFrame) -> None:
-        periods = self.warehouse.grain.periods_of(restated)
-        Backlog(self.warehouse).add(GOLD_TABLES, periods)
-        self.warehouse.restatements.append(
-            restated.selectExpr("*", "current_timestamp() AS received_at")
-        )
-        self._refresh(())
+        """Take in a batch of versions; each replaces its reading time unless a newer one has."""
+        Backlog(self.warehouse).add(GOLD_TABLES, self.warehouse.grain.periods_of(restated))
+        received = restated.withColumn("received_at", F.current_timestamp())
+        self.warehouse.restatements.append(received)
+        refresh(self.warehouse, self.tables, station_hours=self.current_hours)
 
     def start(self, restated: DataFrame, interval: timedelta | None = None) -> StreamingQuery:
         """``apply`` each batch of a stream."""
         return start_batches(self.warehouse, "restatements", restated, self.apply, interval)
 
     def current_hours(self, periods: Periods) -> DataFrame:
+        """The station hours of these periods after all restatements so far."""
         log = self.warehouse.restatements
         if log.periods().isdisjoint(periods):
             return self.original(periods)
         return restatements.current_rows(self.original(periods), log.read(periods))
-
-    def _refresh(self, periods: Periods) -> None:
-        Backlog(self.warehouse).add(GOLD_TABLES, periods)
-        refresh(self.warehouse, self.tables, station_hours=self.current_hours)

@@ -1,24 +1,22 @@
-"""Writing the tables that take more than one statement: for given periods, or whole."""
-
-from collections.abc import Callable
+"""How each derived table is written: for the given periods, or as a whole."""
 
 from pyspark.sql import DataFrame
 
-from airstrata.errors import BadDataError
 from airstrata.layers import gold, silver
 from airstrata.plans.concurrency import run_together
-from airstrata.sources.table import Periods, Table
+from airstrata.sources.periods import Periods
 from airstrata.sources.warehouse import Warehouse
 
 
 def write_clean_aqi(
     warehouse: Warehouse, raw: DataFrame, periods: Periods | None = None, *, strict: bool = False
 ) -> None:
-    """Flatten the current documents; quarantine records whose coordinates are unreadable."""
+    """Flatten the current documents; quarantine records whose coordinates are unreadable.
+
+    If ``strict``, such a record raises ``BadDataError`` and the previous table stays.
+    """
     records = silver.flatten(silver.newest_documents(raw))
-    write_with_quarantine(
-        records, warehouse.clean_aqi, warehouse.quarantined_records, periods, strict=strict
-    )
+    warehouse.screened_records.replace(records, periods, strict=strict)
 
 
 def write_station_hours(
@@ -28,48 +26,41 @@ def write_station_hours(
     *,
     strict: bool = False,
 ) -> None:
-    """Transpose readings; quarantine the rows in which junk is chosen as an average."""
-    write_with_quarantine(
-        silver.flag_junk(silver.transpose(readings)),
-        warehouse.station_hours,
-        warehouse.quarantined_hours,
-        periods,
-        finish=silver.to_station_hours,
-        strict=strict,
-    )
+    """Transpose readings; quarantine the rows in which junk is chosen as an average.
 
+    If ``strict``, such a row raises ``BadDataError`` and the previous table stays.
+    """
+    hours = silver.to_station_hours(silver.transpose(readings))
+    warehouse.screened_hours.replace(hours, periods, strict=strict)
 
-def write_with_quarantine(
-    flagged: DataFrame,
-    table: Table,
-    quarantine: Table,
-    periods: Periods | None,
-    *,
-    finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-    strict: bool = False,
-) -> None:
-    """Send rows to ``quarantine`` or, through ``finish``, to ``table`` by their ``is_bad``.
 
-    If ``strict``, a bad row fails the job before either table is touched.
-    """
-    flagged.persist()
-    try:
-        bad = flagged.where("is_bad")
-        if strict and (example := bad.first()):
-            raise BadDataError(f"{table.path} can't take this row: {example.asDict()}")
-        quarantine.replace(bad, periods)
-        table.replace(finish(flagged.where("NOT is_bad")), periods)
-    finally:
-        flagged.unpersist()
+def write_wide(warehouse: Warehouse, hours: DataFrame, periods: Periods | None = None) -> None:
+    """Score the station hours. If they are stored in time order, nothing is shuffled."""
+    clustered = warehouse.grain.is_clustered(hours)
+    warehouse.aqi_wide.replace(gold.wide_table(hours), periods, clustered=clustered)
+
+
+def write_facts(warehouse: Warehouse, hours: DataFrame, periods: Periods | None = None) -> None:
+    """Key and score the station hours. If they are stored in time order, nothing is shuffled."""
+    clustered = warehouse.grain.is_clustered(hours)
+    warehouse.air_quality_fact.replace(gold.fact_table(hours), periods, clustered=clustered)
+
+
+def write_dates(warehouse: Warehouse, hours: DataFrame, periods: Periods | None = None) -> None:
+    warehouse.date_dim.replace(gold.date_dimension(hours), periods)
+
+
+def write_locations(warehouse: Warehouse, places: DataFrame) -> None:
+    warehouse.location_dim.replace(gold.location_dimension(places))
 
 
 def write_star(warehouse: Warehouse, hours: DataFrame) -> None:
-    """Replace the fact table and both dimensions."""
+    """Replace the fact table and both dimensions, so that every key of a fact has its row."""
     run_together(
         warehouse.spark,
-        lambda: warehouse.air_quality_fact.replace(gold.fact_table(hours)),
-        lambda: warehouse.date_dim.replace(gold.date_dimension(hours)),
-        lambda: warehouse.location_dim.replace(gold.location_dimension(hours)),
+        lambda: write_facts(warehouse, hours),
+        lambda: write_dates(warehouse, hours),
+        lambda: write_locations(warehouse, hours),
     )
 
 

@@ -1,6 +1,6 @@
 """Every job and report as a function of ``(spark, data_dir)`` that returns its result.
 
-``data_dir`` holds the exported input tables that ``sources.inputs`` describes. A query
+``data_dir`` is a warehouse or an export, as ``sources.inputs`` describes. A query
 that writes tables does so in a new warehouse under ``spark.checkpoint.dir`` and returns
 what it wrote. The folder ``sql`` states most results a second time, for DuckDB.
 """

@@ -9,21 +9,33 @@ from airstrata.sources.inputs import Inputs
 
 
 def raw_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Failing raw documents per day and check."""
+    """Count the raw documents that fail each check per reading day, and write the report.
+
+    Checks: a wrong total, superseded, missing audit values, repeated content, repeated
+    name.
+    """
     inputs = Inputs(spark, data_dir)
     report = raw.quality_report(inputs.table("raw_aqi"))
     return inputs.new_warehouse("raw_aqi").publish("audits/raw_quality", report)
 
 
 def reading_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Failing pollutant readings per day and check."""
+    """Count the readings that fail each check per reading day, and write the report.
+
+    Checks: an unknown pollutant; a missing, junk or negative average; an average outside
+    its own range; a missing location; a repeated reading.
+    """
     inputs = Inputs(spark, data_dir)
     report = readings.quality_report(inputs.table("pollutant_readings"))
     return inputs.new_warehouse("pollutant_readings").publish("audits/reading_quality", report)
 
 
 def star_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily checks of the keys of a freshly written star schema."""
+    """Build the star schema and check its keys per day.
+
+    Shows facts without a dimension row, which must be 0, facts that share a key, and how
+    many rows a plain join to the location dimension would make of them.
+    """
     inputs = Inputs(spark, data_dir)
     warehouse = inputs.new_warehouse("station_hours")
     writes.write_star(warehouse, inputs.table("station_hours"))
@@ -33,56 +45,93 @@ def star_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def restatement_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each restated reading time changed."""
+    """Show what each restated reading time changed in its rows and its mean AQI.
+
+    Tells whether figures that were published from the first version need a correction.
+    """
     inputs = Inputs(spark, data_dir)
     return resends.restatement_impact(inputs.table("station_hours"), inputs.table("restated_hours"))
 
 
 def load_lag_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long reading times take to reach the raw table, against the freshness target."""
+    """Measure per day how long reading times took to reach the raw table.
+
+    Counts those that missed the freshness target before any refresh could begin.
+    """
     return raw.load_lag_by_day(Inputs(spark, data_dir).table("raw_aqi"), TARGET_LAG)
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every record between bronze and silver accounted for, per reading time."""
+    """Account for every record between bronze and silver, per reading time.
+
+    Explains a hole in silver: the records were superseded, rejected or of no known
+    pollutant.
+    """
     return raw.reconciliation(Inputs(spark, data_dir).table("raw_aqi"))
 
 
 def record_time_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents whose records don't all belong to their reading time."""
+    """Find documents whose records don't all belong to the document's reading time.
+
+    The reading time is taken from the first record alone, so the others can be misfiled.
+    """
     return raw.record_time_mismatches(Inputs(spark, data_dir).table("raw_aqi"))
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The record fields and JSON types of each feed version."""
+    """Discover which record fields and JSON types each feed version carries.
+
+    Silver reads a renamed field as missing without complaint; this is where that shows.
+    """
     return raw.schema_drift(Inputs(spark, data_dir).table("raw_aqi"))
 
 
 def latest_file_per_reading_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents of every reading time, ranked from the current one."""
+    """Rank the documents of every reading time, from the current one to the oldest.
+
+    Each row names the document that replaced it, and whether its text equals the current
+    one.
+    """
     return resends.document_ranking(Inputs(spark, data_dir).table("raw_aqi"))
 
 
 def resend_revision_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readings that a resent file added, removed or changed."""
+    """Show the readings that each time's current document added, removed or changed.
+
+    It is compared with the document just before it; a time with only one gives no rows.
+    """
     return resends.revision_diff(Inputs(spark, data_dir).table("raw_aqi"))
 
 
 def superseded_station_loss(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stations that vanish from a reading time because only its newest file is kept."""
+    """Find stations that vanish from a reading time because only its newest file is kept.
+
+    That happens with paged or incomplete resends. Each row names the raw row to recover
+    from.
+    """
     return resends.lost_stations(Inputs(spark, data_dir).table("raw_aqi"))
 
 
 def duplicate_reading_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readings that were sent with several values."""
+    """Find readings that were sent with several values.
+
+    Silver keeps the greatest text, which need not be the greatest number: '9' beats '57'.
+    """
     return readings.value_conflicts(Inputs(spark, data_dir).table("pollutant_readings"))
 
 
 def station_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of expected readings that came with a value."""
+    """Measure per station, day and pollutant what share of the expected values came.
+
+    Tells a sensor that sends nothing from one that sends records without a number.
+    """
     return readings.completeness(Inputs(spark, data_dir).table("pollutant_readings"))
 
 
 def location_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Coordinates that several places share."""
+    """Find coordinates that several places share.
+
+    There the location key is not unique, and a plain join to the dimension multiplies
+    facts.
+    """
     return star.key_conflicts(Inputs(spark, data_dir).table("station_hours"))

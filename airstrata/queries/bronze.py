@@ -1,7 +1,5 @@
 """Queries on the stage, and loads into the raw table."""
 
-from contextlib import suppress
-
 from pyspark.sql import DataFrame, SparkSession
 
 from airstrata.audits import stage as stage_audits
@@ -17,42 +15,75 @@ _ENVELOPE = (TIME, "record_count", "json_version", *AUDIT[:3])
 
 
 def stage_listing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every staged file with its size and checksum, and which files are copies."""
+    """List every staged file with its size, checksum and upload time.
+
+    Byte-identical copies are counted and the earliest is marked, which shows sources that
+    resend without changing anything. Nothing is decompressed or parsed.
+    """
     return stage_audits.listing_with_copies(Inputs(spark, data_dir).restored_stage().read())
 
 
 def stage_envelope_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reading time, total and version of every staged file, without loading any."""
+    """Look at the reading time, total and version of every staged file without loading it.
+
+    No file makes this fail: one that isn't exactly one JSON object is marked unreadable,
+    and a malformed field is null.
+    """
     return stage_audits.envelope_preview(Inputs(spark, data_dir).restored_stage().read())
 
 
 def stage_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every problem of every staged file, and whether it would abort a load."""
+    """Name every problem of every staged file before a load, and write the list.
+
+    A wrong total is only a warning; all other problems would abort a strict load. A sound
+    file gives no row.
+    """
     inputs = Inputs(spark, data_dir)
     problems = stage_audits.file_problems(inputs.table("stage_files"))
     return inputs.new_warehouse("stage_files").publish("audits/stage_problems", problems)
 
 
 def stage_load_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which files are loaded, rewritten, waiting or no longer staged."""
+    """Reconcile the stage with the raw table by file name and checksum.
+
+    Tells which files can be archived (loaded), which the next load will look at (waiting or
+    rewritten), and which could not be loaded again (no longer staged).
+    """
     inputs = Inputs(spark, data_dir)
     return stage_audits.load_status(inputs.table("stage_files"), inputs.table("raw_aqi"))
 
 
+def feed_health_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per feed and day how many files came, how many were bad, and the longest delay.
+
+    Bad and late files come in bursts from single sources; this names the one to call.
+    """
+    return stage_audits.feed_health(Inputs(spark, data_dir).table("stage_files"))
+
+
 def bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw table after a strict load of the stage, repeated without any bad files."""
+    """Copy the staged files into an empty raw table, strictly, and return its envelopes.
+
+    A bad file aborts the load with nothing appended. The bad files are then listed and the
+    load is repeated without them, from the same parsed snapshot.
+    """
     inputs = Inputs(spark, data_dir)
     warehouse, stage = inputs.new_warehouse("stage_files"), inputs.restored_stage()
-    with suppress(BadDataError):
-        load.load_stage(warehouse, stage, load.OnError.ABORT_LOAD)
-    # An aborted load has listed its bad files, so this one takes only the others.
-    load.load_stage(warehouse, stage, load.OnError.ABORT_LOAD)
-    kept = f"{documents.record_count('json_data')} AS records_kept"
-    return warehouse.raw_aqi.read().selectExpr("id", *_ENVELOPE, kept)
+    with load.examine(stage.read()) as files:
+        try:
+            load.commit(warehouse, files, load.OnError.ABORT_LOAD)
+        except BadDataError:
+            load.commit(warehouse, files.where("NOT is_bad"), load.OnError.ABORT_LOAD)
+    kept = documents.record_count("json_data").alias("records_kept")
+    return warehouse.raw_aqi.read().select("id", *_ENVELOPE, kept)
 
 
 def bronze_append_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An existing raw table after loading the staged files that it lacks."""
+    """Append to an existing raw table only the good files that it has not loaded yet.
+
+    A file counts as loaded if one row has both its name and its checksum, so a rewritten
+    file loads again. Returns the whole table; ``old_id`` is null for the new rows.
+    """
     inputs = Inputs(spark, data_dir)
     warehouse, earlier = inputs.new_warehouse("raw_aqi"), inputs.table("raw_aqi")
     load.import_raw(warehouse, earlier)
@@ -62,7 +93,11 @@ def bronze_append_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_hourly_load_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history of hourly loads, each of which commits all of its files or none."""
+    """Load each clock hour's uploads as one run that commits all of its files or none.
+
+    Returns the load history, which shows how much data the abort-on-error rule holds back
+    and which file to blame.
+    """
     inputs = Inputs(spark, data_dir)
     warehouse = inputs.new_warehouse("stage_files")
     load.load_files(warehouse, inputs.table("stage_files"), load.OnError.ABORT_HOUR)
@@ -71,7 +106,11 @@ def bronze_hourly_load_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw table after a stream, restarted after each delivery, has read the stage."""
+    """Watch the stage folder and append each arriving file to the raw table exactly once.
+
+    The files are delivered in batches, and the stream stops and resumes from its checkpoint
+    between them. Bad files are listed in the file history. Returns the table's envelopes.
+    """
     inputs = Inputs(spark, data_dir)
     warehouse, stage = inputs.new_warehouse("stage_files"), inputs.new_stage()
     for files in deliveries(inputs.table("stage_files"), "last_modified"):

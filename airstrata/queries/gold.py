@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airstrata.audits import star
 from airstrata.columns import CALENDAR
-from airstrata.functions import keys
 from airstrata.layers import gold
 from airstrata.plans import writes
 from airstrata.plans.restate import RestatedGold
@@ -18,35 +17,54 @@ from airstrata.streaming.replay import replay
 
 
 def gold_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every station hour with calendar fields, prominent pollutant and AQI."""
+    """Write the wide table: every station hour with calendar fields and its score.
+
+    It answers most dashboard questions without a join. The AQI is 0 unless particulate
+    matter and two gases were measured.
+    """
     hours, warehouse = _hours_and_warehouse(spark, data_dir)
-    warehouse.aqi_wide.replace(gold.wide_table(hours))
+    writes.write_wide(warehouse, hours)
     return warehouse.aqi_wide.read().drop("restated_at")
 
 
 def gold_date_dim(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The date dimension: one row per reading time."""
+    """Write the date dimension in time order: one row per reading time that occurs.
+
+    Its ``aqi_hour`` runs from 1 to 24. The key depends on the time alone, so it is the same
+    in every run and in the fact table.
+    """
     hours, warehouse = _hours_and_warehouse(spark, data_dir)
-    warehouse.date_dim.replace(gold.date_dimension(hours))
+    writes.write_dates(warehouse, hours)
     return warehouse.date_dim.read()
 
 
 def gold_location_dim(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The location dimension: one row per place."""
+    """Write the location dimension in name order: one row per distinct place.
+
+    The key depends on the coordinates alone, so a renamed station keeps its history, and
+    stations at one point share a key.
+    """
     hours, warehouse = _hours_and_warehouse(spark, data_dir)
-    warehouse.location_dim.replace(gold.location_dimension(hours))
+    writes.write_locations(warehouse, hours)
     return warehouse.location_dim.read()
 
 
 def gold_air_quality_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact table: averages and score under the keys of both dimensions."""
+    """Write the fact table: each station hour's averages and score under its surrogate keys.
+
+    Both dimensions are written beside it, so that every key of a fact has its row.
+    """
     hours, warehouse = _hours_and_warehouse(spark, data_dir)
-    warehouse.air_quality_fact.replace(gold.fact_table(hours))
+    writes.write_star(warehouse, hours)
     return warehouse.air_quality_fact.read()
 
 
 def gold_city_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly averages and score per city, from the written star schema."""
+    """Write each city's hourly averages and score, from the fact table and both dimensions.
+
+    A fact counts once in each city at its coordinates. Facts without coordinates belong to
+    no city; the table ``unplaced_facts`` counts them.
+    """
     hours, warehouse = _hours_and_warehouse(spark, data_dir)
     writes.write_star(warehouse, hours)
     writes.write_city_hours(warehouse)
@@ -54,13 +72,20 @@ def gold_city_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def city_day_aqi(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily averages and score per city."""
+    """Write each city's daily averages and score.
+
+    As in the hourly table, the averages are rounded first and then scored.
+    """
     hours, warehouse = _hours_and_warehouse(spark, data_dir)
     return warehouse.publish("gold/city_day", gold.city_days(hours))
 
 
 def gold_fact_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The wide table after it and the fact table took in all restatements, batch by batch."""
+    """Apply restated reading times to the written wide and fact tables, and return the former.
+
+    The versions stream in, with a restart after each batch. The newest version replaces its
+    time as a whole, so a station that it lacks is gone.
+    """
     inputs = Inputs(spark, data_dir)
     tables = _built_gold(inputs, ["aqi_wide", "air_quality_fact"])
     replay(inputs.table("restated_hours"), "restated_at", tables.start)
@@ -68,7 +93,11 @@ def gold_fact_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_city_hour_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The city-hour table after it took in all restatements, batch by batch."""
+    """Keep the written city-hour table equal to a rebuild while restatements stream in.
+
+    A restatement can add a city to a point or take one away, which also changes hours that
+    weren't restated. Those are found and recomputed too.
+    """
     inputs = Inputs(spark, data_dir)
     tables = _built_gold(inputs, ["city_hour"])
     replay(inputs.table("restated_hours"), "restated_at", tables.start)
@@ -76,14 +105,16 @@ def gold_city_hour_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_location_dim_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The places that the dimensions keep, add and remove when restatements are applied."""
+    """Bring both dimensions in step with the restatements, and return what became of each place.
+
+    New places are added and vanished ones removed. Kept rows keep their keys.
+    """
     inputs = Inputs(spark, data_dir)
     tables = _built_gold(inputs, ["date_dim", "location_dim"])
     activity = tables.warehouse.place_activity
     before = checkpointed(activity.read())
     tables.apply(inputs.table("restated_hours"))
-    changes = star.place_changes(before, activity.read())
-    return changes.selectExpr(f"{keys.location_id()} AS location_id", "*")
+    return star.place_changes(before, activity.read())
 
 
 def _hours_and_warehouse(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Warehouse]:

@@ -11,25 +11,29 @@ CUTOFF = datetime(2024, 1, 1)
 
 
 def station_aqi_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each station's AQI six hours ahead."""
+    """Forecast each station's AQI six hours ahead, so that residents can plan time outdoors."""
     return forecast.station_forecast(Inputs(spark, data_dir).table("station_hours"), CUTOFF)
 
 
 def city_bad_day_warning(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The probability that a city's next day is polluted."""
+    """Give the probability that a city's next day has a mean AQI above 150, for public warnings."""
     return forecast.bad_day_warning(Inputs(spark, data_dir).table("station_hours"), CUTOFF)
 
 
 def pm25_imputation_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """PM2.5 as estimated from a station's other pollutants."""
+    """Estimate PM2.5 from a station's other pollutants, to stand in where it is missing."""
     return imputation.estimate_pm25(Inputs(spark, data_dir).table("station_hours"), CUTOFF)
 
 
 def station_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Four types of stations, by their mix of pollutants over all years."""
+    """Group stations into four types by their mix of pollutants, to compare like with like."""
     return profiles.cluster_stations(Inputs(spark, data_dir).table("station_hours"))
 
 
 def sensor_fault_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly values that look like sensor faults, judged over all years."""
+    """Find the hourly values that look like sensor faults: spikes, dips, frozen or negative.
+
+    Each sensor is judged against its own history and its city's other stations, over all
+    years. One row per suspicious value, with its score and the evidence for it.
+    """
     return faults.likely_faults(Inputs(spark, data_dir).table("station_hours"))

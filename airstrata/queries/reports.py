@@ -3,152 +3,183 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from airstrata.plans.standing import TARGET_LAG
-from airstrata.reports import cities, maps, network, pollutants, stations
+from airstrata.reports import cities, maps, network, pollutants, reshaping, stations
 from airstrata.sources.inputs import Inputs
 
 
 def geography_time_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """AQI at every level of geography, by year, quarter and month."""
+    """Summarise the AQI at every level of geography by year, quarter and month, for drill-down."""
     return cities.rollup(_hours(spark, data_dir))
 
 
 def city_rolling_24h(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each city's hourly AQI with its trailing 24-hour mean and peak."""
+    """Give each city's hourly AQI with its trailing 24-hour mean and peak, for trend charts."""
     return cities.rolling_day(_hours(spark, data_dir))
 
 
 def most_polluted_cities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most polluted cities of each month."""
+    """Rank the ten most polluted cities of each month, with their rank in the month before."""
     return cities.most_polluted(_hours(spark, data_dir))
 
 
 def aqi_band_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each city's monthly spread over the AQI bands."""
+    """Show how each city's station hours spread over the AQI bands per month.
+
+    Band 0 holds the rows without an AQI, so that thin coverage doesn't pass for clean air.
+    """
     return cities.band_shares(_hours(spark, data_dir))
 
 
 def prominent_pollutant_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pollutants that drive the AQI in each state and quarter."""
+    """Show which pollutants drive the AQI in each state and quarter, and so what to act on."""
     return cities.prominent_pollutant_shares(_hours(spark, data_dir))
 
 
 def city_hour_of_day_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each city's hours of the day, ranked from the cleanest."""
+    """Tell residents which hours are usually cleanest in their city, on weekdays and weekends."""
     return cities.hour_of_day_profile(_hours(spark, data_dir))
 
 
 def city_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each city's monthly AQI against the same month a year earlier."""
+    """Compare each city's monthly AQI with the same month a year earlier, free of the season."""
     return cities.year_over_year(_hours(spark, data_dir))
 
 
 def city_aqi_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each city's air is getting better or worse."""
+    """Estimate whether each city's air is getting better or worse, in AQI points per year."""
     return cities.trend(_hours(spark, data_dir))
 
 
+def city_exceedance_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each city's days per year with a mean AQI above 100, as standards are phrased."""
+    return cities.exceedance_days(_hours(spark, data_dir))
+
+
+def station_exposure_aqi(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each station hour from 24-hour and 8-hour means, as health advice is based on."""
+    return stations.exposure_aqi(_hours(spark, data_dir))
+
+
 def station_current_aqi(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each station's latest AQI, and whether it is stale."""
+    """Give each station's latest score for the live dashboard.
+
+    A station is stale if it trails the newest reading of the network by more than the
+    target lag.
+    """
     return stations.current_aqi(_hours(spark, data_dir), stale_after=TARGET_LAG)
 
 
 def station_aqi_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each station's exact yearly AQI percentiles."""
+    """Give each station's exact yearly AQI percentiles, which show the peaks that means hide."""
     return stations.yearly_percentiles(_hours(spark, data_dir))
 
 
 def sub_index_count_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each station's rows by how many of the required sub-indices they have."""
+    """Explain missing AQI values: count each station's rows by their number of sub-indices."""
     return stations.sub_index_summary(_hours(spark, data_dir))
 
 
 def pollution_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spells of three or more hours with an AQI above 200."""
+    """Find each station's unbroken spells of three or more hours with an AQI above 200."""
     return stations.episodes(_hours(spark, data_dir))
 
 
 def station_peer_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readings above twice or below half their city's median."""
+    """Flag readings above twice or below half their city's median: a local source, or a fault."""
     return stations.peer_outliers(_hours(spark, data_dir))
 
 
 def station_location_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each station stood over time."""
+    """Derive where each station stood over time, since a move gives it a new location key."""
     return network.location_history(_hours(spark, data_dir))
 
 
 def station_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The periods in which a station sent nothing."""
+    """List the periods in which a station sent nothing, telling its outages from the feed's."""
     return network.reporting_gaps(_hours(spark, data_dir))
 
 
 def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sensors that repeat one value for twelve hours or more."""
+    """Find sensors that repeat one value for twelve hours or more, and have probably frozen."""
     return network.stuck_sensor_runs(_hours(spark, data_dir))
 
 
 def station_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The places that are one site under several names and positions."""
+    """Link places that moves, renames and misspellings have split, to follow one site's history."""
     return network.identity_groups(_hours(spark, data_dir))
 
 
 def approx_network_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many stations and station hours report per state and period."""
+    """Estimate how many stations and station hours report per state and day, month and overall."""
     return network.estimated_coverage(_readings(spark, data_dir))
 
 
 def aqi_grid_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily AQI in cells of a tenth of a degree."""
+    """Aggregate the daily AQI into cells of a tenth of a degree, for the dashboard's map."""
     return maps.grid(_hours(spark, data_dir))
 
 
 def pollution_hotspot_regions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's connected regions of polluted map cells."""
+    """Join each day's touching map cells with a mean AQI above 150 into polluted regions."""
     return maps.hotspot_regions(_hours(spark, data_dir))
 
 
 def nearest_stations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each measuring point's three nearest neighbours within 50 km."""
+    """Find each point's three nearest neighbours within 50 km, to show while it is silent."""
     return maps.nearest_stations(_hours(spark, data_dir))
 
 
+def silent_point_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate the AQI of the hours in which a point has none, so that the map has no holes."""
+    return maps.neighbour_estimates(_hours(spark, data_dir))
+
+
 def pollutant_numeric_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Minimum, average and maximum of all pollutants as numbers."""
-    return pollutants.numeric_pivot(_readings(spark, data_dir))
+    """Transpose minimum, average and maximum of all pollutants as unrounded numbers.
+
+    Unlike in the station hours, a missing value stays null, so that means leave it out.
+    """
+    return reshaping.numeric_pivot(_readings(spark, data_dir))
 
 
 def reading_text_to_integer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The text values of every reading as integers."""
-    return pollutants.integer_values(_readings(spark, data_dir))
+    """Convert the three text values of every reading to integers, and count those that fail.
+
+    A missing value gives 0, but junk gives null, so that the two can't be confused.
+    """
+    return reshaping.integer_values(_readings(spark, data_dir))
 
 
 def sql_callable_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readings scored from SQL text through the named functions."""
-    return pollutants.scored_in_sql(_readings(spark, data_dir))
+    """Score readings from SQL text, through the functions that analysts call by name."""
+    return reshaping.scored_in_sql(_readings(spark, data_dir))
 
 
 def missing_value_interpolation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sensor's values with short gaps filled in."""
-    return pollutants.interpolate(_readings(spark, data_dir))
+    """Fill each sensor's missing values by a straight line over gaps of up to six hours.
+
+    Longer gaps get the default of 0. ``source`` tells the three kinds of value apart.
+    """
+    return reshaping.interpolate(_readings(spark, data_dir))
 
 
 def approx_city_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated percentiles per city and pollutant."""
+    """Estimate each city's pollutant percentiles over the whole history, in one pass."""
     return pollutants.estimated_percentiles(_readings(spark, data_dir))
 
 
 def station_hours_unpivot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per station hour and measured pollutant."""
-    return pollutants.unpivot(_hours(spark, data_dir))
+    """Turn station hours into one row per measured pollutant, for charts by pollutant."""
+    return reshaping.unpivot(_hours(spark, data_dir))
 
 
 def zero_fill_bias(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far the zeros for missing values pull down monthly means."""
+    """Show how far the zeros that stand for missing values pull down each city's monthly means."""
     return pollutants.zero_fill_bias(_hours(spark, data_dir))
 
 
 def pollutant_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How closely each pair of pollutants moves together in each city."""
+    """Measure how closely each two pollutants move together per city, a hint at shared sources."""
     return pollutants.correlations(_hours(spark, data_dir))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airstrata.audits import raw as raw_audits
 from airstrata.columns import TIME
+from airstrata.layers import repair
 from airstrata.plans import writes
 from airstrata.sources.inputs import Inputs
 from airstrata.streaming import ingest
@@ -13,7 +14,11 @@ from airstrata.streaming.replay import replay
 
 
 def silver_clean_aqi(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed records of each reading time's newest document."""
+    """Write the first silver table: the typed records of each reading time's newest document.
+
+    A resent file replaces its whole reading time. Records with unreadable coordinates go to
+    the quarantine; pollutant values stay text, exactly as the feed wrote them.
+    """
     inputs = Inputs(spark, data_dir)
     warehouse = inputs.new_warehouse("raw_aqi")
     writes.write_clean_aqi(warehouse, inputs.table("raw_aqi"))
@@ -21,7 +26,11 @@ def silver_clean_aqi(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_station_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per reading time and place, with the seven rounded averages."""
+    """Write the second silver table: one row per reading time and place, with seven averages.
+
+    Averages are rounded, and 0 stands for a missing one. A row in which junk would have to
+    be read as a number goes to the quarantine.
+    """
     inputs = Inputs(spark, data_dir)
     warehouse = inputs.new_warehouse("pollutant_readings")
     writes.write_station_hours(warehouse, inputs.table("pollutant_readings"))
@@ -29,7 +38,11 @@ def silver_station_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_late_file_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The station hours after the raw rows were merged in batch by batch."""
+    """Keep both silver tables current while raw rows stream in, and return the station hours.
+
+    The rows arrive in batches by copy time, with a restart after each. A newer file
+    replaces its reading time at any age, and an older one that comes late changes nothing.
+    """
     inputs = Inputs(spark, data_dir)
     warehouse = inputs.new_warehouse("raw_aqi")
     replay(inputs.table("raw_aqi"), "_copy_data_ts", partial(ingest.start_silver_merge, warehouse))
@@ -37,8 +50,23 @@ def silver_late_file_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_record_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each field of a current document that a strict refresh could fail on."""
+    """Find each field of a current document that a strict silver refresh could fail on.
+
+    The written table holds the whole record beside each finding, so that the source can be
+    asked for a correction.
+    """
     inputs = Inputs(spark, data_dir)
     fields = raw_audits.bad_fields(inputs.table("raw_aqi"))
-    written = inputs.new_warehouse("raw_aqi").publish("silver/quarantined_fields", fields, time=TIME)
-    return written.select("raw_id", "record_index", "field_name", TIME, "_stg_file_name", "field_text")
+    warehouse = inputs.new_warehouse("raw_aqi")
+    return warehouse.publish("silver/quarantined_fields", fields, time=TIME).select(
+        "raw_id", "record_index", "field_name", TIME, "_stg_file_name", "field_text"
+    )
+
+
+def silver_repaired_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every station and reading time, salvaging the data that the silver rules lose.
+
+    That is stations missing from a paged resend, renamed value fields, misspelled pollutant
+    codes, and rows that one junk value or bad coordinate would send to the quarantine.
+    """
+    return repair.repaired_hours(Inputs(spark, data_dir).table("raw_aqi"))

@@ -13,7 +13,10 @@ _ARRIVAL = "_copy_data_ts"
 
 
 def stream_latest_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current document of every reading time."""
+    """Track the current document of every reading time while raw rows stream in.
+
+    No row is too late to count, and an older file that arrives later does not win.
+    """
     inputs = Inputs(spark, data_dir)
     warehouse = inputs.new_warehouse("raw_aqi")
     replay(inputs.table("raw_aqi"), _ARRIVAL, partial(live.start_current_documents, warehouse))
@@ -21,35 +24,52 @@ def stream_latest_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_station_hour_aqi(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every station hour's averages and score, assembled from single records."""
+    """Assemble each station's hour and its score from records that stream in separately.
+
+    The result equals what the batch jobs make of the same records.
+    """
     inputs = Inputs(spark, data_dir)
     warehouse = inputs.new_warehouse("pollutant_readings")
     start = partial(live.start_station_hour_aqi, warehouse)
-    replay(inputs.table("pollutant_readings"), _ARRIVAL, start)
-    return warehouse.aqi_wide.read().select(*STATION_HOUR, *SCORE)
+    replay(_records(inputs), _ARRIVAL, start)
+    return live.wide_table(warehouse).accepted.read().select(*STATION_HOUR, *SCORE)
 
 
 def stream_city_hour_pollutants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, mean and peak per city, hour and pollutant."""
+    """Keep count, mean and peak per city, hour and pollutant while readings stream in.
+
+    A repeated record counts once, and a late one corrects its hour.
+    """
     inputs = Inputs(spark, data_dir)
     warehouse = inputs.new_warehouse("pollutant_readings")
     start = partial(live.start_city_pollutants, warehouse)
-    replay(inputs.table("pollutant_readings"), _ARRIVAL, start)
+    replay(_records(inputs), _ARRIVAL, start)
     return live.city_pollutants_table(warehouse).read()
 
 
 def stream_latest_station_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest numeric value of every station and pollutant."""
+    """Keep the newest number of every station and pollutant for the live dashboard.
+
+    Neither a missing value nor a late row replaces it.
+    """
     inputs = Inputs(spark, data_dir)
     warehouse = inputs.new_warehouse("pollutant_readings")
     start = partial(live.start_latest_readings, warehouse)
-    replay(inputs.table("pollutant_readings"), _ARRIVAL, start)
+    replay(_records(inputs), _ARRIVAL, start)
     return live.latest_readings_table(warehouse).read()
 
 
 def stream_aqi_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One alert per city and day with a severe AQI."""
+    """Raise one alert per city and day on which a station passes an AQI of 300.
+
+    Later rows update the alert's span, peak and number of stations instead of raising
+    another.
+    """
     inputs = Inputs(spark, data_dir)
     warehouse = inputs.new_warehouse("station_hours")
     replay(inputs.table("station_hours"), TIME, partial(live.start_alerts, warehouse))
-    return live.alerts_table(warehouse).read()
+    return live.alerts_table(warehouse).read().drop("raised_at")
+
+
+def _records(inputs: Inputs) -> DataFrame:
+    return inputs.table("pollutant_readings").select(*live.RECORD_COLUMNS, _ARRIVAL)

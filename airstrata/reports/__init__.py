@@ -1,5 +1,8 @@
 """The figures behind the dashboard, computed from the silver tables.
 
+``hours`` are station hours and ``readings`` are flattened records. Unless a report says
+otherwise, only rows that earn an AQI count toward AQI figures, repeats included.
+
 Every report aggregates before it uses a window, so that a window's size is set by the
 calendar or by a short list of categories and never by the number of rows.
 """

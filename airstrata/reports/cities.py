@@ -5,64 +5,58 @@ from pyspark.sql import functions as F
 
 from airstrata.columns import CITY, STATE, STATION, TIME
 from airstrata.functions import clock, scoring
-from airstrata.layers.readings import scored
+from airstrata.functions.base import sum_of
+from airstrata.layers.views import daily_city_aqi, monthly_city_aqi, scored
 from airstrata.operators.joins import join_nulls_equal
-from airstrata.operators.ordering import ranked
+from airstrata.operators.ordering import ranked, run_number
 
 # The greatest AQI of each band but the last: good, satisfactory, moderate, poor, very poor.
 BAND_LIMITS = (50, 100, 200, 300, 400)
 ROLLING_HOURS = 24
 
-
-def monthly_aqi(hours: DataFrame) -> DataFrame:
-    months = scored(hours).groupBy(*CITY, F.expr(clock.month_start()).alias("month_start"))
-    return months.agg(F.count("*").alias("scored_rows"), F.avg("aqi").alias("mean_aqi"))
-
-
-def daily_aqi(hours: DataFrame) -> DataFrame:
-    days = scored(hours).groupBy(*CITY, F.expr(clock.day()).alias("reading_day"))
-    return days.agg(F.avg("aqi").alias("mean_aqi"))
+_GEO_LEVELS = ("all", "country", "state", "city")
+_PERIOD_LEVELS = ("year", "quarter", "month")
 
 
 def rollup(hours: DataFrame) -> DataFrame:
     """AQI at every level of geography, by year, quarter and month.
 
-    ``geo_level`` tells a subtotal from a group whose name is null.
+    ``geo_level`` tells a subtotal from a group whose name is null. The rows are reduced to
+    station months before they fan out into the twelve pairs of levels.
     """
-    totals = (
-        F.sum("scored_rows").alias("scored_rows"),
-        F.sum("total").alias("total"),
-        F.max("max_aqi").alias("max_aqi"),
-    )
     station_months = (
         scored(hours)
-        .selectExpr(*STATION, f"{clock.month_start()} AS month", "1L AS scored_rows", "aqi AS total", "aqi AS max_aqi")
-        .groupBy(*STATION, "month")
-        .agg(*totals)
+        .groupBy(*STATION, clock.month_start().alias("month"))
+        .agg(F.count("*").alias("counted"), F.sum("aqi").alias("total"), F.max("aqi").alias("peak"))
     )
-    # With one row per station and period, counting rows counts distinct stations.
+    merged = (
+        F.sum("counted").alias("counted"),
+        F.sum("total").alias("total"),
+        F.max("peak").alias("peak"),
+    )
+    period = ("period_level", "period_start")
     station_periods = (
-        station_months.selectExpr("*", "explode(array('year', 'quarter', 'month')) AS period_level")
+        station_months.withColumn("period_level", F.explode(F.lit(list(_PERIOD_LEVELS))))
         .withColumn("period_start", F.expr("trunc(month, period_level)"))
-        .groupBy("period_level", "period_start", *STATION)
-        .agg(*totals)
+        .groupBy(*period, *STATION)
+        .agg(*merged)
     )
-    period = ("period_level", "period_start")
-    levels = [(*period, *CITY[:depth]) for depth in range(len(CITY) + 1)]
-    depth = " + ".join(f"1 - grouping({name})" for name in CITY)
+    levels = [(*period, *CITY[:depth]) for depth in range(len(_GEO_LEVELS))]
+    depth = len(CITY) - sum_of(map(F.grouping, CITY))
     groups = station_periods.groupingSets(levels, *period, *CITY).agg(
-        F.expr(f"elt(1 + {depth}, 'all', 'country', 'state', 'city') AS geo_level"),
+        F.get(F.lit(list(_GEO_LEVELS)), depth).alias("geo_level"),
+        # With one row per station and period, counting rows counts distinct stations.
         F.count("*").alias("stations"),
-        *totals,
+        *merged,
     )
     return groups.selectExpr(
         "geo_level",
         *period,
         *CITY,
-        "scored_rows",
+        "counted AS scored_rows",
         "stations",
-        "total / scored_rows AS mean_aqi",
-        "max_aqi",
+        "total / counted AS mean_aqi",
+        "peak AS max_aqi",
     )
 
 
@@ -70,14 +64,14 @@ def rolling_day(hours: DataFrame) -> DataFrame:
     """Each city's hourly mean AQI, with the mean and peak of the last 24 clock hours."""
     hourly = (
         scored(hours)
-        .groupBy(*CITY, F.expr(clock.hour_number()).alias("hour"))
+        .groupBy(*CITY, clock.hour_number().alias("hour"))
         .agg(F.count("*").alias("counted"), F.sum("aqi").alias("total"), F.max("aqi").alias("peak"))
     )
     trailing = Window.partitionBy(*CITY).orderBy("hour").rangeBetween(1 - ROLLING_HOURS, 0)
     return hourly.select(
         *CITY,
-        F.expr(clock.hour_start("hour")).alias("hour_start"),
-        F.expr("total / counted AS hour_aqi"),
+        clock.hour_start("hour").alias("hour_start"),
+        (F.col("total") / F.col("counted")).alias("hour_aqi"),
         (F.sum("total").over(trailing) / F.sum("counted").over(trailing)).alias("rolling_aqi"),
         F.max("peak").over(trailing).alias("rolling_peak"),
         F.count("*").over(trailing).alias("hours_covered"),
@@ -85,8 +79,11 @@ def rolling_day(hours: DataFrame) -> DataFrame:
 
 
 def most_polluted(hours: DataFrame, top: int = 10) -> DataFrame:
-    """Each month's ``top`` cities by mean AQI, with their rank in the month before."""
-    months = monthly_aqi(hours.where("city IS NOT NULL"))
+    """Each month's ``top`` named cities by mean AQI, with their rank in the month before.
+
+    Ties share a rank, so a month can have more than ``top`` rows.
+    """
+    months = monthly_city_aqi(hours.where("city IS NOT NULL"))
     ranks = ranked(months, ["month_start"], ["mean_aqi"], descending=True)
     by_month = Window.partitionBy(*CITY).orderBy("month_start")
     follows = F.lag("month_start").over(by_month) == F.add_months("month_start", -1)
@@ -97,12 +94,12 @@ def most_polluted(hours: DataFrame, top: int = 10) -> DataFrame:
         "mean_aqi",
         "scored_rows",
         F.when(follows, F.lag("rank").over(by_month)).alias("previous_rank"),
-    ).where(f"city_rank <= {top}")
+    ).where(F.col("city_rank") <= top)
 
 
 def year_over_year(hours: DataFrame) -> DataFrame:
     """Each city's monthly mean AQI beside that of the same month a year earlier."""
-    months = monthly_aqi(hours)
+    months = monthly_city_aqi(hours)
     prior = months.selectExpr(
         *CITY,
         "add_months(month_start, 12) AS month_start",
@@ -120,26 +117,50 @@ def year_over_year(hours: DataFrame) -> DataFrame:
 def trend(hours: DataFrame) -> DataFrame:
     """The least-squares slope of each city's daily mean AQI, without seasonal adjustment."""
     return (
-        daily_aqi(hours)
+        daily_city_aqi(hours)
         .groupBy(*CITY)
         .agg(
             F.count("*").alias("days"),
             F.min("reading_day").alias("first_day"),
             F.max("reading_day").alias("last_day"),
             F.avg("mean_aqi").alias("mean_daily_aqi"),
-            F.expr("365 * regr_slope(mean_aqi, unix_date(reading_day)) AS slope_per_year"),
+            (365 * F.regr_slope("mean_aqi", F.unix_date("reading_day"))).alias("slope_per_year"),
         )
     )
 
 
+def exceedance_days(hours: DataFrame, limit: int = 100) -> DataFrame:
+    """Per city and year: the days with a mean AQI above ``limit``, and the most in a row.
+
+    A day without an AQI ends a streak, and so does the end of the year.
+    """
+    year = (*CITY, "aqi_year")
+    days = daily_city_aqi(hours).select(
+        *CITY,
+        clock.year("reading_day").alias("aqi_year"),
+        F.unix_date("reading_day").alias("day"),
+        (F.col("mean_aqi") > limit).alias("is_above"),
+    )
+    streaks = (
+        days.withColumn("streak", run_number((*year, "is_above"), "day"))
+        .groupBy(*year, "is_above", "streak")
+        .agg(F.count("*").alias("days"), F.count_if("is_above").alias("days_above"))
+    )
+    return streaks.groupBy(*year).agg(
+        F.sum("days").alias("days"),
+        F.sum("days_above").alias("days_above"),
+        F.max("days_above").alias("longest_streak"),
+    )
+
+
 def hour_of_day_profile(hours: DataFrame) -> DataFrame:
     """Mean AQI by hour of the day on weekdays and at weekends, ranked from the cleanest."""
     profile = (
         scored(hours)
         .groupBy(
             *CITY,
-            F.expr(f"weekday({clock.day()}) >= 5 AS is_weekend"),
-            F.expr(f"CAST(hour({TIME}) AS BIGINT) AS hour_of_day"),
+            (F.weekday(clock.day()) >= 5).alias("is_weekend"),
+            F.hour(TIME).cast("long").alias("hour_of_day"),
         )
         .agg(F.count("*").alias("scored_rows"), F.avg("aqi").alias("mean_aqi"))
     )
@@ -149,10 +170,11 @@ def hour_of_day_profile(hours: DataFrame) -> DataFrame:
 
 def band_shares(hours: DataFrame) -> DataFrame:
     """How each city's rows spread over the AQI bands per month; band 0 has no AQI."""
-    passed = " + ".join(f"CAST(aqi > {limit} AS BIGINT)" for limit in (0, *BAND_LIMITS))
+    aqi = F.col("aqi")
+    band = sum_of((aqi > limit).cast("long") for limit in (0, *BAND_LIMITS))
     bands = (
-        hours.selectExpr(*CITY, f"{clock.month_start()} AS month_start", f"{scoring.aqi()} AS aqi")
-        .groupBy(*CITY, "month_start", F.expr(passed).alias("band"))
+        hours.withColumn("aqi", scoring.aqi())
+        .groupBy(*CITY, clock.month_start().alias("month_start"), band.alias("band"))
         .agg(F.count("*").alias("station_rows"))
     )
     month = Window.partitionBy(*CITY, "month_start")
@@ -161,24 +183,23 @@ def band_shares(hours: DataFrame) -> DataFrame:
 
 def prominent_pollutant_shares(hours: DataFrame) -> DataFrame:
     """Per state and quarter, how often each pollutant sets the AQI."""
-    quarter = (*STATE, "aqi_year", "aqi_quarter")
     leaders = (
         scored(hours)
-        .selectExpr(
+        .groupBy(
             *STATE,
-            *clock.calendar_columns(TIME, first_hour=0),
-            f"{scoring.prominent_pollutant()} AS prominent_pollutant",
-            "aqi",
+            clock.year().alias("aqi_year"),
+            F.quarter(clock.day()).cast("long").alias("aqi_quarter"),
+            scoring.prominent_pollutant().alias("prominent_pollutant"),
         )
-        .groupBy(*quarter, "prominent_pollutant")
         .agg(F.count("*").alias("scored_rows"), F.avg("aqi").alias("mean_aqi"))
     )
-    rivals = f"OVER (PARTITION BY {', '.join(quarter)})"
-    return leaders.selectExpr(
+    quarter = (*STATE, "aqi_year", "aqi_quarter")
+    led, rivals = F.col("scored_rows"), Window.partitionBy(*quarter)
+    return leaders.select(
         *quarter,
         "prominent_pollutant",
         "scored_rows",
-        f"scored_rows / sum(scored_rows) {rivals} AS share",
+        (led / F.sum(led).over(rivals)).alias("share"),
         "mean_aqi",
-        f"scored_rows = max(scored_rows) {rivals} AS is_leading",
+        (led == F.max(led).over(rivals)).alias("is_leading"),
     )

@@ -1,15 +1,14 @@
 """AQI on the map."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airstrata.columns import POINT
-from airstrata.functions import clock, geo
-from airstrata.layers.gold import HAS_POINT
-from airstrata.layers.readings import scored
+from airstrata.functions import clock, geo, scoring
+from airstrata.layers.views import scored
 from airstrata.operators.components import component_roots
-from airstrata.operators.joins import with_group_totals
-from airstrata.operators.neighbours import nearest_points
+from airstrata.operators.grouping import Total, with_group_totals
+from airstrata.operators.neighbours import NEIGHBOUR, nearest_points
 from airstrata.sources.scratch import checkpointed
 
 _DAY_CELL = ("reading_day", "cell_y", "cell_x")
@@ -17,6 +16,9 @@ _DAY_CELL = ("reading_day", "cell_y", "cell_x")
 # Half of the eight touching cells; the other half find this one from their side.
 _TOUCHING = ((0, 1), (1, -1), (1, 0), (1, 1))
 
+# Neighbours that are closer than this all weigh the same.
+_SAME_AIR_KM = 0.1
+
 
 def grid(hours: DataFrame, cells_per_degree: int = 10) -> DataFrame:
     """Daily AQI per map cell."""
@@ -34,18 +36,24 @@ def grid(hours: DataFrame, cells_per_degree: int = 10) -> DataFrame:
 
 def hotspot_regions(hours: DataFrame, cells_per_degree: int = 2, above: int = 150) -> DataFrame:
     """Each day's polluted cells, joined into regions that are named by their smallest cell."""
-    means = _in_cells(hours, cells_per_degree).groupBy(*_DAY_CELL).agg(F.avg("aqi").alias("mean_aqi"))
     hot = checkpointed(
-        means.where(f"mean_aqi > {above}").selectExpr("*", f"{_cell(0, 0)} AS node")
+        _in_cells(hours, cells_per_degree)
+        .groupBy(*_DAY_CELL)
+        .agg(F.avg("aqi").alias("mean_aqi"))
+        .where(F.col("mean_aqi") > above)
+        .withColumn("node", _cell_at(0, 0))
     )
-    around = ", ".join(_cell(north, east) for north, east in _TOUCHING)
-    touching = hot.selectExpr("node AS a", f"explode(array({around})) AS b").join(
-        hot.selectExpr("node AS b"), "b", "left_semi"
+    around = F.explode(F.array(*(_cell_at(north, east) for north, east in _TOUCHING)))
+    touching = hot.select(F.col("node").alias("a"), around.alias("b")).join(
+        hot.select(F.col("node").alias("b")), "b", "left_semi"
     )
-    cells = hot.join(component_roots(touching), "node", "left").selectExpr(
-        "*", "coalesce(root, node) AS region"
+    cells = hot.join(component_roots(touching), "node", "left")
+    sized = with_group_totals(
+        cells.withColumn("region", F.coalesce("root", "node")),
+        ["region"],
+        spread_by="node",
+        region_cells=Total(F.sum, F.lit(1)),
     )
-    sized = with_group_totals(cells, ["region"], "node", {"region_cells": ("sum", "1L")})
     return sized.selectExpr(
         *_DAY_CELL, "mean_aqi", "region.y AS region_y", "region.x AS region_x", "region_cells"
     )
@@ -53,15 +61,46 @@ def hotspot_regions(hours: DataFrame, cells_per_degree: int = 2, above: int = 15
 
 def nearest_stations(hours: DataFrame, count: int = 3, within_km: float = 50.0) -> DataFrame:
     """The measuring points that can stand in for each point while it is silent."""
-    on_globe = hours.where("abs(latitude) <= 90 AND abs(longitude) <= 180")
-    return nearest_points(on_globe.select(*POINT).distinct(), count, within_km)
+    points = hours.where(geo.is_on_globe()).select(*POINT).distinct()
+    return nearest_points(points, count, within_km)
+
+
+def neighbour_estimates(hours: DataFrame) -> DataFrame:
+    """An AQI for the clock hours in which a point has none, from its ``nearest_stations``.
+
+    Neighbours that have an AQI in that hour weigh in by the inverse square of their
+    distance. Hours before a point's first row or after its last get no estimate.
+    """
+    hourly = checkpointed(
+        hours.where(geo.is_on_globe())
+        .groupBy(*POINT, clock.hour_number().alias("hour"))
+        .agg(F.max(scoring.aqi()).alias("aqi"))
+    )
+    measured = hourly.where("aqi > 0")
+    lives = hourly.groupBy(*POINT).agg(F.min("hour").alias("opened"), F.max("hour").alias("closed"))
+    offers = (
+        nearest_stations(hourly)
+        .join(lives, list(POINT))
+        .join(measured.toDF(*NEIGHBOUR, "hour", "aqi"), list(NEIGHBOUR))
+        .where("hour BETWEEN opened AND closed")
+        .join(measured, [*POINT, "hour"], "left_anti")
+    )
+    weight = F.pow(F.greatest("distance_km", F.lit(_SAME_AIR_KM)), -2)
+    estimates = offers.groupBy(*POINT, "hour").agg(
+        clock.hour_start("hour").alias("hour_start"),
+        F.count("*").alias("neighbours"),
+        F.min("distance_km").alias("nearest_km"),
+        (F.sum(weight * F.col("aqi")) / F.sum(weight)).alias("estimated_aqi"),
+    )
+    return estimates.drop("hour")
 
 
 def _in_cells(hours: DataFrame, cells_per_degree: int) -> DataFrame:
-    return scored(hours.where(HAS_POINT)).selectExpr(
-        f"{clock.day()} AS reading_day", *geo.cell_columns(cells_per_degree), *POINT, "aqi"
+    return scored(hours.where(geo.has_point())).select(
+        clock.day().alias("reading_day"), *geo.cell_columns(cells_per_degree), *POINT, "aqi"
     )
 
 
-def _cell(north: int, east: int) -> str:
-    return f"struct(reading_day AS day, cell_y + {north} AS y, cell_x + {east} AS x)"
+def _cell_at(north: int, east: int) -> Column:
+    y, x = F.col("cell_y") + north, F.col("cell_x") + east
+    return F.struct("reading_day", y.alias("y"), x.alias("x"))

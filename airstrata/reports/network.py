@@ -4,114 +4,111 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airstrata.columns import AVERAGES, CITY, PLACE, POINT, POLLUTANTS, STATE, STATION, TIME
-from airstrata.functions import clock
-from airstrata.layers.gold import HAS_POINT
-from airstrata.layers.readings import with_spaced_state
+from airstrata.functions import clock, geo, keys
+from airstrata.functions.base import stacked
+from airstrata.layers.views import hourly_averages, with_spaced_state
 from airstrata.operators.components import component_roots
-from airstrata.operators.joins import with_group_totals
-from airstrata.operators.ordering import with_running_total
+from airstrata.operators.grouping import Total, sorted_aggregate, with_group_totals
+from airstrata.operators.ordering import run_number, with_running_total
 from airstrata.sources.scratch import checkpointed
 
-_BY_STATION = f"PARTITION BY {', '.join(STATION)}"
-
 # A sketch of 2^14 registers has a standard error of 0.8%.
 _SKETCH_BITS = 14
 
 
 def location_history(hours: DataFrame) -> DataFrame:
-    """One row per stay of a station at a position, numbered from 1."""
-    positions = (
-        hours.where(HAS_POINT)
-        .groupBy(*STATION, TIME)
-        .agg(F.max(F.struct(*POINT)).alias("position"))
-        .selectExpr(*STATION, "position", f"{TIME} AS valid_from", "1L AS reading_times")
+    """One row per stay of a station at a position, numbered from 1.
+
+    Where a station gives several positions at one time, the greatest counts.
+    """
+    positions = sorted_aggregate(
+        hours.where(geo.has_point()), (*STATION, TIME), F.max(F.struct(*POINT)).alias("position")
+    )
+    moments = positions.withColumns(
+        {"day": clock.day(), "valid_from": F.col(TIME), "reading_times": F.lit(1)}
     )
     # Merging within each day first leaves a station about one row per day, however often
     # it reports.
-    daily = _merge_stays(positions.withColumn("day", F.expr(clock.day("valid_from"))), "day")
-    stays = _merge_stays(daily.select(*positions.columns))
-    return stays.selectExpr(
+    stays = _merge_stays(_merge_stays(moments, "day"))
+    next_stay = F.lead("valid_from").over(Window.partitionBy(*STATION).orderBy("valid_from"))
+    return stays.select(
         *STATION,
         "version",
         "position.*",
         "valid_from",
-        f"lead(valid_from) OVER ({_BY_STATION} ORDER BY valid_from) AS valid_to",
+        next_stay.alias("valid_to"),
         "reading_times",
     )
 
 
 def _merge_stays(stays: DataFrame, *within: str) -> DataFrame:
     """Merge each station's successive stays at the same position."""
-    in_order = Window.partitionBy(*STATION, *within).orderBy("valid_from")
-    moved = ~F.col("position").eqNullSafe(F.lag("position").over(in_order))
+    in_order = Window.partitionBy(*within, *STATION).orderBy("valid_from")
+    moved = ~F.equal_null("position", F.lag("position").over(in_order))
     return (
         stays.withColumn("moved", moved)
         .withColumn("version", F.count_if("moved").over(in_order))
-        .groupBy(*STATION, *within, "version", "position")
+        .groupBy(*within, *STATION, "version", "position")
         .agg(F.min("valid_from").alias("valid_from"), F.sum("reading_times").alias("reading_times"))
     )
 
 
 def reporting_gaps(hours: DataFrame) -> DataFrame:
-    """The periods in which a station sent nothing.
+    """The periods in which a station sent nothing, not even a row of zeros.
 
     ``own_missing_hours`` are those in which the feed was up, as shown by another station.
+    Numbering the feed's hours turns their count into a difference of two lookups.
     """
-    reports = hours.selectExpr(*STATION, f"{clock.hour_number()} AS hour")
+    reports = hours.select(*STATION, clock.hour_number().alias("hour"))
+    last_report = F.lag("hour").over(Window.partitionBy(*STATION).orderBy("hour"))
     gaps = (
         reports.distinct()
-        .selectExpr(*STATION, f"lag(hour) OVER ({_BY_STATION} ORDER BY hour) AS last", "hour AS next")
+        .select(*STATION, last_report.alias("last"), F.col("hour").alias("next"))
         .where("next - last > 1")
     )
-    feed_hours = with_running_total(reports.select("hour").distinct(), ["hour"], "1", "place")
+    feed_hours = with_running_total(reports.select("hour").distinct(), ["hour"], F.lit(1), "place")
     return (
         gaps.join(feed_hours.toDF("last", "last_place"), "last")
         .join(feed_hours.toDF("next", "next_place"), "next")
-        .selectExpr(
+        .select(
             *STATION,
-            f"{clock.hour_start('last')} AS last_seen_hour",
-            f"{clock.hour_start('next')} AS next_seen_hour",
-            "next - last - 1 AS missing_hours",
-            "next_place - last_place - 1 AS own_missing_hours",
+            clock.hour_start("last").alias("last_seen_hour"),
+            clock.hour_start("next").alias("next_seen_hour"),
+            F.expr("bigint(next - last - 1)").alias("missing_hours"),
+            F.expr("next_place - last_place - 1").alias("own_missing_hours"),
         )
     )
 
 
 def stuck_sensor_runs(hours: DataFrame, min_hours: int = 12) -> DataFrame:
-    """Stretches of consecutive clock hours in which a sensor repeats one non-zero value."""
-    hourly = hours.groupBy(*STATION, F.expr(clock.hour_number()).alias("hour")).agg(
-        *(F.expr(f"max({column}) AS {column}") for column in AVERAGES)
-    )
-    # All seven pollutants share one sort per station; only finished runs become rows.
-    in_order = f"OVER ({_BY_STATION} ORDER BY hour)"
-
-    def repeats(column: str, neighbour: str) -> str:
-        adjacent = f"abs({neighbour}(hour) {in_order} - hour) <=> 1"
-        return f"({adjacent} AND {neighbour}({column}) {in_order} = {column})"
+    """Stretches of consecutive clock hours in which a sensor repeats one non-zero value.
 
-    edges = hourly.selectExpr(
-        "*",
-        *(f"IF({repeats(p.average, 'lag')}, NULL, hour) AS {p.prefix}_start" for p in POLLUTANTS),
-        *(f"NOT {repeats(p.average, 'lead')} AS {p.prefix}_ends" for p in POLLUTANTS),
-    )
-    lengths = edges.selectExpr(
-        "*",
-        *(f"hour + 1 - max({p.prefix}_start) {in_order} AS {p.prefix}_hours" for p in POLLUTANTS),
-    )
-    sensors = ", ".join(
-        f"'{p.label}', {p.average}, {p.prefix}_hours, {p.prefix}_ends" for p in POLLUTANTS
-    )
-    runs = lengths.selectExpr(
-        *STATION, "hour", f"stack({len(POLLUTANTS)}, {sensors}) AS (pollutant, value, hours, ends)"
-    )
-    return runs.where(f"ends AND hours >= {min_hours} AND value != 0").selectExpr(
-        *STATION,
-        "pollutant",
-        f"{clock.hour_start('hour + 1 - hours')} AS first_hour",
-        f"{clock.hour_start('hour')} AS last_hour",
-        "hours",
-        "value",
+    All seven pollutants share one sort per station. Only the few values that repeat the
+    hour before become rows, and a run is one hour longer than its chain of repeats.
+    """
+    in_order = Window.partitionBy(*STATION).orderBy("hour")
+    follows = F.lag("hour").over(in_order) == F.col("hour") - 1
+    repeated = {
+        name: F.when(follows & (F.lag(name).over(in_order) == F.col(name)), F.col(name))
+        for name in AVERAGES
+    }
+    sensors = stacked(((F.lit(p.label), p.average) for p in POLLUTANTS), "pollutant", "value")
+    sensor = (*STATION, "pollutant")
+    runs = (
+        hourly_averages(hours)
+        .withColumns(repeated)
+        .select(*STATION, "hour", sensors)
+        .where("value != 0")
+        .withColumn("run", run_number(sensor, "hour"))
+        .groupBy(*sensor, "run")
+        .agg(
+            clock.hour_start(F.min("hour") - 1).alias("first_hour"),
+            clock.hour_start(F.max("hour")).alias("last_hour"),
+            (F.count("*") + 1).alias("hours"),
+            F.max("value").alias("value"),
+        )
     )
+    return runs.where(F.col("hours") >= min_hours).drop("run")
 
 
 def identity_groups(hours: DataFrame) -> DataFrame:
@@ -123,23 +120,27 @@ def identity_groups(hours: DataFrame) -> DataFrame:
     places = checkpointed(
         hours.groupBy(*PLACE)
         .agg(F.count("*").alias("place_rows"), F.min(TIME).alias("first_seen"))
-        .selectExpr("*", "lower(trim(station)) AS name", "monotonically_increasing_id() AS node")
+        .withColumns({"name": F.lower(F.trim("station")), "node": F.monotonically_increasing_id()})
+    )
+    by_point = _links(places.where(geo.has_point()), *POINT)
+    by_name = _links(places.where("name IS NOT NULL"), *CITY, "name")
+    members = places.join(component_roots(by_point.union(by_name)), "node", "left")
+    groups = with_group_totals(
+        members.withColumn("group_id", F.coalesce("root", "node")),
+        ["group_id"],
+        spread_by="node",
+        group_places=Total(F.sum, F.lit(1)),
+        group_rows=Total(F.sum, "place_rows"),
+        group_first_seen=Total(F.min, "first_seen"),
     )
+    return groups.select(*PLACE, "group_id", "group_places", "group_rows", "group_first_seen")
 
-    def links(condition: str, *shared: str) -> DataFrame:
-        """Each place to the first that has the same ``shared`` columns, not to all of them."""
-        members = places.where(condition).select("node", *shared)
-        linked = with_group_totals(members, shared, "node", {"first": ("min", "node")})
-        return linked.selectExpr("node AS a", "first AS b")
-
-    roots = component_roots(links(HAS_POINT, *POINT).union(links("name IS NOT NULL", *CITY, "name")))
-    grouped = places.join(roots, "node", "left").selectExpr("*", "coalesce(root, node) AS group_id")
-    totals = {
-        "group_places": ("sum", "1L"),
-        "group_rows": ("sum", "place_rows"),
-        "group_first_seen": ("min", "first_seen"),
-    }
-    return with_group_totals(grouped, ["group_id"], "node", totals).select(*PLACE, "group_id", *totals)
+
+def _links(places: DataFrame, *shared: str) -> DataFrame:
+    """Link each place to the first that has the same ``shared`` columns, not to all of them."""
+    members = places.select("node", *shared)
+    linked = with_group_totals(members, shared, spread_by="node", hub=Total(F.min, "node"))
+    return linked.selectExpr("node AS a", "hub AS b")
 
 
 def estimated_coverage(readings: DataFrame) -> DataFrame:
@@ -147,27 +148,27 @@ def estimated_coverage(readings: DataFrame) -> DataFrame:
 
     Only daily sketches are shuffled; months and the overall figures merge them.
     """
-    station = "city IS NULL, city, station IS NULL, station"
-    days = (
-        with_spaced_state(readings)
-        .groupBy(*STATE, F.expr(clock.day()).alias("day"))
-        .agg(
-            F.count("*").alias("readings"),
-            F.expr(f"hll_sketch_agg(xxhash64({station}), {_SKETCH_BITS}) AS stations"),
-            F.expr(
-                f"hll_sketch_agg(xxhash64({station}, {clock.hour_number()}), {_SKETCH_BITS}) "
-                "AS station_hours"
-            ),
-        )
+    station = keys.fingerprint("city", "station")
+    station_hour = F.xxhash64(station, clock.hour_number())
+    days = sorted_aggregate(
+        with_spaced_state(readings).withColumn("day", clock.day()),
+        (*STATE, "day"),
+        F.count("*").alias("readings"),
+        F.hll_sketch_agg(station, _SKETCH_BITS).alias("stations"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(station_hour, _SKETCH_BITS)).alias("station_hours"),
+    )
+    periods = (
+        (F.lit("day"), "day"),
+        (F.lit("month"), clock.month_start("day")),
+        (F.lit("all"), F.lit(None).cast("date")),
     )
-    periods = f"stack(3, 'day', day, 'month', {clock.month_start('day')}, 'all', NULL)"
     return (
-        days.selectExpr("*", f"{periods} AS (period_level, period_start)")
+        days.select("*", stacked(periods, "period_level", "period_start"))
         .groupBy(*STATE, "period_level", "period_start")
         .agg(
             F.sum("readings").alias("readings"),
-            F.expr("hll_sketch_estimate(hll_union_agg(stations)) AS stations"),
+            F.hll_sketch_estimate(F.hll_union_agg("stations")).alias("stations"),
             # No station hour spans two days, so the days' estimates add up.
-            F.expr("sum(hll_sketch_estimate(station_hours)) AS station_hours"),
+            F.sum("station_hours").alias("station_hours"),
         )
     )

@@ -1,145 +1,31 @@
-"""Values per pollutant: other shapes of the silver tables, and their statistics."""
+"""Statistics per city and pollutant."""
 
-from datetime import timedelta
-from itertools import combinations, combinations_with_replacement
+from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airstrata.columns import CITY, PLACE, POLLUTANTS, STATION, TIME
-from airstrata.functions import clock, scoring, text
-from airstrata.functions.named import register_functions
-from airstrata.layers import readings as views
+from airstrata.columns import CITY, POLLUTANTS
+from airstrata.functions import clock
+from airstrata.functions.base import stacked, sum_of
+from airstrata.layers.views import usable
+from airstrata.operators.grouping import sorted_aggregate
 
-_STATISTICS = ("min", "avg", "max")
+_QUANTILES = {"p50": 0.5, "p90": 0.9, "p98": 0.98}
 
 # A quantile's rank is off by at most one part in this many.
 _QUANTILE_ACCURACY = 1000
 
 
-def numeric_pivot(readings: DataFrame) -> DataFrame:
-    """Minimum, average and maximum of every pollutant as numbers; null where there is none."""
-    numbers = readings.selectExpr(
-        TIME,
-        *PLACE,
-        "pollutant_id",
-        *(f"{text.number(f'pollutant_{kind}')} AS {kind}_value" for kind in _STATISTICS),
-    )
-    return numbers.groupBy(TIME, *PLACE).agg(
-        *(
-            F.expr(
-                f"{'min' if kind == 'min' else 'max'}"
-                f"(IF(pollutant_id = '{p.code}', {kind}_value, NULL)) AS {p.prefix}_{kind}"
-            )
-            for p in POLLUTANTS
-            for kind in _STATISTICS
-        )
-    )
-
-
-def integer_values(readings: DataFrame, *, strict: bool = False) -> DataFrame:
-    """Each reading's three values as integers, 0 where missing.
-
-    Junk gives null and counts in ``errors``; if ``strict``, it fails the job.
-    """
-    values = readings.selectExpr(
-        TIME,
-        *STATION,
-        "pollutant_id",
-        *(
-            f"{text.to_integer(f'pollutant_{kind}', strict=strict)} AS {kind}_value"
-            for kind in _STATISTICS
-        ),
-    )
-    errors = " + ".join(f"CAST({kind}_value IS NULL AS BIGINT)" for kind in _STATISTICS)
-    return values.selectExpr("*", f"{errors} AS errors")
-
-
-def scored_in_sql(readings: DataFrame) -> DataFrame:
-    """Score readings the way an analyst would: in SQL text, through the named functions."""
-    register_functions(readings.sparkSession)
-    place = ", ".join((TIME, *PLACE))
-    levels = ", ".join(p.prefix for p in POLLUTANTS)
-    pivot = ", ".join(
-        f"max(IF(pollutant_id = '{p.code}', level, NULL)) AS {p.prefix}" for p in POLLUTANTS
-    )
-    query = f"""
-        WITH converted AS (
-            SELECT {place}, pollutant_id,
-                   IF(pollutant_avg != '{text.MISSING_MARKER}', try_get_int(pollutant_avg), NULL)
-                       AS level
-            FROM {{readings}}
-        ),
-        levels AS (SELECT {place}, {pivot} FROM converted GROUP BY {place})
-        SELECT {place},
-               CAST(size(array_compact(array({levels}))) AS BIGINT) AS known_values,
-               prominent_index({levels}) AS prominent_pollutant,
-               three_sub_index_criteria({levels}) AS sub_index_count
-        FROM levels
-    """
-    return readings.sparkSession.sql(query, readings=readings)
-
-
-def unpivot(hours: DataFrame) -> DataFrame:
-    """One row per station hour and measured pollutant."""
-    values = ", ".join(f"'{p.label}', {p.average}" for p in POLLUTANTS)
-    rows = hours.selectExpr("*", f"{scoring.prominent_pollutant()} AS prominent").selectExpr(
-        TIME, *PLACE, f"stack({len(POLLUTANTS)}, {values}) AS (pollutant, value)", "prominent"
-    )
-    return rows.where("value != 0").selectExpr(
-        "* EXCEPT (prominent)", "pollutant = prominent AS is_prominent"
-    )
-
-
-def interpolate(readings: DataFrame, max_gap: timedelta = timedelta(hours=6)) -> DataFrame:
-    """Each sensor's values, with short gaps bridged by a straight line and long ones by 0."""
-    sensor = (*STATION, "pollutant_id")
-    known = views.with_spaced_state(readings.where(text.is_known_code("pollutant_id")))
-    values = (
-        known.groupBy(*sensor, TIME)
-        .agg(F.expr(f"max({text.number('pollutant_avg')}) AS value"))
-        .selectExpr(
-            *sensor, TIME, "IF(value > 0, value, NULL) AS value", f"{clock.microseconds()} AS at"
-        )
-    )
-
-    # A sensor's history is cut into blocks. A measurement near an edge also goes to the
-    # next block as a guest, so every gap finds both of its ends in its own block.
-    reach = max_gap // timedelta(microseconds=1)
-    block = 32 * reach
-    margin = f"IF(value IS NULL, 0, {reach})"
-    in_blocks = values.selectExpr(
-        "*", f"explode(sequence((at - {margin}) DIV {block}, (at + {margin}) DIV {block})) AS block"
-    )
-    in_order = f"IGNORE NULLS OVER (PARTITION BY {', '.join(sensor)}, block ORDER BY at)"
-    measured = "IF(value IS NULL, NULL, struct(at, value))"
-    bracketed = in_blocks.selectExpr(
-        "*", f"lag({measured}) {in_order} AS before", f"lead({measured}) {in_order} AS after"
-    ).where(f"block = at DIV {block}")
-
-    span = "(after.at - before.at)"
-    line = f"before.value + (after.value - before.value) * (at - before.at) / {span}"
-    return bracketed.selectExpr(
-        *sensor,
-        TIME,
-        f"coalesce(value, IF({span} <= {reach}, {line}, 0D)) AS value",
-        f"CASE WHEN value IS NOT NULL THEN 'measured' WHEN {span} <= {reach} THEN 'interpolated' "
-        "ELSE 'default' END AS source",
-    )
-
-
 def zero_fill_bias(hours: DataFrame) -> DataFrame:
     """Each city's monthly means with and without the zeros that stand for missing values."""
-    months = hours.groupBy(*CITY, F.expr(clock.month_start()).alias("month_start")).agg(
+    months = hours.groupBy(*CITY, clock.month_start().alias("month_start")).agg(
         F.count("*").alias("station_rows"),
-        *(F.expr(f"sum({p.average}) AS {p.prefix}_total") for p in POLLUTANTS),
-        *(F.expr(f"count_if({p.average} = 0) AS {p.prefix}_zeros") for p in POLLUTANTS),
-    )
-    values = ", ".join(f"'{p.label}', {p.prefix}_total, {p.prefix}_zeros" for p in POLLUTANTS)
-    rows = months.selectExpr(
-        "*", f"stack({len(POLLUTANTS)}, {values}) AS (pollutant, total, zero_rows)"
+        *(F.sum(p.average).alias(f"{p.prefix}_total") for p in POLLUTANTS),
+        *(F.count_if(F.col(p.average) == 0).alias(f"{p.prefix}_zeros") for p in POLLUTANTS),
     )
-    return rows.selectExpr(
+    pollutants = ((F.lit(p.label), f"{p.prefix}_total", f"{p.prefix}_zeros") for p in POLLUTANTS)
+    return months.select("*", stacked(pollutants, "pollutant", "total", "zero_rows")).selectExpr(
         *CITY,
         "month_start",
         "pollutant",
@@ -153,55 +39,61 @@ def zero_fill_bias(hours: DataFrame) -> DataFrame:
 def correlations(hours: DataFrame) -> DataFrame:
     """Per city, the Pearson correlation of every two pollutants where both are positive.
 
-    Rows are summed per set of measured pollutants. That takes 50 sums a row in one pass,
-    and each pair then adds up the sets that hold both of its pollutants.
+    It is null if either is constant there. Instead of expanding each row into 21 pairs,
+    rows are summed per set of measured pollutants, and each pair then adds up the sets
+    that hold both of its pollutants.
     """
-    names = [p.prefix for p in POLLUTANTS]
-    levels = hours.selectExpr(
-        *CITY,
-        " + ".join(f"IF({p.average} > 0, {1 << bit}, 0)" for bit, p in enumerate(POLLUTANTS))
-        + " AS measured",
-        *(f"CAST({p.average} AS DOUBLE) AS {p.prefix}" for p in POLLUTANTS),
+    pairs = (
+        (F.lit(a.label), F.lit(b.label), a.prefix, b.prefix, f"{a.prefix}_{b.prefix}")
+        for a, b in combinations(POLLUTANTS, 2)
     )
-    sums = levels.groupBy(*CITY, "measured").agg(
-        F.count("*").alias("n"),
-        *(F.expr(f"{kind}({x}) AS {x}_{kind}") for x in names for kind in ("sum", "min", "max")),
-        *(F.expr(f"sum({x} * {y}) AS {x}_{y}") for x, y in combinations_with_replacement(names, 2)),
+    sets = _sums_per_measured_set(hours).select(
+        *CITY, "n", stacked(pairs, "pollutant_a", "pollutant_b", "x", "y", "products")
     )
+    has_both = F.least("x.low", "y.low") > 0
 
-    def moments(x: str, y: str) -> str:
-        return (
-            f"struct(n, {x}_sum AS x, {y}_sum AS y, {x}_{x} AS xx, {y}_{y} AS yy, {x}_{y} AS xy, "
-            f"{x}_min AS x_min, {x}_max AS x_max, {y}_min AS y_min, {y}_max AS y_max)"
-        )
+    def part(name: str) -> Column:
+        return F.when(has_both, F.col(name))
 
-    pairs = ", ".join(
-        f"struct('{a.label}' AS pollutant_a, '{b.label}' AS pollutant_b, "
-        f"IF(least({a.prefix}_min, {b.prefix}_min) > 0, {moments(a.prefix, b.prefix)}, NULL) AS m)"
-        for a, b in combinations(POLLUTANTS, 2)
+    def varies(side: str) -> Column:
+        return F.min(part(f"{side}.low")) < F.max(part(f"{side}.high"))
+
+    n, x, y = (F.sum(part(name)) for name in ("n", "x.total", "y.total"))
+    xx, yy, xy = (F.sum(part(name)) for name in ("x.squares", "y.squares", "products"))
+    pearson = F.try_divide(n * xy - x * y, F.sqrt((n * xx - x * x) * (n * yy - y * y)))
+    return sets.groupBy(*CITY, "pollutant_a", "pollutant_b").agg(
+        F.coalesce(n, F.lit(0)).alias("pairs"),
+        F.when(varies("x") & varies("y"), pearson).alias("correlation"),
     )
 
-    def spread(x: str, y: str) -> str:
-        return f"(sum(m.n) * sum(m.{x}{y}) - sum(m.{x}) * sum(m.{y}))"
-
-    varies = "min(m.x_min) < max(m.x_max) AND min(m.y_min) < max(m.y_max)"
-    pearson = f"try_divide({spread('x', 'y')}, sqrt({spread('x', 'x')} * {spread('y', 'y')}))"
-    return (
-        sums.selectExpr(*CITY, f"inline(array({pairs}))")
-        .groupBy(*CITY, "pollutant_a", "pollutant_b")
-        .agg(
-            F.expr("coalesce(sum(m.n), 0) AS pairs"),
-            F.expr(f"IF({varies}, {pearson}, NULL) AS correlation"),
+
+def _sums_per_measured_set(hours: DataFrame) -> DataFrame:
+    levels = {p.prefix: F.col(p.average).cast("double") for p in POLLUTANTS}
+    measured = sum_of(
+        F.when(level > 0, 1 << bit).otherwise(0) for bit, level in enumerate(levels.values())
+    )
+
+    def summary(level: Column) -> Column:
+        return F.struct(
+            F.sum(level).alias("total"),
+            F.sum(level * level).alias("squares"),
+            F.min(level).alias("low"),
+            F.max(level).alias("high"),
         )
+
+    return hours.groupBy(*CITY, measured.alias("measured")).agg(
+        F.count("*").alias("n"),
+        *(summary(level).alias(name) for name, level in levels.items()),
+        *(F.sum(levels[a] * levels[b]).alias(f"{a}_{b}") for a, b in combinations(levels, 2)),
     )
 
 
 def estimated_percentiles(readings: DataFrame) -> DataFrame:
     """Per city and pollutant, percentiles over all history from a sketch of bounded size."""
-    sketch = "percentile_approx(CAST(pollutant_avg AS DOUBLE), array(0.5, 0.9, 0.98), {})"
-    estimates = (
-        views.usable(readings)
-        .groupBy(*CITY, "pollutant_id")
-        .agg(F.count("*").alias("readings"), F.expr(sketch.format(_QUANTILE_ACCURACY)).alias("at"))
+    series = (*CITY, "pollutant_id")
+    values = usable(readings).withColumn("value", F.col("pollutant_avg").cast("double"))
+    sketch = F.percentile_approx("value", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
+    estimates = sorted_aggregate(values, series, F.count("*").alias("readings"), sketch.alias("at"))
+    return estimates.select(
+        *series, "readings", *(F.get("at", n).alias(name) for n, name in enumerate(_QUANTILES))
     )
-    return estimates.selectExpr("* EXCEPT (at)", "at[0] AS p50", "at[1] AS p90", "at[2] AS p98")

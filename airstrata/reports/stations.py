@@ -2,99 +2,128 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airstrata.columns import CITY, STATION, TIME
+from airstrata.columns import CITY, LABELS, POLLUTANTS, STATION, TIME, Pollutant
 from airstrata.functions import clock, scoring
-from airstrata.layers.readings import hourly_aqi, scored
+from airstrata.functions.base import quotient
+from airstrata.layers.views import hourly_aqi, hourly_averages, scored
+from airstrata.operators.grouping import sorted_aggregate
 from airstrata.operators.joins import join_nulls_equal
+from airstrata.operators.ordering import run_number
 from airstrata.operators.quantiles import exact_percentiles
 
+# The hours over which exposure is averaged, and how many of them must have a value.
+# Carbon monoxide and ozone do their harm faster than the others.
+DAILY_EXPOSURE = (24, 16)
+SHORT_EXPOSURES = {"CO": (8, 6), "O3": (8, 6)}
+
 
 def current_aqi(hours: DataFrame, stale_after: timedelta) -> DataFrame:
     """Each station's latest score, and how far it trails the newest reading of any station.
 
-    Of several rows at that time, the one with the highest AQI counts.
+    Of several rows at that time, the one with the highest AQI counts, and then the one
+    whose prominent pollutant comes first.
     """
-    candidate = f"struct({TIME}, {scoring.aqi()} AS aqi, -{scoring.prominent_position()} AS lead)"
-    latest = hours.groupBy(*STATION).agg(F.expr(f"max({candidate}) AS latest"))
+    precedence = -scoring.prominent_position()
+    candidate = F.struct(TIME, scoring.aqi().alias("aqi"), precedence.alias("precedence"))
+    latest = sorted_aggregate(hours, STATION, F.max(candidate).alias("latest"))
     newest = hours.select(F.max(TIME)).scalar()
-    behind = latest.select(*STATION, "latest.*", newest.alias("newest")).selectExpr(
+    behind = latest.select(*STATION, "latest.*").select(
         *STATION,
         TIME,
-        f"{scoring.label_at('-lead')} AS prominent_pollutant",
+        F.element_at(F.lit(list(LABELS)), -F.col("precedence")).alias("prominent_pollutant"),
         "aqi",
-        f"{clock.seconds_between(TIME, 'newest')} DIV 60 AS minutes_behind",
+        quotient(clock.seconds_between(TIME, newest), 60).alias("minutes_behind"),
     )
-    return behind.selectExpr(
-        "*", f"minutes_behind > {stale_after // timedelta(minutes=1)} AS is_stale"
+    is_stale = F.col("minutes_behind") > stale_after // timedelta(minutes=1)
+    return behind.withColumn("is_stale", is_stale)
+
+
+def exposure_aqi(hours: DataFrame) -> DataFrame:
+    """Each station's score per clock hour from trailing means, as health advice uses them.
+
+    A mean is taken over the hours with a positive value, and is 0 if there are too few.
+    One spike or one missing hour thus barely moves the result.
+    """
+
+    def trailing_mean(pollutant: Pollutant) -> Column:
+        span, required = SHORT_EXPOSURES.get(pollutant.label, DAILY_EXPOSURE)
+        window = Window.partitionBy(*STATION).orderBy("hour").rangeBetween(1 - span, 0)
+        level = F.when(F.col(pollutant.average) > 0, F.col(pollutant.average))
+        total, count = F.sum(level).over(window), F.count(level).over(window)
+        return F.when(count >= required, scoring.rounded_mean(total, count)).otherwise(0)
+
+    means = hourly_averages(hours).select(
+        *STATION,
+        clock.hour_start("hour").alias("hour_start"),
+        *(trailing_mean(pollutant).alias(pollutant.average) for pollutant in POLLUTANTS),
     )
+    return means.select("*", *scoring.score_columns())
 
 
 def yearly_percentiles(hours: DataFrame) -> DataFrame:
     """Exact AQI percentiles per station and year; each is a value that occurred."""
-    values = scored(hours).selectExpr(*STATION, f"CAST(year({clock.day()}) AS BIGINT) AS aqi_year", "aqi")
+    values = scored(hours).withColumn("aqi_year", clock.year())
     percents = {"p50": 50, "p90": 90, "p98": 98, "max_aqi": 100}
     percentiles = exact_percentiles(values, [*STATION, "aqi_year"], "aqi", percents)
     return percentiles.withColumnRenamed("counted", "scored_rows")
 
 
 def sub_index_summary(hours: DataFrame) -> DataFrame:
-    """Why rows lack an AQI: per station and month, the rows by their number of sub-indices."""
+    """Why rows lack an AQI: per station and month, all rows by their number of sub-indices."""
     return hours.groupBy(
         *STATION,
-        F.expr(clock.month_start()).alias("month_start"),
-        F.expr(scoring.sub_index_count()).alias("sub_index_count"),
+        clock.month_start().alias("month_start"),
+        scoring.sub_index_count().alias("sub_index_count"),
     ).agg(
         F.count("*").alias("station_rows"),
-        F.expr(f"count_if(NOT {scoring.has_particulates()}) AS without_pm"),
-        F.expr(f"max({scoring.highest()}) AS highest_average"),
+        F.count_if(~scoring.has_particulates()).alias("without_pm"),
+        F.max(scoring.highest()).alias("highest_average"),
     )
 
 
 def episodes(hours: DataFrame, above: int = 200, min_hours: int = 3) -> DataFrame:
     """Unbroken spells of clock hours in which a station's AQI is above a limit."""
-    high = hourly_aqi(scored(hours).where(f"aqi > {above}"))
-    # Within a spell, the hour and its row number rise together.
-    position = F.row_number().over(Window.partitionBy(*STATION).orderBy("hour"))
+    first_peak = F.min_by("hour", F.struct(-F.col("aqi"), "hour"))
     spells = (
-        high.withColumn("spell", F.col("hour") - position)
+        hourly_aqi(scored(hours).where(F.col("aqi") > above))
+        .withColumn("spell", run_number(STATION, "hour"))
         .groupBy(*STATION, "spell")
         .agg(
-            F.expr(f"{clock.hour_start('min(hour)')} AS first_hour"),
-            F.expr(f"{clock.hour_start('max(hour)')} AS last_hour"),
+            clock.hour_start(F.min("hour")).alias("first_hour"),
+            clock.hour_start(F.max("hour")).alias("last_hour"),
             F.count("*").alias("hours"),
             F.max("aqi").alias("peak_aqi"),
-            F.expr(f"{clock.hour_start('min_by(hour, struct(-aqi, hour))')} AS peak_hour"),
+            clock.hour_start(first_peak).alias("peak_hour"),
             F.avg("aqi").alias("mean_aqi"),
         )
     )
-    return spells.where(f"hours >= {min_hours}").drop("spell")
+    return spells.where(F.col("hours") >= min_hours).drop("spell")
 
 
 def peer_outliers(hours: DataFrame, factor: int = 2, min_rows: int = 3) -> DataFrame:
     """Rows whose AQI is off their city's median at that time by more than ``factor``."""
     rows = scored(hours).select(TIME, *STATION, "aqi")
-    # Spark's exact median keeps a count per distinct value, and merges those across tasks.
-    peers = rows.groupBy(TIME, *CITY).agg(
+    peers = sorted_aggregate(
+        rows,
+        (TIME, *CITY),
         F.count("*").alias("city_rows"),
+        # Spark's exact median keeps a count per distinct value, and merges those across tasks.
         F.median("aqi").alias("city_median"),
         F.min("aqi").alias("lowest"),
         F.max("aqi").alias("highest"),
     )
+    median = F.col("city_median")
 
-    def is_far(low: str, high: str) -> str:
-        return f"({high} > {factor} * city_median OR {factor} * {low} < city_median)"
+    def is_far(value: str) -> Column:
+        return ~F.col(value).between(median / factor, median * factor)
 
-    uneven = peers.where(f"city_rows >= {min_rows} AND {is_far('lowest', 'highest')}")
+    uneven = peers.where((F.col("city_rows") >= min_rows) & (is_far("lowest") | is_far("highest")))
+    direction = F.when(F.col("aqi") > median, "high").otherwise("low")
     return (
         join_nulls_equal(rows, uneven, [TIME, *CITY])
-        .where(is_far("aqi", "aqi"))
-        .selectExpr(
-            *rows.columns,
-            "city_rows",
-            "city_median",
-            "IF(aqi > city_median, 'high', 'low') AS direction",
-        )
+        .where(is_far("aqi"))
+        .select(*rows.columns, "city_rows", "city_median", direction.alias("direction"))
     )

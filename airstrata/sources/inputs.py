@@ -1,20 +1,24 @@
-"""A folder of exported input tables, each a Parquet file or folder named after the table."""
+"""The folder that a named query reads.
+
+It is either an export, in which each table is a Parquet file or folder named after it,
+or the root of a warehouse, which provides the raw table and both silver tables.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airstrata.sources import warehouse
+from airstrata.sources import schemas
 from airstrata.sources.paths import SharedPath
+from airstrata.sources.periods import Grain
 from airstrata.sources.scratch import new_folder
 from airstrata.sources.stage import Stage
-from airstrata.sources.table import Grain
 from airstrata.sources.warehouse import Warehouse
 
 SCHEMAS = {
-    "stage_files": "file_name STRING, last_modified TIMESTAMP_NTZ, content BINARY",
-    "raw_aqi": warehouse.RAW_SCHEMA,
-    "pollutant_readings": warehouse.READINGS_SCHEMA,
-    "station_hours": warehouse.STATION_HOURS_SCHEMA,
-    "restated_hours": warehouse.RESTATED_SCHEMA,
+    "stage_files": schemas.STAGE_FILES,
+    "raw_aqi": schemas.RAW_AQI,
+    "pollutant_readings": schemas.POLLUTANT_READINGS,
+    "station_hours": schemas.STATION_HOURS,
+    "restated_hours": schemas.RESTATED_HOURS,
 }
 
 # Below this size, daily partitions of a year's data would be files of a few megabytes.
@@ -22,28 +26,39 @@ DAILY_PARTITIONS_FROM_BYTES = 2 * 2**30
 
 
 class Inputs:
+    """A query's input tables, and fresh places in the shared folder for what it writes."""
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+        schema = SCHEMAS[name]
+        return self.spark.read.schema(schema).parquet(self._path(name)).select(*schema.names)
 
     def new_warehouse(self, sized_for: str) -> Warehouse:
-        """An empty warehouse in the shared folder, partitioned to suit one of the inputs."""
+        """An empty warehouse, partitioned to suit one of the inputs."""
         size = SharedPath(self.spark, self._path(sized_for)).size_bytes()
         grain = Grain.DAY if size >= DAILY_PARTITIONS_FROM_BYTES else Grain.MONTH
         return Warehouse(self.spark, new_folder(self.spark, "warehouse"), grain)
 
     def new_stage(self) -> Stage:
-        """An empty stage in the shared folder."""
+        """An empty stage."""
         return Stage(self.spark, new_folder(self.spark, "stage"))
 
     def restored_stage(self) -> Stage:
-        """A stage in the shared folder that holds the files archived in ``stage_files``."""
+        """A stage that holds the files archived in ``stage_files``."""
         stage = self.new_stage()
         stage.restore(self.table("stage_files"))
         return stage
 
     def _path(self, name: str) -> str:
+        warehouse = Warehouse(self.spark, self.folder)
+        kept = {
+            "raw_aqi": warehouse.raw_aqi,
+            "pollutant_readings": warehouse.clean_aqi,
+            "station_hours": warehouse.station_hours,
+        }
+        if name in kept and SharedPath(self.spark, kept[name].path).exists():
+            return kept[name].path
         return f"{self.folder}/{name}.parquet"

@@ -1,8 +1,13 @@
 """Small file operations through Spark's own file systems and credentials."""
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
+class DamagedFileError(OSError):
+    """A file doesn't match its checksum, as after a write that was cut off."""
+
+
 class SharedPath:
     """A file or folder on any store that the cluster can read."""
 
@@ -30,17 +35,23 @@ class SharedPath:
     def make_folder(self) -> None:
         self._store.mkdirs(self._path)
 
-    def discard_on_exit(self) -> None:
-        """Have the store remove this path when the application ends."""
-        self._store.deleteOnExit(self._path)
+    def move_to(self, target: "SharedPath") -> None:
+        if not self._store.rename(self._path, target._path):
+            raise OSError(f"can't move {self.uri()} to {target.uri()}")
 
     def discard(self) -> None:
+        """Remove this path. Only for scratch folders that the current run has made."""
         self._store.delete(self._path, True)
 
     def read_bytes(self) -> bytes:
+        """The file's content. Raises ``DamagedFileError`` if it fails the store's checksum."""
         stream = self._store.open(self._path)
         try:
             return bytes(getattr(self._jvm, "org.apache.commons.io.IOUtils").toByteArray(stream))
+        except Py4JJavaError as error:
+            if error.java_exception.getClass().getSimpleName() == "ChecksumException":
+                raise DamagedFileError(self.uri()) from error
+            raise
         finally:
             stream.close()
 

@@ -37,6 +37,16 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A ``new_folder`` that is removed when the block ends."""
+    path = new_folder(spark, purpose)
+    try:
+        yield path
+    finally:
+        SharedPath(spark, path).discard()
+
+
 @contextmanager
 def snapshot(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute ``rows`` once into a Parquet table that lasts as long as the block.
@@ -44,9 +54,6 @@ def snapshot(rows: DataFrame) -> Iterator[DataFrame]:
     Unlike a checkpoint, the table lets each reader skip the columns it doesn't need.
     """
     spark = rows.sparkSession
-    path = new_folder(spark, "snapshot")
-    try:
+    with temporary_folder(spark, "snapshot") as path:
         rows.write.parquet(path)
         yield spark.read.schema(rows.schema).parquet(path)
-    finally:
-        SharedPath(spark, path).discard()

@@ -28,6 +28,8 @@ _STAMP_FORMAT = "yyyy-MM-dd'T'HHmmss.SSSSSS"
 
 
 class Stage:
+    """A stage folder on a local disk, HDFS or an object store."""
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self._folder = SharedPath(spark, folder)
@@ -42,9 +44,8 @@ class Stage:
         top = self.spark.range(0, 1, 1, 1).selectExpr("'' AS path", "true AS is_folder")
         entries = self._spread(self._opened(top, descend=False))
         files = self._opened(entries, descend=True)
-        return files.selectExpr(
-            "path", *_identity_columns("path", "timestamp_micros(modified_micros)"), "size_bytes"
-        )
+        identity = _identity_columns(F.col("path"), F.timestamp_micros("modified_micros"))
+        return files.select("path", *identity, "size_bytes")
 
     def read(self, listing: DataFrame | None = None) -> DataFrame:
         """The files of a listing, by default all, spread evenly however the folders are filled."""
@@ -62,9 +63,9 @@ class Stage:
         reader = reader.options(recursiveFileLookup=True, maxFileAge="36500d")
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
-        below_root = F.expr(f"substr(path, {len(self.uri.rstrip('/')) + 2})")
-        files = reader.load(self.uri).withColumn("path", below_root)
-        return files.selectExpr(*_identity_columns("path", "modificationTime"), "content")
+        below_root = F.substr("path", F.lit(len(self.uri.rstrip("/")) + 2))
+        identity = _identity_columns(below_root, F.col("modificationTime"))
+        return reader.load(self.uri).select(*identity, "content")
 
     def restore(self, files: DataFrame) -> int:
         """Write archived files back into the folder, and return how many there were."""
@@ -84,17 +85,18 @@ class Stage:
 
 def decompressed_content() -> Column:
     """A staged file's bytes, gunzipped if it is named ``*.gz``; null if that fails."""
-    is_gzip = F.expr("endswith(file_name, '.gz')")
+    is_gzip, content = F.col("file_name").endswith(".gz"), F.col("content")
     gunzip = F.arrow_udf(stage_tasks.gunzip, "binary")
     # Spark runs a Python function on every row, so keep plain files' bytes away from it.
-    return F.when(is_gzip, gunzip(F.when(is_gzip, F.col("content")))).otherwise(F.col("content"))
+    return F.when(is_gzip, gunzip(F.when(is_gzip, content))).otherwise(content)
 
 
-def _identity_columns(path: str, modified: str) -> list[str]:
-    stamp = f"nullif(regexp_extract({path}, r'{_STAMP}'), '')"
-    restored_name = f"url_decode(regexp_replace({path}, r'{_STAMP}', ''))"
-    restored_time = f'to_timestamp_ntz({stamp}, "{_STAMP_FORMAT}")'
+def _identity_columns(path: Column, modified: Column) -> list[Column]:
+    """``file_name`` and ``last_modified``, taken from the stamp if the path has one."""
+    stamp = F.nullif(F.regexp_extract(path, _STAMP, 1), F.lit(""))
+    restored_name = F.url_decode(F.regexp_replace(path, _STAMP, ""))
+    restored_time = F.to_timestamp_ntz(stamp, F.lit(_STAMP_FORMAT))
     return [
-        f"IF({stamp} IS NULL, {path}, {restored_name}) AS file_name",
-        f"coalesce({restored_time}, CAST({modified} AS TIMESTAMP_NTZ)) AS last_modified",
+        F.when(stamp.isNull(), path).otherwise(restored_name).alias("file_name"),
+        F.coalesce(restored_time, modified.cast("timestamp_ntz")).alias("last_modified"),
     ]

@@ -1,43 +1,20 @@
 """Parquet tables that are partitioned by time and replaced one period at a time."""
 
-from collections.abc import Collection, Sequence
+import secrets
+from collections.abc import Sequence
 from dataclasses import dataclass
-from enum import Enum
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from airstrata.columns import TIME
-from airstrata.functions import clock
+from airstrata.errors import reporting_bad_data
 from airstrata.sources.paths import SharedPath
+from airstrata.sources.periods import Grain, Periods
 
-# Periods are numbers such as 20240102. The calendar bounds how many there are.
-Periods = Collection[int]
-
-
-class Grain(Enum):
-    """The span of time in one partition; the value is the partition column's name."""
-
-    HOUR = "by_hour"
-    DAY = "by_day"
-    MONTH = "by_month"
-    ALL = "by_all"
-
-    def period(self, time: str = TIME) -> str:
-        """The period of a time as an SQL expression: yyyyMMddHH, yyyyMMdd, yyyyMM or 0."""
-        date = clock.day(time)
-        month = f"(year({date}) * 100L + month({date}))"
-        day = f"({month} * 100 + day({date}))"
-        hour = f"({day} * 100 + hour({time}))"
-        return {Grain.HOUR: hour, Grain.DAY: day, Grain.MONTH: month, Grain.ALL: "0L"}[self]
-
-    def periods_of(self, rows: DataFrame, time: str = TIME) -> set[int]:
-        return {period for (period,) in rows.selectExpr(self.period(time)).distinct().collect()}
-
-    def restrict(self, rows: DataFrame, periods: Periods, time: str = TIME) -> DataFrame:
-        """The rows that lie in the given periods."""
-        listed = ", ".join(f"{period}L" for period in sorted(periods))
-        return rows.where(f"{self.period(time)} IN ({listed})" if periods else "false")
+# A refresh often touches a single period; this many tasks can still share its writing.
+_WRITERS_PER_PERIOD = 8
 
 
 @dataclass(frozen=True)
@@ -51,66 +28,77 @@ class Table:
 
     spark: SparkSession
     path: str
-    schema: str
+    schema: StructType
     grain: Grain = Grain.ALL
     time: str = TIME
     order_by: Sequence[str] = ()
 
-    def periods(self) -> set[int]:
-        """The periods that have a folder."""
+    def periods(self, among: Periods | None = None) -> set[int]:
+        """The periods that have a folder: all of them, or those ``among`` the given ones."""
         names = SharedPath(self.spark, self.path).children()
         folders = [name.split("=", 1) for name in names if name.startswith("by_")]
         if any(column != self.grain.value for column, _ in folders):
             raise ValueError(f"{self.path} is not partitioned {self.grain.value}")
-        return {int(period) for _, period in folders}
+        stored = {int(period) for _, period in folders}
+        return stored if among is None else stored.intersection(among)
 
     def read(self, periods: Periods | None = None) -> DataFrame:
         """The rows of the given periods, or all. Other periods aren't even listed."""
-        folders = map(self._folder, sorted(self._stored(periods)))
+        folders = map(self._folder, sorted(self.periods(periods)))
         return self.spark.read.schema(self.schema).parquet(*folders)
 
     def append(self, rows: DataFrame) -> set[int]:
         """Add ``rows``, and return the periods they lie in."""
-        return self._write(self._arranged(rows, clustered=False), "append")
+        return self._write(self.arranged(rows.select(*self.schema.names)), "append")
 
     def replace(
         self, rows: DataFrame, periods: Periods | None = None, *, clustered: bool = False
     ) -> None:
         """Make ``rows`` the whole content of the given periods, or of the table.
 
-        ``clustered`` says that each task already holds few periods, as after a
-        row-by-row transformation of another table, and saves the shuffle.
+        ``clustered`` says that each task already holds few periods, and saves the shuffle.
         """
-        outdated = self._stored(periods)
-        written = self._write(self._arranged(rows, clustered), "overwrite")
-        # Dynamic overwrite doesn't touch a period for which there are no rows.
-        for period in outdated - written:
-            self._empty().write.mode("overwrite").parquet(self._folder(period))
+        outdated = self.periods(periods)
+        arranged = self.arranged(rows.select(*self.schema.names), clustered)
+        self.empty(outdated - self._write(arranged, "overwrite"))
 
-    def _write(self, arranged: DataFrame, mode: str) -> set[int]:
-        written = Observation()
-        observed = arranged.observe(written, F.collect_set(self.grain.value).alias("periods"))
-        writer = observed.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode=mode, partitionBy=self.grain.value)
-        return set(written.get["periods"])
-
-    def _stored(self, periods: Periods | None) -> set[int]:
-        return self.periods() if periods is None else self.periods().intersection(periods)
+    def empty(self, periods: Periods) -> None:
+        """Replace periods by no rows, which a dynamic overwrite would leave untouched."""
+        for period in periods:
+            self.read([]).write.parquet(self._folder(period), mode="overwrite")
 
-    def _arranged(self, rows: DataFrame, clustered: bool) -> DataFrame:
-        """The declared columns and the period, distributed so that files come out large."""
+    def arranged(self, rows: DataFrame, clustered: bool = False) -> DataFrame:
+        """The rows with their period, distributed so that files come out large."""
         partition = self.grain.value
-        period = f"{self.grain.period(self.time)} AS {partition}"
-        rows = rows.selectExpr(*self._empty().columns, period)
+        rows = rows.withColumn(partition, self.grain.period(self.time))
         if self.order_by:
             return rows.orderBy(partition, *self.order_by)
         if clustered:
             return rows
-        # Unlike a repartition, a rebalance splits a period that is too large for one task.
-        return rows.hint("rebalance") if self.grain is Grain.ALL else rows.hint("rebalance", partition)
+        if self.grain is Grain.ALL:
+            return rows.hint("rebalance")
+        # Unlike a repartition, a rebalance splits whatever is too large for one task.
+        writer = F.pmod(F.xxhash64(self.time), F.lit(_WRITERS_PER_PERIOD))
+        shared = rows.withColumn("writer", writer).hint("rebalance", partition, "writer")
+        return shared.drop("writer")
 
-    def _empty(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet()
+    def _write(self, arranged: DataFrame, mode: str) -> set[int]:
+        written = Observation()
+        observed = arranged.observe(written, F.collect_set(self.grain.value).alias("periods"))
+        write_partitions(observed, self.path, mode, [self.grain.value])
+        return set(written.get["periods"])
 
     def _folder(self, period: int) -> str:
         return f"{self.path}/{self.grain.value}={period}"
+
+
+def write_partitions(rows: DataFrame, path: str, mode: str, partition_by: Sequence[str]) -> None:
+    """Append to or overwrite the partitions that ``rows`` lie in, and no others."""
+    options = {
+        "partitionOverwriteMode": "dynamic",
+        # A job commits all task output that is staged under its attempt number. Were that
+        # the default, it would also commit what a killed application left behind.
+        "mapreduce.job.application.attempt.id": 1 + secrets.randbits(30),
+    }
+    with reporting_bad_data():
+        rows.write.options(**options).parquet(path, mode=mode, partitionBy=partition_by)

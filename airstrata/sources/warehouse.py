@@ -1,40 +1,15 @@
 """The tables of the three layers, under one root folder."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from airstrata.columns import AVERAGES, CALENDAR, POINT, READING, STATION, TIME
-from airstrata.functions.text import COORDINATE_TYPE
-from airstrata.sources.table import Grain, Table
-
-
-def typed(names: Iterable[str], sql_type: str) -> str:
-    return ", ".join(f"{name} {sql_type}" for name in names)
-
-
-def schema_of(rows: DataFrame) -> str:
-    return ", ".join(f"{column} {sql_type}" for column, sql_type in rows.dtypes)
-
-
-_TIME = f"{TIME} TIMESTAMP_NTZ"
-_STATION = typed(STATION, "STRING")
-_POINT = typed(POINT, COORDINATE_TYPE)
-_AVERAGES = typed(AVERAGES, "BIGINT")
-_CALENDAR = typed(CALENDAR, "BIGINT")
-_READING = typed(READING, "STRING")
-_SCORE = "prominent_pollutant STRING, aqi BIGINT"
-_AUDIT = (
-    "_stg_file_name STRING, _stg_file_load_ts TIMESTAMP_NTZ, "
-    "_stg_file_md5 STRING, _copy_data_ts TIMESTAMP_NTZ"
-)
-
-RAW_SCHEMA = (
-    f"id BIGINT, {_TIME}, json_data STRING, record_count BIGINT, json_version STRING, {_AUDIT}"
-)
-READINGS_SCHEMA = f"{_TIME}, {_STATION}, {_POINT}, {_READING}, {_AUDIT}"
-STATION_HOURS_SCHEMA = f"{_TIME}, {_STATION}, {_POINT}, {_AVERAGES}"
-RESTATED_SCHEMA = f"{STATION_HOURS_SCHEMA}, restated_at TIMESTAMP_NTZ"
+from airstrata.columns import POINT, STATION, TIME
+from airstrata.sources import schemas
+from airstrata.sources.periods import Grain
+from airstrata.sources.quarantine import ScreenedTable
+from airstrata.sources.table import Table
 
 
 class Warehouse:
@@ -49,78 +24,43 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.grain = grain
 
-        self.raw_aqi = self.table("bronze/raw_aqi", RAW_SCHEMA)
+        self.raw_aqi = self.table("bronze/raw_aqi", schemas.RAW_AQI)
         self.file_history = self.table(
-            "bronze/file_history",
-            "file_name STRING, last_modified TIMESTAMP_NTZ, size_bytes BIGINT, md5 STRING, "
-            "outcome STRING, problems ARRAY<STRING>",
-            time="last_modified",
-        )
-        self.load_runs = self.table(
-            "bronze/load_runs",
-            "run_hour TIMESTAMP_NTZ, files BIGINT, bad_files BIGINT, first_bad_file STRING, "
-            "status STRING, rows_appended BIGINT, rows_in_table BIGINT",
-            time=None,
+            "bronze/file_history", schemas.FILE_HISTORY, time="last_modified"
         )
+        self.load_runs = self.table("bronze/load_runs", schemas.LOAD_RUNS, time=None)
 
-        self.clean_aqi = self.table("silver/clean_aqi", f"{READINGS_SCHEMA}, raw_id BIGINT")
-        self.quarantined_records = self.table(
-            "silver/quarantined_records",
-            f"{_TIME}, {_STATION}, latitude_text STRING, longitude_text STRING, {_READING}, "
-            f"{_AUDIT}, raw_id BIGINT, record_index BIGINT",
-        )
-        self.station_hours = self.table(
-            "silver/station_hours", f"{STATION_HOURS_SCHEMA}, raw_id BIGINT"
+        self.screened_records = ScreenedTable(
+            self.table("silver/clean_aqi", schemas.TRACED_READINGS), schemas.QUARANTINED_RECORDS
         )
-        self.quarantined_hours = self.table(
-            "silver/quarantined_hours",
-            f"{_TIME}, {_STATION}, {_POINT}, {typed(AVERAGES, 'STRING')}, raw_id BIGINT",
-        )
-        self.restatements = self.table(
-            "silver/restatements", f"{RESTATED_SCHEMA}, received_at TIMESTAMP"
+        self.clean_aqi = self.screened_records.accepted
+        self.quarantined_records = self.screened_records.quarantined
+        self.screened_hours = ScreenedTable(
+            self.table("silver/station_hours", schemas.TRACED_HOURS), schemas.QUARANTINED_HOURS
         )
+        self.station_hours = self.screened_hours.accepted
+        self.quarantined_hours = self.screened_hours.quarantined
+        self.restatements = self.table("silver/restatements", schemas.RESTATEMENT_LOG)
 
-        self.aqi_wide = self.table(
-            "gold/aqi_wide",
-            f"{_TIME}, {_CALENDAR}, {_STATION}, {_POINT}, {_AVERAGES}, {_SCORE}, "
-            "restated_at TIMESTAMP_NTZ",
-        )
-        self.air_quality_fact = self.table(
-            "gold/air_quality_fact",
-            "aqi_id BIGINT, date_id BIGINT, location_id BIGINT, "
-            f"{_TIME}, {_POINT}, {_AVERAGES}, {_SCORE}",
-        )
+        self.aqi_wide = self.table("gold/aqi_wide", schemas.AQI_WIDE)
+        self.air_quality_fact = self.table("gold/air_quality_fact", schemas.AIR_QUALITY_FACT)
         self.date_dim = self.table(
             "gold/date_dim",
-            f"date_id BIGINT, measurement_time TIMESTAMP_NTZ, {_CALENDAR}",
+            schemas.DATE_DIM,
             time="measurement_time",
             order_by=["measurement_time"],
         )
         self.location_dim = self.table(
-            "gold/location_dim",
-            f"location_id BIGINT, {_POINT}, {_STATION}",
-            time=None,
-            order_by=[*STATION, *POINT],
+            "gold/location_dim", schemas.LOCATION_DIM, time=None, order_by=[*STATION, *POINT]
         )
         self.place_activity = self.table(
-            "gold/place_activity",
-            f"{_POINT}, {_STATION}, first_seen TIMESTAMP_NTZ, station_rows BIGINT",
-            time="first_seen",
-        )
-        self.city_hour = self.table(
-            "gold/city_hour",
-            f"measurement_time TIMESTAMP_NTZ, {_CALENDAR}, country STRING, state STRING, "
-            f"city STRING, fact_rows BIGINT, {_AVERAGES}, {_SCORE}",
-            time="measurement_time",
+            "gold/place_activity", schemas.PLACE_ACTIVITY, time="first_seen"
         )
-        self.unplaced_facts = self.table("gold/unplaced_facts", f"{_TIME}, facts BIGINT")
+        self.city_hour = self.table("gold/city_hour", schemas.CITY_HOUR, time="measurement_time")
+        self.unplaced_facts = self.table("gold/unplaced_facts", schemas.UNPLACED_FACTS)
 
         self.refresh_history = self.table(
-            "operations/refresh_history",
-            "run_at TIMESTAMP_NTZ, table_name STRING, target_lag_minutes BIGINT, action STRING, "
-            "stale_periods BIGINT, lag_minutes_before BIGINT, lag_minutes_after BIGINT, "
-            "files_loaded BIGINT, files_rejected BIGINT",
-            time=None,
+            "operations/refresh_history", schemas.REFRESH_HISTORY, time="run_at"
         )
 
     def tables(self) -> dict[str, Table]:
@@ -130,7 +70,7 @@ class Warehouse:
     def table(
         self,
         name: str,
-        schema: str,
+        schema: StructType,
         *,
         time: str | None = TIME,
         order_by: Sequence[str] = (),
@@ -143,7 +83,7 @@ class Warehouse:
 
     def publish(self, name: str, rows: DataFrame, *, time: str | None = None) -> DataFrame:
         """Replace the table of this name by ``rows``, and read it back."""
-        table = self.table(name, schema_of(rows), time=time)
+        table = self.table(name, rows.schema, time=time)
         table.replace(rows)
         return table.read()
 

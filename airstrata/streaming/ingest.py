@@ -3,6 +3,7 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airstrata.plans import load
@@ -24,7 +25,7 @@ def start_stage_ingest(
 def reject_empty_files(warehouse: Warehouse, stage: Stage) -> None:
     """List the stage's empty files as rejected. Spark's file stream never delivers them."""
     empty = load.unexamined(warehouse, stage.listing().where("size_bytes = 0"))
-    load.load_files(warehouse, empty.selectExpr("file_name", "last_modified", "X'' AS content"))
+    load.load_files(warehouse, empty.withColumn("content", F.lit(b"")))
 
 
 def start_silver_merge(

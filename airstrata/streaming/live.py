@@ -14,50 +14,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airstrata.columns import CITY, PLACE, RECENCY, STATION, TIME
-from airstrata.functions import clock, documents, text
-from airstrata.layers import gold, readings, silver
-from airstrata.plans.writes import write_with_quarantine
-from airstrata.sources.table import Periods, Table
-from airstrata.sources.warehouse import Warehouse, schema_of, typed
+from airstrata.functions import clock, documents
+from airstrata.layers import gold, silver, views
+from airstrata.operators.grouping import sorted_aggregate
+from airstrata.sources import schemas
+from airstrata.sources.periods import Periods
+from airstrata.sources.quarantine import ScreenedTable
+from airstrata.sources.table import Table
+from airstrata.sources.warehouse import Warehouse
 from airstrata.streaming.runner import start_batches
 
 SEVERE_AQI = 300
 
-_CITY = typed(CITY, "STRING")
+# What the jobs on pollutant records read of each.
+RECORD_COLUMNS = (TIME, *PLACE, "pollutant_id", "pollutant_avg")
 
 
 def current_documents_table(warehouse: Warehouse) -> Table:
-    return warehouse.table(
-        "live/current_documents",
-        f"{TIME} TIMESTAMP_NTZ, raw_id BIGINT, _stg_file_name STRING, "
-        "_stg_file_load_ts TIMESTAMP_NTZ, records_found BIGINT, documents_seen BIGINT",
-    )
-
-
-def city_pollutants_table(warehouse: Warehouse) -> Table:
-    return warehouse.table(
-        "live/city_hour_pollutants",
-        f"{_CITY}, hour_start TIMESTAMP_NTZ, pollutant_id STRING, readings BIGINT, "
-        "mean_value DOUBLE, max_value DOUBLE",
-        time="hour_start",
-    )
-
-
-def alerts_table(warehouse: Warehouse) -> Table:
-    return warehouse.by_whole_days().table(
-        "live/aqi_alerts",
-        f"{_CITY}, reading_day DATE, first_time TIMESTAMP_NTZ, last_time TIMESTAMP_NTZ, "
-        "peak_aqi BIGINT, stations BIGINT",
-        time="first_time",
-    )
-
-
-def latest_readings_table(warehouse: Warehouse) -> Table:
-    return warehouse.table(
-        "live/latest_readings",
-        f"{_CITY}, station STRING, pollutant_id STRING, {TIME} TIMESTAMP_NTZ, value DOUBLE",
-        time=None,
-    )
+    return warehouse.table("live/current_documents", schemas.CURRENT_DOCUMENTS)
 
 
 def start_current_documents(
@@ -66,20 +40,30 @@ def start_current_documents(
     """Track the current document of each reading time, and how many documents it has had."""
 
     def condense(batch: DataFrame) -> DataFrame:
-        found = documents.record_count("json_data")
-        return batch.selectExpr(TIME, *RECENCY, f"{found} AS records_found")
+        found = documents.record_count("json_data").alias("records_found")
+        return batch.select(TIME, *RECENCY, found)
 
     def rebuild(seen: DataFrame, periods: Periods) -> None:
-        per_time = seen.distinct().groupBy(TIME)
-        current = per_time.agg(
-            F.max(F.struct(*RECENCY, "records_found")).alias("newest"),
-            F.count("*").alias("documents_seen"),
-        ).select(TIME, "newest.*", "documents_seen")
-        current_documents_table(warehouse).replace(current.withColumnRenamed("id", "raw_id"), periods)
+        current = (
+            seen.distinct()
+            .groupBy(TIME)
+            .agg(
+                F.max(F.struct(*RECENCY, "records_found")).alias("newest"),
+                F.count("*").alias("documents_seen"),
+            )
+            .select(TIME, "newest.*", "documents_seen")
+            .withColumnRenamed("id", "raw_id")
+        )
+        current_documents_table(warehouse).replace(current, periods)
 
     return _start_recomputing(warehouse, "current_documents", raw, condense, rebuild, interval)
 
 
+def wide_table(warehouse: Warehouse) -> ScreenedTable:
+    table = warehouse.table("live/aqi_wide", schemas.AQI_WIDE)
+    return ScreenedTable(table, schemas.QUARANTINED_HOURS)
+
+
 def start_station_hour_aqi(
     warehouse: Warehouse, records: DataFrame, interval: timedelta | None = None
 ) -> StreamingQuery:
@@ -89,59 +73,71 @@ def start_station_hour_aqi(
     """
 
     def rebuild(partial_hours: DataFrame, periods: Periods) -> None:
-        write_with_quarantine(
-            silver.flag_junk(silver.greatest_texts(partial_hours)),
-            warehouse.aqi_wide,
-            warehouse.quarantined_hours,
-            periods,
-            finish=lambda texts: gold.wide_table(silver.to_station_hours(texts)),
-        )
+        hours = silver.to_station_hours(silver.merge_transposed(partial_hours))
+        wide_table(warehouse).replace(gold.wide_table(hours), periods)
 
     return _start_recomputing(
         warehouse, "station_hour_aqi", records, silver.transpose, rebuild, interval
     )
 
 
+def city_pollutants_table(warehouse: Warehouse) -> Table:
+    return warehouse.table(
+        "live/city_hour_pollutants", schemas.CITY_HOUR_POLLUTANTS, time="hour_start"
+    )
+
+
 def start_city_pollutants(
     warehouse: Warehouse, records: DataFrame, interval: timedelta | None = None
 ) -> StreamingQuery:
     """Keep count, mean and peak per city, hour and pollutant; a repeated record counts once."""
 
     def condense(batch: DataFrame) -> DataFrame:
-        return readings.usable(batch).select(TIME, *PLACE, "pollutant_id", "pollutant_avg")
+        return views.usable(batch).select(*RECORD_COLUMNS)
 
     def rebuild(seen: DataFrame, periods: Periods) -> None:
-        values = seen.distinct().selectExpr(
-            *CITY,
-            f"{clock.hour_start(clock.hour_number())} AS hour_start",
-            "pollutant_id",
-            "CAST(pollutant_avg AS DOUBLE) AS value",
-        )
-        statistics = values.groupBy(*CITY, "hour_start", "pollutant_id").agg(
-            F.count("*").alias("readings"),
-            F.avg("value").alias("mean_value"),
-            F.max("value").alias("max_value"),
+        statistics = (
+            seen.distinct()
+            .withColumn("value", F.col("pollutant_avg").cast("double"))
+            .groupBy(*CITY, clock.hour_number().alias("hour"), "pollutant_id")
+            .agg(
+                F.count("*").alias("readings"),
+                F.avg("value").alias("mean_value"),
+                F.max("value").alias("max_value"),
+            )
+            .withColumn("hour_start", clock.hour_start("hour"))
         )
         city_pollutants_table(warehouse).replace(statistics, periods)
 
     return _start_recomputing(warehouse, "city_pollutants", records, condense, rebuild, interval)
 
 
+def alerts_table(warehouse: Warehouse) -> Table:
+    return warehouse.by_whole_days().table("live/aqi_alerts", schemas.AQI_ALERTS, time="first_time")
+
+
 def start_alerts(
     warehouse: Warehouse, hours: DataFrame, interval: timedelta | None = None
 ) -> StreamingQuery:
-    """Keep one alert per city and day on which any of its stations has a severe AQI."""
+    """Keep one alert per city and day on which any of its stations has a severe AQI.
+
+    The first severe row raises the alert and later ones update it. ``raised_at`` stays
+    the same through updates and restarts, so that nobody is notified twice.
+    """
 
     def condense(batch: DataFrame) -> DataFrame:
-        severe = readings.scored(batch).where(f"aqi > {SEVERE_AQI}")
-        return severe.groupBy(*STATION, TIME).agg(F.max("aqi").alias("aqi"))
+        severe = views.scored(batch).where(F.col("aqi") > SEVERE_AQI)
+        peaks = severe.groupBy(*STATION, TIME).agg(F.max("aqi").alias("aqi"))
+        return peaks.withColumn("seen_at", F.current_timestamp())
 
     def rebuild(severe: DataFrame, periods: Periods) -> None:
-        alerts = severe.groupBy(*CITY, F.expr(clock.day()).alias("reading_day")).agg(
+        alerts = severe.groupBy(*CITY, clock.day().alias("reading_day")).agg(
             F.min(TIME).alias("first_time"),
             F.max(TIME).alias("last_time"),
             F.max("aqi").alias("peak_aqi"),
-            F.expr("count(DISTINCT struct(station)) AS stations"),
+            # Inside a struct, a null name counts as a name.
+            F.count_distinct(F.struct("station")).alias("stations"),
+            F.min("seen_at").alias("raised_at"),
         )
         alerts_table(warehouse).replace(alerts, periods)
 
@@ -150,22 +146,26 @@ def start_alerts(
     )
 
 
+def latest_readings_table(warehouse: Warehouse) -> Table:
+    return warehouse.table("live/latest_readings", schemas.LATEST_READINGS, time=None)
+
+
 def start_latest_readings(
     warehouse: Warehouse, records: DataFrame, interval: timedelta | None = None
 ) -> StreamingQuery:
     """Keep the newest numeric value of every station and pollutant.
 
-    There is one key per sensor however long the history, so Spark's state store holds
-    them. Nearly all sensors report in every batch, so the table is written whole.
+    There is one key per sensor however long the history, so each batch is upserted into
+    Spark's state store. Nearly all sensors report in every batch, so the table is then
+    written whole from the store, which also repairs a write that was cut off.
     """
-    values = readings.usable(records).selectExpr(
-        *STATION, "pollutant_id", f"struct({TIME}, {text.number('pollutant_avg')} AS value) AS reading"
-    )
-    latest = values.groupBy(*STATION, "pollutant_id").agg(F.max("reading").alias("reading"))
+    sensor = (*STATION, "pollutant_id")
+    reading = F.struct(TIME, F.col("pollutant_avg").cast("double").alias("value"))
+    latest = sorted_aggregate(views.usable(records), sensor, F.max(reading).alias("reading"))
     return start_batches(
         warehouse,
         "latest_readings",
-        latest.select(*STATION, "pollutant_id", "reading.*"),
+        latest.select(*sensor, "reading.*"),
         latest_readings_table(warehouse).replace,
         interval,
         output_mode="complete",
@@ -182,7 +182,7 @@ def _start_recomputing(
 ) -> StreamingQuery:
     def handle(batch: DataFrame) -> None:
         condensed = condense(batch)
-        state = warehouse.table(f"operations/state/{name}", schema_of(condensed))
+        state = warehouse.table(f"operations/state/{name}", condensed.schema)
         if periods := state.append(condensed):
             rebuild(state.read(periods), periods)
 

@@ -1,32 +1,52 @@
 """Backfilling a streaming job from a table, in the order in which its rows arrived."""
 
 from collections.abc import Callable
+from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airstrata.functions import clock
-from airstrata.sources.scratch import new_folder
+from airstrata.functions.base import sum_of
+from airstrata.sources.paths import SharedPath
+from airstrata.sources.scratch import temporary_folder
 
 DELIVERIES = 3
 
 
 def deliveries(rows: DataFrame, arrival: str, count: int = DELIVERIES) -> list[DataFrame]:
     """All rows, cut by the time ``arrival`` into at most ``count`` similar parts; nulls last."""
-    shares = ", ".join(f"{part / count}D" for part in range(1, count))
-    cuts = rows.selectExpr(f"percentile_approx({arrival}, array({shares}))").first()[0]
-    parts, later = [], rows
-    for cut in sorted(set(cuts or ())):
-        moment = clock.literal(cut)
-        parts.append(later.where(f"{arrival} <= {moment}"))
-        later = rows.where(f"{arrival} > {moment} OR {arrival} IS NULL")
-    return [*parts, later]
+    cuts = _cuts(rows, arrival, count)
+    number = _delivery_number(arrival, cuts)
+    return [rows.where(number == part) for part in range(len(cuts) + 1)]
 
 
 def replay(rows: DataFrame, arrival: str, start: Callable[[DataFrame], StreamingQuery]) -> None:
-    """Drop the rows into a folder delivery by delivery, and run the job after each."""
+    """Move the ``deliveries`` into a watched folder one by one, and run the job after each.
+
+    The job stops whenever it has caught up, and resumes from its checkpoint.
+    """
     spark = rows.sparkSession
-    inbox = new_folder(spark, "inbox")
-    for delivery in deliveries(rows, arrival):
-        delivery.write.mode("append").parquet(inbox)
-        start(spark.readStream.schema(rows.schema).parquet(inbox)).awaitTermination()
+    number = _delivery_number(arrival, _cuts(rows, arrival, DELIVERIES))
+    with temporary_folder(spark, "replay") as folder:
+        waiting, inbox = f"{folder}/waiting", f"{folder}/inbox"
+        rows.withColumn("delivery", number).write.parquet(waiting, partitionBy="delivery")
+        SharedPath(spark, inbox).make_folder()
+        stream = spark.readStream.schema(rows.schema).parquet(inbox, recursiveFileLookup=True)
+        for part in range(DELIVERIES):
+            delivery = SharedPath(spark, f"{waiting}/delivery={part}")
+            if delivery.exists():
+                delivery.move_to(SharedPath(spark, f"{inbox}/{part}"))
+                start(stream).awaitTermination()
+
+
+def _cuts(rows: DataFrame, arrival: str, count: int) -> list[datetime]:
+    shares = [part / count for part in range(1, count)]
+    return sorted(set(rows.agg(F.percentile_approx(arrival, shares, 100)).first()[0] or ()))
+
+
+def _delivery_number(arrival: str, cuts: list[datetime]) -> Column:
+    """How many of the cuts lie before a row."""
+    passed = (F.when(F.col(arrival) <= clock.literal(cut), 0).otherwise(1) for cut in cuts)
+    return sum_of([F.lit(0), *passed])

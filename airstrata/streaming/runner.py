@@ -26,4 +26,5 @@ def start_batches(
     writer = writer.option("checkpointLocation", f"{warehouse.root}/operations/streams/{name}")
     if interval is None:
         return writer.trigger(availableNow=True).start()
-    return writer.trigger(processingTime=f"{interval // timedelta(milliseconds=1)} ms").start()
+    milliseconds = interval // timedelta(milliseconds=1)
+    return writer.trigger(processingTime=f"{milliseconds} milliseconds").start()

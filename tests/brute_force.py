@@ -38,7 +38,9 @@ def envelope(file: dict) -> Envelope | None:
     """None for an unreadable file."""
     try:
         content = file["content"]
-        body = parse((gzip.decompress(content) if file["file_name"].endswith(".gz") else content).decode())
+        if file["file_name"].endswith(".gz"):
+            content = gzip.decompress(content)
+        body = parse(content.decode())
     except (ValueError, OSError, EOFError, zlib.error):
         return None
     if not isinstance(body, dict):

@@ -3,7 +3,7 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from airstrata.session import local_session
 from airstrata.sources.stage import Stage
@@ -14,8 +14,8 @@ from tests import odd_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    catalog_dir = str(tmp_path_factory.mktemp("catalog"))
-    session = local_session(8, {"spark.driver.memory": "4g", "spark.sql.warehouse.dir": catalog_dir})
+    catalog = str(tmp_path_factory.mktemp("catalog"))
+    session = local_session(8, {"spark.driver.memory": "4g", "spark.sql.warehouse.dir": catalog})
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -76,15 +76,15 @@ def fail_writes(monkeypatch):
 
     @contextmanager
     def failing(victim: Table):
-        write = Table._write
+        write = DataFrameWriter.parquet
 
-        def write_or_die(table: Table, *arguments):
-            if table.path == victim.path:
+        def write_or_die(writer: DataFrameWriter, path: str, **options):
+            if Path(victim.path).is_relative_to(path):
                 raise RuntimeError("killed by the test")
-            return write(table, *arguments)
+            return write(writer, path, **options)
 
         with monkeypatch.context() as patch:
-            patch.setattr(Table, "_write", write_or_die)
+            patch.setattr(DataFrameWriter, "parquet", write_or_die)
             with pytest.raises(Exception, match="killed by the test"):
                 yield
 

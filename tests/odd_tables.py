@@ -14,7 +14,6 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import DataType
 
 from airstrata.columns import AUDIT, AVERAGES, CODES, POINT, STATION, TIME
 from airstrata.sources.inputs import SCHEMAS
@@ -53,11 +52,12 @@ JUNK = ("", "na", "n/a", "12,5", "-", "1e2", " 5", "5\n", "1234567890", ".5", "
 ODD_CODES = ("pm2.5", "NO2 ", "O3", None)
 ODD_COORDINATES = ("NA", "", "12,5", "999999.9", "99999.99999995", True, "10.50000005")
 ODD_TIMES = ("NA", "2-1-2024 03:00:00", "31-02-2024 00:00:00", "02-01-2024 24:00:00", None, 5)
+FAR_TIMES = ("01-01-2020 00:00:00", "01-01-2030 00:00:00")
 ODD_NAMES = ("_hidden", ".dot/x", "a b/50% +1 (2)", "größe/[x]*", "a:b", "../up", "@2024@")
 
 
 def write(folder: Path) -> str:
-    """Write all five tables into the folder. Needs an active Spark session."""
+    """Write all five tables into the folder."""
     draw = random.Random(7)
     files = stage_files(draw)
     tables = {
@@ -68,7 +68,7 @@ def write(folder: Path) -> str:
         "restated_hours": restated_hours(draw),
     }
     for name, rows in tables.items():
-        schema = to_arrow_schema(DataType.fromDDL(SCHEMAS[name]))
+        schema = to_arrow_schema(SCHEMAS[name])
         draw.shuffle(rows)
         pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")
     return str(folder)
@@ -108,7 +108,8 @@ def restated_hours(draw: random.Random) -> list[dict]:
 def pollutant_readings(draw: random.Random) -> list[dict]:
     rows = []
     for _ in range(4000):
-        time = draw.choice(STARTS) + timedelta(minutes=draw.choice((60, 60, 30)) * draw.randrange(14))
+        start, step = draw.choice(STARTS), timedelta(minutes=draw.choice((60, 60, 30)))
+        time = start + step * draw.randrange(14)
         station = draw.randrange(len(STATIONS))
         row = {
             TIME: time,
@@ -130,6 +131,7 @@ def raw_aqi(draw: random.Random, files: list[dict]) -> list[dict]:
         body = _document(draw, time)
         body["records"] = draw.choices((body["records"], [], None, {"city": "x"}), (20, 1, 1, 1))[0]
         file = draw.choice(files)
+        name, md5 = file["file_name"], hashlib.md5(file["content"]).hexdigest()
         rows.append(
             {
                 "id": number,
@@ -137,9 +139,9 @@ def raw_aqi(draw: random.Random, files: list[dict]) -> list[dict]:
                 "json_data": draw.choices((json.dumps(body), '{"records": []}'), (9, 1))[0],
                 "record_count": draw.choice((0, body["total"], body["total"])),
                 "json_version": draw.choice(("2.1", "3.0", "")),
-                "_stg_file_name": draw.choice((None, "Zed", "ähm", file["file_name"], file["file_name"])),
+                "_stg_file_name": draw.choice((None, "Zed", "ähm", name, name)),
                 "_stg_file_load_ts": draw.choice((None, time, time + timedelta(hours=2))),
-                "_stg_file_md5": draw.choice((None, "0" * 32, hashlib.md5(file["content"]).hexdigest())),
+                "_stg_file_md5": draw.choice((None, "0" * 32, md5)),
                 "_copy_data_ts": draw.choice(
                     (None, *(time + timedelta(seconds=lag) for lag in (-1.5, 7200.5, 7201, 9e7)))
                 ),
@@ -166,7 +168,8 @@ def stage_files(draw: random.Random) -> list[dict]:
         good().replace('"total"', '"Total"'),
         good().replace('"', "'"),
         *(good() + tail for tail in (" retry", "\n" + good(), "," + good(), "]", "] [", ',"x"]')),
-        *("", "", " ", "null", "5", "{}", "<html></html>", f"[{good()}]", good()[:-9], '{"a": NaN}'),
+        *("", "", " ", "null", "5", "{}", "<html></html>"),
+        *(f"[{good()}]", good()[:-9], '{"a": NaN}'),
     ]
     files = []
     for number, text in enumerate(texts):
@@ -193,7 +196,9 @@ def stage_files(draw: random.Random) -> list[dict]:
 
 def _document_time(draw: random.Random) -> datetime:
     stalled = draw.random() < 0.3
-    return STARTS[1] if stalled else draw.choice(STARTS[:2]) + timedelta(hours=3 * draw.randrange(12))
+    if stalled:
+        return STARTS[1]
+    return draw.choice(STARTS[:2]) + timedelta(hours=3 * draw.randrange(12))
 
 
 def _document(draw: random.Random, time: datetime) -> dict:
@@ -214,13 +219,13 @@ def _record(draw: random.Random, time: datetime) -> dict:
             {},
             {draw.choice(POINT): draw.choice(ODD_COORDINATES)},
             {"latitude": 10.5, "pollutant_avg": draw.choice((57, 12.5, -3))},
-            {"last_update": draw.choice((*ODD_TIMES, "01-01-2020 00:00:00", "01-01-2030 00:00:00"))},
+            {"last_update": draw.choice((*ODD_TIMES, *FAR_TIMES))},
             {"City": "Other", "unit": draw.choice(("index", [1], {"a": 1}, False, None))},
         ),
         (12, 1, 3, 1, 1),
     )[0]
     fields.update(oddity)
-    return {name: value for name, value in fields.items() if value is not None or draw.random() < 0.5}
+    return {name: v for name, v in fields.items() if v is not None or draw.random() < 0.5}
 
 
 def _levels(draw: random.Random) -> list[int]:

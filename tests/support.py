@@ -1,4 +1,4 @@
-"""Building small inputs and comparing results."""
+"""Building small inputs and comparing results. All stations and readings are made up."""
 
 import gzip
 import json
@@ -11,7 +11,8 @@ from pathlib import Path
 
 import duckdb
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airstrata.columns import AVERAGES, TIME
 from airstrata.sources.inputs import SCHEMAS
@@ -61,7 +62,8 @@ def upload(folder: Path, name: str, text: str, time: datetime = NOON) -> None:
     """Put a file into a stage folder the way a feed would."""
     path = folder / name
     path.parent.mkdir(parents=True, exist_ok=True)
-    path.write_bytes(gzip.compress(text.encode(), mtime=0) if name.endswith(".gz") else text.encode())
+    content = text.encode()
+    path.write_bytes(gzip.compress(content, mtime=0) if name.endswith(".gz") else content)
     os.utime(path, (time.replace(tzinfo=UTC).timestamp(),) * 2)
 
 
@@ -69,9 +71,10 @@ def read_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
-def values(frame: DataFrame, *columns: str) -> list[tuple]:
-    """The given columns, or all, as tuples in a fixed order."""
-    return in_order(map(tuple, (frame.selectExpr(*columns) if columns else frame).collect()))
+def values(frame: DataFrame, *columns: Column | str) -> list[tuple]:
+    """The given columns or SQL expressions, or all columns, as tuples in a fixed order."""
+    chosen = [F.expr(column) if isinstance(column, str) else column for column in columns]
+    return in_order(map(tuple, (frame.select(*chosen) if chosen else frame).collect()))
 
 
 def in_order(rows: Iterable[tuple]) -> list[tuple]:
@@ -112,7 +115,8 @@ def contents(warehouse: Warehouse) -> dict[str, list[tuple]]:
     return {
         name: values(table.read().drop("raw_id", "_copy_data_ts"))
         for name, table in warehouse.tables().items()
-        if Path(table.path).parent.name in ("silver", "gold") and name != "restatements"
+        if Path(table.path).relative_to(warehouse.root).parts[0] in ("silver", "gold")
+        and name != "restatements"
     }
 
 

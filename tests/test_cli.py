@@ -38,3 +38,10 @@ def test_queries_are_listed_and_run_by_name(odd_dir, capsys):
     assert len(capsys.readouterr().out.splitlines()) == len(QUERIES)
     assert main(["query", "city_aqi_trend", "--data", odd_dir]) == 0
     assert "slope_per_year" in capsys.readouterr().out
+
+
+def test_named_reports_run_on_a_warehouse(spark, warehouse, folders, tmp_path):
+    output = str(tmp_path / "out")
+    assert main(["refresh", *folders]) == 0
+    assert main(["query", "station_current_aqi", "--data", warehouse.root, "--output", output]) == 0
+    assert values(spark.read.parquet(output), "station", "aqi") == [("Mill", 80)]

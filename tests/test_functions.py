@@ -4,15 +4,17 @@ from itertools import product
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from airstrata.columns import AVERAGES
 from airstrata.functions import clock, documents, keys, scoring, text
-from airstrata.functions.named import register_functions
+from airstrata.functions.sql_functions import register_functions
 from tests import brute_force
 from tests.support import values
 
 
-def evaluate(spark, expression: str, inputs: list, sql_type: str = "string") -> list:
+def evaluate(spark, expression: Column, inputs: list, sql_type: str = "string") -> list:
     """The expression's result for each input, which it sees as ``x``."""
     rows = spark.createDataFrame(list(enumerate(inputs)), f"position int, x {sql_type}")
     return [result for _, result in values(rows, "position", expression)]
@@ -65,7 +67,7 @@ def test_get_int_fails_on_junk_and_try_get_int_does_not(spark):
 def test_rounded_mean_rounds_halves_away_from_zero(spark):
     totals = [5, -5, 3, -3, 0, 2**53 + 1]
     expected = [3, -3, 2, -2, 0, 2**52 + 1]
-    assert evaluate(spark, scoring.rounded_mean("x", "2"), totals, "long") == expected
+    assert evaluate(spark, scoring.rounded_mean("x", F.lit(2)), totals, "long") == expected
 
 
 def test_feed_time_must_be_padded_and_real(spark):
@@ -81,12 +83,12 @@ def test_feed_time_must_be_padded_and_real(spark):
 
 def test_clock_ignores_the_session_time_zone(spark, settings):
     settings({"spark.sql.session.timeZone": "Europe/Berlin"})
-    skipped_in_berlin = clock.feed_time("'31-03-2024 02:30:00'")
+    skipped_in_berlin = clock.feed_time(F.lit("31-03-2024 02:30:00"))
     midnight = clock.literal(datetime(2024, 3, 31))
-    results = spark.range(1).selectExpr(
+    results = spark.range(1).select(
         clock.hour_start(clock.hour_number(skipped_in_berlin)),
         clock.seconds_between(midnight, clock.literal(datetime(2024, 3, 31, 4))),
-        f"{clock.microseconds(skipped_in_berlin)} - {clock.microseconds(midnight)}",
+        clock.microseconds(skipped_in_berlin) - clock.microseconds(midnight),
     )
     assert tuple(results.first()) == (datetime(2024, 3, 31, 2), 4 * 3600, 9000 * 10**6)
 
@@ -114,13 +116,13 @@ def test_keys_are_the_same_in_every_release(spark):
 def test_numbers_in_records_keep_their_spelling(spark):
     spellings = ["12.50", "1e2", "-0", "0.00001", "12345678.5", "1" * 40]
     texts = [f'{{"records": [{{"a" :\n{number}, "b": "x\\": 1.50, y"}}]}}' for number in spellings]
-    parsed = evaluate(spark, f"{documents.written_records('x', ['a', 'b'])}[0]", texts)
+    parsed = evaluate(spark, documents.written_records("x", ["a", "b"])[0], texts)
     assert [tuple(fields) for fields in parsed] == [(n, 'x": 1.50, y') for n in spellings]
 
 
 def test_elements_that_are_no_objects_are_records_without_fields(spark):
     texts = ['{"records": [5, {"a": 1.50}, "x", null]}', '{"records": {"a": 1}}', "[]", "{bad"]
     assert evaluate(spark, documents.record_count("x"), texts) == [4, 0, 0, 0]
-    assert evaluate(spark, f"{documents.written_records('x', ['a'])}.a", texts[:1]) == [
+    assert evaluate(spark, documents.written_records("x", ["a"])["a"], texts[:1]) == [
         [None, "1.50", None, None]
     ]

@@ -1,6 +1,7 @@
 from collections import Counter
 from datetime import timedelta
 from functools import partial
+from operator import itemgetter
 
 import pytest
 
@@ -29,10 +30,9 @@ def assert_key(frame, key: str, *columns: str):
 
 def test_fact_table_and_its_keys(spark, data_dir):
     facts = gold.gold_air_quality_fact(spark, data_dir)
-    expected = [
-        (*(row[name] for name in (TIME, *POINT, *AVERAGES)), *brute_force.score([row[a] for a in AVERAGES]))
-        for row in read_rows(data_dir, "station_hours")
-    ]
+    hours = read_rows(data_dir, "station_hours")
+    kept = [[row[name] for name in (TIME, *POINT, *AVERAGES)] for row in hours]
+    expected = [(*row, *brute_force.score(row[3:])) for row in kept]
     assert_same_rows(facts.drop("aqi_id", "date_id", "location_id").collect(), expected)
     assert_key(facts, "aqi_id", TIME, *POINT)
     assert_key(facts, "date_id", TIME)
@@ -45,7 +45,8 @@ def test_dimensions_have_the_keys_of_the_facts(spark, data_dir):
     places = {tuple(row[name] for name in PLACE) for row in read_rows(data_dir, "station_hours")}
     assert_same_rows(values(locations, *PLACE), places)
     assert set(values(facts, "date_id", TIME)) == set(values(dates, "date_id", "measurement_time"))
-    assert set(values(facts, "location_id", *POINT)) == set(values(locations, "location_id", *POINT))
+    keyed_point = ("location_id", *POINT)
+    assert set(values(facts, *keyed_point)) == set(values(locations, *keyed_point))
 
 
 def test_the_last_hour_is_23_in_the_wide_table_and_24_in_the_dimension(spark):
@@ -73,10 +74,10 @@ def test_the_integrity_report_finds_orphans(spark):
 
 def test_place_changes_match_brute_force(spark, data_dir):
     hours, restated = read_rows(data_dir, "station_hours"), read_rows(data_dir, "restated_hours")
-    newest = {row[TIME]: row["restated_at"] for row in sorted(restated, key=lambda r: r["restated_at"])}
+    newest = dict(sorted((row[TIME], row["restated_at"]) for row in restated))
     current = [row for row in hours if row[TIME] not in newest]
     current += [row for row in restated if row["restated_at"] == newest[row[TIME]]]
-    before, after = (Counter(tuple(row[n] for n in PLACE) for row in rows) for rows in (hours, current))
+    before, after = (Counter(map(itemgetter(*PLACE), rows)) for rows in (hours, current))
 
     def change(place: tuple) -> str:
         return "added" if place not in before else "kept" if place in after else "removed"
@@ -106,7 +107,7 @@ def test_batches_in_any_order_and_repeated_equal_a_rebuild(spark, warehouse, odd
 
 
 @pytest.mark.parametrize("victim", ["restatements", "aqi_wide", "city_hour"])
-def test_a_restatement_stream_resumes_after_being_killed(spark, warehouse, inbox, fail_writes, victim):
+def test_a_killed_restatement_stream_resumes(spark, warehouse, inbox, fail_writes, victim):
     hours = table(spark, "station_hours", [{"city": "Gone", "latitude": None}, {TIME: NOON + DAY}])
     tables = built(warehouse, hours)
     untouched = stored_files(f"{warehouse.air_quality_fact.path}/by_day=20240103")
@@ -117,7 +118,8 @@ def test_a_restatement_stream_resumes_after_being_killed(spark, warehouse, inbox
         tables.start(stream).awaitTermination()
     tables.start(stream).awaitTermination()
 
-    assert values(warehouse.aqi_wide.read(), "city", "aqi") == [("Avon", 10), ("Avon", 70), ("Avon", 70)]
+    wide = values(warehouse.aqi_wide.read(), "city", "aqi")
+    assert wide == [("Avon", 10), ("Avon", 70), ("Avon", 70)]
     assert values(warehouse.air_quality_fact.read(), "aqi") == [(10,), (70,), (70,)]
     assert values(warehouse.city_hour.read(), "fact_rows", "aqi") == [(1, 10), (2, 70)]
     assert values(warehouse.location_dim.read(), "city") == [("Avon",)]

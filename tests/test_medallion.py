@@ -8,7 +8,7 @@ from airstrata.plans.medallion import full_refresh, incremental_refresh
 from airstrata.plans.refresh import SILVER_TABLES, refresh, with_upstream
 from airstrata.queries import medallion
 from airstrata.sources.inputs import Inputs
-from airstrata.sources.table import Grain
+from airstrata.sources.periods import Grain
 from airstrata.sources.warehouse import Warehouse
 from tests import brute_force
 from tests.support import (
@@ -58,7 +58,8 @@ def test_reruns_change_nothing(warehouse, stage, stage_dir):
     upload(stage_dir, "a.json", scored_document(NOON, 80))
     upload(stage_dir, "bad.json", "<html>")
     full_refresh(warehouse, stage)
-    rows, raw, files = contents(warehouse), values(warehouse.raw_aqi.read()), stored_files(warehouse.root)
+    rows, raw = contents(warehouse), values(warehouse.raw_aqi.read())
+    files = stored_files(warehouse.root)
 
     incremental_refresh(warehouse, stage)
     assert stored_files(warehouse.root) == files
@@ -81,7 +82,8 @@ def test_a_resent_file_replaces_its_time_and_leaves_other_days_alone(warehouse,
 
 
 @pytest.mark.parametrize(
-    "victim", ["raw_aqi", "clean_aqi", "station_hours", "air_quality_fact", "location_dim", "city_hour"]
+    "victim",
+    ["raw_aqi", "clean_aqi", "station_hours", "air_quality_fact", "location_dim", "city_hour"],
 )
 def test_a_run_that_is_killed_is_completed_by_the_next(
     spark, warehouse, stage, stage_dir, tmp_path, fail_writes, victim

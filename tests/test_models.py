@@ -8,16 +8,17 @@ from pyspark.sql import functions as F
 
 from airstrata.columns import AVERAGES, STATION, TIME
 from airstrata.functions import clock
+from airstrata.layers.views import daily_city_aqi
 from airstrata.models import faults, forecast, imputation, profiles
 from airstrata.queries import models
 from airstrata.queries.models import CUTOFF
-from airstrata.reports.cities import daily_aqi
 from airstrata.sources.inputs import Inputs
 from tests.support import NOON, assert_same_rows, duck, table, values
 
 HOUR = timedelta(hours=1)
-BEFORE_CUTOFF = f"{TIME} < {clock.literal(CUTOFF)}"
-SCORED = """(SELECT *, greatest(pm25_avg, pm10_avg, so2_avg, no2_avg, nh3_avg, co_avg, o3_avg) AS aqi
+BEFORE_CUTOFF = f"{TIME} < TIMESTAMP_NTZ '{CUTOFF}'"
+SCORED = """(
+    SELECT *, greatest(pm25_avg, pm10_avg, so2_avg, no2_avg, nh3_avg, co_avg, o3_avg) AS aqi
     FROM station_hours WHERE greatest(pm25_avg, pm10_avg) > 0
         AND len(list_filter([so2_avg, no2_avg, nh3_avg, co_avg, o3_avg], lambda v: v <> 0)) > 1)"""
 
@@ -28,11 +29,11 @@ def hours(spark, sample_dir):
 
 
 def mean(frame, expression: str) -> float:
-    return frame.selectExpr(f"avg({expression})").first()[0]
+    return float(frame.selectExpr(f"avg({expression})").first()[0])
 
 
 def tripled_from(hours, moment, columns=AVERAGES):
-    later = F.col(TIME) >= F.expr(clock.literal(moment))
+    later = F.col(TIME) >= clock.literal(moment)
     return hours.withColumns({c: F.col(c) * F.when(later, 3).otherwise(1) for c in columns})
 
 
@@ -52,7 +53,8 @@ def test_forecast_rows_and_outcomes(spark, data_dir):
 
 def test_the_forecast_beats_assuming_no_change(hours):
     result = forecast.station_forecast(hours, CUTOFF)
-    error, naive = (mean(result, f"abs({c} - actual_aqi)") for c in ("predicted_aqi", "current_aqi"))
+    error = mean(result, "abs(predicted_aqi - actual_aqi)")
+    naive = mean(result, "abs(current_aqi - actual_aqi)")
     assert error < 0.85 * naive
 
 
@@ -71,8 +73,9 @@ def test_warning_rows_and_outcomes(spark, data_dir):
 
 def test_the_warning_beats_the_past_share_of_bad_days(hours):
     result = forecast.bad_day_warning(hours, CUTOFF)
-    share = mean(daily_aqi(hours.where(BEFORE_CUTOFF)), "int(mean_aqi > 150)")
-    error, naive = (mean(result, f"pow({p} - int(next_day_bad), 2)") for p in ("probability", share))
+    share = mean(daily_city_aqi(hours.where(BEFORE_CUTOFF)), "int(mean_aqi > 150)")
+    error = mean(result, "pow(probability - int(next_day_bad), 2)")
+    naive = mean(result, f"pow({share} - int(next_day_bad), 2)")
     assert error < 0.6 * naive
 
 
@@ -83,8 +86,9 @@ def test_forecasts_do_not_see_the_future(hours, days_after_cutoff):
         (forecast.station_forecast, "origin_hour", (*STATION, "predicted_aqi")),
         (forecast.bad_day_warning, "reading_day", ("city", "probability")),
     ):
+        is_earlier = F.col(origin) < clock.literal(moment)
         honest, altered = (
-            values(model(rows, CUTOFF).where(f"{origin} < {clock.literal(moment)}"), origin, *columns)
+            values(model(rows, CUTOFF).where(is_earlier), origin, *columns)
             for rows in (hours, tripled_from(hours, moment))
         )
         assert honest
@@ -106,16 +110,19 @@ def test_the_estimate_beats_the_mean_without_seeing_later_pm25(hours):
     result = imputation.estimate_pm25(hours, CUTOFF)
     usual = mean(hours.where(f"{BEFORE_CUTOFF} AND pm25_avg > 0 AND pm10_avg > 0"), "pm25_avg")
     measured = result.where("NOT is_missing")
-    error, naive = (mean(measured, f"abs({guess} - pm25_avg)") for guess in ("estimated_pm25", usual))
+    error = mean(measured, "abs(estimated_pm25 - pm25_avg)")
+    naive = mean(measured, f"abs({usual} - pm25_avg)")
     assert error < 0.4 * naive
 
     altered = imputation.estimate_pm25(tripled_from(hours, CUTOFF, ["pm25_avg"]), CUTOFF)
-    assert_same_rows(*(values(rows, TIME, *STATION, "estimated_pm25") for rows in (altered, result)))
+    estimate = (TIME, *STATION, "estimated_pm25")
+    assert_same_rows(values(altered, *estimate), values(result, *estimate))
 
 
 @pytest.mark.parametrize("earlier_hours", [0, 1, 7, 60])
 def test_models_answer_with_little_or_constant_history(spark, earlier_hours):
-    rows = table(spark, "station_hours", [{TIME: CUTOFF + n * HOUR} for n in range(-earlier_hours, 1)])
+    times = [{TIME: CUTOFF + n * HOUR} for n in range(-earlier_hours, 1)]
+    rows = table(spark, "station_hours", times)
     assert values(forecast.station_forecast(rows, CUTOFF), "round(predicted_aqi)") == [(10,)]
     assert values(forecast.bad_day_warning(rows, CUTOFF), "probability < 0.01") == [(True,)]
     assert values(imputation.estimate_pm25(rows, CUTOFF), "round(estimated_pm25)") == [(10,)]
@@ -123,9 +130,11 @@ def test_models_answer_with_little_or_constant_history(spark, earlier_hours):
 
 def test_shares(spark, data_dir):
     means = ", ".join(f"coalesce(avg({c}) FILTER ({c} > 0), 0)" for c in AVERAGES)
-    stations = duck(data_dir, f"SELECT {', '.join(STATION)}, {means} FROM station_hours GROUP BY ALL")
+    names = ", ".join(STATION)
+    stations = duck(data_dir, f"SELECT {names}, {means} FROM station_hours GROUP BY ALL")
     expected = [(*row[:4], *(m / sum(row[4:]) for m in row[4:])) for row in stations.fetchall()]
-    assert_same_rows(models.station_profile_clusters(spark, data_dir).drop("cluster").collect(), expected)
+    result = models.station_profile_clusters(spark, data_dir)
+    assert_same_rows(result.drop("cluster").collect(), expected)
 
 
 def test_four_clusters_explain_much_of_the_spread(hours):
@@ -155,7 +164,10 @@ def test_faults_are_found_and_a_city_wide_event_is_not(spark):
             rows.append({TIME: NOON + hour * HOUR, "station": station, **only_pm10})
 
     found = faults.likely_faults(table(spark, "station_hours", rows))
-    flagged = {(s, (t - NOON) // HOUR, kind) for s, t, kind in values(found, "station", "hour_start", "fault_type")}
+    flagged = {
+        (station, (start - NOON) // HOUR, kind)
+        for station, start, kind in values(found, "station", "hour_start", "fault_type")
+    }
     frozen = {("D", hour, "frozen") for hour in range(301, 320)}
     assert flagged - frozen == {("A", 100, "spike"), ("B", 150, "dip"), ("C", 200, "negative")}
     assert len(flagged & frozen) >= 14

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from airstrata.operators import joins
 from airstrata.operators.components import component_roots
+from airstrata.operators.grouping import Total, sorted_aggregate, with_group_totals
 from airstrata.operators.neighbours import nearest_points
 from airstrata.operators.ordering import ranked, with_running_total
 from airstrata.operators.quantiles import exact_percentiles
@@ -24,10 +25,8 @@ def skewed(spark, settings):
     """Rows of which most share one key, in a session that keeps small partitions apart."""
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     draw = random.Random(1)
-    rows = [
-        (number, draw.choice(("hot", "hot", "hot", None, f"k{number % 40}")), draw.choice((None, *range(9))))
-        for number in range(900)
-    ]
+    keys, levels = ("hot", "hot", "hot", None), (None, *range(9))
+    rows = [(n, draw.choice((*keys, f"k{n % 40}")), draw.choice(levels)) for n in range(900)]
     return spark.createDataFrame(rows, "id long, key string, value long")
 
 
@@ -73,8 +72,30 @@ def test_running_total(skewed):
 def test_group_totals_equal_a_window(skewed):
     group = Window.partitionBy("key")
     expected = skewed.select("*", F.sum("value").over(group), F.min("id").over(group))
-    totals = {"total": ("sum", "value"), "first": ("min", "id")}
-    assert values(joins.with_group_totals(skewed, ["key"], "id", totals)) == values(expected)
+    totals = {"total": Total(F.sum, "value"), "first": Total(F.min, "id")}
+    assert values(with_group_totals(skewed, ["key"], "id", **totals)) == values(expected)
+
+
+def test_keys_with_the_same_hash_stay_separate_groups(spark):
+    # Spark's hash skips nulls, so these two keys collide.
+    rows = spark.createDataFrame([(None, "a", "1"), ("a", None, "2")] * 2, ["x", "y", "text"])
+    groups = sorted_aggregate(rows, ["x", "y"], F.max("text"))
+    assert values(groups) == [(None, "a", "1"), ("a", None, "2")]
+
+
+def test_a_hot_key_is_split_when_rows_join_their_own_aggregate(spark, settings):
+    settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+        }
+    )
+    rows = spark.range(100_000).selectExpr("id", "IF(id % 10 = 0, id, 0) AS key")
+    joined = joins.join_nulls_equal(rows, rows.groupBy("key").count(), ["key"], "left")
+    total = joined.agg(F.sum("count"), F.max("id"))
+    assert tuple(total.collect()[0]) == (90_001**2 + 9_999, 99_999)
+    assert "skew=true" in plan(total)
 
 
 def test_only_a_small_side_is_broadcast(spark, settings, monkeypatch):
@@ -116,7 +137,8 @@ def test_components(spark, edges):
 def all_pairs_nearest(points: set[tuple[Decimal, Decimal]], count: int, within_km: float):
     def distance(a, b) -> float:
         gap = abs(b[1] - a[1])
-        north, east = (math.sin(math.radians(d) / 2) for d in (abs(b[0] - a[0]), min(gap, 360 - gap)))
+        north = math.sin(math.radians(abs(b[0] - a[0])) / 2)
+        east = math.sin(math.radians(min(gap, 360 - gap)) / 2)
         shrink = math.cos(math.radians(a[0])) * math.cos(math.radians(b[0]))
         return 2 * 6371 * math.asin(math.sqrt(north**2 + shrink * east**2))
 

@@ -8,7 +8,7 @@ from itertools import combinations
 
 from airstrata.columns import PLACE, TIME
 from airstrata.queries import reports
-from airstrata.reports import cities, maps, network, pollutants
+from airstrata.reports import cities, maps, network, reshaping
 from tests import brute_force
 from tests.support import NOON, assert_same_rows, duck, read_rows, table, values
 
@@ -56,17 +56,19 @@ def test_a_long_chain_of_moves_and_renames_is_one_site(spark):
 def test_a_winding_region_is_named_by_its_smallest_cell(spark):
     cells = [(y, x) for y in range(0, 20, 2) for x in range(-10, 10)]
     cells += [(y, 10 if y % 4 == 1 else -11) for y in range(1, 19, 2)]
-    rows = [{"latitude": Decimal(y) / 2, "longitude": Decimal(x) / 2, "co_avg": 151} for y, x in cells]
+    half = Decimal("0.5")
+    rows = [{"latitude": y * half, "longitude": x * half, "co_avg": 151} for y, x in cells]
     regions = maps.hotspot_regions(table(spark, "station_hours", rows))
-    assert values(regions, "region_y", "region_x", "region_cells") == [(0, -10, len(cells))] * len(cells)
+    found = values(regions, "region_y", "region_x", "region_cells")
+    assert found == [(0, -10, len(cells))] * len(cells)
 
 
 def test_cities_tied_for_the_last_rank_are_all_listed(spark):
     december = NOON - timedelta(days=10)
     rows = [{"city": f"C{n}", "co_avg": 100 + max(n, 4)} for n in range(14)]
     rows += [{TIME: december, "city": f"C{n}", "co_avg": 200 - n} for n in range(14)]
-    january = cities.most_polluted(table(spark, "station_hours", rows)).where("month(month_start) = 1")
-    ranks = values(january, "city_rank", "previous_rank")
+    months = cities.most_polluted(table(spark, "station_hours", rows))
+    ranks = values(months.where("month(month_start) = 1"), "city_rank", "previous_rank")
     assert ranks == [(14 - n, n + 1) for n in range(13, 4, -1)] + [(10, n) for n in range(1, 6)]
 
 
@@ -75,7 +77,7 @@ def test_gaps_are_bridged_wherever_they_fall_in_a_long_history(spark):
         {TIME: NOON + n * HOUR, "pollutant_avg": str(n + 1) if n % 6 == 1 else "NA"}
         for n in range(1, 608)
     ]
-    filled = pollutants.interpolate(table(spark, "pollutant_readings", rows))
+    filled = reshaping.interpolate(table(spark, "pollutant_readings", rows))
     assert values(filled, TIME, "value") == [(NOON + n * HOUR, n + 1) for n in range(1, 608)]
 
 

@@ -5,9 +5,9 @@ import pytest
 
 from airstrata.audits import raw as raw_audits
 from airstrata.errors import BadDataError
-from airstrata.layers import silver
+from airstrata.layers import repair, silver
 from airstrata.plans import writes
-from airstrata.reports import pollutants
+from airstrata.reports import reshaping
 from tests.support import NOON, document, plan, record, table, values
 
 
@@ -39,7 +39,7 @@ def test_bad_coordinates_are_quarantined_or_fail_a_strict_refresh(spark, warehou
     writes.write_clean_aqi(warehouse, raw_with(spark, record(avg="1")), strict=True)
     dirty = raw_with(spark, record(avg="2", latitude=None), record(avg="3", longitude="NA"))
 
-    with pytest.raises(BadDataError, match="'longitude_text': 'NA'"):
+    with pytest.raises(BadDataError, match='"longitude_text":"NA"'):
         writes.write_clean_aqi(warehouse, dirty, strict=True)
     assert values(warehouse.clean_aqi.read(), "pollutant_avg") == [("1",)]
 
@@ -62,13 +62,13 @@ def test_junk_is_quarantined_or_fails_a_strict_refresh(spark, warehouse):
     writes.write_station_hours(warehouse, readings_of(spark, "1"))
     dirty = readings_of(spark, "2", "n/a").union(readings_of(spark, "3", station="Dock"))
 
-    with pytest.raises(BadDataError, match="'pm10_avg': 'n/a'"):
+    with pytest.raises(BadDataError, match='"pm10_text":"n/a"'):
         writes.write_station_hours(warehouse, dirty, strict=True)
     assert values(warehouse.station_hours.read(), "pm10_avg") == [(1,)]
 
     writes.write_station_hours(warehouse, dirty)
     assert values(warehouse.station_hours.read(), "pm10_avg") == [(3,)]
-    assert values(warehouse.quarantined_hours.read(), "station", "pm10_avg") == [("Mill", "n/a")]
+    assert values(warehouse.quarantined_hours.read(), "station", "pm10_text") == [("Mill", "n/a")]
 
 
 def test_a_bad_field_comes_with_its_whole_record(spark):
@@ -80,7 +80,22 @@ def test_a_bad_field_comes_with_its_whole_record(spark):
     ]
 
 
+def test_the_repair_salvages_pages_renamed_fields_and_misspelled_codes(spark):
+    first_page = document(record(avg="70"), record(avg="1", station="Dock"))
+    second_page = document(
+        record(code=" pm2.5", avg=None, avg_value=57, station="Dock", latitude="NA"),
+        *(record(code="O3", avg=text, station="Dock") for text in ("9", "30", "NA", "ERR")),
+    )
+    pages = [{"id": 1, "json_data": first_page}, {"id": 2, "json_data": second_page}]
+    hours = repair.repaired_hours(table(spark, "raw_aqi", pages))
+    assert values(hours, "station", "latitude", "pm25_avg", "pm10_avg", "o3_avg", "raw_id") == [
+        ("Dock", 10.5, 57, 0, 30, 2),
+        ("Mill", 10.5, 0, 70, 0, 1),
+    ]
+
+
 def test_strict_conversion_fails_on_junk(spark):
-    assert values(pollutants.integer_values(readings_of(spark, "NA"), strict=True), "errors") == [(0,)]
+    missing = reshaping.integer_values(readings_of(spark, "NA"), strict=True)
+    assert values(missing, "errors") == [(0,)]
     with pytest.raises(Exception, match='not a number: "12,5"'):
-        pollutants.integer_values(readings_of(spark, "12,5"), strict=True).collect()
+        reshaping.integer_values(readings_of(spark, "12,5"), strict=True).collect()

@@ -1,3 +1,4 @@
+from collections import defaultdict
 from datetime import timedelta
 
 import pytest
@@ -71,3 +72,20 @@ def test_validation_names_every_problem(spark, data_dir, files):
         for problem in brute_force.problems(file)
     ]
     assert_same_rows(bronze.stage_file_validation(spark, data_dir).collect(), expected)
+
+
+def test_feed_health_matches_brute_force(spark, data_dir, files):
+    uploads = defaultdict(list)
+    for file in files:
+        folder, slash, _ = file["file_name"].partition("/")
+        uploads[folder if slash else None, file["last_modified"].date()].append(file)
+
+    def health(sent: list[dict]) -> tuple:
+        good = list(filter(brute_force.is_good, sent))
+        times = [brute_force.envelope(file).time for file in good]
+        delays = [int((f["last_modified"] - time).total_seconds()) for f, time in zip(good, times)]
+        size = sum(len(file["content"]) for file in sent)
+        return len(sent), size, len(sent) - len(good), len(set(times)), max(delays, default=None)
+
+    expected = [(*feed_day, *health(sent)) for feed_day, sent in uploads.items()]
+    assert_same_rows(bronze.feed_health_by_day(spark, data_dir).collect(), expected)

@@ -5,7 +5,7 @@ from datetime import timedelta
 import pytest
 
 from airstrata.columns import TIME
-from airstrata.sources.table import Grain
+from airstrata.sources.periods import Grain
 from airstrata.sources.warehouse import Warehouse
 from airstrata.streaming import ingest, live
 from airstrata.streaming.replay import deliveries
@@ -29,7 +29,8 @@ def feed(spark, inbox, fail_writes):
 
 
 def raw_row(number: int, loaded, aqi: int, **fields) -> dict:
-    return {"id": number, "_stg_file_load_ts": loaded, "json_data": scored_document(NOON, aqi, **fields)}
+    document = scored_document(NOON, aqi, **fields)
+    return {"id": number, "_stg_file_load_ts": loaded, "json_data": document}
 
 
 def test_silver_merge(warehouse, feed):
@@ -52,10 +53,12 @@ def test_current_documents(warehouse, feed):
 
 
 def test_a_station_hour_is_assembled_quarantined_and_restored(warehouse, feed):
+    output = live.wide_table(warehouse)
+
     def send(**averages):
         rows = [{"pollutant_id": code, "pollutant_avg": text} for code, text in averages.items()]
-        feed(live.start_station_hour_aqi, warehouse, warehouse.aqi_wide, "pollutant_readings", rows)
-        return values(warehouse.aqi_wide.read(), "aqi"), warehouse.quarantined_hours.read().count()
+        feed(live.start_station_hour_aqi, warehouse, output.accepted, "pollutant_readings", rows)
+        return values(output.accepted.read(), "aqi"), output.quarantined.read().count()
 
     assert send(PM10="80", SO2="5") == ([(0,)], 0)
     assert send(CO="5", NH3="-") == ([], 1)
@@ -84,17 +87,21 @@ def test_neither_late_nor_missing_values_replace_the_latest_reading(warehouse, f
 
 def test_a_day_has_one_alert_even_in_hourly_partitions(spark, tmp_path, feed):
     warehouse = Warehouse(spark, str(tmp_path / "hourly"), Grain.HOUR)
-    output = live.alerts_table(warehouse)
+    output, raised = live.alerts_table(warehouse), set()
     for rows in (
         [{"co_avg": 301}, {"co_avg": 300, "station": "Calm"}],
         [{TIME: NOON - HOUR, "co_avg": 450, "station": None}],
     ):
         feed(live.start_alerts, warehouse, output, "station_hours", rows)
+        raised.update(values(output.read(), "raised_at"))
+    assert len(raised) == 1
     alerts = values(output.read(), "first_time", "last_time", "peak_aqi", "stations")
     assert alerts == [(NOON - HOUR, NOON, 450, 2)]
 
 
-@pytest.mark.parametrize("times", [[], [None], [NOON] * 5, [None, *(NOON + n * HOUR for n in range(9))]])
+@pytest.mark.parametrize(
+    "times", [[], [None], [NOON] * 5, [None, *(NOON + n * HOUR for n in range(9))]]
+)
 def test_deliveries_hold_every_row_once_and_in_order(spark, times):
     rows = spark.createDataFrame(list(enumerate(times)), "id long, at timestamp_ntz")
     delivered = [at for part in deliveries(rows, "at") for at, _ in values(part, "at", "id")]

@@ -1,15 +1,21 @@
+import shutil
 from datetime import timedelta
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.types import StructType
 
 from airstrata.plans.backlog import Backlog
 from airstrata.sources import scratch
-from airstrata.sources.table import Grain, Table
-from tests.support import NOON, stored_files, values
+from airstrata.sources.paths import SharedPath
+from airstrata.sources.periods import Grain
+from airstrata.sources.quarantine import ScreenedTable
+from airstrata.sources.table import Table
+from tests.support import NOON, plan, stored_files, values
 
-SCHEMA = "index_record_ts TIMESTAMP_NTZ, value BIGINT"
+SCHEMA = StructType().add("index_record_ts", "timestamp_ntz").add("value", "long")
 NEXT_DAY = NOON + timedelta(days=1)
 
 
@@ -61,7 +67,8 @@ def test_an_ordered_table_is_stored_in_order(spark, tmp_path, grain):
     table = Table(spark, str(tmp_path / "table"), SCHEMA, grain, order_by=["value"])
     table.replace(spark.createDataFrame([(NOON, n * 37 % 101) for n in range(101)], SCHEMA))
     files = sorted(stored_files(table.path))
-    assert [v for file in files for v in pq.read_table(file)["value"].to_pylist()] == list(range(101))
+    stored = [value for file in files for value in pq.read_table(file)["value"].to_pylist()]
+    assert stored == list(range(101))
 
 
 def test_a_table_refuses_another_grain(spark, days):
@@ -69,11 +76,50 @@ def test_a_table_refuses_another_grain(spark, days):
         Table(spark, days.path, SCHEMA, Grain.MONTH).read()
 
 
-def test_a_snapshot_lives_in_the_shared_folder_until_its_block_ends(spark, settings, tmp_path):
-    settings({scratch.SHARED_FOLDER_SETTING: str(tmp_path)})
+def test_an_append_does_not_commit_what_a_killed_application_left(spark, days):
+    leftover = Path(days.path, "_temporary", "0", "task_2024_0001_m_000000", "by_day=20240104")
+    shutil.copytree(Path(days.path, "by_day=20240102"), leftover)
+    days.append(spark.createDataFrame([(NOON, 3)], SCHEMA))
+    assert values(days.read(), "value") == [(1,), (2,), (3,)]
+
+
+def test_only_rows_out_of_time_order_need_a_shuffle(spark, days):
+    def spread_over_days(day: str):
+        time = f"timestampadd(DAY, {day}, TIMESTAMP_NTZ '{NOON}') AS index_record_ts"
+        return spark.range(0, 2000, 1, 20).selectExpr(time, "id AS value")
+
+    in_order, scattered = spread_over_days("id DIV 40"), spread_over_days("id % 50")
+    assert Grain.DAY.is_clustered(in_order) and not Grain.DAY.is_clustered(scattered)
+    assert "Exchange" not in plan(days.arranged(in_order, clustered=True))
+    days.replace(scattered)
+    assert len(stored_files(days.path)) == 50
+
+
+def test_each_side_of_a_screened_table_empties_when_its_rows_change_sides(spark, tmp_path):
+    screened = ScreenedTable(Table(spark, str(tmp_path / "table"), SCHEMA, Grain.DAY), SCHEMA)
+    rows = spark.createDataFrame([(NOON, 1), (NEXT_DAY, 2)], SCHEMA)
+    for bad, good in ((1, 2), (2, 1)):
+        screened.replace(rows.selectExpr("*", f"value = {bad} AS is_bad"))
+        assert values(screened.accepted.read(), "value") == [(good,)]
+        assert values(screened.quarantined.read(), "value") == [(bad,)]
+
+
+def test_a_snapshot_lives_in_the_shared_folder_until_its_block_ends(spark):
+    shared = SharedPath(spark, scratch.shared_folder(spark)).uri()
     with scratch.snapshot(spark.range(3)) as rows:
-        assert values(rows) == [(0,), (1,), (2,)] and stored_files(tmp_path)
-    assert not stored_files(tmp_path)
+        files = [SharedPath(spark, path) for path in rows.inputFiles()]
+        assert values(rows) == [(0,), (1,), (2,)]
+        assert files and all(file.uri().startswith(shared) for file in files)
+    assert not any(file.exists() for file in files)
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    def cluster(settings: dict) -> Mock:
+        return Mock(conf=settings, sparkContext=Mock(master="yarn", getCheckpointDir=lambda: None))
+
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch.shared_folder(cluster({}))
+    assert scratch.shared_folder(cluster({"spark.checkpoint.dir": "hdfs:/work"})) == "hdfs:/work"
 
 
 def test_the_backlog_survives_a_write_that_is_cut_off(warehouse):
