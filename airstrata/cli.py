@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from airstrata import analyst
 from airstrata.errors import BadDataError
 from airstrata.plans import load, medallion, standing
+from airstrata.plans.restate import RestatedGold
 from airstrata.queries.catalog import QUERIES
 from airstrata.session import cluster_session
+from airstrata.sources import schemas
 from airstrata.sources.periods import Grain
 from airstrata.sources.stage import Stage
 from airstrata.sources.warehouse import Warehouse
@@ -55,6 +57,11 @@ def _keep_fresh(spark: SparkSession, options: argparse.Namespace) -> None:
     standing.start(_warehouse(spark, options), stage, policy).awaitTermination()
 
 
+def _restate(spark: SparkSession, options: argparse.Namespace) -> None:
+    versions = spark.read.schema(schemas.RESTATED_HOURS).parquet(options.rows)
+    RestatedGold(_warehouse(spark, options)).apply(versions)
+
+
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
     stage = Stage(spark, options.stage) if options.stage else None
     analyst.attach(_warehouse(spark, options), stage)
@@ -109,6 +116,9 @@ def _parser() -> argparse.ArgumentParser:
     keeping.add_argument("--every", type=_minutes, default=standing.LOAD_INTERVAL, metavar="MIN")
     keeping.add_argument("--target-lag", type=_minutes, default=standing.TARGET_LAG, metavar="MIN")
 
+    restating = command("restate", _restate, "replace reading times in the gold tables", tables)
+    restating.add_argument("rows", help="Parquet station hours with a restated_at column")
+
     asking = command("sql", _sql, "run a statement over the warehouse's tables", tables, result)
     asking.add_argument("--stage", help="folder to offer as the view named stage")
     asking.add_argument("statement")

@@ -21,7 +21,7 @@ from airstrata.columns import CITY, POLLUTANTS, STATION
 from airstrata.functions import clock
 from airstrata.functions.base import stacked, sum_of
 from airstrata.operators.grouping import sorted_aggregate
-from airstrata.operators.joins import join_nulls_equal
+from airstrata.operators.joins import broadcast_if_small, join_nulls_equal
 from airstrata.sources.scratch import checkpointed
 
 FAULT_SCORE = 5.0
@@ -49,7 +49,7 @@ def score_readings(hours: DataFrame) -> DataFrame:
     habits = sorted_aggregate(readings, STATION, *map(_habits, _SENSORS))
     sensors = ((F.lit(p.label), p.prefix, f"{p.prefix}_habits") for p in POLLUTANTS)
     compared = (
-        join_nulls_equal(readings, habits, STATION)
+        join_nulls_equal(readings, broadcast_if_small(habits), STATION)
         .select(*STATION, "hour", stacked(sensors, "pollutant", "reading", "habits"))
         .select(*STATION, "pollutant", "hour", "reading.*", "habits.*")
         .where("value IS NOT NULL")

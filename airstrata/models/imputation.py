@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from airstrata.columns import GASES, STATION, TIME
 from airstrata.functions import clock
 from airstrata.models import regression
-from airstrata.operators.joins import join_nulls_equal
+from airstrata.operators.joins import broadcast_if_small, join_nulls_equal
 
 # A station's own correction counts half once it rests on this many rows.
 _ROWS_FOR_HALF_WEIGHT = 10
@@ -32,7 +32,7 @@ def estimate_pm25(hours: DataFrame, cutoff: datetime) -> DataFrame:
     )
 
     later = rows.where(~is_past).withColumn("ratio", predicted)
-    return join_nulls_equal(later, corrections, STATION, "left").selectExpr(
+    return join_nulls_equal(later, broadcast_if_small(corrections), STATION, "left").selectExpr(
         TIME,
         *STATION,
         "pm10_avg",

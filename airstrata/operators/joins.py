@@ -7,26 +7,26 @@ from pyspark.sql import functions as F
 
 from airstrata.sources.scratch import checkpointed
 
-# Only rows of a few fixed-width columns are broadcast, so this is some tens of megabytes.
-BROADCAST_ROWS = 500_000
+# The most that a broadcast side may take up in each executor.
+BROADCAST_BYTES = 64 * 2**20
 
-
-def broadcast_below_limit(side: DataFrame, rows: int) -> DataFrame:
-    """Mark a narrow join side of ``rows`` rows for broadcast if that is few enough.
-
-    A larger side is left to a shuffle join, in which Spark splits hot keys.
-    """
-    return F.broadcast(side) if rows <= BROADCAST_ROWS else side
+# What a hash table of rows needs besides their values.
+_BYTES_PER_ROW = 48
+_BYTES_PER_COLUMN = 16
 
 
 def broadcast_if_small(side: DataFrame) -> DataFrame:
-    """Compute and count a narrow join side, then ``broadcast_below_limit``.
+    """Compute and measure a join side, and mark it for broadcast if it is small enough.
 
-    Spark can't estimate the size of an aggregate, and would shuffle the large side of
-    the join before finding out that it didn't have to.
+    Spark can't estimate the size of an aggregate, and would shuffle the large side of the
+    join before finding out that it didn't have to. A side above ``BROADCAST_BYTES`` is
+    marked for a sort-merge join instead, in which Spark splits hot keys.
     """
     computed = checkpointed(side)
-    return broadcast_below_limit(computed, computed.count())
+    overhead = _BYTES_PER_ROW + _BYTES_PER_COLUMN * len(computed.columns)
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + overhead
+    size = computed.agg(F.sum(row_bytes)).first()[0] or 0
+    return F.broadcast(computed) if size <= BROADCAST_BYTES else computed.hint("merge")
 
 
 def join_nulls_equal(

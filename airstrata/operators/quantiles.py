@@ -1,4 +1,8 @@
-"""Exact percentiles of whole numbers."""
+"""Exact percentiles of whole numbers.
+
+Rows are first counted per value, so a group reaches its task as a histogram whose size
+depends on the range of values and not on the number of rows. Values must not be null.
+"""
 
 from collections.abc import Mapping, Sequence
 
@@ -9,24 +13,37 @@ from pyspark.sql import functions as F
 def exact_percentiles(
     rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]
 ) -> DataFrame:
-    """Per group: ``counted`` values and, per percent p, the one at place ceil(p * n / 100).
+    """Per group: ``counted`` values and, per percent p, the one at place ceil(p * n / 100)."""
+
+    def value_at(percent: int) -> Column:
+        return _first_value(value, 100 * F.col("up_to") >= percent * F.col("counted"))
+
+    groups = _cumulative_histogram(rows, keys, value).groupBy("key_hash", *keys, "counted")
+    found = groups.agg(*(value_at(percent).alias(name) for name, percent in percents.items()))
+    return found.drop("key_hash")
+
 
-    Rows are first counted per value, so a group reaches its task as a histogram whose
-    size depends on the range of values and not on the number of rows. ``value`` must not
-    be null.
-    """
+def values_with_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Each distinct value of each group, beside the group's ``counted`` rows and ``median``."""
+    group, twice_up_to = Window.partitionBy("key_hash", *keys), 2 * F.col("up_to")
+    lower = _first_value(value, twice_up_to >= F.col("counted")).over(group)
+    upper = _first_value(value, twice_up_to > F.col("counted")).over(group)
+    return _cumulative_histogram(rows, keys, value).select(
+        *keys, value, "counted", (lower / 2 + upper / 2).alias("median")
+    )
+
+
+def _cumulative_histogram(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Per group and value: the rows ``up_to`` that value, and all rows as ``counted``."""
     histogram = rows.groupBy(*keys, value).agg(F.count("*").alias("copies"))
-    group = Window.partitionBy(*keys)
-    cumulative = histogram.select(
+    # As in ``sorted_aggregate``, a leading hash makes the sort cheap.
+    group = Window.partitionBy("key_hash", *keys)
+    return histogram.withColumn("key_hash", F.xxhash64(*keys)).select(
         "*",
         F.sum("copies").over(group.orderBy(value)).alias("up_to"),
         F.sum("copies").over(group).alias("counted"),
     )
 
-    def value_at(percent: int) -> Column:
-        is_reached = 100 * F.col("up_to") >= percent * F.col("counted")
-        return F.min(F.when(is_reached, F.col(value)))
 
-    return cumulative.groupBy(*keys, "counted").agg(
-        *(value_at(percent).alias(name) for name, percent in percents.items())
-    )
+def _first_value(value: str, is_reached: Column) -> Column:
+    return F.min(F.when(is_reached, F.col(value)))

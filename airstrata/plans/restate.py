@@ -1,4 +1,8 @@
-"""Keeping gold tables in step with restated reading times."""
+"""Keeping gold tables in step with restated reading times.
+
+Restatements are logged and the touched periods recomputed from the log, so neither the
+order of batches nor their repetition matters, and later refreshes keep them.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -8,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from airstrata.layers import restatements
 from airstrata.plans.backlog import Backlog
 from airstrata.plans.refresh import GOLD_TABLES, HoursSource, refresh
 from airstrata.sources.periods import Periods
@@ -18,35 +21,28 @@ from airstrata.streaming.runner import start_batches
 
 @dataclass(frozen=True)
 class RestatedGold:
-    """Gold ``tables`` over the station hours of ``original`` and all restatements so far.
+    """The gold ``tables`` to keep current. The others catch up with their next refresh.
 
-    Restatements are logged and the touched periods recomputed, so neither the order of
-    batches nor their repetition matters. A batch must hold whole versions.
+    ``original`` reads the station hours before any restatement; by default they are the
+    warehouse's silver table.
     """
 
     warehouse: Warehouse
-    original: HoursSource
+    original: HoursSource | None = None
     tables: Sequence[str] = GOLD_TABLES
 
     def build(self, periods: Periods) -> None:
         """Write the tables for the periods that ``original`` covers."""
         Backlog(self.warehouse).add(GOLD_TABLES, periods)
-        refresh(self.warehouse, self.tables, station_hours=self.current_hours)
+        refresh(self.warehouse, self.tables, station_hours=self.original)
 
     def apply(self, restated: DataFrame) -> None:
-        """Take in a batch of versions; each replaces its reading time unless a newer one has."""
+        """Take in whole versions; each replaces its reading time unless a newer one has."""
         Backlog(self.warehouse).add(GOLD_TABLES, self.warehouse.grain.periods_of(restated))
         received = restated.withColumn("received_at", F.current_timestamp())
         self.warehouse.restatements.append(received)
-        refresh(self.warehouse, self.tables, station_hours=self.current_hours)
+        refresh(self.warehouse, self.tables, station_hours=self.original)
 
     def start(self, restated: DataFrame, interval: timedelta | None = None) -> StreamingQuery:
         """``apply`` each batch of a stream."""
         return start_batches(self.warehouse, "restatements", restated, self.apply, interval)
-
-    def current_hours(self, periods: Periods) -> DataFrame:
-        """The station hours of these periods after all restatements so far."""
-        log = self.warehouse.restatements
-        if log.periods().isdisjoint(periods):
-            return self.original(periods)
-        return restatements.current_rows(self.original(periods), log.read(periods))

@@ -115,6 +115,6 @@ def bronze_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, stage = inputs.new_warehouse("stage_files"), inputs.new_stage()
     for files in deliveries(inputs.table("stage_files"), "last_modified"):
         stage.restore(files)
-        ingest.start_stage_ingest(warehouse, stage.stream()).awaitTermination()
+        ingest.ingest_stage(warehouse, stage)
     ingest.reject_empty_files(warehouse, stage)
     return warehouse.raw_aqi.read().select(*_ENVELOPE)

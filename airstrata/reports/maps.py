@@ -76,7 +76,7 @@ def neighbour_estimates(hours: DataFrame) -> DataFrame:
         .groupBy(*POINT, clock.hour_number().alias("hour"))
         .agg(F.max(scoring.aqi()).alias("aqi"))
     )
-    measured = hourly.where("aqi > 0")
+    measured = hourly.where("aqi > 0").hint("merge")
     lives = hourly.groupBy(*POINT).agg(F.min("hour").alias("opened"), F.max("hour").alias("closed"))
     offers = (
         nearest_stations(hourly)

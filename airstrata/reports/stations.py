@@ -10,9 +10,9 @@ from airstrata.functions import clock, scoring
 from airstrata.functions.base import quotient
 from airstrata.layers.views import hourly_aqi, hourly_averages, scored
 from airstrata.operators.grouping import sorted_aggregate
-from airstrata.operators.joins import join_nulls_equal
+from airstrata.operators.joins import broadcast_if_small, join_nulls_equal
 from airstrata.operators.ordering import run_number
-from airstrata.operators.quantiles import exact_percentiles
+from airstrata.operators.quantiles import exact_percentiles, values_with_median
 
 # The hours over which exposure is averaged, and how many of them must have a value.
 # Carbon monoxide and ozone do their harm faster than the others.
@@ -104,26 +104,18 @@ def episodes(hours: DataFrame, above: int = 200, min_hours: int = 3) -> DataFram
 
 
 def peer_outliers(hours: DataFrame, factor: int = 2, min_rows: int = 3) -> DataFrame:
-    """Rows whose AQI is off their city's median at that time by more than ``factor``."""
-    rows = scored(hours).select(TIME, *STATION, "aqi")
-    peers = sorted_aggregate(
-        rows,
-        (TIME, *CITY),
-        F.count("*").alias("city_rows"),
-        # Spark's exact median keeps a count per distinct value, and merges those across tasks.
-        F.median("aqi").alias("city_median"),
-        F.min("aqi").alias("lowest"),
-        F.max("aqi").alias("highest"),
-    )
-    median = F.col("city_median")
-
-    def is_far(value: str) -> Column:
-        return ~F.col(value).between(median / factor, median * factor)
+    """Rows whose AQI is off their city's median at that time by more than ``factor``.
 
-    uneven = peers.where((F.col("city_rows") >= min_rows) & (is_far("lowest") | is_far("highest")))
-    direction = F.when(F.col("aqi") > median, "high").otherwise("low")
-    return (
-        join_nulls_equal(rows, uneven, [TIME, *CITY])
-        .where(is_far("aqi"))
-        .select(*rows.columns, "city_rows", "city_median", direction.alias("direction"))
+    The outlying values are found among each group's distinct ones, and only they are
+    joined back to the rows.
+    """
+    rows, peers = scored(hours).select(TIME, *STATION, "aqi"), (TIME, *CITY)
+    median = F.col("median")
+    is_far = ~F.col("aqi").between(median / factor, median * factor)
+    outlying = values_with_median(rows, peers, "aqi").where((F.col("counted") >= min_rows) & is_far)
+    return join_nulls_equal(rows, broadcast_if_small(outlying), [*peers, "aqi"]).selectExpr(
+        *rows.columns,
+        "counted AS city_rows",
+        "median AS city_median",
+        "IF(aqi > median, 'high', 'low') AS direction",
     )

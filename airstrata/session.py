@@ -1,6 +1,7 @@
 """Spark sessions set up for this library's jobs."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -11,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One refresh compiles more classes than Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression triples planning time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -32,6 +35,27 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
             "spark.sql.session.timeZone": "UTC",
             # A local disk lists folders faster than Spark can start a job to do it.
             "spark.sql.sources.parallelPartitionDiscovery.threshold": "100000",
+            # Small inputs are still worth spreading over all cores.
+            "spark.sql.files.openCostInBytes": "128k",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+            # Lets streams, which run in sessions of their own, reuse compiled classes.
+            "spark.sql.artifact.isolation.enabled": "false",
             **(settings or {}),
         }
     )
+
+
+@contextmanager
+def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings to the session until the block ends."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

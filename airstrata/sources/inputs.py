@@ -21,8 +21,8 @@ SCHEMAS = {
     "restated_hours": schemas.RESTATED_HOURS,
 }
 
-# Below this size, daily partitions of a year's data would be files of a few megabytes.
-DAILY_PARTITIONS_FROM_BYTES = 2 * 2**30
+# The input size from which a year's data fills the partitions of each grain.
+_GRAIN_FROM_BYTES = {Grain.HOUR: 2**40, Grain.DAY: 2**31, Grain.MONTH: 0}
 
 
 class Inputs:
@@ -39,7 +39,7 @@ class Inputs:
     def new_warehouse(self, sized_for: str) -> Warehouse:
         """An empty warehouse, partitioned to suit one of the inputs."""
         size = SharedPath(self.spark, self._path(sized_for)).size_bytes()
-        grain = Grain.DAY if size >= DAILY_PARTITIONS_FROM_BYTES else Grain.MONTH
+        grain = next(grain for grain, least in _GRAIN_FROM_BYTES.items() if size >= least)
         return Warehouse(self.spark, new_folder(self.spark, "warehouse"), grain)
 
     def new_stage(self) -> Stage:

@@ -23,7 +23,7 @@ FILE_COLUMNS = ("file_name", "last_modified", "content")
 
 _ENTRY_SCHEMA = "path STRING, is_folder BOOLEAN, size_bytes BIGINT, modified_micros BIGINT"
 _STREAM_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
-_STAMP = r"(?<![^/])@(\d{4}-\d\d-\d\dT\d{6}\.\d{6})@(?=[^/]*\z)"
+_STAMP = r"(?<![^/])@(\d{4}-\d\d-\d\dT\d{6}\.\d{6})@"
 _STAMP_FORMAT = "yyyy-MM-dd'T'HHmmss.SSSSSS"
 
 
@@ -57,7 +57,11 @@ class Stage:
         return files.select(*FILE_COLUMNS)
 
     def stream(self, max_files: int | None = None) -> DataFrame:
-        """Files as they arrive, however old they are. Spark's source skips empty ones."""
+        """Files as they arrive, however old they are.
+
+        Spark's source skips empty files and remembers every name that it has seen. For a
+        stage that keeps tens of millions of files, load it through ``listing`` instead.
+        """
         self._folder.make_folder()
         reader = self.spark.readStream.format("binaryFile").schema(_STREAM_SCHEMA)
         reader = reader.options(recursiveFileLookup=True, maxFileAge="36500d")
@@ -94,7 +98,7 @@ def decompressed_content() -> Column:
 def _identity_columns(path: Column, modified: Column) -> list[Column]:
     """``file_name`` and ``last_modified``, taken from the stamp if the path has one."""
     stamp = F.nullif(F.regexp_extract(path, _STAMP, 1), F.lit(""))
-    restored_name = F.url_decode(F.regexp_replace(path, _STAMP, ""))
+    restored_name = F.url_decode(F.regexp_replace(path, f"{_STAMP}|{stage_tasks.FOLD}", ""))
     restored_time = F.to_timestamp_ntz(stamp, F.lit(_STAMP_FORMAT))
     return [
         F.when(stamp.isNull(), path).otherwise(restored_name).alias("file_name"),

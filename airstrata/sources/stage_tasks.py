@@ -17,6 +17,8 @@ from pyarrow import fs
 
 Batches = Iterable[pa.RecordBatch]
 
+FOLD = "@/@"
+
 _ENTRY = pa.schema(
     {
         "path": pa.string(),
@@ -25,7 +27,8 @@ _ENTRY = pa.schema(
         "modified_micros": pa.int64(),
     }
 )
-_PLAIN_FOLDERS = re.compile(r"(?:[A-Za-z0-9][A-Za-z0-9_ -]*/)*")
+_PLAIN_FOLDERS = re.compile(r"(?:[A-Za-z0-9][A-Za-z0-9_ -]{0,199}/)*")
+_LONGEST_NAME = 200
 _BATCH_BYTES = 32 * 2**20
 
 
@@ -76,10 +79,15 @@ def read_files(uri: str, batches: Batches) -> Iterator[pa.RecordBatch]:
 
 
 def stamped_path(file_name: str, uploaded: datetime) -> str:
-    """``folders/@upload time@name``, with whatever isn't safe in a path percent-encoded."""
+    """``folders/@upload time@name``, with whatever isn't safe in a path percent-encoded.
+
+    A name that is too long for a file system continues in subfolders, after ``FOLD``.
+    """
     folders = _PLAIN_FOLDERS.match(file_name).group()
     stamp = uploaded.isoformat(timespec="microseconds").replace(":", "")
-    return f"{folders}@{stamp}@{quote(file_name.removeprefix(folders), safe=' ()')}"
+    name = quote(file_name.removeprefix(folders), safe=" ()")
+    parts = (name[start : start + _LONGEST_NAME] for start in range(0, len(name), _LONGEST_NAME))
+    return f"{folders}@{stamp}@{FOLD.join(parts)}"
 
 
 def write_files(uri: str, batches: Batches) -> Iterator[pa.RecordBatch]:

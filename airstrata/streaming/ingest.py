@@ -8,11 +8,27 @@ from pyspark.sql.streaming import StreamingQuery
 
 from airstrata.plans import load
 from airstrata.plans.refresh import SILVER_TABLES, refresh
+from airstrata.session import changed_settings
 from airstrata.sources.stage import Stage
 from airstrata.sources.warehouse import Warehouse
 from airstrata.streaming.runner import start_batches
 
 
+def ingest_stage(warehouse: Warehouse, stage: Stage) -> None:
+    """Stream in what has reached the stage since the last call, and return when done."""
+    spark = stage.spark
+    # Spark's defaults suit large files: they spend a task on listing each single file, and
+    # one on reading every 32.
+    for_small_files = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(
+            spark.sparkContext.defaultParallelism
+        ),
+        "spark.sql.files.openCostInBytes": "128k",
+    }
+    with changed_settings(spark, for_small_files):
+        start_stage_ingest(warehouse, stage.stream()).awaitTermination()
+
+
 def start_stage_ingest(
     warehouse: Warehouse, files: DataFrame, interval: timedelta | None = None
 ) -> StreamingQuery:

@@ -1,11 +1,11 @@
 import os
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
-from airstrata.session import local_session
+from airstrata.session import changed_settings, local_session
 from airstrata.sources.stage import Stage
 from airstrata.sources.table import Table
 from airstrata.sources.warehouse import Warehouse
@@ -55,19 +55,8 @@ def stage(spark, stage_dir) -> Stage:
 @pytest.fixture
 def settings(spark):
     """A function that changes session settings until the test ends."""
-    before = {}
-
-    def change(values: dict[str, str]) -> None:
-        for key, value in values.items():
-            before.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, value)
-
-    yield change
-    for key, value in before.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda values: changes.enter_context(changed_settings(spark, values))
 
 
 @pytest.fixture

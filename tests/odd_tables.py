@@ -178,6 +178,7 @@ def stage_files(draw: random.Random) -> list[dict]:
         content = gzip.compress(text.encode(), mtime=0) if is_gzip else text.encode()
         files.append((name + ".gz" * is_gzip, content))
     files += [
+        (f"{'long' * 70}/{'ü' * 120}.json", copied.encode()),
         ("broken/cut.json.gz", gzip.compress(good().encode())[:-12]),
         ("broken/plain.json.gz", good().encode()),
         ("broken/empty.json.gz", b""),

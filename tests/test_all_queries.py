@@ -1,5 +1,9 @@
 """What must hold for every query."""
 
+from itertools import groupby
+from operator import itemgetter
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -7,6 +11,8 @@ from airstrata.queries.catalog import QUERIES
 from airstrata.sources.inputs import SCHEMAS
 from tests.support import plan
 
+DOCUMENTATION = Path(__file__).parents[1] / "docs" / "queries.md"
+
 
 @pytest.fixture(scope="module")
 def empty_dir(odd_dir, tmp_path_factory) -> str:
@@ -17,12 +23,33 @@ def empty_dir(odd_dir, tmp_path_factory) -> str:
     return str(folder)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_an_empty_result_without_cross_joins_or_row_udfs(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
+@pytest.fixture(scope="module", params=QUERIES)
+def query_name(request) -> str:
+    return request.param
+
+
+@pytest.fixture(scope="module")
+def result(spark, empty_dir, query_name):
+    return QUERIES[query_name](spark, empty_dir)
+
+
+def test_the_columns_are_the_documented_ones(query_name, result):
+    section = DOCUMENTATION.read_text().split(f"### {query_name}\n\n")[1]
+    _purpose, documented, *_ = section.split("\n\n")
+    actual = "; ".join(
+        f"{', '.join(name for name, _ in columns)}: {sql_type}"
+        for sql_type, columns in groupby(result.dtypes, key=itemgetter(1))
+    )
+    assert actual.split() == documented.split()
+
+
+def test_there_are_no_cross_joins_or_row_udfs(result):
     physical = plan(result)
     assert not any(node in physical for node in ("Cartesian", "NestedLoopJoin", "BatchEvalPython"))
-    if name == "target_lag_standing_refresh":
+
+
+def test_empty_tables_give_an_empty_result(query_name, result):
+    if query_name == "target_lag_standing_refresh":
         result = result.where("action != 'up_to_date'")
     assert result.collect() == []
 

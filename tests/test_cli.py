@@ -2,7 +2,7 @@ import pytest
 
 from airstrata.cli import main
 from airstrata.queries.catalog import QUERIES
-from tests.support import NOON, scored_document, upload, values
+from tests.support import NOON, scored_document, table, upload, values
 
 
 @pytest.fixture
@@ -45,3 +45,13 @@ def test_named_reports_run_on_a_warehouse(spark, warehouse, folders, tmp_path):
     assert main(["refresh", *folders]) == 0
     assert main(["query", "station_current_aqi", "--data", warehouse.root, "--output", output]) == 0
     assert values(spark.read.parquet(output), "station", "aqi") == [("Mill", 80)]
+
+
+def test_a_restatement_outlasts_a_full_refresh(spark, warehouse, folders, tmp_path):
+    corrections = str(tmp_path / "corrections")
+    table(spark, "restated_hours", [{"restated_at": NOON, "co_avg": 55}]).write.parquet(corrections)
+    assert main(["refresh", *folders]) == 0
+    assert main(["restate", "--warehouse", warehouse.root, corrections]) == 0
+    assert values(warehouse.city_hour.read(), "aqi") == [(55,)]
+    assert main(["refresh", "--full", *folders]) == 0
+    assert values(warehouse.aqi_wide.read(), "aqi", "restated_at") == [(55, NOON)]

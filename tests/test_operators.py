@@ -100,10 +100,15 @@ def test_a_hot_key_is_split_when_rows_join_their_own_aggregate(spark, settings):
 
 def test_only_a_small_side_is_broadcast(spark, settings, monkeypatch):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    monkeypatch.setattr(joins, "BROADCAST_ROWS", 10)
-    large = spark.range(100)
-    assert "Broadcast" in plan(large.join(joins.broadcast_if_small(spark.range(10)), "id"))
-    assert "Broadcast" not in plan(large.join(joins.broadcast_if_small(spark.range(11)), "id"))
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 1000)
+
+    def is_broadcast(rows: int, name_length: int) -> bool:
+        side = spark.range(rows).withColumn("name", F.lit("x" * name_length))
+        return "Broadcast" in plan(spark.range(100).join(joins.broadcast_if_small(side), "id"))
+
+    assert is_broadcast(rows=10, name_length=10)
+    assert not is_broadcast(rows=11, name_length=10)
+    assert not is_broadcast(rows=2, name_length=500)
 
 
 def test_percentiles_take_the_exact_place(spark):
