@@ -30,9 +30,9 @@ def date_dimension(hours: DataFrame) -> DataFrame:
     )
 
 
-def location_dimension(places: DataFrame) -> DataFrame:
+def location_dimension(places: DataFrame, time: str = TIME) -> DataFrame:
     """One row per distinct place. Places at the same coordinates share a ``location_id``."""
-    distinct = places.select(*POINT, *STATION).distinct()
+    distinct = places.groupBy(*POINT, *STATION).agg(F.min(time).alias("first_seen"))
     return distinct.select(keys.location_id().alias("location_id"), "*")
 
 
@@ -65,6 +65,22 @@ def location_cities(locations: DataFrame) -> DataFrame:
     return locations.where(geo.has_point()).select("location_id", *CITY).distinct()
 
 
+def points_changing_city(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The ``location_id`` of points that two states of the dimension place in different cities."""
+    old = location_cities(before).selectExpr("*", "true AS is_old", "false AS is_new")
+    new = location_cities(after).selectExpr("*", "false AS is_old", "true AS is_new")
+    in_any = (F.bool_or("is_old").alias("is_old"), F.bool_or("is_new").alias("is_new"))
+    return (
+        old.union(new)
+        .groupBy("location_id", *CITY)
+        .agg(*in_any)
+        .groupBy("location_id")
+        .agg(*in_any, F.bool_or(F.col("is_old") != F.col("is_new")).alias("differs"))
+        .where("is_old AND is_new AND differs")
+        .select("location_id")
+    )
+
+
 def city_hours(facts: DataFrame, dates: DataFrame, locations: DataFrame) -> DataFrame:
     """Mean pollutant levels and their score per city and clock hour.
 

@@ -5,13 +5,12 @@ note is cleared only after the table was written. Wherever a run stops, the next
 therefore knows what is left, and at worst repeats a replacement.
 """
 
-import json
 import threading
 from collections.abc import Iterable
 from datetime import datetime
 
-from airstrata.sources.paths import DamagedFileError, SharedPath
 from airstrata.sources.periods import Periods
+from airstrata.sources.state import StateFile
 from airstrata.sources.warehouse import Warehouse
 
 
@@ -19,16 +18,9 @@ class Backlog:
     """A warehouse's notes. Every change is stored at once; threads may share an instance."""
 
     def __init__(self, warehouse: Warehouse):
-        # Two files are written in turn, so a write that is cut off spoils only the newer one.
-        self._files = [
-            SharedPath(warehouse.spark, f"{warehouse.root}/operations/backlog-{turn}.json")
-            for turn in range(2)
-        ]
+        self._state = StateFile(warehouse.spark, f"{warehouse.root}/operations/backlog")
+        self._tables = self._state.content
         self._lock = threading.Lock()
-        saved = [state for state in map(_parsed, self._files) if state]
-        newest = max(saved, key=lambda state: state["revision"], default=None)
-        self._revision = newest["revision"] if newest else 0
-        self._tables = newest["tables"] if newest else {}
 
     def periods(self, table: str) -> set[int]:
         return set(self._tables.get(table, {}).get("periods", ()))
@@ -49,21 +41,9 @@ class Backlog:
                     "periods": sorted(self.periods(table).union(periods)),
                     "since": oldest.isoformat() if oldest else None,
                 }
-            self._save()
+            self._state.save()
 
     def clear(self, table: str) -> None:
         with self._lock:
             self._tables.pop(table, None)
-            self._save()
-
-    def _save(self) -> None:
-        state = {"revision": self._revision + 1, "tables": self._tables}
-        self._files[state["revision"] % 2].write_bytes(json.dumps(state).encode())
-        self._revision += 1
-
-
-def _parsed(file: SharedPath) -> dict | None:
-    try:
-        return json.loads(file.read_bytes()) if file.exists() else None
-    except (DamagedFileError, json.JSONDecodeError):
-        return None
+            self._state.save()

@@ -50,8 +50,8 @@ def write_dates(warehouse: Warehouse, hours: DataFrame, periods: Periods | None
     warehouse.date_dim.replace(gold.date_dimension(hours), periods)
 
 
-def write_locations(warehouse: Warehouse, places: DataFrame) -> None:
-    warehouse.location_dim.replace(gold.location_dimension(places))
+def write_locations(warehouse: Warehouse, hours: DataFrame) -> None:
+    warehouse.location_dim.replace(gold.location_dimension(hours))
 
 
 def write_star(warehouse: Warehouse, hours: DataFrame) -> None:

@@ -46,7 +46,7 @@ def gold_location_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     hours, warehouse = _hours_and_warehouse(spark, data_dir)
     writes.write_locations(warehouse, hours)
-    return warehouse.location_dim.read()
+    return warehouse.location_dim.read().drop("first_seen")
 
 
 def gold_air_quality_fact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,0 +1,17 @@
+"""Skipping whole Parquet files that a cheap pass over narrow columns shows to be irrelevant."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# With more relevant files than this, the plan stays as it is and reads all of them.
+MOST_NAMED_FILES = 5_000
+
+
+def relevant_files(scan: DataFrame, select: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows of a file ``scan``, less the files from which ``select`` keeps no row."""
+    path = F.col("_metadata.file_path")
+    selected = select(scan.withColumn("file_path", path))
+    files = [file for (file,) in selected.select("file_path").distinct().take(MOST_NAMED_FILES + 1)]
+    return scan if len(files) > MOST_NAMED_FILES else scan.where(path.isin(files))

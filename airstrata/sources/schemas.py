@@ -94,7 +94,7 @@ AIR_QUALITY_FACT = _schema(
     _all(("aqi_id", "date_id", "location_id"), INTEGER), _TIME, _POINT, _AVERAGES, _SCORE
 )
 DATE_DIM = _schema(_schema(date_id=INTEGER, measurement_time=MOMENT), _CALENDAR)
-LOCATION_DIM = _schema(_schema(location_id=INTEGER), _POINT, _STATION)
+LOCATION_DIM = _schema(_schema(location_id=INTEGER), _POINT, _STATION, first_seen=MOMENT)
 PLACE_ACTIVITY = _schema(_POINT, _STATION, first_seen=MOMENT, station_rows=INTEGER)
 CITY_HOUR = _schema(
     _schema(measurement_time=MOMENT),

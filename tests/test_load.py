@@ -1,8 +1,10 @@
 from collections import defaultdict
 from datetime import timedelta
+from hashlib import md5
 
 import pytest
 
+from airstrata.columns import TIME
 from airstrata.errors import BadDataError
 from airstrata.plans import load
 from airstrata.plans.load import LoadResult, OnError
@@ -158,3 +160,19 @@ def test_the_stream_resumes_and_takes_files_of_any_age(warehouse, stage, stage_d
     assert loaded_names(warehouse) == ["ancient.json", "feed/a b.json", "feed/c.json.gz"]
     assert_unique_ids(warehouse.raw_aqi.read())
     assert values(load.rejected_files(warehouse), "file_name") == [("cut.json",), ("empty.json",)]
+
+
+@pytest.mark.parametrize("by_import", [True, False])
+def test_rows_from_elsewhere_count_as_loaded_under_any_time_and_keep_their_ids(
+    spark, warehouse, stage, stage_dir, by_import
+):
+    audit = {"_stg_file_name": "known.json", "_stg_file_md5": md5(GOOD.encode()).hexdigest()}
+    earlier = table(spark, "raw_aqi", [{"id": 2**40, TIME: NOON - timedelta(days=99), **audit}])
+    if by_import:
+        load.import_raw(warehouse, earlier)
+    else:
+        warehouse.raw_aqi.append(earlier)
+    upload(stage_dir, "known.json", GOOD)
+    upload(stage_dir, "new.json", GOOD)
+    assert load.load_stage(warehouse, stage) == LoadResult(examined=2, appended=1)
+    assert max(values(warehouse.raw_aqi.read(), "id", "_stg_file_name"))[1] == "new.json"

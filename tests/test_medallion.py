@@ -81,6 +81,32 @@ def test_a_resent_file_replaces_its_time_and_leaves_other_days_alone(warehouse,
     assert other_day <= stored_files(warehouse.root)
 
 
+def test_a_run_opens_no_file_of_the_days_it_does_not_touch(warehouse, stage, stage_dir):
+    upload(stage_dir, "a.json", scored_document(NOON, 80))
+    incremental_refresh(warehouse, stage)
+    # The first day's files are corrupted on purpose, so that reading one fails the run.
+    for file in stored_files(warehouse.root):
+        if "by_day=20240102" in str(file):
+            file.write_bytes(b"unreadable")
+
+    upload(stage_dir, "a.json", scored_document(NOON + DAY, 90, station="Dock"), NOON + DAY)
+    incremental_refresh(warehouse, stage)
+    assert values(warehouse.city_hour.read([20240103]), "aqi") == [(90,)]
+    assert values(warehouse.location_dim.read(), "station") == [("Dock",), ("Mill",)]
+
+
+def test_a_place_that_leaves_its_first_day_stays_while_another_has_it(warehouse, stage, stage_dir):
+    def first_sightings_after(name: str, time, station: str) -> list[tuple]:
+        upload(stage_dir, name, scored_document(time, 80, station=station))
+        incremental_refresh(warehouse, stage)
+        return values(warehouse.location_dim.read(), "station", "first_seen")
+
+    upload(stage_dir, "a.json", scored_document(NOON, 80))
+    assert first_sightings_after("b.json", NOON + DAY, "Mill") == [("Mill", NOON)]
+    assert first_sightings_after("c.json", NOON, "Dock") == [("Dock", NOON), ("Mill", NOON + DAY)]
+    assert first_sightings_after("d.json", NOON + DAY, "Dock") == [("Dock", NOON)]
+
+
 @pytest.mark.parametrize(
     "victim",
     ["raw_aqi", "clean_aqi", "station_hours", "air_quality_fact", "location_dim", "city_hour"],

@@ -8,7 +8,9 @@ from airstrata.errors import BadDataError
 from airstrata.layers import repair, silver
 from airstrata.plans import writes
 from airstrata.reports import reshaping
-from tests.support import NOON, document, plan, record, table, values
+from airstrata.sources import pruning
+from airstrata.sources.warehouse import Warehouse
+from tests.support import NOON, document, plan, record, stored_files, table, values
 
 
 def raw_with(spark, *records):
@@ -35,6 +37,20 @@ def test_superseded_documents_are_dropped_before_the_shuffle(spark):
     assert "WindowGroupLimit" in before_shuffle
 
 
+def test_files_of_superseded_documents_are_not_opened_twice(spark, tmp_path, monkeypatch):
+    raw = Warehouse(spark, str(tmp_path / "a 100% odd name")).raw_aqi
+    raw.append(table(spark, "raw_aqi", [{"id": 1}]))
+    (superseded,) = stored_files(raw.path)
+    raw.append(table(spark, "raw_aqi", [{"id": 2}, {"id": 3}]))
+
+    pruned = pruning.relevant_files(raw.read(), silver.newest_documents)
+    monkeypatch.setattr(pruning, "MOST_NAMED_FILES", 0)
+    assert pruning.relevant_files(raw.read(), silver.newest_documents).count() == 3
+    # The file is corrupted on purpose, so that reading it would fail.
+    superseded.write_bytes(b"unreadable")
+    assert values(pruned, "id") == [(2,), (3,)]
+
+
 def test_bad_coordinates_are_quarantined_or_fail_a_strict_refresh(spark, warehouse):
     writes.write_clean_aqi(warehouse, raw_with(spark, record(avg="1")), strict=True)
     dirty = raw_with(spark, record(avg="2", latitude=None), record(avg="3", longitude="NA"))
