@@ -18,6 +18,7 @@ from airstrata.sources import schemas
 from airstrata.sources.periods import Grain
 from airstrata.sources.stage import Stage
 from airstrata.sources.warehouse import Warehouse
+from airstrata.streaming import ingest
 
 _GRAINS = {"hour": Grain.HOUR, "day": Grain.DAY, "month": Grain.MONTH}
 
@@ -45,6 +46,12 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
         load.write_load_runs(warehouse)
 
 
+def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
+    warehouse, stage = _warehouse(spark, options), Stage(spark, options.stage)
+    ingest.ingest_stage(warehouse, stage)
+    ingest.reject_empty_files(warehouse, stage)
+
+
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     run = medallion.full_refresh if options.full else medallion.incremental_refresh
     print(run(_warehouse(spark, options), Stage(spark, options.stage), strict=options.strict))
@@ -108,6 +115,8 @@ def _parser() -> argparse.ArgumentParser:
     modes = [mode.value for mode in load.OnError]
     loading.add_argument("--on-error", choices=modes, default=load.OnError.SKIP_FILE.value)
 
+    command("ingest", _ingest, "append new staged files through a resumable stream", files)
+
     refreshing = command("refresh", _refresh, "load, then update all derived tables", files)
     refreshing.add_argument("--full", action="store_true", help="recompute every period")
     refreshing.add_argument("--strict", action="store_true", help="fail on bad files and values")

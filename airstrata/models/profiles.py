@@ -1,11 +1,14 @@
 """Types of stations, by the mix of pollutants that they measure."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airstrata.columns import AVERAGES, POLLUTANTS, STATION
+from airstrata.concurrency import run_together
 from airstrata.functions.base import sum_of
 from airstrata.sources.scratch import checkpointed
 
@@ -39,9 +42,7 @@ def cluster_stations(hours: DataFrame, clusters: int = 4) -> DataFrame:
 
 
 def _fit(vectors: DataFrame, clusters: int) -> KMeansModel:
-    """K-means can leave a centre without members; start it afresh if it does."""
-    for seed in _SEEDS:
-        model = KMeans(k=clusters, seed=seed).fit(vectors)
-        if all(model.summary.clusterSizes):
-            break
-    return model
+    """K-means can settle for a poor split, so keep the tightest of several starts."""
+    starts = (partial(KMeans(k=clusters, seed=seed).fit, vectors) for seed in _SEEDS)
+    models = run_together(vectors.sparkSession, *starts)
+    return min(models, key=lambda model: model.summary.trainingCost)

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame
 
+from airstrata.concurrency import run_together
 from airstrata.layers import gold, silver
-from airstrata.plans.concurrency import run_together
 from airstrata.sources.periods import Periods
 from airstrata.sources.warehouse import Warehouse
 

@@ -13,6 +13,7 @@ from functools import partial
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from airstrata.sources import stage_tasks
 from airstrata.sources.paths import SharedPath
@@ -50,11 +51,9 @@ class Stage:
     def read(self, listing: DataFrame | None = None) -> DataFrame:
         """The files of a listing, by default all, spread evenly however the folders are filled."""
         wanted = self.listing() if listing is None else listing
-        files = self._spread(wanted.select("path", "file_name", "last_modified")).mapInArrow(
-            partial(stage_tasks.read_files, self.uri),
-            "path STRING, file_name STRING, last_modified TIMESTAMP_NTZ, content BINARY",
-        )
-        return files.select(*FILE_COLUMNS)
+        with_content = StructType([*wanted.schema, StructField("content", BinaryType())])
+        task = partial(stage_tasks.read_files, self.uri)
+        return self._spread(wanted).mapInArrow(task, with_content).select(*FILE_COLUMNS)
 
     def stream(self, max_files: int | None = None) -> DataFrame:
         """Files as they arrive, however old they are.

@@ -9,7 +9,9 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
+from itertools import chain
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -30,6 +32,8 @@ _ENTRY = pa.schema(
 _PLAIN_FOLDERS = re.compile(r"(?:[A-Za-z0-9][A-Za-z0-9_ -]{0,199}/)*")
 _LONGEST_NAME = 200
 _BATCH_BYTES = 32 * 2**20
+# Files are small, so a task that read them one by one would mostly wait for a remote store.
+_READS_IN_FLIGHT = 8
 
 
 def open_store(uri: str) -> tuple[fs.FileSystem, str]:
@@ -66,16 +70,25 @@ def list_folders(uri: str, batches: Batches, *, descend: bool) -> Iterator[pa.Re
 def read_files(uri: str, batches: Batches) -> Iterator[pa.RecordBatch]:
     """Add the stored bytes of each ``path`` as ``content``, in batches of bounded size."""
     store, root = open_store(uri)
-    for batch in batches:
-        contents, held = [], 0
-        for end, path in enumerate(batch["path"].to_pylist(), start=1):
-            with store.open_input_stream(f"{root}/{path}", compression=None) as stream:
-                contents.append(stream.read())
-            held += len(contents[-1])
-            if held >= _BATCH_BYTES or end == batch.num_rows:
-                rows = batch.slice(end - len(contents), len(contents))
-                yield rows.append_column("content", pa.array(contents, pa.binary()))
-                contents, held = [], 0
+
+    def content(path: str) -> bytes:
+        with store.open_input_stream(f"{root}/{path}", compression=None) as stream:
+            return stream.read()
+
+    with ThreadPoolExecutor(_READS_IN_FLIGHT) as pool:
+        read_all = map if isinstance(store, fs.LocalFileSystem) else pool.map
+        for files in chain.from_iterable(map(_cut_by_size, batches)):
+            contents = list(read_all(content, files["path"].to_pylist()))
+            yield files.append_column("content", pa.array(contents, pa.binary()))
+
+
+def _cut_by_size(files: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    start = held = 0
+    for end, size in enumerate(files["size_bytes"].to_pylist(), start=1):
+        held += size
+        if held >= _BATCH_BYTES or end == files.num_rows:
+            yield files.slice(start, end - start)
+            start, held = end, 0
 
 
 def stamped_path(file_name: str, uploaded: datetime) -> str:

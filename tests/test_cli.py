@@ -55,3 +55,8 @@ def test_a_restatement_outlasts_a_full_refresh(spark, warehouse, folders, tmp_pa
     assert values(warehouse.city_hour.read(), "aqi") == [(55,)]
     assert main(["refresh", "--full", *folders]) == 0
     assert values(warehouse.aqi_wide.read(), "aqi", "restated_at") == [(55, NOON)]
+
+
+def test_the_stream_takes_each_file_once(warehouse, folders):
+    assert main(["ingest", *folders]) == main(["ingest", *folders]) == 0
+    assert values(warehouse.raw_aqi.read(), "_stg_file_name") == [("good.json",)]

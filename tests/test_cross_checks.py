@@ -2,15 +2,51 @@
 
 import pytest
 
+from airstrata.operators import joins
 from airstrata.queries import catalog, cross_checks
-from tests.support import assert_same_rows, duck
+from tests.support import assert_same_rows, duck, plan
 
 
-@pytest.mark.parametrize("name", cross_checks.names())
-def test_query_matches_its_statement(spark, data_dir, name):
-    result = catalog.QUERIES[name](spark, data_dir)
+def assert_matches_statement(result, name: str, data_dir: str) -> None:
     expected = duck(data_dir, cross_checks.statement(name))
     assert result.columns == expected.columns
     rows = expected.fetchall()
     assert rows, "the tables must give the query something to find"
     assert_same_rows(result.collect(), rows)
+
+
+@pytest.mark.parametrize("name", cross_checks.names())
+def test_query_matches_its_statement(spark, data_dir, name):
+    assert_matches_statement(catalog.QUERIES[name](spark, data_dir), name, data_dir)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "duplicate_reading_conflicts",
+        "gold_city_hour_refresh",
+        "location_key_conflicts",
+        "restatement_impact",
+        "station_peer_outliers",
+        "superseded_station_loss",
+    ],
+)
+def test_results_hold_when_no_side_is_small_enough_to_broadcast(
+    spark, odd_dir, settings, monkeypatch, name
+):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+    result = catalog.QUERIES[name](spark, odd_dir)
+    assert "Broadcast" not in plan(result)
+    assert_matches_statement(result, name, odd_dir)
+
+
+@pytest.mark.parametrize(
+    "name", ["latest_file_per_reading_time", "pollution_hotspot_regions", "stage_listing"]
+)
+def test_results_hold_when_all_shuffle_output_is_lost(spark, odd_dir, name):
+    result = catalog.QUERIES[name](spark, odd_dir)
+    result.collect()
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_matches_statement(result, name, odd_dir)

@@ -1,5 +1,5 @@
 from collections import defaultdict
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 from hashlib import md5
 
 import pytest
@@ -119,6 +119,12 @@ def test_the_files_of_an_aborted_hour_are_not_tried_again(warehouse, stage, stag
     ]
 
 
+def test_an_hour_that_is_not_over_waits_for_a_later_run(warehouse, stage, stage_dir):
+    upload(stage_dir, "over.json", GOOD)
+    upload(stage_dir, "running.json", GOOD, datetime.now(UTC) + timedelta(minutes=5))
+    assert load.load_stage(warehouse, stage, OnError.ABORT_HOUR) == LoadResult(1, appended=1)
+
+
 def test_a_load_that_stops_before_its_history_is_written_doubles_nothing(
     warehouse, stage, stage_dir, fail_writes
 ):

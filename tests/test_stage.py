@@ -43,7 +43,7 @@ def test_reading_cuts_batches_by_their_size(stage_dir, monkeypatch):
     monkeypatch.setattr(stage_tasks, "_BATCH_BYTES", 4)
     for name in "abcde":
         upload(stage_dir, name, name * 2)
-    paths = stage_tasks.pa.record_batch({"path": list("abcde")})
+    paths = stage_tasks.pa.record_batch({"path": list("abcde"), "size_bytes": [2] * 5})
     batches = stage_tasks.read_files(f"file:{stage_dir}", [paths])
     contents = [batch["content"].to_pylist() for batch in batches]
     assert contents == [[b"aa", b"bb"], [b"cc", b"dd"], [b"ee"]]
