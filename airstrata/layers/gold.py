@@ -85,19 +85,19 @@ def city_hours(facts: DataFrame, dates: DataFrame, locations: DataFrame) -> Data
     """Mean pollutant levels and their score per city and clock hour.
 
     A fact counts once in every city at its coordinates. Facts are summed per point and
-    time first, so a crowded point reaches the joins as one row per time. Neither
+    hour first, so a crowded point fans out to its cities as one row per hour. Neither
     dimension is forced into a broadcast; Spark decides by their measured sizes.
     """
     sums = _summed_averages()
+    hours = dates.select("date_id", clock.hour_number("measurement_time").alias("hour"))
     at_points = (
         facts.where(geo.has_point())
-        .groupBy("date_id", "location_id")
+        .join(hours, "date_id")
+        .groupBy("hour", "location_id")
         .agg(F.count("*").alias("fact_rows"), *sums)
     )
-    hours = dates.select("date_id", clock.hour_number("measurement_time").alias("hour"))
     in_cities = (
-        at_points.join(hours, "date_id")
-        .join(location_cities(locations), "location_id")
+        at_points.join(location_cities(locations), "location_id")
         .groupBy("hour", *CITY)
         .agg(F.sum("fact_rows").alias("fact_rows"), *sums)
         .withColumn("measurement_time", clock.hour_start("hour"))

@@ -50,9 +50,12 @@ def nearest_points(points: DataFrame, count: int, within_km: float) -> DataFrame
         in_reach = F.sequence(cube_of(F.col(axis) - radius), cube_of(F.col(axis) + radius))
         searches = searches.withColumn(f"cube_{axis}", F.explode(in_reach))
 
-    others = in_cubes.select(*_CUBE, *POINT).toDF(*_CUBE, *NEIGHBOUR)
+    others = in_cubes.select(*_CUBE, *POINT, F.struct(*_AXES)).toDF(*_CUBE, *NEIGHBOUR, "other")
+    chord = F.sqrt(sum_of(F.pow(F.col(axis) - F.col(f"other.{axis}"), 2) for axis in _AXES))
     candidates = (
-        searches.join(others, list(_CUBE))
+        # Spark's size estimate overlooks that every point occurs once per level.
+        searches.join(others.hint("merge"), list(_CUBE))
+        .where(chord <= radius)
         .where("latitude != neighbour_latitude OR longitude != neighbour_longitude")
         .select(*POINT, *NEIGHBOUR, geo.distance_km(*NEIGHBOUR).alias("distance_km"))
         .where(F.col("distance_km") <= within_km)
@@ -82,7 +85,7 @@ def _search_radii(in_cubes: DataFrame, count: int, within_km: float) -> DataFram
 
     to_far_corner = F.sqrt(sum_of(F.pow(to_far_side(axis), 2) for axis in _AXES))
     return (
-        join_nulls_equal(in_cubes, crowded, _CUBE, "left")
+        join_nulls_equal(in_cubes, crowded.hint("merge"), _CUBE, "left")
         .groupBy(*POINT, *_AXES)
         .agg(
             F.max(F.nvl2("members", "level", F.lit(0))).alias("level"),

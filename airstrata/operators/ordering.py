@@ -25,12 +25,13 @@ def ranked(
     descending: bool = False,
     previous: Mapping[str, str] | None = None,
     leading: Mapping[str, str] | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """Add ``rank`` (from 1, shared by ties) and ``group_rows`` within each group of ``keys``.
 
     Nulls are lowest. ``previous`` and ``leading`` map new columns to existing ones, whose
-    values they take from the row before and from the group's first row; they need an
-    order without ties.
+    values they take from the row before and from the group's first row. With a positive
+    ``weight``, each row counts as that many. All three need an order without ties.
     """
     previous, leading = previous or {}, leading or {}
     sort = [F.desc(column) if descending else F.asc(column) for column in order]
@@ -39,7 +40,7 @@ def ranked(
     position = F.struct(*order)
     first_by, last_by = (F.max_by, F.min_by) if descending else (F.min_by, F.max_by)
     summaries = in_ranges.groupBy(*keys, _RANGE).agg(
-        F.count("*").alias("size"),
+        (F.sum(weight) if weight else F.count("*")).alias("size"),
         *(last_by(old, position).alias(new) for new, old in previous.items()),
         *(first_by(old, position).alias(new) for new, old in leading.items()),
     )
@@ -55,7 +56,10 @@ def ranked(
     )
 
     within = Window.partitionBy(*keys, _RANGE).orderBy(*sort)
-    rank_within = F.rank().over(within)
+    if weight:
+        rank_within = F.sum(weight).over(within) - F.col(weight) + 1
+    else:
+        rank_within = F.rank().over(within)
     return join_nulls_equal(in_ranges, carried, [*keys, _RANGE]).select(
         *rows.columns,
         (F.col("rows_before") + rank_within).alias("rank"),

@@ -9,7 +9,7 @@ from airstrata.functions.base import stacked
 from airstrata.layers.views import hourly_averages, with_spaced_state
 from airstrata.operators.components import component_roots
 from airstrata.operators.grouping import Total, sorted_aggregate, with_group_totals
-from airstrata.operators.ordering import run_number, with_running_total
+from airstrata.operators.ordering import ranked, run_number, with_running_total
 from airstrata.sources.scratch import checkpointed
 
 # A sketch of 2^14 registers has a standard error of 0.8%.
@@ -19,37 +19,38 @@ _SKETCH_BITS = 14
 def location_history(hours: DataFrame) -> DataFrame:
     """One row per stay of a station at a position, numbered from 1.
 
-    Where a station gives several positions at one time, the greatest counts.
+    Where a station gives several positions at one time, the greatest counts. A mobile
+    station can move at every reading, so stays are linked by ``ranked``, not by a window.
     """
-    positions = sorted_aggregate(
-        hours.where(geo.has_point()), (*STATION, TIME), F.max(F.struct(*POINT)).alias("position")
-    )
-    moments = positions.withColumns(
-        {"day": clock.day(), "valid_from": F.col(TIME), "reading_times": F.lit(1)}
+    daily = checkpointed(_daily_stays(hours))
+    pieces = ranked(daily, STATION, ["valid_from"], previous={"last": "position"}, weight="times")
+    moves = pieces.where("position IS DISTINCT FROM last").selectExpr(
+        *STATION, "position", "valid_from", "rank - 1 AS times_before", "group_rows AS all_times"
     )
-    # Merging within each day first leaves a station about one row per day, however often
-    # it reports.
-    stays = _merge_stays(_merge_stays(moments, "day"))
-    next_stay = F.lead("valid_from").over(Window.partitionBy(*STATION).orderBy("valid_from"))
-    return stays.select(
+    following = {"valid_to": "valid_from", "times_until": "times_before"}
+    stays = ranked(moves, STATION, ["valid_from"], descending=True, previous=following)
+    return stays.selectExpr(
         *STATION,
-        "version",
+        "group_rows - rank + 1 AS version",
         "position.*",
         "valid_from",
-        next_stay.alias("valid_to"),
-        "reading_times",
+        "valid_to",
+        "coalesce(times_until, all_times) - times_before AS reading_times",
     )
 
 
-def _merge_stays(stays: DataFrame, *within: str) -> DataFrame:
-    """Merge each station's successive stays at the same position."""
-    in_order = Window.partitionBy(*within, *STATION).orderBy("valid_from")
-    moved = ~F.equal_null("position", F.lag("position").over(in_order))
+def _daily_stays(hours: DataFrame) -> DataFrame:
+    """Stays cut at midnight, which leaves a fixed station one row a day."""
+    positions = sorted_aggregate(
+        hours.where(geo.has_point()), (*STATION, TIME), F.max(F.struct(*POINT)).alias("position")
+    )
+    in_order = Window.partitionBy("day", *STATION).orderBy(TIME)
     return (
-        stays.withColumn("moved", moved)
-        .withColumn("version", F.count_if("moved").over(in_order))
-        .groupBy(*within, *STATION, "version", "position")
-        .agg(F.min("valid_from").alias("valid_from"), F.sum("reading_times").alias("reading_times"))
+        positions.withColumn("day", clock.day())
+        .withColumn("moved", ~F.equal_null("position", F.lag("position").over(in_order)))
+        .withColumn("stay", F.count_if("moved").over(in_order))
+        .groupBy("day", *STATION, "stay", "position")
+        .agg(F.min(TIME).alias("valid_from"), F.count("*").alias("times"))
     )
 
 

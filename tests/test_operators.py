@@ -57,6 +57,15 @@ def test_ties_share_a_rank(skewed):
     assert values(ranked(skewed, ["key"], ["value"]), "id", "rank") == values(expected)
 
 
+def test_a_weighted_row_counts_as_several(skewed):
+    rows = skewed.withColumn("copies", F.col("id") % 3 + 1)
+    group = Window.partitionBy("key")
+    before = F.sum("copies").over(group.orderBy("id")) - F.col("copies")
+    expected = rows.select("id", before + 1, F.sum("copies").over(group))
+    result = ranked(rows, ["key"], ["id"], weight="copies")
+    assert values(result, "id", "rank", "group_rows") == values(expected)
+
+
 def test_ranked_spreads_a_hot_key_over_tasks(skewed, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     hot = ranked(skewed, ["key"], ["id"]).where("key = 'hot'")
