@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from airstrata import analyst
 from airstrata.errors import BadDataError
 from airstrata.plans import load, medallion, standing
-from airstrata.plans.restate import RestatedGold
+from airstrata.plans.restate import apply_restatements
 from airstrata.queries.catalog import QUERIES
 from airstrata.session import cluster_session
 from airstrata.sources import schemas
@@ -66,7 +66,7 @@ def _keep_fresh(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _restate(spark: SparkSession, options: argparse.Namespace) -> None:
     versions = spark.read.schema(schemas.RESTATED_HOURS).parquet(options.rows)
-    RestatedGold(_warehouse(spark, options)).apply(versions)
+    apply_restatements(_warehouse(spark, options), versions)
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:

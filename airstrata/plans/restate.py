@@ -1,48 +1,27 @@
 """Keeping gold tables in step with restated reading times.
 
-Restatements are logged and the touched periods recomputed from the log, so neither the
-order of batches nor their repetition matters, and later refreshes keep them.
+Restatements are logged, and the periods they touch are recomputed from silver and that
+log. Neither the order of batches nor their repetition therefore matters, other periods
+aren't even read, and later refreshes keep the restatements.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-from datetime import timedelta
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from airstrata.plans.backlog import Backlog
-from airstrata.plans.refresh import GOLD_TABLES, HoursSource, refresh
-from airstrata.sources.periods import Periods
+from airstrata.plans.refresh import GOLD_TABLES, refresh
 from airstrata.sources.warehouse import Warehouse
-from airstrata.streaming.runner import start_batches
 
 
-@dataclass(frozen=True)
-class RestatedGold:
-    """The gold ``tables`` to keep current. The others catch up with their next refresh.
+def apply_restatements(
+    warehouse: Warehouse, restated: DataFrame, targets: Iterable[str] = GOLD_TABLES
+) -> None:
+    """Take in whole versions; each replaces its reading time unless a newer one has.
 
-    ``original`` reads the station hours before any restatement; by default they are the
-    warehouse's silver table.
+    Gold tables other than ``targets`` catch up with their next refresh.
     """
-
-    warehouse: Warehouse
-    original: HoursSource | None = None
-    tables: Sequence[str] = GOLD_TABLES
-
-    def build(self, periods: Periods) -> None:
-        """Write the tables for the periods that ``original`` covers."""
-        Backlog(self.warehouse).add(GOLD_TABLES, periods)
-        refresh(self.warehouse, self.tables, station_hours=self.original)
-
-    def apply(self, restated: DataFrame) -> None:
-        """Take in whole versions; each replaces its reading time unless a newer one has."""
-        Backlog(self.warehouse).add(GOLD_TABLES, self.warehouse.grain.periods_of(restated))
-        received = restated.withColumn("received_at", F.current_timestamp())
-        self.warehouse.restatements.append(received)
-        refresh(self.warehouse, self.tables, station_hours=self.original)
-
-    def start(self, restated: DataFrame, interval: timedelta | None = None) -> StreamingQuery:
-        """``apply`` each batch of a stream."""
-        return start_batches(self.warehouse, "restatements", restated, self.apply, interval)
+    Backlog(warehouse).add(GOLD_TABLES, warehouse.grain.periods_of(restated))
+    warehouse.restatements.append(restated.withColumn("received_at", F.current_timestamp()))
+    refresh(warehouse, targets)

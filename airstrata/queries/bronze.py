@@ -7,6 +7,7 @@ from airstrata.columns import AUDIT, TIME
 from airstrata.errors import BadDataError
 from airstrata.functions import documents
 from airstrata.plans import load
+from airstrata.plans.imports import import_raw
 from airstrata.sources.inputs import Inputs
 from airstrata.streaming import ingest
 from airstrata.streaming.replay import deliveries
@@ -86,7 +87,7 @@ def bronze_append_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inputs = Inputs(spark, data_dir)
     warehouse, earlier = inputs.new_warehouse("raw_aqi"), inputs.table("raw_aqi")
-    load.import_raw(warehouse, earlier)
+    import_raw(warehouse, earlier)
     load.load_files(warehouse, inputs.table("stage_files"))
     after = warehouse.raw_aqi.read().join(earlier.selectExpr("id", "id AS old_id"), "id", "left")
     return after.select("id", "old_id", *_ENVELOPE)

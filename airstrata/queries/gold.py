@@ -9,10 +9,13 @@ from airstrata.audits import star
 from airstrata.columns import CALENDAR
 from airstrata.layers import gold
 from airstrata.plans import writes
-from airstrata.plans.restate import RestatedGold
+from airstrata.plans.imports import import_station_hours
+from airstrata.plans.refresh import refresh
+from airstrata.plans.restate import apply_restatements
 from airstrata.sources.inputs import Inputs
 from airstrata.sources.scratch import checkpointed
 from airstrata.sources.warehouse import Warehouse
+from airstrata.streaming.ingest import start_gold_merge
 from airstrata.streaming.replay import replay
 
 
@@ -86,10 +89,8 @@ def gold_fact_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     The versions stream in, with a restart after each batch. The newest version replaces its
     time as a whole, so a station that it lacks is gone.
     """
-    inputs = Inputs(spark, data_dir)
-    tables = _built_gold(inputs, ["aqi_wide", "air_quality_fact"])
-    replay(inputs.table("restated_hours"), "restated_at", tables.start)
-    return tables.warehouse.aqi_wide.read().drop(*CALENDAR)
+    warehouse = _built_and_restated(spark, data_dir, ["aqi_wide", "air_quality_fact"])
+    return warehouse.aqi_wide.read().drop(*CALENDAR)
 
 
 def gold_city_hour_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,10 +99,8 @@ def gold_city_hour_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     A restatement can add a city to a point or take one away, which also changes hours that
     weren't restated. Those are found and recomputed too.
     """
-    inputs = Inputs(spark, data_dir)
-    tables = _built_gold(inputs, ["city_hour"])
-    replay(inputs.table("restated_hours"), "restated_at", tables.start)
-    return tables.warehouse.city_hour.read().drop(*CALENDAR)
+    warehouse = _built_and_restated(spark, data_dir, ["city_hour"])
+    return warehouse.city_hour.read().drop(*CALENDAR)
 
 
 def gold_location_dim_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,12 +108,11 @@ def gold_location_dim_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
     New places are added and vanished ones removed. Kept rows keep their keys.
     """
-    inputs = Inputs(spark, data_dir)
-    tables = _built_gold(inputs, ["date_dim", "location_dim"])
-    activity = tables.warehouse.place_activity
-    before = checkpointed(activity.read())
-    tables.apply(inputs.table("restated_hours"))
-    return star.place_changes(before, activity.read())
+    dimensions = ["date_dim", "location_dim"]
+    warehouse = _built(spark, data_dir, dimensions)
+    before = checkpointed(warehouse.place_activity.read())
+    apply_restatements(warehouse, Inputs(spark, data_dir).table("restated_hours"), dimensions)
+    return star.place_changes(before, warehouse.place_activity.read())
 
 
 def _hours_and_warehouse(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Warehouse]:
@@ -122,8 +120,15 @@ def _hours_and_warehouse(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
     return inputs.table("station_hours"), inputs.new_warehouse("station_hours")
 
 
-def _built_gold(inputs: Inputs, names: Sequence[str]) -> RestatedGold:
-    hours, warehouse = inputs.table("station_hours"), inputs.new_warehouse("station_hours")
-    tables = RestatedGold(warehouse, partial(warehouse.grain.restrict, hours), names)
-    tables.build(warehouse.grain.periods_of(hours))
-    return tables
+def _built(spark: SparkSession, data_dir: str, targets: Sequence[str]) -> Warehouse:
+    hours, warehouse = _hours_and_warehouse(spark, data_dir)
+    import_station_hours(warehouse, hours)
+    refresh(warehouse, targets)
+    return warehouse
+
+
+def _built_and_restated(spark: SparkSession, data_dir: str, targets: Sequence[str]) -> Warehouse:
+    warehouse = _built(spark, data_dir, targets)
+    restated = Inputs(spark, data_dir).table("restated_hours")
+    replay(restated, "restated_at", partial(start_gold_merge, warehouse, targets=targets))
+    return warehouse

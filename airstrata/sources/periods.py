@@ -35,10 +35,6 @@ class Grain(Enum):
     def periods_of(self, rows: DataFrame, time: str = TIME) -> set[int]:
         return {period for (period,) in rows.select(self.period(time)).distinct().collect()}
 
-    def restrict(self, rows: DataFrame, periods: Periods, time: str = TIME) -> DataFrame:
-        """The rows that lie in the given periods."""
-        return rows.where(self.period(time).isin(*sorted(periods)))
-
     def is_clustered(self, rows: DataFrame, time: str = TIME) -> bool:
         """Whether each task holds so few periods that it can write them without a shuffle.
 

@@ -1,5 +1,6 @@
-"""Streams that feed the bronze and silver layers."""
+"""Streams that feed the three layers."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -7,7 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airstrata.plans import load
-from airstrata.plans.refresh import SILVER_TABLES, refresh
+from airstrata.plans.imports import import_raw
+from airstrata.plans.refresh import GOLD_TABLES, SILVER_TABLES, refresh
+from airstrata.plans.restate import apply_restatements
 from airstrata.session import changed_settings
 from airstrata.sources.stage import Stage
 from airstrata.sources.warehouse import Warehouse
@@ -16,16 +19,14 @@ from airstrata.streaming.runner import start_batches
 
 def ingest_stage(warehouse: Warehouse, stage: Stage) -> None:
     """Stream in what has reached the stage since the last call, and return when done."""
-    spark = stage.spark
+    cores = stage.spark.sparkContext.defaultParallelism
     # Spark's defaults suit large files: they spend a task on listing each single file, and
     # one on reading every 32.
     for_small_files = {
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(
-            spark.sparkContext.defaultParallelism
-        ),
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
         "spark.sql.files.openCostInBytes": "128k",
     }
-    with changed_settings(spark, for_small_files):
+    with changed_settings(stage.spark, for_small_files):
         start_stage_ingest(warehouse, stage.stream()).awaitTermination()
 
 
@@ -54,7 +55,21 @@ def start_silver_merge(
     """
 
     def merge(batch: DataFrame) -> None:
-        load.import_raw(warehouse, batch)
+        import_raw(warehouse, batch)
         refresh(warehouse, SILVER_TABLES)
 
     return start_batches(warehouse, "silver_merge", raw, merge, interval)
+
+
+def start_gold_merge(
+    warehouse: Warehouse,
+    restated: DataFrame,
+    interval: timedelta | None = None,
+    targets: Sequence[str] = GOLD_TABLES,
+) -> StreamingQuery:
+    """Keep gold tables current as restatements arrive. No version may span two batches."""
+
+    def merge(batch: DataFrame) -> None:
+        apply_restatements(warehouse, batch, targets)
+
+    return start_batches(warehouse, "gold_merge", restated, merge, interval)

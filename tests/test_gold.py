@@ -1,6 +1,5 @@
 from collections import Counter
 from datetime import timedelta
-from functools import partial
 from operator import itemgetter
 
 import pytest
@@ -10,10 +9,13 @@ from airstrata.columns import AVERAGES, POINT, STATION, TIME
 from airstrata.layers import gold as layer
 from airstrata.layers import restatements
 from airstrata.plans import writes
-from airstrata.plans.restate import RestatedGold
+from airstrata.plans.imports import import_station_hours
+from airstrata.plans.refresh import refresh
+from airstrata.plans.restate import apply_restatements
 from airstrata.queries import gold
 from airstrata.sources.inputs import Inputs
 from airstrata.sources.warehouse import Warehouse
+from airstrata.streaming.ingest import start_gold_merge
 from tests import brute_force
 from tests.support import NOON, assert_same_rows, contents, read_rows, stored_files, table, values
 
@@ -88,35 +90,39 @@ def test_place_changes_match_brute_force(spark, data_dir):
     assert_key(result, "location_id", *POINT)
 
 
-def built(warehouse, hours) -> RestatedGold:
-    tables = RestatedGold(warehouse, partial(warehouse.grain.restrict, hours))
-    tables.build(warehouse.grain.periods_of(hours))
-    return tables
+def build(warehouse, hours) -> None:
+    import_station_hours(warehouse, hours)
+    refresh(warehouse)
 
 
 def test_batches_in_any_order_and_repeated_equal_a_rebuild(spark, warehouse, odd_dir, tmp_path):
     hours, restated = map(Inputs(spark, odd_dir).table, ("station_hours", "restated_hours"))
     early, late = (restated.where(f"year(restated_at) {test} 2024") for test in ("<", ">="))
-    tables = built(warehouse, hours)
+    build(warehouse, hours)
     for batch in (late, early, late):
-        tables.apply(batch)
+        apply_restatements(warehouse, batch)
 
     rebuilt = Warehouse(spark, str(tmp_path / "rebuilt"))
-    built(rebuilt, restatements.current_rows(hours, restated))
+    current = restatements.current_rows(hours, restated)
+    import_station_hours(rebuilt, hours)
+    writes.write_wide(rebuilt, current)
+    writes.write_star(rebuilt, current)
+    writes.write_city_hours(rebuilt)
+    rebuilt.place_activity.replace(layer.place_activity(current, rebuilt.grain))
     assert contents(warehouse) == contents(rebuilt)
 
 
 @pytest.mark.parametrize("victim", ["restatements", "aqi_wide", "city_hour"])
 def test_a_killed_restatement_stream_resumes(spark, warehouse, inbox, fail_writes, victim):
     hours = table(spark, "station_hours", [{"city": "Gone", "latitude": None}, {TIME: NOON + DAY}])
-    tables = built(warehouse, hours)
+    build(warehouse, hours)
     untouched = stored_files(f"{warehouse.air_quality_fact.path}/by_day=20240103")
 
     version = [{"restated_at": NOON + 9 * DAY, "pm10_avg": 70}] * 2
     stream = inbox(table(spark, "restated_hours", version))
     with fail_writes(warehouse.tables()[victim]):
-        tables.start(stream).awaitTermination()
-    tables.start(stream).awaitTermination()
+        start_gold_merge(warehouse, stream).awaitTermination()
+    start_gold_merge(warehouse, stream).awaitTermination()
 
     wide = values(warehouse.aqi_wide.read(), "city", "aqi")
     assert wide == [("Avon", 10), ("Avon", 70), ("Avon", 70)]
@@ -127,6 +133,7 @@ def test_a_killed_restatement_stream_resumes(spark, warehouse, inbox, fail_write
 
 
 def test_city_hours_without_facts_are_deleted(spark, warehouse):
-    tables = built(warehouse, table(spark, "station_hours", [{}]))
-    tables.apply(table(spark, "restated_hours", [{"restated_at": NOON, "latitude": None}]))
+    build(warehouse, table(spark, "station_hours", [{}]))
+    version = table(spark, "restated_hours", [{"restated_at": NOON, "latitude": None}])
+    apply_restatements(warehouse, version)
     assert values(warehouse.city_hour.read()) == []

@@ -7,6 +7,7 @@ import pytest
 from airstrata.columns import TIME
 from airstrata.errors import BadDataError
 from airstrata.plans import load
+from airstrata.plans.imports import import_raw
 from airstrata.plans.load import LoadResult, OnError
 from airstrata.queries import bronze
 from airstrata.streaming import ingest
@@ -138,13 +139,13 @@ def test_a_load_that_stops_before_its_history_is_written_doubles_nothing(
 @pytest.mark.parametrize("column", ["index_record_ts", "json_data", "record_count", "json_version"])
 def test_the_raw_table_refuses_nulls(spark, warehouse, column):
     with pytest.raises(Exception, match=f"{column} must not be null"):
-        load.import_raw(warehouse, table(spark, "raw_aqi", [{"id": 1}, {"id": 2, column: None}]))
+        import_raw(warehouse, table(spark, "raw_aqi", [{"id": 1}, {"id": 2, column: None}]))
     assert values(warehouse.raw_aqi.read()) == []
 
 
 def test_absent_columns_get_their_defaults(spark, warehouse):
     raw = table(spark, "raw_aqi", [{"id": 1}]).drop("record_count", "_copy_data_ts")
-    load.import_raw(warehouse, raw)
+    import_raw(warehouse, raw)
     assert values(warehouse.raw_aqi.read(), "record_count", "_copy_data_ts IS NULL") == [(0, False)]
 
 
@@ -175,7 +176,7 @@ def test_rows_from_elsewhere_count_as_loaded_under_any_time_and_keep_their_ids(
     audit = {"_stg_file_name": "known.json", "_stg_file_md5": md5(GOOD.encode()).hexdigest()}
     earlier = table(spark, "raw_aqi", [{"id": 2**40, TIME: NOON - timedelta(days=99), **audit}])
     if by_import:
-        load.import_raw(warehouse, earlier)
+        import_raw(warehouse, earlier)
     else:
         warehouse.raw_aqi.append(earlier)
     upload(stage_dir, "known.json", GOOD)
