@@ -14,7 +14,8 @@ def listing_with_copies(files: DataFrame) -> DataFrame:
     """Each file's size and checksum, and which files are byte-identical copies.
 
     Of a set of copies, the first is the earliest upload. A stalled source can fill the
-    stage with one content, so copies are counted without gathering them.
+    stage with one content, so copies are counted without gathering them. The files are read
+    once, during this call.
     """
     # Different files with the same MD5 can be crafted, so copies are told by SHA-256.
     digests = bronze.with_checksums(files).withColumn("digest", F.unhex(F.sha2("content", 256)))

@@ -1,6 +1,7 @@
 """Queries on the stage, and loads into the raw table."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airstrata.audits import stage as stage_audits
 from airstrata.columns import AUDIT, TIME
@@ -8,7 +9,9 @@ from airstrata.errors import BadDataError
 from airstrata.functions import documents
 from airstrata.plans import load
 from airstrata.plans.imports import import_raw
+from airstrata.plans.ledger import RawLedger
 from airstrata.sources.inputs import Inputs
+from airstrata.sources.scratch import checkpointed
 from airstrata.streaming import ingest
 from airstrata.streaming.replay import deliveries
 
@@ -21,7 +24,8 @@ def stage_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     Byte-identical copies are counted and the earliest is marked, which shows sources that
     resend without changing anything. Nothing is decompressed or parsed.
     """
-    return stage_audits.listing_with_copies(Inputs(spark, data_dir).restored_stage().read())
+    with Inputs(spark, data_dir).restored_stage() as stage:
+        return stage_audits.listing_with_copies(stage.read())
 
 
 def stage_envelope_preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +34,8 @@ def stage_envelope_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     No file makes this fail: one that isn't exactly one JSON object is marked unreadable,
     and a malformed field is null.
     """
-    return stage_audits.envelope_preview(Inputs(spark, data_dir).restored_stage().read())
+    with Inputs(spark, data_dir).restored_stage() as stage:
+        return checkpointed(stage_audits.envelope_preview(stage.read()))
 
 
 def stage_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,8 +74,8 @@ def bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
     load is repeated without them, from the same parsed snapshot.
     """
     inputs = Inputs(spark, data_dir)
-    warehouse, stage = inputs.new_warehouse("stage_files"), inputs.restored_stage()
-    with load.examine(stage.read()) as files:
+    warehouse = inputs.new_warehouse("stage_files")
+    with inputs.restored_stage() as stage, load.examine(stage.read()) as files:
         try:
             load.commit(warehouse, files, load.OnError.ABORT_LOAD)
         except BadDataError:
@@ -86,11 +91,11 @@ def bronze_append_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     file loads again. Returns the whole table; ``old_id`` is null for the new rows.
     """
     inputs = Inputs(spark, data_dir)
-    warehouse, earlier = inputs.new_warehouse("raw_aqi"), inputs.table("raw_aqi")
-    import_raw(warehouse, earlier)
+    warehouse = inputs.new_warehouse("raw_aqi")
+    import_raw(warehouse, inputs.table("raw_aqi"))
+    old_id = F.when(F.col("id") <= RawLedger(warehouse).last_id, F.col("id"))
     load.load_files(warehouse, inputs.table("stage_files"))
-    after = warehouse.raw_aqi.read().join(earlier.selectExpr("id", "id AS old_id"), "id", "left")
-    return after.select("id", "old_id", *_ENVELOPE)
+    return warehouse.raw_aqi.read().select("id", old_id.alias("old_id"), *_ENVELOPE)
 
 
 def bronze_hourly_load_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,9 +118,10 @@ def bronze_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     between them. Bad files are listed in the file history. Returns the table's envelopes.
     """
     inputs = Inputs(spark, data_dir)
-    warehouse, stage = inputs.new_warehouse("stage_files"), inputs.new_stage()
-    for files in deliveries(inputs.table("stage_files"), "last_modified"):
-        stage.restore(files)
-        ingest.ingest_stage(warehouse, stage)
-    ingest.reject_empty_files(warehouse, stage)
+    warehouse = inputs.new_warehouse("stage_files")
+    with inputs.empty_stage() as stage:
+        for files in deliveries(inputs.table("stage_files"), "last_modified"):
+            stage.restore(files)
+            ingest.ingest_stage(warehouse, stage)
+        ingest.reject_empty_files(warehouse, stage)
     return warehouse.raw_aqi.read().select(*_ENVELOPE)

@@ -4,15 +4,21 @@ It is either an export, in which each table is a Parquet file or folder named af
 or the root of a warehouse, which provides the raw table and both silver tables.
 """
 
+import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from airstrata.sources import schemas
 from airstrata.sources.paths import SharedPath
 from airstrata.sources.periods import Grain
-from airstrata.sources.scratch import new_folder
+from airstrata.sources.scratch import new_folder, temporary_folder
 from airstrata.sources.stage import Stage
 from airstrata.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 SCHEMAS = {
     "stage_files": schemas.STAGE_FILES,
     "raw_aqi": schemas.RAW_AQI,
@@ -40,17 +46,22 @@ class Inputs:
         """An empty warehouse, partitioned to suit one of the inputs."""
         size = SharedPath(self.spark, self._path(sized_for)).size_bytes()
         grain = next(grain for grain, least in _GRAIN_FROM_BYTES.items() if size >= least)
-        return Warehouse(self.spark, new_folder(self.spark, "warehouse"), grain)
+        warehouse = Warehouse(self.spark, new_folder(self.spark, "warehouse"), grain)
+        log.info("writing tables %s under %s", grain.value, warehouse.root)
+        return warehouse
 
-    def new_stage(self) -> Stage:
-        """An empty stage."""
-        return Stage(self.spark, new_folder(self.spark, "stage"))
+    @contextmanager
+    def empty_stage(self) -> Iterator[Stage]:
+        """A stage that lasts as long as the block."""
+        with temporary_folder(self.spark, "stage") as folder:
+            yield Stage(self.spark, folder)
 
-    def restored_stage(self) -> Stage:
-        """A stage that holds the files archived in ``stage_files``."""
-        stage = self.new_stage()
-        stage.restore(self.table("stage_files"))
-        return stage
+    @contextmanager
+    def restored_stage(self) -> Iterator[Stage]:
+        """An ``empty_stage`` filled with the files that are archived in ``stage_files``."""
+        with self.empty_stage() as stage:
+            stage.restore(self.table("stage_files"))
+            yield stage
 
     def _path(self, name: str) -> str:
         warehouse = Warehouse(self.spark, self.folder)

@@ -139,6 +139,7 @@ REFRESH_HISTORY = _schema(
     target_lag_minutes=INTEGER,
     action=TEXT,
     stale_periods=INTEGER,
+    rows_refreshed=INTEGER,
     lag_minutes_before=INTEGER,
     lag_minutes_after=INTEGER,
     files_loaded=INTEGER,
