@@ -17,11 +17,13 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 
 from airstrata.sources import stage_tasks
 from airstrata.sources.paths import SharedPath
+from airstrata.sources.scratch import checkpointed
 
 cloudpickle.register_pickle_by_value(stage_tasks)
 
 FILE_COLUMNS = ("file_name", "last_modified", "content")
 
+_BYTES_PER_TASK = 256 * 2**20
 _ENTRY_SCHEMA = "path STRING, is_folder BOOLEAN, size_bytes BIGINT, modified_micros BIGINT"
 _STREAM_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 _STAMP = r"(?<![^/])@(\d{4}-\d\d-\d\dT\d{6}\.\d{6})@"
@@ -50,10 +52,15 @@ class Stage:
 
     def read(self, listing: DataFrame | None = None) -> DataFrame:
         """The files of a listing, by default all, spread evenly however the folders are filled."""
-        wanted = self.listing() if listing is None else listing
-        with_content = StructType([*wanted.schema, StructField("content", BinaryType())])
-        task = partial(stage_tasks.read_files, self.uri)
-        return self._spread(wanted).mapInArrow(task, with_content).select(*FILE_COLUMNS)
+        wanted = checkpointed(self.listing() if listing is None else listing)
+        count, size = wanted.selectExpr("count(*)", "coalesce(sum(size_bytes), 0)").first()
+        cores = self.spark.sparkContext.defaultParallelism
+        tasks = max(min(count, cores), size // _BYTES_PER_TASK + 1)
+        files = wanted.repartition(tasks, "path").mapInArrow(
+            partial(stage_tasks.read_files, self.uri),
+            StructType([*wanted.schema, StructField("content", BinaryType())]),
+        )
+        return files.select(*FILE_COLUMNS)
 
     def stream(self, max_files: int | None = None) -> DataFrame:
         """Files as they arrive, however old they are.
