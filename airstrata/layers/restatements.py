@@ -19,6 +19,7 @@ def newest_versions(restated: DataFrame) -> DataFrame:
 
 
 def rows_of(restated: DataFrame, versions: DataFrame) -> DataFrame:
+    """The restated rows that belong to these ``newest_versions``."""
     return restated.join(versions, versions.columns, "left_semi")
 
 
