@@ -154,12 +154,6 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token ids, and whether decoding them gives its text back."""
-    docs = read_table(spark, data_dir, "documents")
-    signed = docs.select("doc_id", "text", F.sha2("text", 256).alias("text_sha256"))
-    decoded = tokenization.decode(tokenization.encode(signed, tokenizer_file()), tokenizer_file())
-    return decoded.select(
-        "doc_id",
-        "token_ids",
-        F.array_size("token_ids").alias("n_tokens"),
-        F.sha2("text", 256).eqNullSafe(F.col("text_sha256")).alias("round_trips"),
-    )
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    encoded = tokenization.encode(docs, tokenizer_file())
+    return encoded.withColumn("n_tokens", F.array_size("token_ids"))

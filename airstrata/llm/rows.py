@@ -14,10 +14,14 @@ from pyspark.sql.types import DataType
 from airstrata.session import changed_settings
 from airstrata.sources.scratch import checkpointed
 
+ARROW_BATCH_BYTES = 4 * 2**20
+
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of the corpus, in a session that is set to ``use_small_batches``."""
+    use_small_batches(spark)
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
@@ -60,6 +64,14 @@ def each_text(function: Callable[[str], Any], result_type: str) -> Callable[[str
     return F.arrow_udf(apply, spark_type)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """From now on, have the session hand texts to Python in batches of a few megabytes.
+
+    Spark's default is 64 MiB, of which the JVM and each Python worker keep several copies.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(ARROW_BATCH_BYTES))
+
+
 def broadcast_object(spark: SparkSession, value: object) -> Broadcast:
     """Broadcast an object of bounded size with its class, which Spark alone would leave behind."""
     return spark.sparkContext.broadcast(_Pickled(cloudpickle.dumps(value)))

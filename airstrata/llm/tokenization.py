@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from airstrata.llm.arrays import blocks, byte_lengths, cut_bytes, flat_bytes
 from airstrata.llm.piece_lattice import SPACE, Chunk, PieceLattice, boundary_states, read_model
@@ -26,36 +26,42 @@ from airstrata.llm.rows import broadcast_object, settled, spare_name
 
 CHUNK_SIZE = 2**15
 
-_VALUES_AT_ONCE = 2**21
+_VALUES_AT_ONCE = 2**20
+_ENCODED = StructType().add("token_ids", ArrayType(IntegerType())).add("round_trips", "boolean")
+_DECODED = StructType().add("text", "string")
 _CHUNK_COLUMNS = "text_hash string, number long, text string, start long, stop long"
 _ESCAPED_BYTE = re.compile("[\udc80-\udcff]")
 
 
 def encode(docs: DataFrame, model_file: str | Path, chunk_size: int = CHUNK_SIZE) -> DataFrame:
-    """``docs`` with ``token_ids`` in place of ``text``, by a unigram or BPE model.
+    """``docs`` with ``token_ids`` in place of ``text``, and whether that text ``round_trips``.
 
-    Texts of more than ``chunk_size`` bytes are cut into chunks of as many characters. A null
-    text gives null, an empty one no ids, and repeated rows repeat their result. BPE leaves no
-    ties; of a unigram model's equally good paths, any may be taken.
+    The model is a unigram or BPE model. Texts of more than ``chunk_size`` bytes are cut into
+    chunks of as many characters. A null text gives null ids, an empty one none, and repeated
+    rows repeat their result. BPE leaves no ties; of a unigram model's equally good paths, any
+    may be taken.
     """
-    lattice = broadcast_object(docs.sparkSession, PieceLattice(Path(model_file).read_bytes()))
+    model = Path(model_file).read_bytes()
+    lattice, decoder = broadcast_object(docs.sparkSession, PieceLattice(model)), _Decoder(model)
 
-    def encode_whole(texts: pa.Array) -> pa.Array:
-        normalized = [lattice.value.normalized(text or "") for text in texts.to_pylist()]
-        ids = lattice.value.encode(normalized)
-        return pa.ListArray.from_arrays(ids.offsets, ids.values, mask=texts.is_null())
+    def encode_whole(texts: pa.Array) -> list[pa.Array]:
+        ids = lattice.value.encode([lattice.value.normalized(t or "") for t in texts.to_pylist()])
+        round_trips = pc.equal(decoder.decode(ids), texts).fill_null(True)
+        masked = pa.ListArray.from_arrays(ids.offsets, ids.values, mask=texts.is_null())
+        return [masked, round_trips]
 
-    docs = docs.drop("token_ids")
+    docs = docs.drop(*_ENCODED.names)
     is_giant = F.coalesce(F.octet_length("text") > chunk_size, F.lit(False))
     kept = docs.drop("text").schema
-    whole = _converted(docs.where(~is_giant), "text", encode_whole, kept, "token_ids", "array<int>")
+    whole = _converted(docs.where(~is_giant), "text", encode_whole, kept, _ENCODED)
 
     key = spare_name(docs, "text_hash")
     giants = docs.where(is_giant).withColumn(key, F.sha2("text", 256))
     scanned = _scan(giants.select(F.col(key).alias("text_hash"), "text"), lattice, chunk_size)
-    # The null-safe test gives both sides a shuffle of their own, in which Spark splits hot keys.
-    joined = giants.drop("text").join(scanned, giants[key].eqNullSafe(scanned["text_hash"]))
-    return whole.union(joined.drop(giants[key]).drop(scanned["text_hash"]))
+    round_trips = (F.sha2("text", 256) == F.col("text_hash")).alias("round_trips")
+    checked = decode(scanned, model_file).select("text_hash", "token_ids", round_trips)
+    joined = giants.drop("text").join(checked, giants[key] == checked["text_hash"])
+    return whole.union(joined.drop(giants[key]).drop(checked["text_hash"]))
 
 
 def decode(rows: DataFrame, model_file: str | Path) -> DataFrame:
@@ -68,27 +74,27 @@ def decode(rows: DataFrame, model_file: str | Path) -> DataFrame:
     """
     decoder = _Decoder(Path(model_file).read_bytes())
     rows = rows.drop("text")
-    return _converted(rows, "token_ids", decoder.decode, rows.schema, "text", "string")
+    return _converted(rows, "token_ids", lambda ids: [decoder.decode(ids)], rows.schema, _DECODED)
 
 
 def _converted(
     rows: DataFrame,
     source: str,
-    convert: Callable[[pa.Array], pa.Array],
+    convert: Callable[[pa.Array], list[pa.Array]],
     kept: StructType,
-    name: str,
-    kind: str,
+    added: StructType,
 ) -> DataFrame:
-    """The ``kept`` columns and one made from ``source``, in batches smaller than a UDF's."""
+    """The ``kept`` columns and those ``added`` from ``source``, in batches smaller than a UDF's."""
+    schema = StructType([*kept, *added])
 
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(_lengths(batch[source]), _VALUES_AT_ONCE):
                 part = batch[block]
-                columns = [*part.select(kept.names).columns, convert(part[source])]
-                yield pa.record_batch(columns, [*kept.names, name])
+                columns = [*part.select(kept.names).columns, *convert(part[source])]
+                yield pa.record_batch(columns, schema.names)
 
-    return rows.mapInArrow(apply, StructType([*kept, StructField(name, DataType.fromDDL(kind))]))
+    return rows.mapInArrow(apply, schema)
 
 
 def _lengths(values: pa.Array) -> np.ndarray:

@@ -45,7 +45,7 @@ _MIN_GAIN = 1.4
 _CLEAN_COST = 0.5
 # Words that begin with the same letters as a chosen term need no gain of their own.
 _KIN_LETTERS = 5
-_DOCS_AT_ONCE = 1_000
+_DOCS_AT_ONCE = 400
 _STRINGS = pa.list_(pa.string())
 
 _RESULT = "score double, clauses array<struct<start long, end long, weight double>>"

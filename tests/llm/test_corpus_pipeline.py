@@ -40,11 +40,11 @@ def test_each_stage_takes_effect(run):
     rows = run([*enumerate(TEXTS), (0, TEXTS[0])])
     texts = [TEXTS[0], LONG, f"{prose(7, 50)} token = [REDACTED]"]
     ids = SentencePieceProcessor(model_file=str(tokenizer_file())).encode(texts)
-    assert [(row.doc_id, row.text, row.n_chars, row.token_ids, row.n_tokens) for row in rows] == [
-        *zip([0, 2, 5], texts, map(len, texts), ids, map(len, ids)),
-        (6, None, None, None, None),
+    assert [(row.doc_id, row.n_chars, row.token_ids, row.n_tokens) for row in rows] == [
+        *zip([0, 2, 5], map(len, texts), ids, map(len, ids)),
+        (6, None, None, None),
     ]
-    assert {row.key for row in rows} == {"own key"}
+    assert {(row.key, row.round_trips) for row in rows} == {("own key", True)}
 
 
 def test_an_empty_corpus_stays_empty(run):

@@ -48,7 +48,8 @@ def test_nearly_all_edited_copies_are_found():
 def test_odd_rows_in_one_block_and_in_several(spark, corpus, block_bytes):
     short, medium, long = prose(1, 15), prose(2, 48), prose(3, 700)
     han = "天地玄黄宇宙洪荒日月盈昃"
-    items = [(1, short), (1, short), (2, medium), (None, long), (4, han), (5, "too short"), (6, None)]
+    items = [(1, short), (1, short), (2, medium), (None, long), (4, han)]
+    items += [(5, "too short"), (6, None)]
     halves = short.split()[:8], short.split()[8:]
     rows = [
         (1, f"{prose(10, 90_000)} {short} {short}"),

@@ -20,7 +20,7 @@ LAYOUTS = {
     "unnamed boxes": f"<div>{LINKS}</div><div>{STORY}</div><div>Call us <a href=x>today</a></div>",
     "unnamed notice": f"<div>{LINKS}</div><div>{prose(4, 12)}</div><div>{STORY}</div>",
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<td>{LINKS}</table>",
-    "long comments": f'<main>{STORY}<section id="userComments"><p>{OTHER}<p>{OTHER}</section></main>',
+    "comments": f'<main>{STORY}<section id="userComments"><p>{OTHER}<p>{OTHER}</section></main>',
     "named furniture": (
         f'<header><h1>Site</h1></header><div class="cookie-notice">{OTHER}</div>'
         f"<article>{STORY}<form><label>{OTHER}</label></form></article><aside>{OTHER}</aside>"
@@ -44,7 +44,8 @@ def test_the_article_is_found_in_any_layout(layout):
 
 def test_references_white_space_and_broken_markup():
     page = """<title>Tab</title><script>var end = "</p>";</script><style>p {}</style><!-- <p>no -->
-        <p> caf&eacute; &amp;lt;\n&#x1F600; <b>bo<i>ld</b> <a href=x>link</a><br>next<p>second</i>"""
+        <p> caf&eacute; &amp;lt;\n&#x1F600; <b>bo<i>ld</b> <a href=x>link</a><br>next
+        <p>second</i>"""
     assert main_text(page) == "café &lt; 😀 bold link next\n\nsecond"
 
 

@@ -71,6 +71,13 @@ def test_odd_rows_encode_as_in_the_library_and_come_back(corpus, library):
     results = [(row.doc_id, row.text, row.token_ids) for row in found]
     assert sorted(results, key=str) == sorted(expected, key=str)
     assert {(row.text_hash, row.number) for row in found} == {("own text_hash", "own number")}
+    assert all(row.round_trips for row in found)
+
+
+def test_a_text_that_does_not_come_back_is_marked(corpus):
+    docs = corpus(enumerate(["a\u2581b", "a\u2581b" * 20]))
+    encoded = encode(docs, tokenizer_file(), chunk_size=30)
+    assert [row.round_trips for row in encoded.collect()] == [False, False]
 
 
 def test_any_ids_decode_as_in_the_library(spark, library):
