@@ -43,12 +43,12 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``token_ids`` and ``n_tokens``; ``text`` becomes what the ids decode to.
+    """Replace ``text`` by ``token_ids``, ``n_tokens`` and whether decoding ``round_trips``.
 
-    All three are null for a null text.
+    A null text has null ids, and an empty one has none.
     """
-    decoded = tokenization.decode(tokenization.encode(docs, tokenizer_file()), tokenizer_file())
-    return decoded.withColumn("n_tokens", F.array_size("token_ids"))
+    encoded = tokenization.encode(docs, tokenizer_file())
+    return encoded.withColumn("n_tokens", F.array_size("token_ids"))
 
 
 STAGES = [
