@@ -8,12 +8,16 @@ statistics that the faults themselves don't distort:
 * how often it repeats a value.
 
 A jump counts as a fault only as far as it is unusual on both of the first two counts,
-because real pollution moves the neighbours too. Scores are in standard deviations.
+because real pollution moves the neighbours too; where one count is unknown, the other decides.
+A gap to the neighbours that lasts for hours is an offset, however slowly it came about.
+Scores are in standard deviations.
 
 A station's seven sensors travel side by side, one struct each, through all shuffles and
 sorts; they become separate rows only to be scored.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,9 +37,11 @@ _NORMAL_INTERQUARTILE_RANGE = 1.349
 _SMALLEST_SPREAD = 0.05
 # Added to values before taking logarithms, so that a step from 1 to 3 is no tripling.
 _NOISE_FLOOR = 5
-# A sensor's last three values stand for its recent level if none is older than this.
+# A sensor's last three values stand for its recent level if the newest is no older than this.
 _RECENT_HOURS = 6
 _QUANTILE_ACCURACY = 100
+# Of only two sensors that disagree, either could be the faulty one.
+_FEWEST_FOR_A_MAJORITY = 3
 
 
 def likely_faults(hours: DataFrame, min_score: float = FAULT_SCORE) -> DataFrame:
@@ -53,18 +59,21 @@ def score_readings(hours: DataFrame) -> DataFrame:
         .select(*STATION, "hour", stacked(sensors, "pollutant", "reading", "habits"))
         .select(*STATION, "pollutant", "hour", "reading.*", "habits.*")
         .where("value IS NOT NULL")
-        .withColumns({"history_score": _surprise("own_gap"), "peer_score": _surprise("peer_gap")})
+        .withColumn("history_score", F.abs(_deviations("own_gap", "own_gap")))
+        .withColumn("peer_score", F.abs(_deviations("peer_gap", "peer_gap")))
     )
 
-    jump = F.nvl2("history_score", F.least("history_score", "peer_score"), F.lit(0.0))
+    jump = F.coalesce(F.least("history_score", "peer_score"), F.lit(0.0))
+    offset = F.greatest(_deviations("floor", "peer_gap"), -_deviations("ceiling", "peer_gap"))
     # The deviation that is as improbable as this many repeats in a row.
     frozen = F.sqrt(-2 * F.col("repeats") * F.log("repeat_rate"))
     is_negative = F.col("value") < 0
-    fault_score = F.when(is_negative, NEGATIVE_SCORE).otherwise(F.greatest(jump, frozen))
+    fault_score = F.when(is_negative, NEGATIVE_SCORE).otherwise(F.greatest(jump, frozen, offset))
     fault_type = (
         F.when(is_negative, "negative")
         .when(frozen > jump, "frozen")
-        .when(F.col("own_gap") < 0, "dip")
+        .when(offset >= F.least(jump, F.lit(FAULT_SCORE)), "offset")
+        .when(F.coalesce("own_gap", "peer_gap") < 0, "dip")
         .otherwise("spike")
     )
     return compared.select(
@@ -87,42 +96,80 @@ def _level(name: str) -> Column:
 
 
 def _with_peers(hours: DataFrame) -> DataFrame:
-    """Each station's hourly values and levels, with the sum and count of its city's levels."""
-    hourly = (
+    """Each station's hourly values, levels and swings from its mean, with its city's swings."""
+    station = Window.partitionBy(*STATION)
+    swings = {
+        f"{sensor}_swing": F.col(f"{sensor}_level") - F.avg(f"{sensor}_level").over(station)
+        for sensor in _SENSORS
+    }
+    hourly = checkpointed(
         hours.groupBy(*STATION, clock.hour_number().alias("hour"))
         .agg(*(F.max(F.nullifzero(p.average)).alias(f"{p.prefix}_value") for p in POLLUTANTS))
         .withColumns({f"{sensor}_level": _level(f"{sensor}_value") for sensor in _SENSORS})
+        .withColumns(swings)
     )
+    totals = {"sum": F.sum, "count": F.count, "min": F.min, "max": F.max}
     cities = hourly.groupBy(*CITY, "hour").agg(
-        *(F.sum(f"{sensor}_level").alias(f"{sensor}_sum") for sensor in _SENSORS),
-        *(F.count(f"{sensor}_level").alias(f"{sensor}_count") for sensor in _SENSORS),
+        *(
+            total(f"{sensor}_swing").alias(f"{sensor}_{name}")
+            for sensor in _SENSORS
+            for name, total in totals.items()
+        )
+    )
+    gaps = {f"{sensor}_gap": _peer_gap(sensor) for sensor in _SENSORS}
+    return join_nulls_equal(hourly, cities, [*CITY, "hour"]).withColumns(gaps)
+
+
+def _peer_gap(sensor: str) -> Column:
+    """The swing less that of the others, without the city's most extreme, which may be faulty."""
+    swing, total, count, lowest, highest = (
+        F.col(f"{sensor}_{name}") for name in ("swing", "sum", "count", "min", "max")
     )
-    return join_nulls_equal(hourly, cities, [*CITY, "hour"])
+    extreme = F.when((highest + lowest) * count > 2 * total, highest).otherwise(lowest)
+    can_trim = (count >= _FEWEST_FOR_A_MAJORITY) & (swing != extreme)
+    trimmed = F.when(can_trim, F.try_divide(total - swing - extreme, count - 2))
+    return swing - F.coalesce(trimmed, F.try_divide(total - swing, count - 1))
 
 
 def _with_history(hourly: DataFrame) -> DataFrame:
-    """Per sensor a struct: its value, its gaps to its past and its peers, and its repeats."""
+    """Per sensor a struct: its value, its gaps to its past and its peers, and its repeats.
+
+    The gap to the peers stays above ``floor``, and below ``ceiling``, for three readings that
+    end or begin with this one.
+    """
     in_order, hour = Window.partitionBy(*STATION).orderBy("hour"), F.col("hour")
     follows = F.lag(hour).over(in_order) == hour - 1
-    has_recent = F.lag(hour, 3).over(in_order) >= hour - _RECENT_HOURS
+
+    def earlier(expression: str, back: int) -> Column:
+        return F.expr(f"lag({expression}, {back}) IGNORE NULLS").over(in_order)
 
     def reading(sensor: str) -> Column:
-        value, level = F.col(f"{sensor}_value"), F.col(f"{sensor}_level")
-        last = [F.lag(level, back).over(in_order) for back in (1, 2, 3)]
+        value, level, gap = (F.col(f"{sensor}_{name}") for name in ("value", "level", "gap"))
+        last = [earlier(f"{sensor}_level", back) for back in (1, 2, 3)]
         median = sum_of(last) - F.least(*last) - F.greatest(*last)
-        others = F.try_divide(F.col(f"{sensor}_sum") - level, F.col(f"{sensor}_count") - 1)
+        has_recent = earlier(f"nvl2({sensor}_level, hour, NULL)", 1) >= hour - _RECENT_HOURS
+        outvoted = F.when(F.col(f"{sensor}_count") >= _FEWEST_FOR_A_MAJORITY, gap)
+        spells = [
+            [outvoted, *(shift(outvoted, steps).over(in_order) for steps in (1, 2))]
+            for shift in (F.lag, F.lead)
+        ]
+
+        def bounds(extreme: Callable[..., Column]) -> list[Column]:
+            return [F.when(F.isnotnull(sum_of(spell)), extreme(*spell)) for spell in spells]
+
         is_repeat = follows & (F.lag(value).over(in_order) == value)
         return F.struct(
             value.alias("value"),
             F.when(has_recent, level - median).alias("own_gap"),
-            (level - others).alias("peer_gap"),
+            gap.alias("peer_gap"),
+            F.greatest(*bounds(F.least)).alias("floor"),
+            F.least(*bounds(F.greatest)).alias("ceiling"),
             F.when(is_repeat, None).otherwise(hour).alias("changed_at"),
         )
 
     def with_repeats(sensor: str) -> Column:
         repeats = hour - F.max(f"{sensor}.changed_at").over(in_order)
-        kept = (f"{sensor}.{field}" for field in ("value", "own_gap", "peer_gap"))
-        return F.struct(*kept, repeats.alias("repeats"))
+        return F.col(sensor).withField("repeats", repeats).dropFields("changed_at")
 
     compared = hourly.select(*STATION, hour, *(reading(name).alias(name) for name in _SENSORS))
     return compared.withColumns({name: with_repeats(name) for name in _SENSORS})
@@ -143,8 +190,8 @@ def _habits(sensor: str) -> Column:
     ).alias(f"{sensor}_habits")
 
 
-def _surprise(gap: str) -> Column:
-    """How many of the sensor's own standard deviations a gap lies from its usual size."""
+def _deviations(value: str, gap: str) -> Column:
+    """How many of the sensor's own standard deviations ``value`` lies above its usual ``gap``."""
     lower, median, upper = (F.get(f"{gap}_quartiles", position) for position in range(3))
     spread = F.greatest((upper - lower) / _NORMAL_INTERQUARTILE_RANGE, F.lit(_SMALLEST_SPREAD))
-    return F.abs(F.col(gap) - median) / spread
+    return (F.col(value) - median) / spread

@@ -1,5 +1,6 @@
 import math
 import random
+from collections.abc import Callable
 from datetime import timedelta
 
 import numpy as np
@@ -151,28 +152,49 @@ def test_equal_stations_share_a_cluster_and_silent_ones_have_none(spark):
     assert values(clusters, "station", "cluster") == [(None, 0), ("A", 0)]
 
 
-def test_faults_are_found_and_a_city_wide_event_is_not(spark):
+def flagged_among(spark, tamper: Callable[[str, int, int], float]) -> set[tuple]:
+    """The faults in a city of four stations, all of which see an event in hour 50."""
     draw, rows = random.Random(4), []
     for hour in range(400):
         weather = 100 * math.exp(0.4 * math.sin(hour / 9)) * (6 if hour == 50 else 1)
         for station, site in (("A", 1), ("B", 2), ("C", 0.5), ("D", 1.3)):
-            level = round(weather * site * draw.lognormvariate(0, 0.08))
-            if station == "D" and 300 <= hour < 320:
-                level = 130
-            level = {("A", 100): 999, ("B", 150): 3, ("C", 200): -4}.get((station, hour), level)
-            only_pm10 = {**dict.fromkeys(AVERAGES, 0), "pm10_avg": level}
+            level = tamper(station, hour, round(weather * site * draw.lognormvariate(0, 0.08)))
+            only_pm10 = {**dict.fromkeys(AVERAGES, 0), "pm10_avg": round(level)}
             rows.append({TIME: NOON + hour * HOUR, "station": station, **only_pm10})
-
     found = faults.likely_faults(table(spark, "station_hours", rows))
-    flagged = {
+    return {
         (station, (start - NOON) // HOUR, kind)
         for station, start, kind in values(found, "station", "hour_start", "fault_type")
     }
+
+
+def test_faults_are_found_and_a_city_wide_event_is_not(spark):
+    def tamper(station: str, hour: int, level: int) -> int:
+        if station == "D" and 300 <= hour < 320:
+            return 130
+        return {("A", 100): 999, ("B", 150): 3, ("C", 200): -4}.get((station, hour), level)
+
+    flagged = flagged_among(spark, tamper)
     frozen = {("D", hour, "frozen") for hour in range(301, 320)}
     assert flagged - frozen == {("A", 100, "spike"), ("B", 150, "dip"), ("C", 200, "negative")}
     assert len(flagged & frozen) >= 14
 
 
+def test_spikes_after_gaps_lasting_offsets_and_slow_drift_are_found(spark):
+    def tamper(station: str, hour: int, level: int) -> float:
+        if station == "A":
+            return 0 if hour == 99 or 120 <= hour < 140 else 999 if hour in (100, 140) else level
+        if station == "B" and 200 <= hour < 220:
+            return 8 * level
+        return level * 1.03 ** max(0, hour - 340) if station == "C" else level
+
+    flagged = flagged_among(spark, tamper)
+    offset = {("B", hour, "offset") for hour in range(200, 220)}
+    drift = {fault for fault in flagged if fault[0] == "C" and fault[1] > 340}
+    assert flagged - drift == {("A", 100, "spike"), ("A", 140, "spike"), *offset}
+    assert set(range(380, 400)) <= {hour for _, hour, _ in drift}
+
+
 def test_few_ordinary_readings_are_flagged(hours):
     flagged = mean(faults.score_readings(hours), f"int(fault_score >= {faults.FAULT_SCORE})")
     assert 0 < flagged < 0.03
