@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from airstrata.functions.sql_functions import register_functions
 from airstrata.layers import bronze
+from airstrata.sources.current import current_hours
 from airstrata.sources.stage import Stage
 from airstrata.sources.warehouse import Warehouse
 
@@ -11,10 +12,12 @@ from airstrata.sources.warehouse import Warehouse
 def attach(warehouse: Warehouse, stage: Stage | None = None) -> None:
     """Register every table under its name, the scoring functions, and the stage as ``stage``.
 
+    ``current_hours`` has the station hours after restatements, as gold sees them.
     Documents appear as variants, so that ``json_data:records[0].city`` works. The views
     show the tables as they are now; attach again after a refresh.
     """
     views = {name: table.read() for name, table in warehouse.tables().items()}
+    views["current_hours"] = current_hours(warehouse)
     if stage is not None:
         views["stage"] = bronze.envelopes(stage.read())
     for name, rows in views.items():

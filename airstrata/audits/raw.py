@@ -87,6 +87,7 @@ def record_time_mismatches(raw: DataFrame) -> DataFrame:
 
 def schema_drift(raw: DataFrame) -> DataFrame:
     """The fields and JSON types that the records of each feed version carry."""
+    documents.accept_repeated_keys(raw.sparkSession)
     document = ("id", TIME, "json_version")
     objects = F.try_variant_get(
         F.try_parse_json("json_data"), "$.records", "ARRAY<MAP<STRING, VARIANT>>"
@@ -111,6 +112,7 @@ def bad_fields(raw: DataFrame) -> DataFrame:
     ``record_index`` is the record's place in its document, and ``record`` the whole
     record as JSON text, so that the source can find and correct it.
     """
+    documents.accept_repeated_keys(raw.sparkSession)
     is_bad = {
         **{axis: text.is_bad_coordinate(axis) for axis in POINT},
         "pollutant_avg": text.is_junk("pollutant_avg"),
@@ -118,13 +120,16 @@ def bad_fields(raw: DataFrame) -> DataFrame:
     document = ("raw_id", TIME, "_stg_file_name")
     current = silver.newest_documents(raw).withColumnRenamed("id", "raw_id")
     whole = F.try_variant_get(F.try_parse_json("json_data"), "$.records", "ARRAY<VARIANT>")
-    records = silver.text_records(
-        current.withColumn("whole", whole), list(is_bad), *document, "whole"
+    # Each record meets its own text before the explode, so that no row carries the whole array.
+    fields = documents.written_records("json_data", list(is_bad))
+    pairs = F.arrays_zip(fields.alias("fields"), F.coalesce(whole, F.array()).alias("whole"))
+    records = current.select(*document, F.posexplode(pairs).alias("position", "pair")).selectExpr(
+        *document, "bigint(position) AS record_index", "pair.fields.*", "pair.whole"
     )
     findings = ((F.lit(name), name, bad) for name, bad in is_bad.items())
     return (
         records.where(any_of(is_bad.values()))
-        .withColumn("record", F.expr("to_json(get(whole, record_index))"))
+        .withColumn("record", F.to_json("whole"))
         .select(
             *document,
             "record_index",

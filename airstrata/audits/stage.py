@@ -1,12 +1,13 @@
 """Looking at staged files before, or instead of, loading them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airstrata.columns import TIME
+from airstrata.columns import RECENCY, TIME
 from airstrata.functions import clock
 from airstrata.layers import bronze
 from airstrata.operators.grouping import Total, with_group_totals
+from airstrata.operators.joins import join_nulls_equal
 from airstrata.sources.scratch import checkpointed
 
 
@@ -76,6 +77,43 @@ def load_status(files: DataFrame, raw: DataFrame) -> DataFrame:
     )
 
 
+def load_outcomes(files: DataFrame, raw: DataFrame) -> DataFrame:
+    """What a load into ``raw`` would make of each file. The files are read during this call.
+
+    A file is 'skipped' if it is loaded already, 'bad', or 'superseded' by a later document of
+    its reading time. Otherwise it 'adds' that time, or 'replaces' the raw row ``replaced_id``.
+    """
+    time = F.when(F.size(bronze.problem_list()) == 0, F.col(TIME)).alias(TIME)
+    known = raw.selectExpr("_stg_file_name AS file_name", "_stg_file_md5 AS md5", "true AS loaded")
+    staged = checkpointed(
+        bronze.envelopes(files)
+        .select("file_name", "last_modified", "md5", time)
+        .join(known.distinct(), ["file_name", "md5"], "left")
+    )
+
+    def upload(moment: str, name: str) -> Column:
+        return F.struct(F.col(moment).alias("moment"), F.col(name).alias("name"))
+
+    own = upload("last_modified", "file_name")
+    rivals = staged.where("loaded IS NULL").groupBy(TIME).agg(F.max(own).alias("best"))
+    published = raw.groupBy(TIME).agg(F.max(F.struct(*RECENCY)).alias("current"))
+    current = upload("current._stg_file_load_ts", "current._stg_file_name")
+    outcome = (
+        F.when(F.col("loaded"), "skipped")
+        .when(F.isnull(TIME), "bad")
+        .when(own < F.greatest("best", current), "superseded")
+        .when(F.isnull("current"), "adds")
+        .otherwise("replaces")
+    )
+    contested = join_nulls_equal(staged, rivals, [TIME], "left")
+    return (
+        join_nulls_equal(contested, published, [TIME], "left")
+        .withColumn("outcome", outcome)
+        .withColumn("replaced_id", F.when(F.col("outcome") == "replaces", F.col("current.id")))
+        .select("file_name", TIME, "outcome", "replaced_id")
+    )
+
+
 def feed_health(files: DataFrame) -> DataFrame:
     """Per feed and day of upload: how many files came, how many were bad, and how late.
 

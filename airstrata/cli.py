@@ -1,21 +1,24 @@
 """Load, refresh and query an air-quality warehouse."""
 
 import argparse
+import inspect
 import logging
 import sys
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from airstrata import analyst
 from airstrata.errors import BadDataError
-from airstrata.plans import load, medallion, standing
+from airstrata.layers import history
+from airstrata.plans import archive, load, medallion, standing
+from airstrata.plans.refresh import refresh
 from airstrata.plans.restate import apply_restatements
 from airstrata.queries.catalog import QUERIES
 from airstrata.session import cluster_session
 from airstrata.sources import schemas
-from airstrata.sources.periods import Grain
+from airstrata.sources.periods import DEFAULT_GRAIN, Grain
 from airstrata.sources.stage import Stage
 from airstrata.sources.warehouse import Warehouse
 from airstrata.streaming import ingest
@@ -49,7 +52,7 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     warehouse, stage = _warehouse(spark, options), Stage(spark, options.stage)
     ingest.ingest_stage(warehouse, stage)
-    ingest.reject_empty_files(warehouse, stage)
+    ingest.sweep_stage(warehouse, stage)
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -69,6 +72,18 @@ def _restate(spark: SparkSession, options: argparse.Namespace) -> None:
     apply_restatements(_warehouse(spark, options), versions)
 
 
+def _archive(spark: SparkSession, options: argparse.Namespace) -> None:
+    periods = archive.archive_superseded(_warehouse(spark, options), options.retention)
+    print(f"rewrote {len(periods)} periods of the raw table")
+
+
+def _history(spark: SparkSession, options: argparse.Namespace) -> None:
+    warehouse = _warehouse(spark, options)
+    refresh(warehouse, ["aqi_history"])
+    rows = warehouse.aqi_history.read()
+    _deliver(history.as_of(rows, options.as_of) if options.as_of else rows, options.output)
+
+
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
     stage = Stage(spark, options.stage) if options.stage else None
     analyst.attach(_warehouse(spark, options), stage)
@@ -76,7 +91,10 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
-    _deliver(QUERIES[options.name](spark, options.data), options.output)
+    query, stage = QUERIES[options.name], {"stage_dir": options.stage} if options.stage else {}
+    if not stage.keys() <= inspect.signature(query).parameters.keys():
+        raise SystemExit(f"{options.name} takes no --stage")
+    _deliver(query(spark, options.data, **stage), options.output)
 
 
 def _deliver(result: DataFrame, output: str | None) -> None:
@@ -87,7 +105,9 @@ def _deliver(result: DataFrame, output: str | None) -> None:
 
 
 def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
-    return Warehouse(spark, options.warehouse, _GRAINS[options.grain])
+    if options.grain:
+        return Warehouse(spark, options.warehouse, _GRAINS[options.grain])
+    return Warehouse.find(spark, options.warehouse) or Warehouse(spark, options.warehouse)
 
 
 def _minutes(text: str) -> timedelta:
@@ -97,7 +117,8 @@ def _minutes(text: str) -> timedelta:
 def _parser() -> argparse.ArgumentParser:
     tables = argparse.ArgumentParser(add_help=False)
     tables.add_argument("--warehouse", required=True, help="root folder of the tables")
-    tables.add_argument("--grain", choices=_GRAINS, default="day", help="span of one partition")
+    grain_help = f"span of one partition in a new warehouse (default: {DEFAULT_GRAIN.name.lower()})"
+    tables.add_argument("--grain", choices=_GRAINS, help=grain_help)
     files = argparse.ArgumentParser(add_help=False, parents=[tables])
     files.add_argument("--stage", required=True, help="folder that the feeds upload to")
     result = argparse.ArgumentParser(add_help=False)
@@ -128,6 +149,12 @@ def _parser() -> argparse.ArgumentParser:
     restating = command("restate", _restate, "replace reading times in the gold tables", tables)
     restating.add_argument("rows", help="Parquet station hours with a restated_at column")
 
+    archiving = command("archive", _archive, "move superseded documents to the archive", tables)
+    archiving.add_argument("--retention", type=_minutes, default=archive.RETENTION, metavar="MIN")
+
+    tracing = command("history", _history, "show each AQI and when it was valid", tables, result)
+    tracing.add_argument("--as-of", type=datetime.fromisoformat, metavar="TIME")
+
     asking = command("sql", _sql, "run a statement over the warehouse's tables", tables, result)
     asking.add_argument("--stage", help="folder to offer as the view named stage")
     asking.add_argument("statement")
@@ -135,6 +162,7 @@ def _parser() -> argparse.ArgumentParser:
     querying = command("query", _query, "run a named job or report", result)
     querying.add_argument("name", choices=QUERIES, metavar="NAME")
     querying.add_argument("--data", required=True, help="a warehouse, or exported tables")
+    querying.add_argument("--stage", help="folder for the queries that look at staged files")
 
     command("list", None, "name and describe all queries")
     return parser

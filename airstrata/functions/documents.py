@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from airstrata.functions.base import ColumnOrName
@@ -22,6 +22,11 @@ _JSON_TYPES = {
 }
 
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Have the session's variant parser take the last of a repeated key, as ``from_json`` does."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def quote_numbers(json: ColumnOrName) -> Column:
     """The document with its numbers quoted.
 

@@ -65,20 +65,15 @@ def location_cities(locations: DataFrame) -> DataFrame:
     return locations.where(geo.has_point()).select("location_id", *CITY).distinct()
 
 
-def points_changing_city(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The ``location_id`` of points that two states of the dimension place in different cities."""
-    old = location_cities(before).selectExpr("*", "true AS is_old", "false AS is_new")
-    new = location_cities(after).selectExpr("*", "false AS is_old", "true AS is_new")
-    in_any = (F.bool_or("is_old").alias("is_old"), F.bool_or("is_new").alias("is_new"))
-    return (
-        old.union(new)
-        .groupBy("location_id", *CITY)
-        .agg(*in_any)
-        .groupBy("location_id")
-        .agg(*in_any, F.bool_or(F.col("is_old") != F.col("is_new")).alias("differs"))
-        .where("is_old AND is_new AND differs")
-        .select("location_id")
-    )
+def city_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The cities that a ``location_id`` has in only one of two states of the dimension.
+
+    Points that are new or gone are left out, since all of their facts changed anyway.
+    """
+    old, new = location_cities(before), location_cities(after)
+    differing = old.union(new).groupBy("location_id", *CITY).count().where("count = 1")
+    lasting = old.select("location_id").intersect(new.select("location_id"))
+    return differing.drop("count").join(lasting, "location_id", "left_semi")
 
 
 def city_hours(facts: DataFrame, dates: DataFrame, locations: DataFrame) -> DataFrame:

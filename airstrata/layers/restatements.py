@@ -7,15 +7,26 @@ from airstrata.columns import STATION_HOUR, TIME
 from airstrata.operators.joins import broadcast_if_small
 
 
-def newest_versions(restated: DataFrame) -> DataFrame:
+def last_deliveries(log: DataFrame) -> DataFrame:
+    """The rows of every version in a log, as they were last ``received_at``."""
+    last = log.groupBy(TIME, "restated_at").agg(F.max("received_at").alias("received_at"))
+    return rows_of(log, broadcast_if_small(last)).drop("received_at")
+
+
+def newest_versions(restated: DataFrame, files: DataFrame | None = None) -> DataFrame:
     """The identity of each restated time's newest version: one narrow row per time.
 
     Where rows say when they were ``received_at``, the last delivery of a version stands
-    for it, so a version that is delivered twice doesn't count twice.
+    for it, so a version that is delivered twice doesn't count twice. Times for which ``files``
+    has a later ``version_at`` are left out.
     """
     order = [name for name in ("restated_at", "received_at") if name in restated.columns]
     newest = restated.groupBy(TIME).agg(F.max(F.struct(*order)).alias("version"))
-    return broadcast_if_small(newest.select(TIME, "version.*"))
+    newest = newest.select(TIME, "version.*")
+    if files is not None:
+        dated = newest.join(files.select(TIME, "version_at"), TIME, "left")
+        newest = dated.where("version_at IS NULL OR version_at <= restated_at").drop("version_at")
+    return broadcast_if_small(newest)
 
 
 def rows_of(restated: DataFrame, versions: DataFrame) -> DataFrame:
@@ -23,9 +34,11 @@ def rows_of(restated: DataFrame, versions: DataFrame) -> DataFrame:
     return restated.join(versions, versions.columns, "left_semi")
 
 
-def current_rows(hours: DataFrame, restated: DataFrame) -> DataFrame:
-    """Station hours with every restated time replaced, as a whole, by its newest version."""
-    versions = newest_versions(restated)
+def current_rows(
+    hours: DataFrame, restated: DataFrame, files: DataFrame | None = None
+) -> DataFrame:
+    """Station hours with each of the ``newest_versions`` in place of its whole reading time."""
+    versions = newest_versions(restated, files)
     untouched = hours.join(versions, TIME, "left_anti").select(*STATION_HOUR)
     replacements = rows_of(restated, versions).select(*STATION_HOUR, "restated_at")
     return untouched.unionByName(replacements, allowMissingColumns=True)

@@ -41,8 +41,14 @@ def newest_documents(raw: DataFrame, count: int = 1) -> DataFrame:
     )
 
 
+def current_versions(raw: DataFrame) -> DataFrame:
+    """The ``raw_id`` and load time, ``version_at``, of each reading time's newest document."""
+    return newest_documents(raw).selectExpr(TIME, "id AS raw_id", "_stg_file_load_ts AS version_at")
+
+
 def text_records(raw: DataFrame, fields: Sequence[str], *keep: ColumnOrName) -> DataFrame:
     """One row per record: the ``keep`` columns, ``record_index`` and its fields as written."""
+    documents.accept_repeated_keys(raw.sparkSession)
     records = F.posexplode(documents.written_records("json_data", fields))
     exploded = raw.select(*keep, records.alias("position", "record"))
     return exploded.selectExpr(

@@ -17,8 +17,8 @@ from airstrata.sources.warehouse import Warehouse
 class Backlog:
     """A warehouse's notes. Every change is stored at once; threads may share an instance."""
 
-    def __init__(self, warehouse: Warehouse):
-        self._state = StateFile(warehouse.spark, f"{warehouse.root}/operations/backlog")
+    def __init__(self, warehouse: Warehouse, name: str = "backlog"):
+        self._state = StateFile(warehouse.spark, f"{warehouse.root}/operations/{name}")
         self._tables = self._state.content
         self._lock = threading.Lock()
 
@@ -37,12 +37,23 @@ class Backlog:
         with self._lock:
             for table in tables:
                 oldest = min(filter(None, (since, self.waiting_since(table))), default=None)
-                self._tables[table] = {
-                    "periods": sorted(self.periods(table).union(periods)),
-                    "since": oldest.isoformat() if oldest else None,
-                }
+                self._tables.setdefault(table, {}).update(
+                    periods=sorted(self.periods(table).union(periods)),
+                    since=oldest.isoformat() if oldest else None,
+                )
             self._state.save()
 
+    def distrust(self, table: str) -> bool:
+        """Note that no stored row of the stale periods may be kept, and tell if that was so.
+
+        A job that keeps rows calls this first. If it is cut off, the next one starts afresh.
+        """
+        with self._lock:
+            note = self._tables.setdefault(table, {})
+            before, note["distrusted"] = note.get("distrusted", False), True
+            self._state.save()
+        return before
+
     def clear(self, table: str) -> None:
         with self._lock:
             self._tables.pop(table, None)

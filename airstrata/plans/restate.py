@@ -2,7 +2,7 @@
 
 Restatements are logged, and the periods they touch are recomputed from silver and that
 log. Neither the order of batches nor their repetition therefore matters, other periods
-aren't even read, and later refreshes keep the restatements.
+aren't even read, and later refreshes keep a restatement until a later file replaces it.
 """
 
 from collections.abc import Iterable
@@ -11,17 +11,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airstrata.plans.backlog import Backlog
-from airstrata.plans.refresh import GOLD_TABLES, refresh
+from airstrata.plans.refresh import GOLD_TABLES, READERS_OF_HOURS, refresh
 from airstrata.sources.warehouse import Warehouse
 
 
 def apply_restatements(
     warehouse: Warehouse, restated: DataFrame, targets: Iterable[str] = GOLD_TABLES
 ) -> None:
-    """Take in whole versions; each replaces its reading time unless a newer one has.
+    """Take in whole versions; each replaces its reading time unless a later file or version has.
 
     Gold tables other than ``targets`` catch up with their next refresh.
     """
-    Backlog(warehouse).add(GOLD_TABLES, warehouse.grain.periods_of(restated))
+    Backlog(warehouse).add(READERS_OF_HOURS, warehouse.grain.periods_of(restated))
     warehouse.restatements.append(restated.withColumn("received_at", F.current_timestamp()))
     refresh(warehouse, targets)

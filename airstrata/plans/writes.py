@@ -2,9 +2,12 @@
 
 from pyspark.sql import DataFrame
 
+from airstrata.columns import CITY
 from airstrata.concurrency import run_together
 from airstrata.layers import gold, silver
+from airstrata.operators.joins import broadcast_if_small, join_nulls_equal
 from airstrata.sources.periods import Periods
+from airstrata.sources.table import upserted
 from airstrata.sources.warehouse import Warehouse
 
 
@@ -34,15 +37,25 @@ def write_station_hours(
     warehouse.screened_hours.replace(hours, periods, strict=strict)
 
 
-def write_wide(warehouse: Warehouse, hours: DataFrame, periods: Periods | None = None) -> None:
-    """Score the station hours. If they are stored in time order, nothing is shuffled."""
-    clustered = warehouse.grain.is_clustered(hours)
+def write_wide(
+    warehouse: Warehouse,
+    hours: DataFrame,
+    periods: Periods | None = None,
+    *,
+    clustered: bool = False,
+) -> None:
+    """Score the station hours. If they are ``clustered`` by period, nothing is shuffled."""
     warehouse.aqi_wide.replace(gold.wide_table(hours), periods, clustered=clustered)
 
 
-def write_facts(warehouse: Warehouse, hours: DataFrame, periods: Periods | None = None) -> None:
-    """Key and score the station hours. If they are stored in time order, nothing is shuffled."""
-    clustered = warehouse.grain.is_clustered(hours)
+def write_facts(
+    warehouse: Warehouse,
+    hours: DataFrame,
+    periods: Periods | None = None,
+    *,
+    clustered: bool = False,
+) -> None:
+    """Key and score the station hours. If they are ``clustered`` by period, nothing is shuffled."""
     warehouse.air_quality_fact.replace(gold.fact_table(hours), periods, clustered=clustered)
 
 
@@ -73,3 +86,13 @@ def write_city_hours(warehouse: Warehouse, periods: Periods | None = None) -> No
         lambda: warehouse.city_hour.replace(cities, periods),
         lambda: warehouse.unplaced_facts.replace(gold.unplaced_facts(facts), periods),
     )
+
+
+def rewrite_cities(warehouse: Warehouse, cities: DataFrame, periods: Periods) -> None:
+    """Recompute the hours of just these cities. Those of the others are only copied."""
+    cities = broadcast_if_small(cities.distinct())
+    locations = join_nulls_equal(warehouse.location_dim.read(), cities, CITY, "left_semi")
+    points = broadcast_if_small(locations.select("location_id").distinct())
+    facts = warehouse.air_quality_fact.read(periods).join(points, "location_id", "left_semi")
+    fresh = gold.city_hours(facts, warehouse.date_dim.read(periods), locations)
+    warehouse.city_hour.replace(upserted(warehouse.city_hour.read(periods), fresh, cities), periods)

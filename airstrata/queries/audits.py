@@ -16,7 +16,7 @@ def raw_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inputs = Inputs(spark, data_dir)
     report = raw.quality_report(inputs.table("raw_aqi"))
-    return inputs.new_warehouse("raw_aqi").publish("audits/raw_quality", report)
+    return inputs.new_warehouse().publish("audits/raw_quality", report)
 
 
 def reading_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +27,7 @@ def reading_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inputs = Inputs(spark, data_dir)
     report = readings.quality_report(inputs.table("pollutant_readings"))
-    return inputs.new_warehouse("pollutant_readings").publish("audits/reading_quality", report)
+    return inputs.new_warehouse().publish("audits/reading_quality", report)
 
 
 def star_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +37,7 @@ def star_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     many rows a plain join to the location dimension would make of them.
     """
     inputs = Inputs(spark, data_dir)
-    warehouse = inputs.new_warehouse("station_hours")
+    warehouse = inputs.new_warehouse()
     writes.write_star(warehouse, inputs.table("station_hours"))
     return star.integrity_report(
         warehouse.air_quality_fact.read(), warehouse.date_dim.read(), warehouse.location_dim.read()
@@ -50,7 +50,7 @@ def restatement_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     Tells whether figures that were published from the first version need a correction.
     """
     inputs = Inputs(spark, data_dir)
-    return resends.restatement_impact(inputs.table("station_hours"), inputs.table("restated_hours"))
+    return resends.restatement_impact(inputs.unrestated_hours(), inputs.table("restated_hours"))
 
 
 def load_lag_by_day(spark: SparkSession, data_dir: str) -> DataFrame:

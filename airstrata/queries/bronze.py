@@ -1,4 +1,7 @@
-"""Queries on the stage, and loads into the raw table."""
+"""Queries on the stage, and loads into the raw table.
+
+The former read the folder ``stage_dir`` if it is given, and else the table ``stage_files``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +11,7 @@ from airstrata.columns import AUDIT, TIME
 from airstrata.errors import BadDataError
 from airstrata.functions import documents
 from airstrata.plans import load
+from airstrata.plans.archive import archive_superseded
 from airstrata.plans.imports import import_raw
 from airstrata.plans.ledger import RawLedger
 from airstrata.sources.inputs import Inputs
@@ -18,53 +22,74 @@ from airstrata.streaming.replay import deliveries
 _ENVELOPE = (TIME, "record_count", "json_version", *AUDIT[:3])
 
 
-def stage_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_listing(spark: SparkSession, data_dir: str, stage_dir: str | None = None) -> DataFrame:
     """List every staged file with its size, checksum and upload time.
 
     Byte-identical copies are counted and the earliest is marked, which shows sources that
     resend without changing anything. Nothing is decompressed or parsed.
     """
-    with Inputs(spark, data_dir).restored_stage() as stage:
+    with Inputs(spark, data_dir, stage_dir).stage() as stage:
         return stage_audits.listing_with_copies(stage.read())
 
 
-def stage_envelope_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_envelope_preview(
+    spark: SparkSession, data_dir: str, stage_dir: str | None = None
+) -> DataFrame:
     """Look at the reading time, total and version of every staged file without loading it.
 
     No file makes this fail: one that isn't exactly one JSON object is marked unreadable,
     and a malformed field is null.
     """
-    with Inputs(spark, data_dir).restored_stage() as stage:
+    with Inputs(spark, data_dir, stage_dir).stage() as stage:
         return checkpointed(stage_audits.envelope_preview(stage.read()))
 
 
-def stage_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_file_validation(
+    spark: SparkSession, data_dir: str, stage_dir: str | None = None
+) -> DataFrame:
     """Name every problem of every staged file before a load, and write the list.
 
     A wrong total is only a warning; all other problems would abort a strict load. A sound
     file gives no row.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, stage_dir)
     problems = stage_audits.file_problems(inputs.table("stage_files"))
-    return inputs.new_warehouse("stage_files").publish("audits/stage_problems", problems)
+    return inputs.new_warehouse().publish("audits/stage_problems", problems)
 
 
-def stage_load_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_load_status(
+    spark: SparkSession, data_dir: str, stage_dir: str | None = None
+) -> DataFrame:
     """Reconcile the stage with the raw table by file name and checksum.
 
     Tells which files can be archived (loaded), which the next load will look at (waiting or
     rewritten), and which could not be loaded again (no longer staged).
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, stage_dir)
     return stage_audits.load_status(inputs.table("stage_files"), inputs.table("raw_aqi"))
 
 
-def feed_health_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_health_by_day(
+    spark: SparkSession, data_dir: str, stage_dir: str | None = None
+) -> DataFrame:
     """Show per feed and day how many files came, how many were bad, and the longest delay.
 
     Bad and late files come in bursts from single sources; this names the one to call.
     """
-    return stage_audits.feed_health(Inputs(spark, data_dir).table("stage_files"))
+    return stage_audits.feed_health(Inputs(spark, data_dir, stage_dir).table("stage_files"))
+
+
+def stage_load_dry_run(
+    spark: SparkSession, data_dir: str, stage_dir: str | None = None
+) -> DataFrame:
+    """Tell which staged files a load would skip or reject, and which would change the figures.
+
+    A file that wins its reading time either adds that time or replaces a published document.
+    Neither the stage nor any table is changed.
+    """
+    inputs = Inputs(spark, data_dir, stage_dir)
+    with inputs.stage() as stage:
+        return stage_audits.load_outcomes(stage.read(), inputs.table("raw_aqi"))
 
 
 def bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,8 +99,8 @@ def bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
     load is repeated without them, from the same parsed snapshot.
     """
     inputs = Inputs(spark, data_dir)
-    warehouse = inputs.new_warehouse("stage_files")
-    with inputs.restored_stage() as stage, load.examine(stage.read()) as files:
+    warehouse = inputs.new_warehouse()
+    with inputs.stage() as stage, load.examine(stage.read()) as files:
         try:
             load.commit(warehouse, files, load.OnError.ABORT_LOAD)
         except BadDataError:
@@ -91,7 +116,7 @@ def bronze_append_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     file loads again. Returns the whole table; ``old_id`` is null for the new rows.
     """
     inputs = Inputs(spark, data_dir)
-    warehouse = inputs.new_warehouse("raw_aqi")
+    warehouse = inputs.new_warehouse()
     import_raw(warehouse, inputs.table("raw_aqi"))
     old_id = F.when(F.col("id") <= RawLedger(warehouse).last_id, F.col("id"))
     load.load_files(warehouse, inputs.table("stage_files"))
@@ -105,7 +130,7 @@ def bronze_hourly_load_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     and which file to blame.
     """
     inputs = Inputs(spark, data_dir)
-    warehouse = inputs.new_warehouse("stage_files")
+    warehouse = inputs.new_warehouse()
     load.load_files(warehouse, inputs.table("stage_files"), load.OnError.ABORT_HOUR)
     load.write_load_runs(warehouse)
     return warehouse.load_runs.read()
@@ -118,10 +143,27 @@ def bronze_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     between them. Bad files are listed in the file history. Returns the table's envelopes.
     """
     inputs = Inputs(spark, data_dir)
-    warehouse = inputs.new_warehouse("stage_files")
+    warehouse = inputs.new_warehouse()
     with inputs.empty_stage() as stage:
         for files in deliveries(inputs.table("stage_files"), "last_modified"):
             stage.restore(files)
             ingest.ingest_stage(warehouse, stage)
-        ingest.reject_empty_files(warehouse, stage)
+        ingest.sweep_stage(warehouse, stage)
     return warehouse.raw_aqi.read().select(*_ENVELOPE)
+
+
+def bronze_archive_superseded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move superseded documents to the archive after a day, and merge the raw table's files.
+
+    Works on a copy of the raw table. Returns every document with the table that now holds it.
+    """
+    inputs = Inputs(spark, data_dir)
+    warehouse = inputs.new_warehouse()
+    import_raw(warehouse, inputs.table("raw_aqi"))
+    archive_superseded(warehouse)
+    checksum = F.md5("json_data").alias("document_md5")
+    raw, archived = (
+        table.read().select("id", F.lit(name).alias("stored_in"), *_ENVELOPE, AUDIT[3], checksum)
+        for name, table in (("raw", warehouse.raw_aqi), ("archive", warehouse.raw_archive))
+    )
+    return raw.union(archived)

@@ -4,19 +4,22 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airstrata.audits import star
-from airstrata.columns import CALENDAR
+from airstrata.columns import CALENDAR, STATION_HOUR, TIME
+from airstrata.functions import scoring
 from airstrata.layers import gold
 from airstrata.plans import writes
-from airstrata.plans.imports import import_station_hours
+from airstrata.plans.imports import import_readings, import_station_hours
 from airstrata.plans.refresh import refresh
 from airstrata.plans.restate import apply_restatements
+from airstrata.sources.current import current_hours
 from airstrata.sources.inputs import Inputs
 from airstrata.sources.scratch import checkpointed
 from airstrata.sources.warehouse import Warehouse
 from airstrata.streaming.ingest import start_gold_merge
-from airstrata.streaming.replay import replay
+from airstrata.streaming.replay import DELIVERIES, replay
 
 
 def gold_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +83,8 @@ def city_day_aqi(spark: SparkSession, data_dir: str) -> DataFrame:
     As in the hourly table, the averages are rounded first and then scored.
     """
     hours, warehouse = _hours_and_warehouse(spark, data_dir)
-    return warehouse.publish("gold/city_day", gold.city_days(hours))
+    warehouse.city_day.replace(gold.city_days(hours))
+    return warehouse.city_day.read()
 
 
 def gold_fact_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,6 +107,44 @@ def gold_city_hour_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.city_hour.read().drop(*CALENDAR)
 
 
+def gold_city_day_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the written daily city table equal to a rebuild while restatements stream in.
+
+    Every refresh of a warehouse maintains it, and SQL reads it as ``city_day``.
+    """
+    return _built_and_restated(spark, data_dir, ["city_day"]).city_day.read()
+
+
+def gold_published_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep every AQI ever published for a station and reading time, and when it was valid.
+
+    A version that arrives out of order takes its place. ``history.as_of`` picks the figures of
+    any moment from the result.
+    """
+    return _built_and_restated(spark, data_dir, ["aqi_history"]).aqi_history.read()
+
+
+def warehouse_current_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep one current version of every reading time: the later of its file and restatements.
+
+    Whole versions of both kinds arrive in batches that ignore their order, and gold is refreshed
+    after each. Returns the current rows, as gold and all reports read them, with their origin.
+    """
+    inputs = Inputs(spark, data_dir)
+    warehouse = inputs.new_warehouse()
+    readings, restated = inputs.table("pollutant_readings"), inputs.table("restated_hours")
+    for files, versions in zip(_mixed(readings, TIME), _mixed(restated, TIME, "restated_at")):
+        import_readings(warehouse, files)
+        apply_restatements(warehouse, versions)
+    dated = current_hours(warehouse).join(warehouse.hour_versions.read(), TIME, "left")
+    return dated.select(
+        *STATION_HOUR,
+        scoring.aqi().alias("aqi"),
+        F.when(F.isnull("restated_at"), "file").otherwise("restatement").alias("source"),
+        F.coalesce("restated_at", "version_at").alias("version_at"),
+    )
+
+
 def gold_location_dim_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring both dimensions in step with the restatements, and return what became of each place.
 
@@ -115,14 +157,21 @@ def gold_location_dim_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.place_changes(before, warehouse.place_activity.read())
 
 
+def _mixed(rows: DataFrame, *version: str) -> list[DataFrame]:
+    """All rows, dealt into deliveries so that each ``version`` stays whole."""
+    number = F.pmod(F.xxhash64(*version), F.lit(DELIVERIES))
+    return [rows.where(number == part) for part in range(DELIVERIES)]
+
+
 def _hours_and_warehouse(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Warehouse]:
     inputs = Inputs(spark, data_dir)
-    return inputs.table("station_hours"), inputs.new_warehouse("station_hours")
+    return inputs.table("station_hours"), inputs.new_warehouse()
 
 
 def _built(spark: SparkSession, data_dir: str, targets: Sequence[str]) -> Warehouse:
-    hours, warehouse = _hours_and_warehouse(spark, data_dir)
-    import_station_hours(warehouse, hours)
+    inputs = Inputs(spark, data_dir)
+    warehouse = inputs.new_warehouse()
+    import_station_hours(warehouse, inputs.unrestated_hours())
     refresh(warehouse, targets)
     return warehouse
 

@@ -20,7 +20,7 @@ def silver_clean_aqi(spark: SparkSession, data_dir: str) -> DataFrame:
     the quarantine; pollutant values stay text, exactly as the feed wrote them.
     """
     inputs = Inputs(spark, data_dir)
-    warehouse = inputs.new_warehouse("raw_aqi")
+    warehouse = inputs.new_warehouse()
     writes.write_clean_aqi(warehouse, inputs.table("raw_aqi"))
     return warehouse.clean_aqi.read().drop("raw_id")
 
@@ -32,7 +32,7 @@ def silver_station_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     be read as a number goes to the quarantine.
     """
     inputs = Inputs(spark, data_dir)
-    warehouse = inputs.new_warehouse("pollutant_readings")
+    warehouse = inputs.new_warehouse()
     writes.write_station_hours(warehouse, inputs.table("pollutant_readings"))
     return warehouse.station_hours.read().drop("raw_id")
 
@@ -44,7 +44,7 @@ def silver_late_file_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     replaces its reading time at any age, and an older one that comes late changes nothing.
     """
     inputs = Inputs(spark, data_dir)
-    warehouse = inputs.new_warehouse("raw_aqi")
+    warehouse = inputs.new_warehouse()
     replay(inputs.table("raw_aqi"), "_copy_data_ts", partial(ingest.start_silver_merge, warehouse))
     return warehouse.station_hours.read()
 
@@ -57,7 +57,7 @@ def silver_record_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inputs = Inputs(spark, data_dir)
     fields = raw_audits.bad_fields(inputs.table("raw_aqi"))
-    warehouse = inputs.new_warehouse("raw_aqi")
+    warehouse = inputs.new_warehouse()
     return warehouse.publish("silver/quarantined_fields", fields, time=TIME).select(
         "raw_id", "record_index", "field_name", TIME, "_stg_file_name", "field_text"
     )

@@ -1,2 +1,2 @@
--- uses: unrated=city_days, rated
+-- uses: hour_rows=given_hours, unrated=city_days, rated
 SELECT * EXCLUDE (highest, sub_index_count) FROM rated

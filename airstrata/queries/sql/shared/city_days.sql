@@ -9,5 +9,5 @@ SELECT
     round(sum(nh3_avg) / count(*))::BIGINT AS nh3_avg,
     round(sum(co_avg) / count(*))::BIGINT AS co_avg,
     round(sum(o3_avg) / count(*))::BIGINT AS o3_avg
-FROM station_hours
+FROM hour_rows
 GROUP BY ALL

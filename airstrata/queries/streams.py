@@ -18,7 +18,7 @@ def stream_latest_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     No row is too late to count, and an older file that arrives later does not win.
     """
     inputs = Inputs(spark, data_dir)
-    warehouse = inputs.new_warehouse("raw_aqi")
+    warehouse = inputs.new_warehouse()
     replay(inputs.table("raw_aqi"), _ARRIVAL, partial(live.start_current_documents, warehouse))
     return live.current_documents_table(warehouse).read()
 
@@ -29,7 +29,7 @@ def stream_station_hour_aqi(spark: SparkSession, data_dir: str) -> DataFrame:
     The result equals what the batch jobs make of the same records.
     """
     inputs = Inputs(spark, data_dir)
-    warehouse = inputs.new_warehouse("pollutant_readings")
+    warehouse = inputs.new_warehouse()
     start = partial(live.start_station_hour_aqi, warehouse)
     replay(_records(inputs), _ARRIVAL, start)
     return live.wide_table(warehouse).accepted.read().select(*STATION_HOUR, *SCORE)
@@ -41,7 +41,7 @@ def stream_city_hour_pollutants(spark: SparkSession, data_dir: str) -> DataFrame
     A repeated record counts once, and a late one corrects its hour.
     """
     inputs = Inputs(spark, data_dir)
-    warehouse = inputs.new_warehouse("pollutant_readings")
+    warehouse = inputs.new_warehouse()
     start = partial(live.start_city_pollutants, warehouse)
     replay(_records(inputs), _ARRIVAL, start)
     return live.city_pollutants_table(warehouse).read()
@@ -53,7 +53,7 @@ def stream_latest_station_readings(spark: SparkSession, data_dir: str) -> DataFr
     Neither a missing value nor a late row replaces it.
     """
     inputs = Inputs(spark, data_dir)
-    warehouse = inputs.new_warehouse("pollutant_readings")
+    warehouse = inputs.new_warehouse()
     start = partial(live.start_latest_readings, warehouse)
     replay(_records(inputs), _ARRIVAL, start)
     return live.latest_readings_table(warehouse).read()
@@ -66,7 +66,7 @@ def stream_aqi_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     another.
     """
     inputs = Inputs(spark, data_dir)
-    warehouse = inputs.new_warehouse("station_hours")
+    warehouse = inputs.new_warehouse()
     replay(inputs.table("station_hours"), TIME, partial(live.start_alerts, warehouse))
     return live.alerts_table(warehouse).read().drop("raised_at")
 

@@ -1,7 +1,7 @@
 """The folder that a named query reads.
 
-It is either an export, in which each table is a Parquet file or folder named after it,
-or the root of a warehouse, which provides the raw table and both silver tables.
+It is either an export, in which each table is a Parquet file or folder named after it, or
+the root of a warehouse. A stage folder can stand in for the table of staged files.
 """
 
 import logging
@@ -10,9 +10,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airstrata.layers import restatements
 from airstrata.sources import schemas
-from airstrata.sources.paths import SharedPath
-from airstrata.sources.periods import Grain
+from airstrata.sources.current import current_hours
 from airstrata.sources.scratch import new_folder, temporary_folder
 from airstrata.sources.stage import Stage
 from airstrata.sources.warehouse import Warehouse
@@ -27,27 +27,44 @@ SCHEMAS = {
     "restated_hours": schemas.RESTATED_HOURS,
 }
 
-# The input size from which a year's data fills the partitions of each grain.
-_GRAIN_FROM_BYTES = {Grain.HOUR: 2**40, Grain.DAY: 2**31, Grain.MONTH: 0}
+_IN_WAREHOUSE = {
+    "raw_aqi": lambda warehouse: warehouse.loaded_documents(),
+    "pollutant_readings": lambda warehouse: warehouse.clean_aqi.read(),
+    "station_hours": current_hours,
+    "restated_hours": lambda warehouse: restatements.last_deliveries(warehouse.restatements.read()),
+}
 
 
 class Inputs:
     """A query's input tables, and fresh places in the shared folder for what it writes."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, stage_folder: str | None = None):
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self._warehouse = Warehouse.find(spark, folder)
+        self._stage = Stage(spark, stage_folder) if stage_folder else None
 
     def table(self, name: str) -> DataFrame:
+        """An input table. A warehouse's station hours are the current ones, as in gold."""
         schema = SCHEMAS[name]
-        return self.spark.read.schema(schema).parquet(self._path(name)).select(*schema.names)
+        if self._stage and name == "stage_files":
+            rows = self._stage.read()
+        elif self._warehouse and name in _IN_WAREHOUSE:
+            rows = _IN_WAREHOUSE[name](self._warehouse)
+        else:
+            rows = self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
+        return rows.select(*schema.names)
+
+    def unrestated_hours(self) -> DataFrame:
+        """The station hours as the files gave them."""
+        if self._warehouse:
+            return self._warehouse.station_hours.read().drop("raw_id")
+        return self.table("station_hours")
 
-    def new_warehouse(self, sized_for: str) -> Warehouse:
-        """An empty warehouse, partitioned to suit one of the inputs."""
-        size = SharedPath(self.spark, self._path(sized_for)).size_bytes()
-        grain = next(grain for grain, least in _GRAIN_FROM_BYTES.items() if size >= least)
-        warehouse = Warehouse(self.spark, new_folder(self.spark, "warehouse"), grain)
-        log.info("writing tables %s under %s", grain.value, warehouse.root)
+    def new_warehouse(self) -> Warehouse:
+        """An empty warehouse with the default grain."""
+        warehouse = Warehouse(self.spark, new_folder(self.spark, "warehouse"))
+        log.info("writing tables under %s", warehouse.root)
         return warehouse
 
     @contextmanager
@@ -57,19 +74,11 @@ class Inputs:
             yield Stage(self.spark, folder)
 
     @contextmanager
-    def restored_stage(self) -> Iterator[Stage]:
-        """An ``empty_stage`` filled with the files that are archived in ``stage_files``."""
+    def stage(self) -> Iterator[Stage]:
+        """The given stage folder, or else an ``empty_stage`` filled from ``stage_files``."""
+        if self._stage:
+            yield self._stage
+            return
         with self.empty_stage() as stage:
             stage.restore(self.table("stage_files"))
             yield stage
-
-    def _path(self, name: str) -> str:
-        warehouse = Warehouse(self.spark, self.folder)
-        kept = {
-            "raw_aqi": warehouse.raw_aqi,
-            "pollutant_readings": warehouse.clean_aqi,
-            "station_hours": warehouse.station_hours,
-        }
-        if name in kept and SharedPath(self.spark, kept[name].path).exists():
-            return kept[name].path
-        return f"{self.folder}/{name}.parquet"

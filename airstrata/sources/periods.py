@@ -1,6 +1,7 @@
 """Periods: the spans of time by which tables are partitioned and refreshed."""
 
 from collections.abc import Collection
+from dataclasses import dataclass
 from enum import Enum
 
 from pyspark.sql import Column, DataFrame
@@ -12,10 +13,6 @@ from airstrata.columns import TIME
 # of them is small enough to collect.
 Periods = Collection[int]
 
-# Rows in time order give about one file per task and one more per period. Late rows may
-# multiply that by this much before a shuffle is cheaper than the extra files.
-_TOLERATED_SCATTER = 4
-
 
 class Grain(Enum):
     """The span of time in one partition; the value is the partition column's name."""
@@ -35,13 +32,27 @@ class Grain(Enum):
     def periods_of(self, rows: DataFrame, time: str = TIME) -> set[int]:
         return {period for (period,) in rows.select(self.period(time)).distinct().collect()}
 
-    def is_clustered(self, rows: DataFrame, time: str = TIME) -> bool:
-        """Whether each task holds so few periods that it can write them without a shuffle.
+    def whole_days(self, periods: Periods) -> tuple[set[int], set[int]]:
+        """The periods of a day or more that hold ``periods``, and all own periods in those."""
+        if self is not Grain.HOUR:
+            return set(periods), set(periods)
+        days = {period // 100 for period in periods}
+        return days, {day * 100 + hour for day in days for hour in range(24)}
+
+
+DEFAULT_GRAIN = Grain.DAY
+
+
+@dataclass(frozen=True)
+class KeyBuckets:
+    """Stands in for a grain where a table is split by a hash of its keys instead of by time."""
+
+    keys: tuple[str, ...]
+    count: int
+    value: str = "by_bucket"
+
+    def period(self, time: str = TIME) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), F.lit(self.count))
 
-        This computes the time column once more, so ask only about rows read from files.
-        """
-        files = rows.select(
-            F.spark_partition_id().alias("task"), self.period(time).alias("period")
-        ).distinct()
-        fewest = F.coalesce(F.max("task"), F.lit(0)) + F.size(F.collect_set("period"))
-        return files.agg(F.count("*") <= _TOLERATED_SCATTER * fewest).first()[0]
+    def periods_of(self, rows: DataFrame) -> set[int]:
+        return {bucket for (bucket,) in rows.select(self.period()).distinct().collect()}

@@ -18,11 +18,21 @@ class ScreenedTable:
 
     def __init__(self, table: Table, quarantine_schema: StructType):
         self._whole = table
+        self.spark, self.path = table.spark, table.path
         self.accepted = replace(table, path=f"{table.path}/verdict=accepted")
         self.quarantined = replace(
             table, path=f"{table.path}/verdict=quarantined", schema=quarantine_schema
         )
 
+    def periods(self, among: Periods | None = None) -> set[int]:
+        return self.accepted.periods(among) | self.quarantined.periods(among)
+
+    def read(self, periods: Periods | None = None) -> DataFrame:
+        """The rows of both tables with their ``is_bad``, as ``replace`` takes them."""
+        accepted = self.accepted.read(periods).withColumn("is_bad", F.lit(False))
+        quarantined = self.quarantined.read(periods).withColumn("is_bad", F.lit(True))
+        return accepted.unionByName(quarantined, allowMissingColumns=True)
+
     def replace(
         self, rows: DataFrame, periods: Periods | None = None, *, strict: bool = False
     ) -> None:

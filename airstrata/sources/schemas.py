@@ -85,6 +85,7 @@ QUARANTINED_RECORDS = _schema(
 STATION_HOURS = _schema(_TIME, _STATION, _POINT, _AVERAGES)
 TRACED_HOURS = _schema(STATION_HOURS, raw_id=INTEGER)
 QUARANTINED_HOURS = _schema(_TIME, _STATION, _POINT, _all(AVERAGE_TEXTS, TEXT), raw_id=INTEGER)
+FILE_VERSIONS = _schema(_TIME, raw_id=INTEGER, version_at=MOMENT)
 RESTATED_HOURS = _schema(STATION_HOURS, restated_at=MOMENT)
 RESTATEMENT_LOG = _schema(RESTATED_HOURS, received_at=TimestampType())
 
@@ -102,6 +103,13 @@ CITY_HOUR = _schema(
     _AVERAGES,
     _SCORE,
 )
+CITY_DAY = _schema(
+    _schema(reading_day=DateType()),
+    _schema(_CITY, station_rows=INTEGER, hours=INTEGER),
+    _AVERAGES,
+    _SCORE,
+)
+AQI_HISTORY = _schema(_TIME, _STATION, valid_from=MOMENT, valid_to=MOMENT, aqi=INTEGER)
 UNPLACED_FACTS = _schema(_TIME, facts=INTEGER)
 
 # Live tables
@@ -133,6 +141,7 @@ AQI_ALERTS = _schema(
 )
 
 # Operations
+STALE_CITIES = _CITY
 REFRESH_HISTORY = _schema(
     run_at=MOMENT,
     table_name=TEXT,

@@ -8,10 +8,10 @@ set that, so a file restored from an archive carries its original upload time in
 name, and reading takes it out again.
 """
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
@@ -22,9 +22,10 @@ from airstrata.sources.scratch import checkpointed
 cloudpickle.register_pickle_by_value(stage_tasks)
 
 FILE_COLUMNS = ("file_name", "last_modified", "content")
+FILES_PER_TRIGGER = 50_000
 
 _BYTES_PER_TASK = 256 * 2**20
-_ENTRY_SCHEMA = "path STRING, is_folder BOOLEAN, size_bytes BIGINT, modified_micros BIGINT"
+_ENTRY_SCHEMA = "path STRING, is_folder BOOLEAN, size_bytes BIGINT, modified_millis BIGINT"
 _STREAM_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 _STAMP = r"(?<![^/])@(\d{4}-\d\d-\d\dT\d{6}\.\d{6})@"
 _STAMP_FORMAT = "yyyy-MM-dd'T'HHmmss.SSSSSS"
@@ -41,18 +42,26 @@ class Stage:
     def listing(self) -> DataFrame:
         """``path``, ``file_name``, ``last_modified`` and ``size_bytes`` of every file.
 
-        Tasks list the subfolders side by side. Spark's own file sources would hold the
-        whole listing in one process, and leave out empty files.
+        The folders of each level are dealt out to tasks, however deep the tree branches. Spark's
+        own file sources would hold the whole listing in one process, and leave out empty files
+        and names that start with a dot or an underscore.
         """
-        top = self.spark.range(0, 1, 1, 1).selectExpr("'' AS path", "true AS is_folder")
-        entries = self._spread(self._opened(top, descend=False))
-        files = self._opened(entries, descend=True)
-        identity = _identity_columns(F.col("path"), F.timestamp_micros("modified_micros"))
+        folders, levels = self.spark.range(0, 1, 1, 1).selectExpr("'' AS path"), []
+        while True:
+            found = Observation()
+            entries = folders.mapInArrow(partial(stage_tasks.list_folders, self.uri), _ENTRY_SCHEMA)
+            level = checkpointed(entries.observe(found, F.count_if("is_folder").alias("folders")))
+            levels.append(level.where("NOT is_folder"))
+            if not found.get["folders"]:
+                break
+            folders = self._spread(level.where("is_folder").select("path"))
+        files = reduce(DataFrame.union, levels)
+        identity = _identity_columns(F.col("path"), F.timestamp_millis("modified_millis"))
         return files.select("path", *identity, "size_bytes")
 
     def read(self, listing: DataFrame | None = None) -> DataFrame:
         """The files of a listing, by default all, spread evenly however the folders are filled."""
-        wanted = checkpointed(self.listing() if listing is None else listing)
+        wanted = self.listing() if listing is None else listing
         count, size = wanted.selectExpr("count(*)", "coalesce(sum(size_bytes), 0)").first()
         cores = self.spark.sparkContext.defaultParallelism
         tasks = max(min(count, cores), size // _BYTES_PER_TASK + 1)
@@ -62,17 +71,16 @@ class Stage:
         )
         return files.select(*FILE_COLUMNS)
 
-    def stream(self, max_files: int | None = None) -> DataFrame:
-        """Files as they arrive, however old they are.
+    def stream(self, max_files: int = FILES_PER_TRIGGER) -> DataFrame:
+        """Files as they arrive, however old they are, and at most ``max_files`` in a batch.
 
-        Spark's source skips empty files and remembers every name that it has seen. For a
-        stage that keeps tens of millions of files, load it through ``listing`` instead.
+        Spark's source skips empty and hidden files, and remembers every name that it has seen.
+        For a stage that keeps tens of millions of files, load it through ``listing`` instead.
         """
         self._folder.make_folder()
         reader = self.spark.readStream.format("binaryFile").schema(_STREAM_SCHEMA)
         reader = reader.options(recursiveFileLookup=True, maxFileAge="36500d")
-        if max_files:
-            reader = reader.option("maxFilesPerTrigger", max_files)
+        reader = reader.option("maxFilesPerTrigger", max_files)
         below_root = F.substr("path", F.lit(len(self.uri.rstrip("/")) + 2))
         identity = _identity_columns(below_root, F.col("modificationTime"))
         return reader.load(self.uri).select(*identity, "content")
@@ -84,10 +92,6 @@ class Stage:
         )
         return written.agg(F.sum("files")).first()[0] or 0
 
-    def _opened(self, entries: DataFrame, descend: bool) -> DataFrame:
-        task = partial(stage_tasks.list_folders, self.uri, descend=descend)
-        return entries.mapInArrow(task, _ENTRY_SCHEMA)
-
     def _spread(self, rows: DataFrame, key: str = "path") -> DataFrame:
         """A row costs a call to the store, so its few bytes must not decide the task count."""
         return rows.repartition(self.spark.sparkContext.defaultParallelism, key)

@@ -11,7 +11,7 @@ import zlib
 from collections.abc import Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
-from itertools import chain
+from itertools import chain, islice
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -20,18 +20,20 @@ from pyarrow import fs
 Batches = Iterable[pa.RecordBatch]
 
 FOLD = "@/@"
+UNFINISHED = ".airstrata-unfinished-"
 
 _ENTRY = pa.schema(
     {
         "path": pa.string(),
         "is_folder": pa.bool_(),
         "size_bytes": pa.int64(),
-        "modified_micros": pa.int64(),
+        "modified_millis": pa.int64(),
     }
 )
 _PLAIN_FOLDERS = re.compile(r"(?:[A-Za-z0-9][A-Za-z0-9_ -]{0,199}/)*")
 _LONGEST_NAME = 200
 _BATCH_BYTES = 32 * 2**20
+_ENTRIES_PER_BATCH = 10_000
 # Files are small, so a task that read them one by one would mostly wait for a remote store.
 _READS_IN_FLIGHT = 8
 
@@ -44,27 +46,24 @@ def open_store(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{rest}")
 
 
-def list_folders(uri: str, batches: Batches, *, descend: bool) -> Iterator[pa.RecordBatch]:
-    """Replace each folder entry by what it holds. Hidden names are skipped, as Spark does."""
+def list_folders(uri: str, batches: Batches) -> Iterator[pa.RecordBatch]:
+    """The entries directly in each ``path``, but for files that ``write_files`` hasn't finished."""
     store, root = open_store(uri)
-    for batch in batches:
-        entries = batch.to_pylist()
-        yield pa.RecordBatch.from_pylist([e for e in entries if not e["is_folder"]], _ENTRY)
-        folders = [entry["path"] for entry in entries if entry["is_folder"]]
-        while folders:
-            folder, found = folders.pop(), []
-            selector = fs.FileSelector(posixpath.join(root, folder), allow_not_found=True)
-            for info in store.get_file_info(selector):
-                if info.base_name.startswith((".", "_")):
-                    continue
-                path = posixpath.join(folder, info.base_name)
-                if info.is_file:
-                    found.append((path, False, info.size, info.mtime_ns // 1000))
-                elif descend:
-                    folders.append(path)
-                else:
-                    found.append((path, True, None, None))
-            yield pa.RecordBatch.from_pylist([dict(zip(_ENTRY.names, e)) for e in found], _ENTRY)
+    for folder in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
+        selector = fs.FileSelector(posixpath.join(root, folder), allow_not_found=True)
+        entries = (
+            {
+                "path": posixpath.join(folder, info.base_name),
+                "is_folder": not info.is_file,
+                "size_bytes": info.size,
+                # Spark's file stream knows times to the millisecond, and both must agree.
+                "modified_millis": (info.mtime_ns or 0) // 10**6,
+            }
+            for info in store.get_file_info(selector)
+            if not info.base_name.startswith(UNFINISHED)
+        )
+        while some := list(islice(entries, _ENTRIES_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(some, _ENTRY)
 
 
 def read_files(uri: str, batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -114,15 +113,15 @@ def write_files(uri: str, batches: Batches) -> Iterator[pa.RecordBatch]:
             if folder not in known_folders:
                 store.create_dir(folder)
                 known_folders.add(folder)
-            unfinished = f"{folder}/.{uuid.uuid4().hex}"
+            unfinished = f"{folder}/{UNFINISHED}{uuid.uuid4().hex}"
             with store.open_output_stream(unfinished, compression=None) as stream:
                 stream.write(file["content"])
             store.move(unfinished, path)
         yield pa.record_batch({"files": pa.array([batch.num_rows], pa.int64())})
 
 
-def gunzip(contents: pa.Array) -> pa.Array:
-    """The decompressed bytes; null for null and for a broken archive."""
+def gunzip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The decompressed bytes, in batches of bounded size; null for null and a broken archive."""
 
     def decompressed(content: bytes | None) -> bytes | None:
         try:
@@ -130,4 +129,11 @@ def gunzip(contents: pa.Array) -> pa.Array:
         except (gzip.BadGzipFile, EOFError, zlib.error):
             return None
 
-    return pa.array([decompressed(content) for content in contents.to_pylist()], pa.binary())
+    for contents in batches:
+        ready, held = [], 0
+        for number, content in enumerate(contents, start=1):
+            ready.append(decompressed(content.as_py()))
+            held += len(ready[-1] or b"")
+            if held >= _BATCH_BYTES or number == len(contents):
+                yield pa.array(ready, pa.binary())
+                ready, held = [], 0

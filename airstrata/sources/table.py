@@ -10,8 +10,9 @@ from pyspark.sql.types import StructType
 
 from airstrata.columns import TIME
 from airstrata.errors import reporting_bad_data
+from airstrata.operators.joins import join_nulls_equal
 from airstrata.sources.paths import SharedPath
-from airstrata.sources.periods import Grain, Periods
+from airstrata.sources.periods import Grain, KeyBuckets, Periods
 
 # A refresh often touches a single period; this many tasks can still share its writing.
 _WRITERS_PER_PERIOD = 8
@@ -29,7 +30,7 @@ class Table:
     spark: SparkSession
     path: str
     schema: StructType
-    grain: Grain = Grain.ALL
+    grain: Grain | KeyBuckets = Grain.ALL
     time: str = TIME
     order_by: Sequence[str] = ()
 
@@ -92,6 +93,12 @@ class Table:
         return f"{self.path}/{self.grain.value}={period}"
 
 
+def upserted(stored: DataFrame, fresh: DataFrame, keys: DataFrame) -> DataFrame:
+    """``stored`` with ``fresh`` in place of all its rows that match a row of ``keys``."""
+    kept = join_nulls_equal(stored, keys, keys.columns, "left_anti")
+    return kept.unionByName(fresh, allowMissingColumns=True)
+
+
 def write_partitions(rows: DataFrame, path: str, mode: str, partition_by: Sequence[str]) -> None:
     """Append to or overwrite the partitions that ``rows`` lie in, and no others."""
     options = {

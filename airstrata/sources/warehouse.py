@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from airstrata.columns import POINT, STATION, TIME
+from airstrata.functions.documents import accept_repeated_keys
 from airstrata.sources import schemas
-from airstrata.sources.periods import Grain
+from airstrata.sources.paths import SharedPath
+from airstrata.sources.periods import DEFAULT_GRAIN, Grain, Periods
 from airstrata.sources.quarantine import ScreenedTable
 from airstrata.sources.table import Table
 
@@ -19,12 +21,14 @@ class Warehouse:
     the finest grain at which a period still fills a few files.
     """
 
-    def __init__(self, spark: SparkSession, root: str, grain: Grain = Grain.DAY):
+    def __init__(self, spark: SparkSession, root: str, grain: Grain = DEFAULT_GRAIN):
+        accept_repeated_keys(spark)
         self.spark = spark
         self.root = root.rstrip("/")
         self.grain = grain
 
         self.raw_aqi = self.table("bronze/raw_aqi", schemas.RAW_AQI)
+        self.raw_archive = self.table("bronze/raw_archive", schemas.RAW_AQI)
         self.file_history = self.table(
             "bronze/file_history", schemas.FILE_HISTORY, time="last_modified"
         )
@@ -40,6 +44,8 @@ class Warehouse:
         )
         self.station_hours = self.screened_hours.accepted
         self.quarantined_hours = self.screened_hours.quarantined
+        self.record_versions = self.table("silver/record_versions", schemas.FILE_VERSIONS)
+        self.hour_versions = self.table("silver/hour_versions", schemas.FILE_VERSIONS)
         self.restatements = self.table("silver/restatements", schemas.RESTATEMENT_LOG)
 
         self.aqi_wide = self.table("gold/aqi_wide", schemas.AQI_WIDE)
@@ -58,11 +64,32 @@ class Warehouse:
         )
         self.city_hour = self.table("gold/city_hour", schemas.CITY_HOUR, time="measurement_time")
         self.unplaced_facts = self.table("gold/unplaced_facts", schemas.UNPLACED_FACTS)
+        days = Grain.DAY if grain is Grain.HOUR else grain
+        self.city_day = Table(
+            spark, f"{self.root}/gold/city_day", schemas.CITY_DAY, days, "reading_day"
+        )
+        self.aqi_history = self.table("gold/aqi_history", schemas.AQI_HISTORY)
 
+        self.stale_cities = self.table("operations/stale_cities", schemas.STALE_CITIES, time=None)
         self.refresh_history = self.table(
             "operations/refresh_history", schemas.REFRESH_HISTORY, time="run_at"
         )
 
+    @classmethod
+    def find(cls, spark: SparkSession, root: str) -> "Warehouse | None":
+        """The warehouse under ``root`` with the grain it was written in, if there is one."""
+        default = cls(spark, root)
+        for table in (default.raw_aqi, default.file_history, default.station_hours):
+            for name in SharedPath(spark, table.path).children():
+                if name.startswith("by_"):
+                    return cls(spark, root, Grain(name.partition("=")[0]))
+        return None
+
+    def loaded_documents(self, periods: Periods | None = None) -> DataFrame:
+        """The raw rows of these periods, or all, including the archived ones."""
+        raw = self.raw_aqi.read(periods)
+        return raw.union(self.raw_archive.read(periods)) if self.raw_archive.periods() else raw
+
     def tables(self) -> dict[str, Table]:
         """The tables above, by name."""
         return {name: value for name, value in vars(self).items() if isinstance(value, Table)}

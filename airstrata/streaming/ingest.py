@@ -39,10 +39,12 @@ def start_stage_ingest(
     )
 
 
-def reject_empty_files(warehouse: Warehouse, stage: Stage) -> None:
-    """List the stage's empty files as rejected. Spark's file stream never delivers them."""
-    empty = load.unexamined(warehouse, stage.listing().where("size_bytes = 0"))
-    load.load_files(warehouse, empty.withColumn("content", F.lit(b"")))
+def sweep_stage(warehouse: Warehouse, stage: Stage) -> load.LoadResult:
+    """Examine the uploads that Spark's file stream never delivers.
+
+    Those are empty files, hidden names, and files that were uploaded again under a known name.
+    """
+    return load.load_stage(warehouse, stage)
 
 
 def start_silver_merge(
@@ -50,7 +52,7 @@ def start_silver_merge(
 ) -> StreamingQuery:
     """Keep both silver tables current as raw rows arrive.
 
-    The rows join the warehouse's raw table, and their periods are recomputed from it. A
+    The rows join the warehouse's raw table, and silver takes in those that win. A
     newer file thus replaces its whole reading time, and an older one changes nothing.
     """
 

@@ -1,13 +1,14 @@
 """Live tables for the dashboard.
 
 Tables keyed by time would need stream state for all of history, since no row is too
-late. They keep that state as a table instead: each batch is condensed and appended to
-it, and the periods that the batch touched are recomputed. Every summary here is a
-maximum, a minimum or a distinct count, so a batch that is appended twice does no harm.
+late. They keep that state as a table instead. Each batch is condensed, and what the state
+lacks of it is appended, so a repeated batch adds nothing. Only the keys of the batch are
+then summarised again and upserted.
 """
 
 from collections.abc import Callable
 from datetime import timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,18 +18,25 @@ from airstrata.columns import CITY, PLACE, RECENCY, STATION, TIME
 from airstrata.functions import clock, documents
 from airstrata.layers import gold, silver, views
 from airstrata.operators.grouping import sorted_aggregate
+from airstrata.operators.joins import broadcast_if_small, join_nulls_equal
+from airstrata.plans.backlog import Backlog
 from airstrata.sources import schemas
-from airstrata.sources.periods import Periods
+from airstrata.sources.periods import KeyBuckets, Periods
 from airstrata.sources.quarantine import ScreenedTable
-from airstrata.sources.table import Table
+from airstrata.sources.rewrite import finish_rewrite, rewrite
+from airstrata.sources.scratch import snapshot
+from airstrata.sources.table import Table, upserted
 from airstrata.sources.warehouse import Warehouse
 from airstrata.streaming.runner import start_batches
 
 SEVERE_AQI = 300
+SENSOR_BUCKETS = 16
 
 # What the jobs on pollutant records read of each.
 RECORD_COLUMNS = (TIME, *PLACE, "pollutant_id", "pollutant_avg")
 
+_SENSOR = (*STATION, "pollutant_id")
+
 
 def current_documents_table(warehouse: Warehouse) -> Table:
     return warehouse.table("live/current_documents", schemas.CURRENT_DOCUMENTS)
@@ -41,12 +49,11 @@ def start_current_documents(
 
     def condense(batch: DataFrame) -> DataFrame:
         found = documents.record_count("json_data").alias("records_found")
-        return batch.select(TIME, *RECENCY, found)
+        return batch.select(TIME, *RECENCY, found).distinct()
 
-    def rebuild(seen: DataFrame, periods: Periods) -> None:
-        current = (
-            seen.distinct()
-            .groupBy(TIME)
+    def summarise(seen: DataFrame) -> DataFrame:
+        return (
+            seen.groupBy(TIME)
             .agg(
                 F.max(F.struct(*RECENCY, "records_found")).alias("newest"),
                 F.count("*").alias("documents_seen"),
@@ -54,9 +61,9 @@ def start_current_documents(
             .select(TIME, "newest.*", "documents_seen")
             .withColumnRenamed("id", "raw_id")
         )
-        current_documents_table(warehouse).replace(current, periods)
 
-    return _start_recomputing(warehouse, "current_documents", raw, condense, rebuild, interval)
+    summary = _Summary(current_documents_table(warehouse), [TIME], condense, summarise)
+    return _start_upserting(warehouse, "current_documents", raw, summary, interval)
 
 
 def wide_table(warehouse: Warehouse) -> ScreenedTable:
@@ -72,13 +79,13 @@ def start_station_hour_aqi(
     A row is quarantined while junk is its greatest text, and returns if that changes.
     """
 
-    def rebuild(partial_hours: DataFrame, periods: Periods) -> None:
-        hours = silver.to_station_hours(silver.merge_transposed(partial_hours))
-        wide_table(warehouse).replace(gold.wide_table(hours), periods)
+    def summarise(partial_hours: DataFrame) -> DataFrame:
+        return gold.wide_table(silver.to_station_hours(silver.merge_transposed(partial_hours)))
 
-    return _start_recomputing(
-        warehouse, "station_hour_aqi", records, silver.transpose, rebuild, interval
-    )
+    # The state's name is respelled on the way, so it can't tie a row to its records.
+    keys = [TIME, *(name for name in PLACE if name != "state")]
+    summary = _Summary(wide_table(warehouse), keys, silver.transpose, summarise)
+    return _start_upserting(warehouse, "station_hour_aqi", records, summary, interval)
 
 
 def city_pollutants_table(warehouse: Warehouse) -> Table:
@@ -93,23 +100,20 @@ def start_city_pollutants(
     """Keep count, mean and peak per city, hour and pollutant; a repeated record counts once."""
 
     def condense(batch: DataFrame) -> DataFrame:
-        return views.usable(batch).select(*RECORD_COLUMNS)
-
-    def rebuild(seen: DataFrame, periods: Periods) -> None:
-        statistics = (
-            seen.distinct()
-            .withColumn("value", F.col("pollutant_avg").cast("double"))
-            .groupBy(*CITY, clock.hour_number().alias("hour"), "pollutant_id")
-            .agg(
-                F.count("*").alias("readings"),
-                F.avg("value").alias("mean_value"),
-                F.max("value").alias("max_value"),
-            )
-            .withColumn("hour_start", clock.hour_start("hour"))
+        hour_start = clock.hour_start(clock.hour_number()).alias("hour_start")
+        return views.usable(batch).select(*RECORD_COLUMNS, hour_start).distinct()
+
+    def summarise(seen: DataFrame) -> DataFrame:
+        value = F.col("pollutant_avg").cast("double")
+        return seen.groupBy(*CITY, "hour_start", "pollutant_id").agg(
+            F.count("*").alias("readings"),
+            F.avg(value).alias("mean_value"),
+            F.max(value).alias("max_value"),
         )
-        city_pollutants_table(warehouse).replace(statistics, periods)
 
-    return _start_recomputing(warehouse, "city_pollutants", records, condense, rebuild, interval)
+    keys = [*CITY, "hour_start", "pollutant_id"]
+    summary = _Summary(city_pollutants_table(warehouse), keys, condense, summarise)
+    return _start_upserting(warehouse, "city_pollutants", records, summary, interval)
 
 
 def alerts_table(warehouse: Warehouse) -> Table:
@@ -127,11 +131,11 @@ def start_alerts(
 
     def condense(batch: DataFrame) -> DataFrame:
         severe = views.scored(batch).where(F.col("aqi") > SEVERE_AQI)
-        peaks = severe.groupBy(*STATION, TIME).agg(F.max("aqi").alias("aqi"))
-        return peaks.withColumn("seen_at", F.current_timestamp())
+        by_station = severe.groupBy(*STATION, TIME, clock.day().alias("reading_day"))
+        return by_station.agg(F.max("aqi").alias("aqi"))
 
-    def rebuild(severe: DataFrame, periods: Periods) -> None:
-        alerts = severe.groupBy(*CITY, clock.day().alias("reading_day")).agg(
+    def summarise(severe: DataFrame) -> DataFrame:
+        return severe.groupBy(*CITY, "reading_day").agg(
             F.min(TIME).alias("first_time"),
             F.max(TIME).alias("last_time"),
             F.max("aqi").alias("peak_aqi"),
@@ -139,15 +143,14 @@ def start_alerts(
             F.count_distinct(F.struct("station")).alias("stations"),
             F.min("seen_at").alias("raised_at"),
         )
-        alerts_table(warehouse).replace(alerts, periods)
 
-    return _start_recomputing(
-        warehouse.by_whole_days(), "aqi_alerts", hours, condense, rebuild, interval
-    )
+    summary = _Summary(alerts_table(warehouse), [*CITY, "reading_day"], condense, summarise)
+    return _start_upserting(warehouse.by_whole_days(), "aqi_alerts", hours, summary, interval)
 
 
 def latest_readings_table(warehouse: Warehouse) -> Table:
-    return warehouse.table("live/latest_readings", schemas.LATEST_READINGS, time=None)
+    path, buckets = f"{warehouse.root}/live/latest_readings", KeyBuckets(_SENSOR, SENSOR_BUCKETS)
+    return Table(warehouse.spark, path, schemas.LATEST_READINGS, buckets)
 
 
 def start_latest_readings(
@@ -155,35 +158,65 @@ def start_latest_readings(
 ) -> StreamingQuery:
     """Keep the newest numeric value of every station and pollutant.
 
-    There is one key per sensor however long the history, so each batch is upserted into
-    Spark's state store. Nearly all sensors report in every batch, so the table is then
-    written whole from the store, which also repairs a write that was cut off.
+    There is one key per sensor however long the history, so Spark's state store holds them.
+    The sensors of each batch are upserted into the table, and only their buckets are rewritten.
     """
-    sensor = (*STATION, "pollutant_id")
+    table = latest_readings_table(warehouse)
+
+    def upsert(batch: DataFrame) -> None:
+        finish_rewrite(table)
+        with snapshot(batch) as updated:
+            if buckets := table.grain.periods_of(updated):
+                merged = upserted(table.read(buckets), updated, updated.select(*_SENSOR))
+                rewrite(table, merged, buckets)
+
     reading = F.struct(TIME, F.col("pollutant_avg").cast("double").alias("value"))
-    latest = sorted_aggregate(views.usable(records), sensor, F.max(reading).alias("reading"))
-    return start_batches(
-        warehouse,
-        "latest_readings",
-        latest.select(*sensor, "reading.*"),
-        latest_readings_table(warehouse).replace,
-        interval,
-        output_mode="complete",
-    )
+    latest = sorted_aggregate(views.usable(records), _SENSOR, F.max(reading).alias("reading"))
+    updates = latest.select(*_SENSOR, "reading.*")
+    return start_batches(warehouse, "latest_readings", updates, upsert, interval, "update")
 
 
-def _start_recomputing(
+class _Summary(NamedTuple):
+    """A live table. ``condense`` gives a batch's distinct state rows, which have the ``keys``."""
+
+    table: Table | ScreenedTable
+    keys: list[str]
+    condense: Callable[[DataFrame], DataFrame]
+    summarise: Callable[[DataFrame], DataFrame]
+
+
+def _start_upserting(
     warehouse: Warehouse,
     name: str,
     stream: DataFrame,
-    condense: Callable[[DataFrame], DataFrame],
-    rebuild: Callable[[DataFrame, Periods], None],
+    summary: _Summary,
     interval: timedelta | None,
 ) -> StreamingQuery:
     def handle(batch: DataFrame) -> None:
-        condensed = condense(batch)
-        state = warehouse.table(f"operations/state/{name}", condensed.schema)
-        if periods := state.append(condensed):
-            rebuild(state.read(periods), periods)
+        with snapshot(summary.condense(batch)) as condensed:
+            if periods := warehouse.grain.periods_of(condensed):
+                _upsert(warehouse, name, summary, condensed, periods)
 
     return start_batches(warehouse, name, stream, handle, interval)
+
+
+def _upsert(
+    warehouse: Warehouse, name: str, summary: _Summary, condensed: DataFrame, periods: Periods
+) -> None:
+    arrived = condensed.withColumn("seen_at", F.current_timestamp())
+    state, table = warehouse.table(f"operations/state/{name}", arrived.schema), summary.table
+    keys = broadcast_if_small(condensed.select(*summary.keys).distinct())
+
+    def own_state() -> DataFrame:
+        return join_nulls_equal(state.read(periods), keys, summary.keys, "left_semi")
+
+    if state.periods(periods):
+        arrived = join_nulls_equal(arrived, own_state(), condensed.columns, "left_anti")
+    state.append(arrived)
+
+    backlog = Backlog(warehouse, f"backlog_of_{name}")
+    if backlog.distrust(name) or not table.periods(periods):
+        table.replace(summary.summarise(state.read(periods)), periods)
+    else:
+        table.replace(upserted(table.read(periods), summary.summarise(own_state()), keys), periods)
+    backlog.clear(name)

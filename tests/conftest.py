@@ -80,6 +80,24 @@ def fail_writes(monkeypatch):
     return failing
 
 
+@pytest.fixture
+def spy(monkeypatch):
+    """A function that lists, for each later call of a step, the values in its result."""
+
+    def watch(module, name: str, expression: str) -> list[set]:
+        step, calls = getattr(module, name), []
+
+        def watched(*arguments) -> DataFrame:
+            result = step(*arguments)
+            calls.append({value for (value,) in result.selectExpr(expression).collect()})
+            return result
+
+        monkeypatch.setattr(module, name, watched)
+        return calls
+
+    return watch
+
+
 @pytest.fixture
 def inbox(spark, tmp_path):
     """A function that delivers rows to one folder, and returns the stream of that folder."""

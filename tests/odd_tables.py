@@ -147,6 +147,8 @@ def raw_aqi(draw: random.Random, files: list[dict]) -> list[dict]:
                 ),
             }
         )
+    for row in rows[::5]:
+        row["json_data"] = _with_repeated_key(row["json_data"])
     return rows
 
 
@@ -169,6 +171,7 @@ def stage_files(draw: random.Random) -> list[dict]:
         good().replace('"', "'"),
         *(good() + tail for tail in (" retry", "\n" + good(), "," + good(), "]", "] [", ',"x"]')),
         *("", "", " ", "null", "5", "{}", "<html></html>"),
+        _with_repeated_key(good()),
         *(f"[{good()}]", good()[:-9], '{"a": NaN}'),
     ]
     files = []
@@ -195,6 +198,10 @@ def stage_files(draw: random.Random) -> list[dict]:
     ]
 
 
+def _with_repeated_key(text: str) -> str:
+    return text.replace("{", '{"title": "first", "title": "second", ', 1)
+
+
 def _document_time(draw: random.Random) -> datetime:
     stalled = draw.random() < 0.3
     if stalled:

@@ -1,17 +1,22 @@
 """What must hold for every query."""
 
+import re
+from collections.abc import Callable
 from itertools import groupby
 from operator import itemgetter
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 from airstrata.queries.catalog import QUERIES
 from airstrata.sources.inputs import SCHEMAS
 from tests.support import plan
 
 DOCUMENTATION = Path(__file__).parents[1] / "docs" / "queries.md"
+FORBIDDEN = "Cartesian|NestedLoopJoin|BatchEvalPython"
 
 
 @pytest.fixture(scope="module")
@@ -28,9 +33,33 @@ def query_name(request) -> str:
     return request.param
 
 
+def run_and_inspect(job: Callable[[], DataFrame]) -> tuple[DataFrame, set[str]]:
+    """A job's result, and the forbidden steps in it or in anything that the job saves."""
+    found = set()
+
+    def inspect(frame: DataFrame) -> DataFrame:
+        found.update(re.findall(FORBIDDEN, frame._jdf.queryExecution().sparkPlan().toString()))
+        return frame
+
+    def write(writer: DataFrameWriter, *arguments, original=DataFrameWriter.parquet, **options):
+        inspect(writer._df)
+        return original(writer, *arguments, **options)
+
+    checkpoint = ClassicDataFrame.checkpoint
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", write)
+        patch.setattr(ClassicDataFrame, "checkpoint", lambda frame: checkpoint(inspect(frame)))
+        return inspect(job()), found
+
+
 @pytest.fixture(scope="module")
-def result(spark, empty_dir, query_name):
-    return QUERIES[query_name](spark, empty_dir)
+def inspected(spark, empty_dir, query_name) -> tuple[DataFrame, set[str]]:
+    return run_and_inspect(lambda: QUERIES[query_name](spark, empty_dir))
+
+
+@pytest.fixture
+def result(inspected) -> DataFrame:
+    return inspected[0]
 
 
 def test_the_columns_are_the_documented_ones(query_name, result):
@@ -43,14 +72,21 @@ def test_the_columns_are_the_documented_ones(query_name, result):
     assert actual.split() == documented.split()
 
 
-def test_there_are_no_cross_joins_or_row_udfs(result):
-    physical = plan(result)
-    assert not any(node in physical for node in ("Cartesian", "NestedLoopJoin", "BatchEvalPython"))
+def test_there_are_no_cross_joins_or_row_udfs(inspected):
+    assert inspected[1] == set()
+
+
+@pytest.mark.parametrize("name", ["medallion_incremental_refresh", "stream_city_hour_pollutants"])
+def test_nor_are_there_any_in_the_steps_that_only_rows_set_off(spark, odd_dir, name):
+    assert run_and_inspect(lambda: QUERIES[name](spark, odd_dir))[1] == set()
+
+
+def test_a_cross_join_is_noticed_behind_a_written_table(spark, warehouse):
+    pairs = spark.range(2).crossJoin(spark.range(2).toDF("other"))
+    assert run_and_inspect(lambda: warehouse.publish("pairs", pairs))[1] == {"NestedLoopJoin"}
 
 
-def test_empty_tables_give_an_empty_result(query_name, result):
-    if query_name == "target_lag_standing_refresh":
-        result = result.where("action != 'up_to_date'")
+def test_empty_tables_give_an_empty_result(result):
     assert result.collect() == []
 
 

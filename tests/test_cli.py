@@ -1,9 +1,15 @@
+from datetime import timedelta
+
 import pytest
 
 from airstrata.cli import main
 from airstrata.queries.catalog import QUERIES
+from airstrata.sources.periods import Grain
+from airstrata.sources.warehouse import Warehouse
 from tests.support import NOON, scored_document, table, upload, values
 
+DAY = timedelta(days=1)
+
 
 @pytest.fixture
 def folders(warehouse, stage_dir) -> list[str]:
@@ -57,6 +63,54 @@ def test_a_restatement_outlasts_a_full_refresh(spark, warehouse, folders, tmp_pa
     assert values(warehouse.aqi_wide.read(), "aqi", "restated_at") == [(55, NOON)]
 
 
-def test_the_stream_takes_each_file_once(warehouse, folders):
-    assert main(["ingest", *folders]) == main(["ingest", *folders]) == 0
-    assert values(warehouse.raw_aqi.read(), "_stg_file_name") == [("good.json",)]
+def test_gold_and_reports_see_the_latest_version(spark, stage_dir, folders, tmp_path):
+    warehouse = Warehouse(spark, folders[1], Grain.HOUR)
+
+    def figures_after(*command: str) -> set[tuple]:
+        assert main(command) == 0
+        report = QUERIES["station_current_aqi"](spark, warehouse.root)
+        readers = (report, warehouse.aqi_wide.read(), warehouse.city_day.read())
+        return {row for rows in readers for row in values(rows, "aqi") or [()]}
+
+    corrections, output = str(tmp_path / "corrections"), str(tmp_path / "out")
+    restated = table(spark, "restated_hours", [{"restated_at": NOON + DAY, "co_avg": 300}])
+    restated.write.parquet(corrections)
+    assert figures_after("refresh", "--grain", "hour", *folders) == {(80,)}
+    assert figures_after("restate", *folders[:2], corrections) == {(300,)}
+
+    impact = QUERIES["restatement_impact"](spark, warehouse.root)
+    assert values(impact, "mean_aqi_before", "mean_aqi_after") == [(80, 300)]
+    assert main(["history", *folders[:2], "--as-of", str(NOON), "--output", output]) == 0
+    assert values(spark.read.parquet(output), "aqi", "valid_to") == [(80, NOON + DAY)]
+
+    upload(stage_dir, "newer.json", scored_document(NOON, 55), NOON + 2 * DAY)
+    assert figures_after("refresh", *folders) == {(55,)}
+    assert figures_after("archive", *folders[:2], "--retention", "0") == {(55,)}
+    assert values(warehouse.raw_aqi.read(), "_stg_file_name") == [("newer.json",)]
+
+
+def test_stage_checks_run_on_a_real_folder(folders, stage_dir, capsys):
+    assert main(["load", *folders]) == 0
+    upload(stage_dir, "_resent.json", scored_document(NOON, 55), NOON + DAY)
+    for name, expected in {
+        "stage_listing": "_resent.json",
+        "stage_envelope_preview": "good.json",
+        "stage_file_validation": "unreadable",
+        "stage_load_status": "waiting",
+        "stage_load_dry_run": "replaces",
+        "feed_health_by_day": "2024-01-03",
+    }.items():
+        assert main(["query", name, "--data", *folders[1:]]) == 0
+        assert expected in capsys.readouterr().out
+    with pytest.raises(SystemExit, match="takes no --stage"):
+        main(["query", "city_aqi_trend", "--data", *folders[1:]])
+
+
+def test_the_stream_takes_each_file_once_also_if_hidden_or_corrected(warehouse, stage_dir, folders):
+    assert main(["ingest", *folders]) == 0
+    names = ["_b.json", "_backfill/c.json", "bad.json"]
+    for name in names:
+        upload(stage_dir, name, scored_document(NOON, 70), NOON + DAY)
+    assert main(["ingest", *folders]) == 0
+    loaded = values(warehouse.raw_aqi.read(), "_stg_file_name")
+    assert loaded == [(name,) for name in (*names, "good.json")]

@@ -9,7 +9,7 @@ from airstrata.columns import AVERAGES, POINT, STATION, TIME
 from airstrata.layers import gold as layer
 from airstrata.layers import restatements
 from airstrata.plans import writes
-from airstrata.plans.imports import import_station_hours
+from airstrata.plans.imports import import_readings, import_station_hours
 from airstrata.plans.refresh import refresh
 from airstrata.plans.restate import apply_restatements
 from airstrata.queries import gold
@@ -108,6 +108,7 @@ def test_batches_in_any_order_and_repeated_equal_a_rebuild(spark, warehouse, odd
     writes.write_wide(rebuilt, current)
     writes.write_star(rebuilt, current)
     writes.write_city_hours(rebuilt)
+    rebuilt.city_day.replace(layer.city_days(current))
     rebuilt.place_activity.replace(layer.place_activity(current, rebuilt.grain))
     assert contents(warehouse) == contents(rebuilt)
 
@@ -129,6 +130,7 @@ def test_a_killed_restatement_stream_resumes(spark, warehouse, inbox, fail_write
     assert values(warehouse.air_quality_fact.read(), "aqi") == [(10,), (70,), (70,)]
     assert values(warehouse.city_hour.read(), "fact_rows", "aqi") == [(1, 10), (2, 70)]
     assert values(warehouse.location_dim.read(), "city") == [("Avon",)]
+    assert values(warehouse.city_day.read(), "city", "aqi") == [("Avon", 10), ("Avon", 70)]
     assert untouched <= stored_files(warehouse.air_quality_fact.path)
 
 
@@ -137,3 +139,22 @@ def test_city_hours_without_facts_are_deleted(spark, warehouse):
     version = table(spark, "restated_hours", [{"restated_at": NOON, "latitude": None}])
     apply_restatements(warehouse, version)
     assert values(warehouse.city_hour.read()) == []
+
+
+def test_imported_versions_win_by_date_even_without_a_sound_row(spark, warehouse, fail_writes):
+    def version(days: int, average: str):
+        row = {"_stg_file_load_ts": NOON + days * DAY, "pollutant_avg": average}
+        return table(spark, "pollutant_readings", [row])
+
+    def levels_after(readings) -> list[tuple]:
+        import_readings(warehouse, readings)
+        refresh(warehouse, ["aqi_wide"])
+        return values(warehouse.aqi_wide.read(), "pm10_avg")
+
+    restated = table(spark, "restated_hours", [{"restated_at": NOON, "pm10_avg": 300}])
+    apply_restatements(warehouse, restated, [])
+    with fail_writes(warehouse.hour_versions):
+        import_readings(warehouse, version(0, "80"))
+    assert levels_after(version(0, "80")) == [(300,)]
+    assert levels_after(version(2, "55")) == levels_after(version(1, "70")) == [(55,)]
+    assert levels_after(version(3, "ERR")) == []

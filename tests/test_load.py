@@ -7,12 +7,23 @@ import pytest
 from airstrata.columns import TIME
 from airstrata.errors import BadDataError
 from airstrata.plans import load
+from airstrata.plans.archive import archive_superseded
 from airstrata.plans.imports import import_raw
 from airstrata.plans.load import LoadResult, OnError
 from airstrata.queries import bronze
 from airstrata.streaming import ingest
 from tests import brute_force
-from tests.support import NOON, assert_same_rows, document, read_rows, record, table, upload, values
+from tests.support import (
+    NOON,
+    assert_same_rows,
+    document,
+    read_rows,
+    record,
+    stored_files,
+    table,
+    upload,
+    values,
+)
 
 GOOD = document(record())
 LATER = NOON + timedelta(hours=1)
@@ -162,7 +173,7 @@ def test_the_stream_resumes_and_takes_files_of_any_age(warehouse, stage, stage_d
     upload(stage_dir, "cut.json", GOOD[:-1])
     upload(stage_dir, "empty.json", "")
     drain()
-    ingest.reject_empty_files(warehouse, stage)
+    ingest.sweep_stage(warehouse, stage)
 
     assert loaded_names(warehouse) == ["ancient.json", "feed/a b.json", "feed/c.json.gz"]
     assert_unique_ids(warehouse.raw_aqi.read())
@@ -183,3 +194,22 @@ def test_rows_from_elsewhere_count_as_loaded_under_any_time_and_keep_their_ids(
     upload(stage_dir, "new.json", GOOD)
     assert load.load_stage(warehouse, stage) == LoadResult(examined=2, appended=1)
     assert max(values(warehouse.raw_aqi.read(), "id", "_stg_file_name"))[1] == "new.json"
+
+
+@pytest.mark.parametrize("victim", ["raw_archive", "raw_aqi"])
+def test_archiving_survives_a_stop_and_causes_no_reload(
+    warehouse, stage, stage_dir, fail_writes, victim
+):
+    for name, time in (("old.json", NOON), ("new.json", LATER)):
+        upload(stage_dir, name, GOOD, time)
+        load.load_stage(warehouse, stage)
+    with fail_writes(warehouse.tables()[victim]):
+        archive_superseded(warehouse, timedelta())
+    archive_superseded(warehouse, timedelta())
+    assert archive_superseded(warehouse, timedelta()) == set()
+    assert values(warehouse.raw_archive.read(), "_stg_file_name") == [("old.json",)]
+    assert len(stored_files(warehouse.raw_aqi.path)) == 1
+
+    upload(stage_dir, "old.json", GOOD, LATER)
+    assert load.load_stage(warehouse, stage) == LoadResult(examined=1)
+    assert loaded_names(warehouse) == ["new.json"]

@@ -3,6 +3,7 @@ from datetime import timedelta
 import pytest
 
 from airstrata.errors import BadDataError
+from airstrata.layers import gold, silver
 from airstrata.plans import load
 from airstrata.plans.medallion import full_refresh, incremental_refresh
 from airstrata.plans.refresh import SILVER_TABLES, refresh, with_upstream
@@ -81,6 +82,32 @@ def test_a_resent_file_replaces_its_time_and_leaves_other_days_alone(warehouse,
     assert other_day <= stored_files(warehouse.root)
 
 
+def test_a_run_computes_only_what_changed(warehouse, stage, stage_dir, spy):
+    later = NOON + timedelta(hours=1)
+    upload(stage_dir, "a.json", scored_document(NOON, 80))
+    upload(stage_dir, "b.json", scored_document(later, 90, city="Crewe", latitude="11"))
+    incremental_refresh(warehouse, stage)
+    derived = stored_files(f"{warehouse.root}/silver") | stored_files(f"{warehouse.root}/gold")
+
+    upload(stage_dir, "older.json", scored_document(NOON, 60), NOON - DAY)
+    incremental_refresh(warehouse, stage)
+    assert derived <= stored_files(warehouse.root)
+
+    parsed = spy(silver, "flatten", "_stg_file_name")
+    transposed = spy(silver, "transpose", "index_record_ts")
+    upload(stage_dir, "resent.json", scored_document(NOON, 70), NOON + DAY)
+    incremental_refresh(warehouse, stage)
+    assert (parsed, transposed) == ([{"resent.json"}], [{NOON}])
+
+    # The first day's point gains a second city, and only that city is added to the first day.
+    aggregated = spy(gold, "city_hours", "concat(city, aqi_day)")
+    upload(stage_dir, "c.json", scored_document(NOON + DAY, 50, city="Brill"))
+    incremental_refresh(warehouse, stage)
+    assert aggregated == [{"Avon3", "Brill3"}, {"Brill2"}]
+    first_day = values(warehouse.city_hour.read([20240102]), "city", "aqi")
+    assert first_day == [("Avon", 70), ("Brill", 70), ("Crewe", 90)]
+
+
 def test_a_run_opens_no_file_of_the_days_it_does_not_touch(warehouse, stage, stage_dir):
     upload(stage_dir, "a.json", scored_document(NOON, 80))
     incremental_refresh(warehouse, stage)
@@ -136,7 +163,8 @@ def test_a_strict_run_leaves_gold_as_it_was(warehouse, stage, stage_dir):
     assert values(warehouse.aqi_wide.read(), "aqi") == [(80,)]
 
     incremental_refresh(warehouse, stage)
-    assert {name for name, rows in contents(warehouse).items() if rows} == {"quarantined_records"}
+    filled = {name for name, rows in contents(warehouse).items() if rows}
+    assert filled == {"quarantined_records", "record_versions", "hour_versions"}
 
 
 def test_a_refresh_writes_only_what_its_targets_need(warehouse, stage, stage_dir):

@@ -1,4 +1,5 @@
 import json
+import re
 from datetime import timedelta
 
 import pytest
@@ -8,9 +9,7 @@ from airstrata.errors import BadDataError
 from airstrata.layers import repair, silver
 from airstrata.plans import writes
 from airstrata.reports import reshaping
-from airstrata.sources import pruning
-from airstrata.sources.warehouse import Warehouse
-from tests.support import NOON, document, plan, record, stored_files, table, values
+from tests.support import NOON, document, plan, record, table, values
 
 
 def raw_with(spark, *records):
@@ -37,18 +36,13 @@ def test_superseded_documents_are_dropped_before_the_shuffle(spark):
     assert "WindowGroupLimit" in before_shuffle
 
 
-def test_files_of_superseded_documents_are_not_opened_twice(spark, tmp_path, monkeypatch):
-    raw = Warehouse(spark, str(tmp_path / "a 100% odd name")).raw_aqi
-    raw.append(table(spark, "raw_aqi", [{"id": 1}]))
-    (superseded,) = stored_files(raw.path)
-    raw.append(table(spark, "raw_aqi", [{"id": 2}, {"id": 3}]))
-
-    pruned = pruning.relevant_files(raw.read(), silver.newest_documents)
-    monkeypatch.setattr(pruning, "MOST_NAMED_FILES", 0)
-    assert pruning.relevant_files(raw.read(), silver.newest_documents).count() == 3
-    # The file is corrupted on purpose, so that reading it would fail.
-    superseded.write_bytes(b"unreadable")
-    assert values(pruned, "id") == [(2,), (3,)]
+def test_a_bad_field_comes_with_its_own_record_and_not_with_the_whole_array(spark):
+    text = document(record(), record(avg="ERR", station="Dock")).replace("{", '{"a": 1, "a": 2, ')
+    raw = table(spark.newSession(), "raw_aqi", [{"id": 1, "json_data": text}])
+    found = raw_audits.bad_fields(raw)
+    assert values(found, "record_index", "get_json_object(record, '$.station')") == [(1, "Dock")]
+    (passed_on,) = re.findall(r"Generate posexplode.*, \[(.*)\], false", plan(found))
+    assert re.findall(r"(\w+)#", passed_on) == ["raw_id", "index_record_ts", "_stg_file_name"]
 
 
 def test_bad_coordinates_are_quarantined_or_fail_a_strict_refresh(spark, warehouse):

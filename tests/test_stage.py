@@ -1,5 +1,7 @@
+import gzip
+import hashlib
 from collections import defaultdict
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pytest
 
@@ -10,13 +12,16 @@ from tests import brute_force
 from tests.support import NOON, assert_same_rows, read_rows, upload, values
 
 
-def test_listing_has_empty_and_nested_files_but_no_hidden_ones(stage, stage_dir):
+def test_listing_has_empty_nested_and_hidden_files_but_no_unfinished_ones(stage, stage_dir):
     later = NOON + timedelta(seconds=90)
     upload(stage_dir, "top 100%.json", "{}")
     upload(stage_dir, "feed/2024/01/empty.json", "", later)
     upload(stage_dir, "feed/.part", "{")
     upload(stage_dir, "_logs/upload.json", "{}")
+    upload(stage_dir, f"feed/{stage_tasks.UNFINISHED}1", "{")
     assert values(stage.listing(), "file_name", "last_modified", "size_bytes") == [
+        ("_logs/upload.json", NOON, 2),
+        ("feed/.part", NOON, 1),
         ("feed/2024/01/empty.json", later, 0),
         ("top 100%.json", NOON, 2),
     ]
@@ -49,6 +54,12 @@ def test_reading_cuts_batches_by_their_size(stage_dir, monkeypatch):
     assert contents == [[b"aa", b"bb"], [b"cc", b"dd"], [b"ee"]]
 
 
+def test_decompressed_files_leave_in_bounded_batches(monkeypatch):
+    monkeypatch.setattr(stage_tasks, "_BATCH_BYTES", 2000)
+    archives = stage_tasks.pa.array([gzip.compress(b"a" * 1000)] * 5)
+    assert [len(batch) for batch in stage_tasks.gunzip([archives])] == [2, 2, 1]
+
+
 @pytest.fixture
 def files(data_dir) -> list[dict]:
     return read_rows(data_dir, "stage_files")
@@ -74,6 +85,29 @@ def test_validation_names_every_problem(spark, data_dir, files):
     assert_same_rows(bronze.stage_file_validation(spark, data_dir).collect(), expected)
 
 
+def test_the_dry_run_matches_brute_force(spark, data_dir, files):
+    raw, rivals, outcomes = read_rows(data_dir, "raw_aqi"), defaultdict(list), {}
+    for row in raw:
+        upload_time, name = row["_stg_file_load_ts"] or datetime.min, row["_stg_file_name"] or ""
+        rivals[row["index_record_ts"]].append((upload_time, name.encode(), False, row["id"]))
+    published = {time: max(rows)[-1] for time, rows in rivals.items()}
+    loaded = {(row["_stg_file_name"], row["_stg_file_md5"]) for row in raw}
+    for file in files:
+        name = file["file_name"]
+        time = brute_force.envelope(file).time if brute_force.is_good(file) else None
+        is_loaded = (name, hashlib.md5(file["content"]).hexdigest()) in loaded
+        outcomes[name] = (time, "skipped" if is_loaded else "superseded" if time else "bad", None)
+        if time and not is_loaded:
+            rivals[time].append((file["last_modified"], name.encode(), True, name))
+    for time, rows in rivals.items():
+        *_, is_staged, name = max(rows)
+        if is_staged:
+            outcome = "replaces" if time in published else "adds"
+            outcomes[name] = (time, outcome, published.get(time))
+    expected = [(name, *outcome) for name, outcome in outcomes.items()]
+    assert_same_rows(bronze.stage_load_dry_run(spark, data_dir).collect(), expected)
+
+
 def test_feed_health_matches_brute_force(spark, data_dir, files):
     uploads = defaultdict(list)
     for file in files:

@@ -5,11 +5,12 @@ from datetime import timedelta
 import pytest
 
 from airstrata.columns import TIME
+from airstrata.layers import gold
 from airstrata.sources.periods import Grain
 from airstrata.sources.warehouse import Warehouse
 from airstrata.streaming import ingest, live
 from airstrata.streaming.replay import deliveries
-from tests.support import NOON, scored_document, table, values
+from tests.support import NOON, scored_document, stored_files, table, values
 
 HOUR = timedelta(hours=1)
 YEAR = timedelta(days=365)
@@ -85,6 +86,34 @@ def test_neither_late_nor_missing_values_replace_the_latest_reading(warehouse, f
     assert values(output.read(), TIME, "value") == [(NOON, 57)]
 
 
+def test_a_repeated_batch_adds_no_state_and_summarises_only_its_keys(spark, warehouse, inbox, spy):
+    def send(*stations: str) -> None:
+        rows = [{"station": name, "pollutant_avg": "5"} for name in stations]
+        stream = inbox(table(spark, "pollutant_readings", rows))
+        live.start_station_hour_aqi(warehouse, stream).awaitTermination()
+
+    send("Mill", "Dock")
+    state = stored_files(f"{warehouse.root}/operations/state")
+    summarised = spy(gold, "wide_table", "station")
+    send("Mill")
+    assert summarised == [{"Mill"}]
+    assert stored_files(f"{warehouse.root}/operations/state") == state
+    assert values(live.wide_table(warehouse).accepted.read(), "station") == [("Dock",), ("Mill",)]
+
+
+def test_a_batch_of_one_sensor_rewrites_one_bucket(spark, warehouse, inbox):
+    output = live.latest_readings_table(warehouse)
+
+    def files_after(stations: int, value: str) -> set:
+        rows = [{"station": str(n), "pollutant_avg": value} for n in range(stations)]
+        stream = inbox(table(spark, "pollutant_readings", rows))
+        live.start_latest_readings(warehouse, stream).awaitTermination()
+        return stored_files(output.path)
+
+    assert len(files_after(40, "1") - files_after(1, "2")) == 1
+    assert values(output.read(), "value") == [(1,)] * 39 + [(2,)]
+
+
 def test_a_day_has_one_alert_even_in_hourly_partitions(spark, tmp_path, feed):
     warehouse = Warehouse(spark, str(tmp_path / "hourly"), Grain.HOUR)
     output, raised = live.alerts_table(warehouse), set()

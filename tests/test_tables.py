@@ -12,6 +12,7 @@ from airstrata.sources import scratch
 from airstrata.sources.paths import SharedPath
 from airstrata.sources.periods import Grain
 from airstrata.sources.quarantine import ScreenedTable
+from airstrata.sources.rewrite import finish_rewrite, rewrite
 from airstrata.sources.table import Table
 from tests.support import NOON, plan, stored_files, values
 
@@ -71,6 +72,14 @@ def test_an_ordered_table_is_stored_in_order(spark, tmp_path, grain):
     assert stored == list(range(101))
 
 
+def test_a_rewrite_that_lost_a_period_in_the_swap_is_completed(days, fail_writes):
+    with fail_writes(days):
+        rewrite(days, days.read([20240102]).replace(1, 5), [20240102])
+    days.empty([20240102])
+    finish_rewrite(days)
+    assert values(days.read()) == [(NOON, 5), (NEXT_DAY, 2)]
+
+
 def test_a_table_refuses_another_grain(spark, days):
     with pytest.raises(ValueError, match="not partitioned by_month"):
         Table(spark, days.path, SCHEMA, Grain.MONTH).read()
@@ -89,7 +98,6 @@ def test_only_rows_out_of_time_order_need_a_shuffle(spark, days):
         return spark.range(0, 2000, 1, 20).selectExpr(time, "id AS value")
 
     in_order, scattered = spread_over_days("id DIV 40"), spread_over_days("id % 50")
-    assert Grain.DAY.is_clustered(in_order) and not Grain.DAY.is_clustered(scattered)
     assert "Exchange" not in plan(days.arranged(in_order, clustered=True))
     days.replace(scattered)
     assert len(stored_files(days.path)) == 50
