@@ -26,10 +26,11 @@ from tests.support import (
 DAY = timedelta(days=1)
 
 
-def rebuilt(spark, stage, tmp_path, grain=Grain.DAY) -> dict:
+def rebuilt(spark, stage, tmp_path, grain=Grain.DAY, also=()) -> dict:
     """What a full refresh of the same stage gives in a warehouse of its own."""
     fresh = Warehouse(spark, str(tmp_path / "rebuilt"), grain)
     full_refresh(fresh, stage)
+    refresh(fresh, also)
     return contents(fresh)
 
 
@@ -50,9 +51,10 @@ def test_runs_over_files_split_anyhow_equal_a_full_refresh(spark, stage, odd_dir
     for files in Inputs(spark, odd_dir).table("stage_files").randomSplit([1.0, 1.0, 0.2], seed=1):
         stage.restore(files)
         incremental_refresh(warehouse, stage)
+    refresh(warehouse, ["aqi_history"])
     tables = contents(warehouse)
     assert all(tables.values())
-    assert tables == rebuilt(spark, stage, tmp_path, grain)
+    assert tables == rebuilt(spark, stage, tmp_path, grain, also=["aqi_history"])
 
 
 def test_reruns_change_nothing(warehouse, stage, stage_dir):

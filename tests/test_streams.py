@@ -34,14 +34,18 @@ def raw_row(number: int, loaded, aqi: int, **fields) -> dict:
     return {"id": number, "_stg_file_load_ts": loaded, "json_data": document}
 
 
-def test_silver_merge(warehouse, feed):
+def test_silver_merge(spark, warehouse, feed, inbox):
     def merge(*rows):
         feed(ingest.start_silver_merge, warehouse, warehouse.station_hours, "raw_aqi", list(rows))
         return values(warehouse.station_hours.read(), "station", "pm10_avg", "raw_id")
 
     assert merge(raw_row(1, NOON, 50, station="Gone")) == [("Gone", 50, 1)]
     assert merge(raw_row(2, NOON + YEAR, 60)) == [("Mill", 60, 2)]
-    assert merge(raw_row(3, NOON + HOUR, 70), raw_row(2, NOON + YEAR, 60)) == [("Mill", 60, 2)]
+
+    files = stored_files(f"{warehouse.root}/silver")
+    losing = table(spark, "raw_aqi", [raw_row(3, NOON + HOUR, 70), raw_row(2, NOON + YEAR, 60)])
+    ingest.start_silver_merge(warehouse, inbox(losing)).awaitTermination()
+    assert stored_files(f"{warehouse.root}/silver") == files
     assert values(warehouse.raw_aqi.read(), "id") == [(1,), (2,), (3,)]
     assert values(warehouse.clean_aqi.read(), "raw_id") == [(2,)] * 3
 
