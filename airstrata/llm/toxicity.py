@@ -6,7 +6,6 @@ insults that the built-in lexicon lacks, in any language, and move that curve. S
 nothing but the text and needs no shuffle.
 """
 
-from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
