@@ -192,14 +192,23 @@ def _add_densities(elements: list[Element], measures: list[Measures]) -> None:
 
 
 def _article(elements: list[Element], measures: list[Measures]) -> int:
-    """The container with the greatest density sum.
+    """The container with the greatest density sum, fitted to the bounds that the markup shows.
 
-    Within an ``article`` element, that sum would favour the longest section over the whole.
+    That sum can favour an article's longest section, or a box that holds a short article and more.
     """
     containers = (n for n, element in enumerate(elements) if element.tag not in _PARTS)
     densest = max(containers, key=lambda position: measures[position].density_sum)
-    around = (n for n in _path_to_body(elements, densest) if elements[n].tag == "article")
-    return next(around, densest)
+    shown = [(n, element) for n, element in enumerate(elements) if not measures[n].is_hidden]
+    articles = {n for n, element in shown if element.tag == "article"}
+    titled = {element.parent for _, element in shown if element.tag == "h1" and element.parent}
+    wholes = articles if measures[densest].has_title else articles | titled
+    for position in _path_to_body(elements, densest):
+        if position in wholes:
+            return position
+    stories = [position for position in articles if measures[position].has_title]
+    if len(stories) == 1 and densest in _path_to_body(elements, stories[0]):
+        return stories[0]
+    return densest
 
 
 def _path_to_body(elements: list[Element], position: int) -> list[int]:

@@ -33,6 +33,11 @@ LAYOUTS = {
         f"<section><p>Short.</p></section><section><p>{SECOND}</p></section></article>"
     ),
     "boxes as paragraphs": f"<div>{LINKS}</div><div>{STORY.replace('p>', 'div>')}</div>",
+    "one long section": (
+        f"<main><h1>Title</h1><section><p>{FIRST}</p><p>Short.</p></section>"
+        f"<table><tr><td>{SECOND}</table></main>"
+    ),
+    "prose beside the article": f"<main><article>{STORY}</article><div>{OTHER}</div></main>",
     "deep": "<div>" * 5000 + STORY,
 }
 
