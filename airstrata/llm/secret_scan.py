@@ -3,9 +3,11 @@
 A value that many unrelated owners have was copied from documentation. One that a single
 owner has, in however many repositories, is probably theirs. Everything here is a Spark
 expression. Values leave the scan only as SHA-256 hashes, and counts are partial aggregates,
-so an example in a third of all documents makes no hot key.
+so an example in a third of all documents makes no hot key. No step walks a text once per
+match, so a dump of keys costs no more than its length.
 """
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -53,6 +55,8 @@ KINDS = (
 
 _PLACEHOLDER_WORDS = r"(?i)example|sample|dummy|changeme|placeholder|redacted|your[_-]|x{5}"
 _MIN_DISTINCT_CHARACTERS = 4
+# Decoding drops one leading byte order mark, which must not be the text's own.
+_BYTE_ORDER_MARK = "\ufeff".encode("utf-32-be")
 _SPANS = (
     "array<struct<start long, kind_order int, kind string, value_start long, end long, "
     "owners long, repositories long, verdict string>>"
@@ -117,8 +121,9 @@ def redact_secrets(
         example_repositories,
     )
     redacted = _without(F.col("text"), live_values(F.col("secrets")))
+    has_live = F.array_contains("secrets.verdict", LIVE)
     return (
-        scanned.withColumn("text", F.when(F.size("secrets") > 0, redacted).otherwise(F.col("text")))
+        scanned.withColumn("text", F.when(has_live, redacted).otherwise(F.col("text")))
         .drop("secrets")
         .withColumnRenamed(own_secrets, "secrets")
     )
@@ -130,8 +135,17 @@ def live_values(secrets: Column) -> Column:
     def value_span(secret: Column) -> Column:
         return F.struct(secret["value_start"].alias("start"), secret["end"].alias("end"))
 
+    def distinct(spans: Column) -> Column:
+        """``array_distinct`` would compare every pair of structs."""
+        return F.filter(spans, lambda span, number: ~span.eqNullSafe(F.get(spans, number - 1)))
+
     live = F.filter(secrets, lambda secret: secret["verdict"] == LIVE)
-    return F.sort_array(F.array_distinct(F.transform(live, value_span)))
+    return _computed_once(F.sort_array(F.transform(live, value_span)), distinct)
+
+
+def _computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, where a loop within ``use`` doesn't compute ``value`` in every turn."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _has_match() -> Column:
@@ -150,11 +164,12 @@ def _candidates(docs: DataFrame, owner: Column, repository: Column) -> DataFrame
         document_key().alias("key"),
         owner.cast("string").alias("owner"),
         repository.cast("string").alias("repository"),
-        F.inline(F.concat(*(_matches(order, kind) for order, kind in enumerate(KINDS)))),
+        F.concat(*(_matches(order, kind) for order, kind in enumerate(KINDS))).alias("matches"),
     )
     so_far = Window.partitionBy("key", "owner", "repository", "kind_order").orderBy("number")
     return (
-        suspects.distinct()
+        suspects.select("key", "owner", "repository", F.inline_outer("matches"))
+        .distinct()
         .withColumn("end", F.sum(F.col("gap") + F.col("length")).over(so_far))
         .withColumn("start", F.col("end") - F.col("length"))
         .withColumn("value_start", F.col("end") - F.col("value_length"))
@@ -188,8 +203,10 @@ def _matches(order: int, kind: Kind) -> Column:
 
 
 def _is_made_up(value: Column) -> Column:
-    monotonous = F.size(F.array_distinct(F.split(value, ""))) < _MIN_DISTINCT_CHARACTERS
-    return value.rlike(_PLACEHOLDER_WORDS) | monotonous
+    """A value with a telltale word, or of which nothing is left without a few of its characters."""
+    turns = F.array_repeat(F.lit(0), _MIN_DISTINCT_CHARACTERS - 1)
+    rest = F.aggregate(turns, value, lambda left, _: F.replace(left, F.substring(left, 1, 1)))
+    return value.rlike(_PLACEHOLDER_WORDS) | (rest == "")
 
 
 def _judged(candidates: DataFrame, example_owners: int, example_repositories: int) -> DataFrame:
@@ -209,20 +226,27 @@ def _judged(candidates: DataFrame, example_owners: int, example_repositories: in
 
 
 def _without(text: Column, spans: Column) -> Column:
-    """``text`` with a marker for each stretch that the ordered ``spans`` cover."""
-
-    def progress(output: Column, position: Column) -> Column:
-        return F.struct(output.alias("output"), position.alias("position"))
-
-    def skip(done: Column, span: Column) -> Column:
-        gap = F.substring(text, done["position"] + 1, span["start"] - done["position"])
-        extended = F.concat(done["output"], gap, F.lit(REDACTION))
-        output = F.when(span["start"] < done["position"], done["output"]).otherwise(extended)
-        return progress(output, F.greatest(done["position"], span["end"]))
-
-    return F.aggregate(
-        spans,
-        progress(F.lit(""), F.lit(0).cast("long")),
-        skip,
-        lambda done: F.concat(done["output"], F.substr(text, done["position"] + 1)),
-    )
+    """``text`` with a marker for each stretch that the ordered ``spans`` cover.
+
+    The gaps are cut from UTF-32, where an offset is found without counting from the start.
+    """
+
+    def joined(wide: Column) -> Column:
+        def cut(gap: Column) -> Column:
+            size = F.coalesce(4 * (gap["end"] - gap["start"]), F.octet_length(wide))
+            piece = F.substring(wide, 4 * gap["start"] + 1, size)
+            return F.decode(F.concat(F.lit(_BYTE_ORDER_MARK), piece), "UTF-32")
+
+        return F.array_join(F.transform(_computed_once(spans, _gaps), cut), REDACTION)
+
+    return _computed_once(F.encode(text, "UTF-32"), joined)
+
+
+def _gaps(spans: Column) -> Column:
+    """What lies before, between and after ordered ``spans``. The last gap has no ``end``.
+
+    With the ends sorted too, a gap lies wherever a start has reached the end before it.
+    """
+    starts = F.array_prepend(F.sort_array(spans["end"]), F.lit(0).cast("long"))
+    between = F.arrays_zip(starts.alias("start"), spans["start"].alias("end"))
+    return F.filter(between, lambda gap: gap["end"].isNull() | (gap["end"] >= gap["start"]))
