@@ -22,6 +22,7 @@ SLIGHT = "slight"
 HARM = "harm"
 INTENT = "intent"
 TARGET = "target"
+VICTIM = "victim"
 NEGATION = "negation"
 REPORT = "report"
 LINK = "link"
@@ -31,7 +32,8 @@ WORD = "word"
 ATTACK = "attack"
 
 # The words of each tag, in English, German, French and Spanish. A slight is a word that also
-# has a harmless sense; a link may stand between the parts of a pattern.
+# has a harmless sense; a victim is a target that may stand before the verb whose object it is;
+# a link may stand between the parts of a pattern.
 WORDS = {
     INSULT: """idiot idiots moron morons imbecile imbeciles cretin dimwit halfwit dumbass scumbag
         asshole assholes bastard bastards bitch arschloch vollidiot dummkopf schwachkopf
@@ -43,7 +45,8 @@ WORDS = {
         matar mataré""",
     INTENT: "will i'll we'll gonna going shall should must werde werden vais allons voy vamos",
     TARGET: """you you're your yourself yourselves he he's him she she's her they they're them
-        du dich euch tu toi vous tú usted eres""",
+        du tu toi tú usted eres""",
+    VICTIM: "dich euch te vous",
     NEGATION: """not never no don't doesn't didn't isn't aren't wasn't weren't won't wouldn't
         nicht nie kein keine pas jamais nunca""",
     REPORT: """said says wrote writes called calls shouted yelled claimed quoted posted tweeted
@@ -81,16 +84,32 @@ def _insult(state: None, tag: str) -> Iterator[Arc]:
         yield ATTACK, INSULT_WEIGHTS[tag], state
 
 
-def _threat(state: str, tag: str) -> Iterator[Arc]:
-    """``INTENT? HARM LINK* TARGET``: harm is an attack only if it has a victim."""
-    if state == "needs victim":
-        if tag in (TARGET, LINK):
-            yield tag, 1.0, "idle" if tag == TARGET else state
-        return
-    if tag == HARM:
-        yield ATTACK, THREAT_WEIGHT if state == "intent" else BARE_HARM_WEIGHT, "needs victim"
-    intends = tag == INTENT or (state == "intent" and tag in (LINK, NEGATION))
-    yield tag, 1.0, "intent" if intends else "idle"
+class _Threat(NamedTuple):
+    intended: bool = False
+    has_victim: bool = False
+    needs_victim: bool = False
+
+
+def _threat(state: _Threat, tag: str) -> Iterator[Arc]:
+    """Harm is an attack only if it has a victim, and weighs more if it is intended.
+
+    That is ``INTENT? HARM TARGET``, or ``INTENT? VICTIM INTENT? HARM`` where the object comes
+    first, with any links between. Later transducers see a victim as a target beside its verb.
+    """
+    written = TARGET if tag == VICTIM else tag
+    if state.needs_victim:
+        if written in (TARGET, LINK):
+            yield written, 1.0, _Threat() if written == TARGET else state
+    elif tag == HARM:
+        weight = THREAT_WEIGHT if state.intended else BARE_HARM_WEIGHT
+        yield ATTACK, weight, _Threat(needs_victim=not state.has_victim)
+        yield tag, 1.0, _Threat()
+    elif tag == INTENT:
+        yield LINK if state.has_victim else tag, 1.0, state._replace(intended=True)
+    elif tag == VICTIM:
+        yield written, 1.0, state._replace(has_victim=True)
+    else:
+        yield tag, 1.0, state if tag in (LINK, NEGATION) else _Threat()
 
 
 def _target(state: str, tag: str) -> Iterator[Arc]:
@@ -124,7 +143,7 @@ def _one_attack(seen: bool, tag: str) -> Iterator[Arc]:
 def clause_transducer() -> Transducer:
     cascade = [
         Transducer(TAGS, None, _insult),
-        Transducer(TAGS, "idle", _threat, lambda state: state != "needs victim"),
+        Transducer(TAGS, _Threat(), _threat, lambda state: not state.needs_victim),
         Transducer(TAGS, "idle", _target),
         Transducer(TAGS, False, _negation),
         Transducer(TAGS, (False, False), _reported_speech),

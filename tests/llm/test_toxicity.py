@@ -26,6 +26,16 @@ WEIGHTS = {
     "I will kill you": 1.5 * 3,
     "I will never hurt you": 1.5 * 3 * 0.05,
     "I will kill the process": 0,
+    "Will you kill the process?": 0,
+    "You should kill the process": 0,
+    "Ich werde dich töten": 1.5 * 3,
+    "Ich werde dich nicht töten": 1.5 * 3 * 0.05,
+    "Ich töte dich": 0.4 * 3,
+    "Je vais te tuer": 1.5 * 3,
+    "Vous pouvez tuer le processus": 0,
+    "Te voy a matar": 1.5 * 3,
+    "No te voy a matar": 1.5 * 3 * 0.05,
+    "Ella dijo: te voy a matar": 1.5 * 3 * 0.1,
     "Du bist ein Vollidiot": 3,
     "An oxymoron about skills": 0,
 }
