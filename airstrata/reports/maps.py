@@ -70,20 +70,17 @@ def neighbour_estimates(hours: DataFrame) -> DataFrame:
 
     Neighbours that have an AQI in that hour weigh in by the inverse square of their
     distance. Hours before a point's first row or after its last get no estimate.
+
+    The silent hours are found first, and only their days are joined to the neighbours' days.
     """
-    hourly = checkpointed(
-        hours.where(geo.is_on_globe())
-        .groupBy(*POINT, clock.hour_number().alias("hour"))
-        .agg(F.max(scoring.aqi()).alias("aqi"))
-    )
-    measured = hourly.where("aqi > 0").hint("merge")
-    lives = hourly.groupBy(*POINT).agg(F.min("hour").alias("opened"), F.max("hour").alias("closed"))
+    days = checkpointed(_point_days(hours))
+    theirs = days.select(*POINT, "day", "measured").toDF(*NEIGHBOUR, "day", "measured")
+    useful = F.filter("measured", lambda offer: F.array_contains("silent", offer["hour"]))
     offers = (
-        nearest_stations(hourly)
-        .join(lives, list(POINT))
-        .join(measured.toDF(*NEIGHBOUR, "hour", "aqi"), list(NEIGHBOUR))
-        .where("hour BETWEEN opened AND closed")
-        .join(measured, [*POINT, "hour"], "left_anti")
+        _silent_hours(days)
+        .join(nearest_stations(days), list(POINT))
+        .join(theirs.hint("merge"), [*NEIGHBOUR, "day"])
+        .select(*POINT, "distance_km", F.inline(useful))
     )
     weight = F.pow(F.greatest("distance_km", F.lit(_SAME_AIR_KM)), -2)
     estimates = offers.groupBy(*POINT, "hour").agg(
@@ -95,6 +92,38 @@ def neighbour_estimates(hours: DataFrame) -> DataFrame:
     return estimates.drop("hour")
 
 
+def _point_days(hours: DataFrame) -> DataFrame:
+    """Per point and day, its first and last clock hour and the ``measured`` ones with their AQI."""
+    return (
+        hours.where(geo.is_on_globe())
+        .groupBy(*POINT, clock.hour_number().alias("hour"))
+        .agg(F.max(scoring.aqi()).alias("aqi"))
+        .groupBy(*POINT, F.floor(F.col("hour") / 24).cast("int").alias("day"))
+        .agg(
+            F.min("hour").alias("opened"),
+            F.max("hour").alias("closed"),
+            F.collect_list(F.when(F.col("aqi") > 0, F.struct("hour", "aqi"))).alias("measured"),
+        )
+    )
+
+
+def _silent_hours(days: DataFrame) -> DataFrame:
+    """The days of each point's life that have ``silent`` hours, with the list of those."""
+    lives = days.groupBy(*POINT).agg(
+        F.min("opened").alias("opened"),
+        F.max("closed").alias("closed"),
+        F.sequence(F.min("day"), F.max("day")).alias("day"),
+    )
+    expected = F.expr("sequence(greatest(opened, day * 24), least(closed, day * 24 + 23))")
+    silent = F.array_except(expected, F.coalesce("measured.hour", F.array()))
+    return (
+        lives.withColumn("day", F.explode("day"))
+        .join(days.select(*POINT, "day", "measured").hint("merge"), [*POINT, "day"], "left")
+        .select(*POINT, "day", silent.alias("silent"))
+        .where(F.size("silent") > 0)
+    )
+
+
 def _in_cells(hours: DataFrame, cells_per_degree: int) -> DataFrame:
     return scored(hours.where(geo.has_point())).select(
         clock.day().alias("reading_day"), *geo.cell_columns(cells_per_degree), *POINT, "aqi"
