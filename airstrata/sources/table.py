@@ -1,5 +1,6 @@
 """Parquet tables that are partitioned by time and replaced one period at a time."""
 
+import re
 import secrets
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -16,6 +17,8 @@ from airstrata.sources.periods import Grain, KeyBuckets, Periods
 
 # A refresh often touches a single period; this many tasks can still share its writing.
 _WRITERS_PER_PERIOD = 8
+# Spark puts the UUID of the writing job into the name of each file.
+_JOB_IN_NAME = re.compile(r"part-\d+-([0-9a-f-]{36})")
 
 
 @dataclass(frozen=True)
@@ -43,6 +46,11 @@ class Table:
         stored = {int(period) for _, period in folders}
         return stored if among is None else stored.intersection(among)
 
+    def count_writes(self, period: int) -> int:
+        """How many separate writes the files of a period come from."""
+        names = SharedPath(self.spark, self._folder(period)).children()
+        return len({found[1] for found in map(_JOB_IN_NAME.match, names) if found})
+
     def read(self, periods: Periods | None = None) -> DataFrame:
         """The rows of the given periods, or all. Other periods aren't even listed."""
         folders = map(self._folder, sorted(self.periods(periods)))

@@ -3,7 +3,8 @@
 Tables keyed by time would need stream state for all of history, since no row is too
 late. They keep that state as a table instead. Each batch is condensed, and what the state
 lacks of it is appended, so a repeated batch adds nothing. Only the keys of the batch are
-then summarised again and upserted.
+then summarised again and upserted. After ``APPENDS_BEFORE_COMPACTION`` appends, a period's state
+is merged and stored anew, so neither its files nor its partial rows grow with the batches.
 """
 
 from collections.abc import Callable
@@ -31,6 +32,7 @@ from airstrata.streaming.runner import start_batches
 
 SEVERE_AQI = 300
 SENSOR_BUCKETS = 16
+APPENDS_BEFORE_COMPACTION = 8
 
 # What the jobs on pollutant records read of each.
 RECORD_COLUMNS = (TIME, *PLACE, "pollutant_id", "pollutant_avg")
@@ -82,9 +84,12 @@ def start_station_hour_aqi(
     def summarise(partial_hours: DataFrame) -> DataFrame:
         return gold.wide_table(silver.to_station_hours(silver.merge_transposed(partial_hours)))
 
+    def merge(partial_hours: DataFrame) -> DataFrame:
+        return silver.merge_transposed(partial_hours).withColumn("seen_at", F.current_timestamp())
+
     # The state's name is respelled on the way, so it can't tie a row to its records.
     keys = [TIME, *(name for name in PLACE if name != "state")]
-    summary = _Summary(wide_table(warehouse), keys, silver.transpose, summarise)
+    summary = _Summary(wide_table(warehouse), keys, silver.transpose, summarise, merge)
     return _start_upserting(warehouse, "station_hour_aqi", records, summary, interval)
 
 
@@ -177,12 +182,16 @@ def start_latest_readings(
 
 
 class _Summary(NamedTuple):
-    """A live table. ``condense`` gives a batch's distinct state rows, which have the ``keys``."""
+    """A live table. ``condense`` gives a batch's distinct state rows, which have the ``keys``.
+
+    ``merge`` reduces state rows to as few as give the same summary, now and after any later row.
+    """
 
     table: Table | ScreenedTable
     keys: list[str]
     condense: Callable[[DataFrame], DataFrame]
     summarise: Callable[[DataFrame], DataFrame]
+    merge: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
 
 def _start_upserting(
@@ -210,7 +219,11 @@ def _upsert(
     def own_state() -> DataFrame:
         return join_nulls_equal(state.read(periods), keys, summary.keys, "left_semi")
 
-    if state.periods(periods):
+    finish_rewrite(state)
+    stored = state.periods(periods)
+    if crowded := {p for p in stored if state.count_writes(p) >= APPENDS_BEFORE_COMPACTION}:
+        rewrite(state, summary.merge(state.read(crowded)), crowded)
+    if stored:
         arrived = join_nulls_equal(arrived, own_state(), condensed.columns, "left_anti")
     state.append(arrived)
 

@@ -105,6 +105,18 @@ def test_a_repeated_batch_adds_no_state_and_summarises_only_its_keys(spark, ware
     assert values(live.wide_table(warehouse).accepted.read(), "station") == [("Dock",), ("Mill",)]
 
 
+def test_the_state_is_compacted_as_batches_pile_up(spark, warehouse, inbox, monkeypatch):
+    monkeypatch.setattr(live, "APPENDS_BEFORE_COMPACTION", 2)
+    for code, value in (("PM10", "80"), ("SO2", "5"), ("CO", "6"), ("PM10", "70")):
+        rows = [{"pollutant_id": code, "pollutant_avg": value}]
+        stream = inbox(table(spark, "pollutant_readings", rows))
+        live.start_station_hour_aqi(warehouse, stream).awaitTermination()
+    state = f"{warehouse.root}/operations/state/station_hour_aqi"
+    assert len(stored_files(state)) == spark.read.parquet(state).count() == 2
+    hours = live.wide_table(warehouse).accepted.read()
+    assert values(hours, "so2_avg", "co_avg", "aqi") == [(5, 6, 80)]
+
+
 def test_a_batch_of_one_sensor_rewrites_one_bucket(spark, warehouse, inbox):
     output = live.latest_readings_table(warehouse)
 
