@@ -11,17 +11,22 @@ from airstrata.operators.joins import join_nulls_equal
 from airstrata.sources.scratch import checkpointed
 
 
-def listing_with_copies(files: DataFrame) -> DataFrame:
-    """Each file's size and checksum, and which files are byte-identical copies.
+def digests(files: DataFrame) -> DataFrame:
+    """Each file's size and checksums in place of its bytes."""
+    # Different files with the same MD5 can be crafted, so copies are told by SHA-256.
+    digest = F.unhex(F.sha2("content", 256))
+    return bronze.with_checksums(files).withColumn("digest", digest).drop("content")
+
+
+def listing_with_copies(file_digests: DataFrame) -> DataFrame:
+    """From the ``digests``, each file's size and checksum, and which are byte-identical copies.
 
     Of a set of copies, the first is the earliest upload. A stalled source can fill the
     stage with one content, so copies are counted without gathering them. The files are read
     once, during this call.
     """
-    # Different files with the same MD5 can be crafted, so copies are told by SHA-256.
-    digests = bronze.with_checksums(files).withColumn("digest", F.unhex(F.sha2("content", 256)))
     counted = with_group_totals(
-        checkpointed(digests.drop("content")),
+        checkpointed(file_digests),
         ["digest"],
         spread_by="file_name",
         copies=Total(F.sum, F.lit(1)),

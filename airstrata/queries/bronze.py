@@ -29,7 +29,7 @@ def stage_listing(spark: SparkSession, data_dir: str, stage_dir: str | None = No
     resend without changing anything. Nothing is decompressed or parsed.
     """
     with Inputs(spark, data_dir, stage_dir).stage() as stage:
-        return stage_audits.listing_with_copies(stage.read())
+        return stage_audits.listing_with_copies(stage.read(stage_audits.digests))
 
 
 def stage_envelope_preview(
@@ -41,7 +41,7 @@ def stage_envelope_preview(
     and a malformed field is null.
     """
     with Inputs(spark, data_dir, stage_dir).stage() as stage:
-        return checkpointed(stage_audits.envelope_preview(stage.read()))
+        return checkpointed(stage.read(stage_audits.envelope_preview))
 
 
 def stage_file_validation(
@@ -100,7 +100,7 @@ def bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inputs = Inputs(spark, data_dir)
     warehouse = inputs.new_warehouse()
-    with inputs.stage() as stage, load.examine(stage.read()) as files:
+    with inputs.stage() as stage, load.examine(stage.blocks()) as files:
         try:
             load.commit(warehouse, files, load.OnError.ABORT_LOAD)
         except BadDataError:

@@ -2,8 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable, Iterator
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,13 +47,21 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         SharedPath(spark, path).discard()
 
 
-@contextmanager
-def snapshot(rows: DataFrame) -> Iterator[DataFrame]:
+def snapshot(rows: DataFrame) -> AbstractContextManager[DataFrame]:
     """Compute ``rows`` once into a Parquet table that lasts as long as the block.
 
     Unlike a checkpoint, the table lets each reader skip the columns it doesn't need.
     """
-    spark = rows.sparkSession
-    with temporary_folder(spark, "snapshot") as path:
-        rows.write.parquet(path)
-        yield spark.read.schema(rows.schema).parquet(path)
+    return joint_snapshot([rows])
+
+
+@contextmanager
+def joint_snapshot(parts: Iterable[DataFrame]) -> Iterator[DataFrame]:
+    """One ``snapshot`` of one or more ``parts``, each written before the next is planned."""
+    parts = iter(parts)
+    first = next(parts)
+    with temporary_folder(first.sparkSession, "snapshot") as path:
+        first.write.parquet(path)
+        for part in parts:
+            part.write.parquet(path, mode="append")
+        yield first.sparkSession.read.schema(first.schema).parquet(path)

@@ -8,13 +8,17 @@ set that, so a file restored from an archive carries its original upload time in
 name, and reading takes it out again.
 """
 
+import math
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial, reduce
+from itertools import islice
 
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
+from airstrata.session import changed_settings
 from airstrata.sources import stage_tasks
 from airstrata.sources.paths import SharedPath
 from airstrata.sources.scratch import checkpointed
@@ -22,11 +26,13 @@ from airstrata.sources.scratch import checkpointed
 cloudpickle.register_pickle_by_value(stage_tasks)
 
 FILE_COLUMNS = ("file_name", "last_modified", "content")
-FILES_PER_TRIGGER = 50_000
+FILES_PER_BLOCK = 50_000
 
 _BYTES_PER_TASK = 256 * 2**20
 _ENTRY_SCHEMA = "path STRING, is_folder BOOLEAN, size_bytes BIGINT, modified_millis BIGINT"
-_STREAM_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+_BINARY_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+# Paths that Spark's file sources would hide, expand as a pattern or fail to parse.
+_BEYOND_SPARK = r"(^|/)[._]|[:*?\[\]{}\\]|_COPYING_$"
 _STAMP = r"(?<![^/])@(\d{4}-\d\d-\d\dT\d{6}\.\d{6})@"
 _STAMP_FORMAT = "yyyy-MM-dd'T'HHmmss.SSSSSS"
 
@@ -34,8 +40,9 @@ _STAMP_FORMAT = "yyyy-MM-dd'T'HHmmss.SSSSSS"
 class Stage:
     """A stage folder on a local disk, HDFS or an object store."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, block_files: int = FILES_PER_BLOCK):
         self.spark = spark
+        self.block_files = block_files
         self._folder = SharedPath(spark, folder)
         self.uri = self._folder.uri()
 
@@ -59,31 +66,56 @@ class Stage:
         identity = _identity_columns(F.col("path"), F.timestamp_millis("modified_millis"))
         return files.select("path", *identity, "size_bytes")
 
-    def read(self, listing: DataFrame | None = None) -> DataFrame:
-        """The files of a listing, by default all, spread evenly however the folders are filled."""
+    def read(self, condense: Callable[[DataFrame], DataFrame] = lambda files: files) -> DataFrame:
+        """All files, or what ``condense`` keeps of each.
+
+        A block is saved in the shared folder when the next is opened, which frees its names.
+        """
+        parts = []
+        for block in self.blocks():
+            parts[-1:] = [*map(checkpointed, parts[-1:]), condense(block)]
+        return reduce(DataFrame.union, parts)
+
+    def blocks(self, listing: DataFrame | None = None) -> Iterator[DataFrame]:
+        """The files of a listing, by default all, in one or more blocks.
+
+        Spark's binary source reads the bytes. It holds the names of its files in one process,
+        so it gets ``block_files`` of them at a time. The last block also has the empty files,
+        which aren't opened, and those under names that only ``stage_tasks`` can open.
+        """
         wanted = self.listing() if listing is None else listing
-        count, size = wanted.selectExpr("count(*)", "coalesce(sum(size_bytes), 0)").first()
+        is_empty, is_odd = F.col("size_bytes") == 0, F.col("path").rlike(_BEYOND_SPARK)
+        plain, odd = ~is_empty & ~is_odd, ~is_empty & is_odd
+        plain_files, odd_bytes = wanted.select(
+            F.count_if(plain), F.sum(F.when(odd, F.col("size_bytes")))
+        ).first()
+        count = max(1, math.ceil(plain_files / self.block_files))
+        paths = wanted.where(plain).select("path").repartition(count).toLocalIterator()
+        for _ in range(count - 1):
+            yield self._open(islice(paths, self.block_files))
+        empty = wanted.where(is_empty).withColumn("content", F.lit(b"")).select(*FILE_COLUMNS)
+        last = self._open(paths).union(empty.coalesce(count))
+        yield last.union(self._open_in_tasks(wanted.where(odd), odd_bytes)) if odd_bytes else last
+
+    def small_file_settings(self) -> dict[str, str]:
+        """Spark's defaults spend a task on listing each file, and one on reading every 32."""
         cores = self.spark.sparkContext.defaultParallelism
-        tasks = max(min(count, cores), size // _BYTES_PER_TASK + 1)
-        files = wanted.repartition(tasks, "path").mapInArrow(
-            partial(stage_tasks.read_files, self.uri),
-            StructType([*wanted.schema, StructField("content", BinaryType())]),
-        )
-        return files.select(*FILE_COLUMNS)
+        return {
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+            "spark.sql.files.openCostInBytes": "128k",
+        }
 
-    def stream(self, max_files: int = FILES_PER_TRIGGER) -> DataFrame:
+    def stream(self, max_files: int = FILES_PER_BLOCK) -> DataFrame:
         """Files as they arrive, however old they are, and at most ``max_files`` in a batch.
 
         Spark's source skips empty and hidden files, and remembers every name that it has seen.
         For a stage that keeps tens of millions of files, load it through ``listing`` instead.
         """
         self._folder.make_folder()
-        reader = self.spark.readStream.format("binaryFile").schema(_STREAM_SCHEMA)
+        reader = self.spark.readStream.format("binaryFile").schema(_BINARY_SCHEMA)
         reader = reader.options(recursiveFileLookup=True, maxFileAge="36500d")
         reader = reader.option("maxFilesPerTrigger", max_files)
-        below_root = F.substr("path", F.lit(len(self.uri.rstrip("/")) + 2))
-        identity = _identity_columns(below_root, F.col("modificationTime"))
-        return reader.load(self.uri).select(*identity, "content")
+        return self._as_staged(reader.load(self.uri))
 
     def restore(self, files: DataFrame) -> int:
         """Write archived files back into the folder, and return how many there were."""
@@ -92,6 +124,25 @@ class Stage:
         )
         return written.agg(F.sum("files")).first()[0] or 0
 
+    def _open(self, listed: Iterable[Row]) -> DataFrame:
+        uris = [f"{self.uri.rstrip('/')}/{file.path}" for file in listed]
+        reader = self.spark.read.format("binaryFile").schema(_BINARY_SCHEMA)
+        with changed_settings(self.spark, self.small_file_settings()):
+            return self._as_staged(reader.load(uris, recursiveFileLookup=True))
+
+    def _open_in_tasks(self, listed: DataFrame, size: int) -> DataFrame:
+        tasks = max(self.spark.sparkContext.defaultParallelism, size // _BYTES_PER_TASK + 1)
+        files = listed.repartition(tasks, "path").mapInArrow(
+            partial(stage_tasks.read_files, self.uri),
+            StructType([*listed.schema, StructField("content", BinaryType())]),
+        )
+        return files.select(*FILE_COLUMNS)
+
+    def _as_staged(self, binary_files: DataFrame) -> DataFrame:
+        below_root = F.substr("path", F.lit(len(self.uri.rstrip("/")) + 2))
+        identity = _identity_columns(below_root, F.col("modificationTime"))
+        return binary_files.select(*identity, "content")
+
     def _spread(self, rows: DataFrame, key: str = "path") -> DataFrame:
         """A row costs a call to the store, so its few bytes must not decide the task count."""
         return rows.repartition(self.spark.sparkContext.defaultParallelism, key)

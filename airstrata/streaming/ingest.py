@@ -18,14 +18,7 @@ from airstrata.streaming.runner import start_batches
 
 def ingest_stage(warehouse: Warehouse, stage: Stage) -> None:
     """Stream in what has reached the stage since the last call, and return when done."""
-    cores = stage.spark.sparkContext.defaultParallelism
-    # Spark's defaults suit large files: they spend a task on listing each single file, and
-    # one on reading every 32.
-    for_small_files = {
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
-        "spark.sql.files.openCostInBytes": "128k",
-    }
-    with changed_settings(stage.spark, for_small_files):
+    with changed_settings(stage.spark, stage.small_file_settings()):
         start_stage_ingest(warehouse, stage.stream()).awaitTermination()
 
 

@@ -5,11 +5,13 @@ from datetime import datetime, timedelta
 
 import pytest
 
+from airstrata.plans import load
 from airstrata.queries import bronze
 from airstrata.sources import stage_tasks
 from airstrata.sources.inputs import Inputs
+from airstrata.sources.stage import Stage
 from tests import brute_force
-from tests.support import NOON, assert_same_rows, read_rows, upload, values
+from tests.support import NOON, assert_same_rows, plan, read_rows, scored_document, upload, values
 
 
 def test_listing_has_empty_nested_and_hidden_files_but_no_unfinished_ones(stage, stage_dir):
@@ -44,6 +46,28 @@ def test_restored_files_read_back_exactly(spark, stage, odd_dir):
     assert values(stage.read()) == values(files)
 
 
+def test_the_bytes_of_ordinary_files_never_reach_python(stage, stage_dir):
+    contents = {"a, b 100%20.json": "1", "day=1/é#+.json": "2", "empty.json": ""}
+    for name, content in contents.items():
+        upload(stage_dir, name, content)
+    files = stage.read().selectExpr("file_name", "string(content)")
+    assert "Arrow" not in plan(files)
+    assert dict(values(files)) == contents
+
+
+@pytest.mark.parametrize("block_files", [2, 3, 100])
+def test_blocks_of_any_size_load_every_file_once(spark, warehouse, stage_dir, block_files):
+    names = [*(f"feed/{n}.json" for n in range(6)), "_a.json", "feed/*.json", "12:00.json", "[1]"]
+    for name in names:
+        upload(stage_dir, name, scored_document(NOON, 50))
+    upload(stage_dir, "empty.json", "")
+    stage = Stage(spark, str(stage_dir), block_files)
+    assert sorted(name for name, _, _ in stage.read().collect()) == sorted([*names, "empty.json"])
+    assert load.load_stage(warehouse, stage) == load.LoadResult(11, 10, 1)
+    assert len(set(values(warehouse.raw_aqi.read(), "id"))) == len(names)
+    assert load.load_stage(warehouse, stage) == load.LoadResult()
+
+
 def test_reading_cuts_batches_by_their_size(stage_dir, monkeypatch):
     monkeypatch.setattr(stage_tasks, "_BATCH_BYTES", 4)
     for name in "abcde":
