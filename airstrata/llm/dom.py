@@ -35,6 +35,7 @@ _ENDED_BY = {
 _FRAME = _tags("html head body")
 # A number this long is no character, and Python refuses to convert thousands of digits.
 _ENDLESS_REFERENCE = re.compile(r"&#\d{20,};?")
+_MARKUP_START = re.compile(r"<[A-Za-z/!?]")
 
 
 @dataclass(slots=True)
@@ -57,7 +58,10 @@ class Text:
 
 
 class Page(HTMLParser):
-    """The ``elements`` and ``texts`` of a page in order. The first element is the body."""
+    """The ``elements`` and ``texts`` of a page in order. The first element is the body.
+
+    As in a browser, a tag or comment that never ends takes the rest of the page with it.
+    """
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
@@ -67,7 +71,9 @@ class Page(HTMLParser):
         self._open_tags = Counter()
         self._paragraph = 0
         self.feed(_ENDLESS_REFERENCE.sub("�", html))
-        self.close()
+        # Closing would show unfinished markup as text, after searching to the end for each "<".
+        if not _MARKUP_START.match(self.rawdata):
+            self.close()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _FRAME:

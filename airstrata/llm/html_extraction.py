@@ -53,7 +53,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """``pages`` with ``text``, the ``main_text`` of ``html``.
 
     Each row stands alone, so repeated rows repeat their result. A null or empty page, or one
-    that is all furniture, gives an empty text. Broken markup never raises.
+    that is all furniture, gives an empty text. Broken markup never raises, and a page that is
+    cut off inside a tag or comment gives the text before that.
     """
     return pages.withColumn("text", each_text(main_text, "string")("html"))
 

@@ -87,3 +87,14 @@ def test_the_sample_gives_its_articles_even_without_their_tags(spark, sample_dir
     expected = [(p.page_id, p.url, article(p.html), len(article(p.html))) for p in pages]
     assert sorted(page_main_text(spark, sample_dir).collect()) == sorted(expected)
     assert all(main_text(p.html.replace("article>", "div>")) == article(p.html) for p in pages)
+
+
+@pytest.mark.parametrize("unfinished", ["<!-- note ", "<a href=", '<img alt="', "</p", "<?php "])
+@pytest.mark.parametrize("times", [1, 100_001])
+def test_markup_that_never_ends_is_no_text(unfinished, times):
+    assert main_text(f"<article><p>Rain &amp; 1 < 2. {unfinished * times}") == "Rain & 1 < 2."
+
+
+def test_a_page_may_end_within_its_text():
+    assert main_text("<p>Fish &amp chips &amp") == "Fish & chips &"
+    assert main_text("<p>1 <") == "1 <"
