@@ -10,6 +10,7 @@ find every fingerprint within the radius.
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Sequence
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -20,6 +21,7 @@ _BLOCKS = 4
 _BLOCK_BITS = 16
 _CHARACTERS_AT_ONCE = 2**17
 _WINDOWS_AT_ONCE = 2**14
+_REMEMBERED_WINDOWS = 2**10
 
 _SEPARATOR = re.compile(r"[\W_]")
 # Kana and Han characters are written without spaces, so each counts as a word.
@@ -170,6 +172,12 @@ class WindowIndex:
 
     def matches(self, words: np.ndarray, bounds: np.ndarray) -> list[list[Match]]:
         """For each text, the best window of every item that it holds; the first if several tie."""
+
+        # In a repetitive text, such as a table of zeros, the same candidate recurs at every word.
+        @lru_cache(_REMEMBERED_WINDOWS)
+        def verified(number: int, window: bytes) -> float:
+            return self._similarity(self._items[number], np.frombuffer(window, np.uint64))
+
         best = defaultdict(dict)
         for text, number, start in self._candidates(words, bounds):
             known = best[text].get(number)
@@ -177,7 +185,7 @@ class WindowIndex:
                 continue
             item, own = self._items[number], words[bounds[text] : bounds[text + 1]]
             first = max(start, 0)
-            similarity = self._similarity(item, own[first : start + len(item.words)])
+            similarity = verified(number, own[first : start + len(item.words)].tobytes())
             if similarity >= self._matching.threshold and (
                 not known or (similarity, -first) > (known.similarity, -known.first_word)
             ):
@@ -200,7 +208,7 @@ class WindowIndex:
                     starts = places - bounds[texts] - windows.offsets[entries]
                     rows = np.column_stack([texts, windows.items[entries], starts])
                     found.append(rows[places + size < bounds[texts + 1]])
-            yield from np.unique(np.concatenate(found), axis=0).tolist()
+            yield from _distinct_rows(np.concatenate(found)).tolist()
 
     def _padded(self, words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Extend short texts by filler words, so that most of an item can fill a window."""
@@ -221,6 +229,12 @@ class WindowIndex:
         return weight(ours & theirs) / weight(ours | theirs)
 
 
+def _distinct_rows(rows: np.ndarray) -> np.ndarray:
+    """In ascending order. ``np.unique`` would sort them as records, many times slower."""
+    rows = rows[np.lexsort(rows.T[::-1])]
+    return np.concatenate([rows[:1], rows[1:][np.diff(rows, axis=0).any(axis=1)]])
+
+
 def window_size(pairs: int, size_step: float) -> int:
     """The largest size up to ``pairs`` on a ladder of odd sizes, which can't tie a vote."""
     size = 1

@@ -44,6 +44,13 @@ def test_nearly_all_edited_copies_are_found():
     assert sum([match.item_id for match in own] == [n] for n, own in enumerate(found)) >= 198
 
 
+def test_an_item_is_found_in_a_text_whose_every_window_resembles_it():
+    hasher, zeros, question = WordHasher(), "0 " * 30, prose(0, 20)
+    index = WindowIndex([Item(7, hasher.words([zeros + question])[0], {})], Matching())
+    texts = [zeros * 3000, f"{zeros * 3000}{question} {zeros}"]
+    assert index.matches(*hasher.words(texts)) == [[], [(7, 30 * 2999, 1.0)]]
+
+
 @pytest.mark.parametrize("block_bytes", [2**26, 20_000])
 def test_odd_rows_in_one_block_and_in_several(spark, corpus, block_bytes):
     short, medium, long = prose(1, 15), prose(2, 48), prose(3, 700)
