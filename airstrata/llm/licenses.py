@@ -25,6 +25,7 @@ UNRECOGNIZED = "NOASSERTION"
 
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[sc]e|copying)([-_][^/.]*(\.\d+)?)?(\.(txt|md|rst|lesser))?$"
 _WORD = re.compile(r"[^\W\d_]+|\d+(?:\.\d+)?")
+_REMEMBERED_PASSAGES = 2**14
 _DETECTION = "license string, similarity double"
 
 
@@ -54,6 +55,7 @@ class NoticeFinder:
         licenses = len({name for name, _ in worded})
         self._idf = {term: 1 + math.log(licenses / count) for term, count in uses.items()}
         self._templates = []
+        self._cosines: dict[tuple[int, str], float] = {}
         # Where each run of three words stands: in which template, and after how many words.
         self._places = defaultdict(list)
         for number, (name, words) in enumerate(worded):
@@ -84,12 +86,21 @@ class NoticeFinder:
         }
         for number, start in passages:
             template = self._templates[number]
-            vector = self._vector(words[max(start, 0) : start + template.words])
-            product = sum(weight * template.vector.get(term, 0) for term, weight in vector.items())
-            similarity = round(product / (template.norm * math.hypot(*vector.values())), 6)
+            similarity = self._cosine(number, words[max(start, 0) : start + template.words])
             if similarity >= self._min_similarity:
                 yield template, similarity
 
+    def _cosine(self, number: int, passage: list[str]) -> float:
+        """Notices recur word for word, within files and across them, so recent results are kept."""
+        key = (number, " ".join(passage))
+        if key not in self._cosines:
+            if len(self._cosines) >= _REMEMBERED_PASSAGES:
+                self._cosines.clear()
+            template, vector = self._templates[number], self._vector(passage)
+            product = sum(weight * template.vector.get(term, 0) for term, weight in vector.items())
+            self._cosines[key] = round(product / (template.norm * math.hypot(*vector.values())), 6)
+        return self._cosines[key]
+
     def _vector(self, words: list[str]) -> dict[str, float]:
         counts = Counter(_terms(words))
         return {term: (1 + math.log(n)) * self._idf.get(term, 1.0) for term, n in counts.items()}

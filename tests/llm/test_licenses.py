@@ -34,6 +34,11 @@ def test_notices_are_found_within_other_text(finder, notice):
     assert (found and found.license) == NOTICES[notice]
 
 
+def test_a_bundle_of_many_notices_gives_the_one_with_most_evidence(finder):
+    bundle = "".join(f"{wording}\n" for _, wording in TEMPLATES)
+    assert finder.find(bundle * 100) == finder.find(bundle) == ("BSD-3-Clause", 1)
+
+
 def test_files_inherit_from_the_nearest_licence_file(spark):
     long = f"{prose(1, 200_000)} {APACHE}"
     cases = [
