@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airstrata.sources.periods import Periods
-from airstrata.sources.table import Table, write_partitions
+from airstrata.sources.table import Table, write_partitions, writers_for
 
 
 class ScreenedTable:
@@ -44,7 +44,8 @@ class ScreenedTable:
         outdated = {verdict: table.periods(periods) for verdict, table in sides.items()}
 
         partition, written = self._whole.grain.value, Observation()
-        observed = self._whole.arranged(self._with_verdict(rows, strict)).observe(
+        judged = self._with_verdict(rows, strict)
+        observed = self._whole.arranged(judged, writers=writers_for(periods)).observe(
             written,
             *(
                 F.collect_set(F.when(F.col("verdict") == verdict, F.col(partition))).alias(verdict)

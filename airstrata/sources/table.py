@@ -1,5 +1,6 @@
 """Parquet tables that are partitioned by time and replaced one period at a time."""
 
+import math
 import re
 import secrets
 from collections.abc import Sequence
@@ -15,8 +16,10 @@ from airstrata.operators.joins import join_nulls_equal
 from airstrata.sources.paths import SharedPath
 from airstrata.sources.periods import Grain, KeyBuckets, Periods
 
-# A refresh often touches a single period; this many tasks can still share its writing.
+# A load or a refresh often touches few periods. Each is then shared by up to so many writers,
+# until there are enough writers in all.
 _WRITERS_PER_PERIOD = 8
+_ENOUGH_WRITERS = 64
 # Spark puts the UUID of the writing job into the name of each file.
 _JOB_IN_NAME = re.compile(r"part-\d+-([0-9a-f-]{36})")
 
@@ -58,7 +61,8 @@ class Table:
 
     def append(self, rows: DataFrame) -> set[int]:
         """Add ``rows``, and return the periods they lie in."""
-        return self._write(self.arranged(rows.select(*self.schema.names)), "append")
+        arranged = self.arranged(rows.select(*self.schema.names), writers=_WRITERS_PER_PERIOD)
+        return self._write(arranged, "append")
 
     def replace(
         self, rows: DataFrame, periods: Periods | None = None, *, clustered: bool = False
@@ -68,7 +72,7 @@ class Table:
         ``clustered`` says that each task already holds few periods, and saves the shuffle.
         """
         outdated = self.periods(periods)
-        arranged = self.arranged(rows.select(*self.schema.names), clustered)
+        arranged = self.arranged(rows.select(*self.schema.names), clustered, writers_for(periods))
         self.empty(outdated - self._write(arranged, "overwrite"))
 
     def empty(self, periods: Periods) -> None:
@@ -76,8 +80,8 @@ class Table:
         for period in periods:
             self.read([]).write.parquet(self._folder(period), mode="overwrite")
 
-    def arranged(self, rows: DataFrame, clustered: bool = False) -> DataFrame:
-        """The rows with their period, distributed so that files come out large."""
+    def arranged(self, rows: DataFrame, clustered: bool = False, writers: int = 1) -> DataFrame:
+        """The rows with their period, which ``writers`` tasks share, or more if it is large."""
         partition = self.grain.value
         rows = rows.withColumn(partition, self.grain.period(self.time))
         if self.order_by:
@@ -87,7 +91,7 @@ class Table:
         if self.grain is Grain.ALL:
             return rows.hint("rebalance")
         # Unlike a repartition, a rebalance splits whatever is too large for one task.
-        writer = F.pmod(F.xxhash64(self.time), F.lit(_WRITERS_PER_PERIOD))
+        writer = F.pmod(F.xxhash64(self.time), F.lit(writers))
         shared = rows.withColumn("writer", writer).hint("rebalance", partition, "writer")
         return shared.drop("writer")
 
@@ -101,6 +105,11 @@ class Table:
         return f"{self.path}/{self.grain.value}={period}"
 
 
+def writers_for(periods: Periods | None) -> int:
+    """How many tasks share each of the replaced periods. With one, its files come out largest."""
+    return min(_WRITERS_PER_PERIOD, math.ceil(_ENOUGH_WRITERS / len(periods))) if periods else 1
+
+
 def upserted(stored: DataFrame, fresh: DataFrame, keys: DataFrame) -> DataFrame:
     """``stored`` with ``fresh`` in place of all its rows that match a row of ``keys``."""
     kept = join_nulls_equal(stored, keys, keys.columns, "left_anti")
