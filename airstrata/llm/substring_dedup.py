@@ -68,7 +68,7 @@ def remove_repeats(
     repeats = (
         repeated_spans(docs, min_bytes, frequent_anchor)
         .groupBy(F.struct("doc_id", "digest").alias(key))
-        .agg(F.flatten(F.collect_list(F.array("start", "end"))).alias(spans))
+        .agg(F.flatten(F.collect_set(F.array("start", "end"))).alias(spans))
     )
     marked = docs.withColumn(key, document_key()).join(settled(repeats), key, "left")
     cut = F.arrow_udf(_cut_out, "kept binary, removed array<struct<start long, end long>>")
@@ -223,34 +223,45 @@ def _repeats_among(stretches: pa.Table, min_bytes: int, polynomial: Polynomial)
     """The spans of all windows that equal an earlier window of ``stretches``.
 
     Equal stretches are sorted once, as the earliest of them; the others are repeats throughout.
+    Repeated rows can send one place several times, which doesn't make it a repeat.
     """
     stretches = stretches.sort_by([(name, "ascending") for name in ("doc_id", "digest", "start")])
-    encoded = pc.dictionary_encode(stretches["bytes"].combine_chunks())
-    originals = np.unique(encoded.indices.to_numpy(), return_index=True)[1]
-    originals.sort()
-    copies = np.delete(np.arange(stretches.num_rows), originals)
+    ids, digests, starts, ends = (stretches[name].to_numpy() for name in _STRETCH.names[2:])
+    # A place is the document's number among these and the offset in it, in one integer.
+    places = np.cumsum((ids != np.roll(ids, 1)) | (digests != np.roll(digests, 1))) << 32 | starts
+    contents = pc.dictionary_encode(stretches["bytes"].combine_chunks()).indices.to_numpy()
+    earliest = np.unique(contents, return_index=True)[1]
+    originals, copies = np.sort(earliest), np.flatnonzero(places > places[earliest[contents]])
 
     data, bounds = flat_bytes(stretches["bytes"].take(originals).combine_chunks())
-    _, windows = ranges(bounds[:-1], np.diff(bounds) - min_bytes + 1)
-    suffixes, is_repeat = sort_suffixes(data, windows, min_bytes, polynomial)
-    repeated = np.sort(suffixes[is_repeat])
+    repeated = _repeated_windows(data, bounds, places[originals], min_bytes, polynomial)
     firsts = run_starts(repeated - np.arange(len(repeated)))
     owners = np.searchsorted(bounds, repeated[firsts], side="right") - 1
 
-    starts, ends = stretches["start"].to_numpy(), stretches["end"].to_numpy()
     run_from = starts[originals[owners]] + repeated[firsts] - bounds[owners]
     run_to = run_from + np.diff(firsts, append=len(repeated)) + min_bytes - 1
     rows = np.concatenate([copies, originals[owners]])
     return pa.record_batch(
         {
-            "doc_id": stretches["doc_id"].to_numpy()[rows],
-            "digest": stretches["digest"].to_numpy()[rows],
+            "doc_id": ids[rows],
+            "digest": digests[rows],
             "start": np.concatenate([starts[copies], run_from]),
             "end": np.concatenate([ends[copies], run_to]),
         }
     )
 
 
+def _repeated_windows(
+    data: np.ndarray, bounds: np.ndarray, places: np.ndarray, min_bytes: int, polynomial: Polynomial
+) -> np.ndarray:
+    """The ordered offsets in ``data`` of the windows that equal one at an earlier place."""
+    _, windows = ranges(bounds[:-1], np.diff(bounds) - min_bytes + 1)
+    suffixes, equals_previous = sort_suffixes(data, windows, min_bytes, polynomial)
+    suffix_places = suffixes + np.repeat(places - bounds[:-1], np.diff(bounds))[suffixes]
+    first_places = suffix_places[~equals_previous][np.cumsum(~equals_previous) - 1]
+    return np.sort(suffixes[suffix_places > first_places])
+
+
 def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
     """Each text without its spans, which are given as start, end, start, end and so on."""
 

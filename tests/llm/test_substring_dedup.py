@@ -64,6 +64,20 @@ def test_repeated_rows_and_missing_ids(corpus):
     assert sorted(len(rest) for _, rest in kept[4:]) == [1, len(other) + 1]
 
 
+def test_a_very_long_repeated_row_is_no_repeat_of_itself(corpus):
+    body = random.Random(0).randbytes(1_600_000).hex()
+    text = f"{body}|{body[:150]}"
+    found = remove_repeats(corpus([(1, text)] * 2)).select("removed").collect()
+    assert [row.removed for row in found] == [[(len(body) + 1, len(text))]] * 2
+
+
+def test_repeated_rows_in_different_tasks_are_one_document(corpus, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    text = prose(1, 40)
+    found = remove_repeats(corpus([(1, text)] * 8 + [(2, text)])).collect()
+    assert sorted((row.doc_id, row.kept.decode()) for row in found) == [(1, text)] * 8 + [(2, "")]
+
+
 def test_an_empty_table_stays_empty(corpus):
     assert remove_repeats(corpus([])).collect() == []
 
