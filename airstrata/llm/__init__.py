@@ -2,7 +2,8 @@
 
 Most of them take a DataFrame with the columns ``doc_id`` (long) and ``text``. Any further
 column is passed through or ignored, whatever its name; one that is named like an output
-column is replaced. ``queries`` applies each operator to a folder of tables.
+column is replaced. Bytes of a text that aren't UTF-8 are read as U+FFFD, except by
+``substring_dedup``, which compares bytes. ``queries`` applies each operator to a folder of tables.
 
 Nothing else in the library depends on this package.
 """

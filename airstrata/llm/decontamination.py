@@ -94,7 +94,7 @@ def _matches(index: Broadcast) -> Column:
                 found += index.value.matches(*hasher.words(texts[block].to_pylist()))
             yield pa.array(found, pa.list_(_MATCH))
 
-    return scan("text")
+    return scan(F.make_valid_utf8("text"))
 
 
 def _weighted_items(benchmark: DataFrame, shingle_words: int) -> Iterator[Item]:
@@ -106,13 +106,14 @@ def _weighted_items(benchmark: DataFrame, shingle_words: int) -> Iterator[Item]:
         items = [words[start:end] for start, end in pairwise(bounds)]
         distinct = [np.unique(shingles(item, shingle_words)) for item in items]
         columns = [
-            pa.array([hashes.view(np.int64) for hashes in column], pa.list_(pa.int64()))
+            pa.array([values.view(np.int64) for values in column], pa.list_(pa.int64()))
             for column in (items, distinct)
         ]
         return pa.StructArray.from_arrays(columns, ["words", "shingles"])
 
+    hashes = hashed(F.make_valid_utf8("text")).alias("hashes")
     wordings = settled(
-        benchmark.select(F.col("item_id").cast("long"), hashed("text").alias("hashes"))
+        benchmark.select(F.col("item_id").cast("long"), hashes)
         .groupBy("hashes.words", "hashes.shingles")
         .agg(F.collect_set(F.struct("item_id")).alias("ids"))
         .withColumn("wording", F.xxhash64("words"))

@@ -53,7 +53,10 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 
 
 def each_text(function: Callable[[str], Any], result_type: str) -> Callable[[str], Column]:
-    """An Arrow UDF that applies ``function`` to one text at a time. Null counts as empty."""
+    """An Arrow UDF that applies ``function`` to one text at a time.
+
+    Null counts as empty, and bytes that aren't UTF-8 are read as U+FFFD.
+    """
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
@@ -61,7 +64,7 @@ def each_text(function: Callable[[str], Any], result_type: str) -> Callable[[str
         for texts in batches:
             yield pa.array([function(text.as_py() or "") for text in texts], arrow_type)
 
-    return F.arrow_udf(apply, spark_type)
+    return lambda column: F.arrow_udf(apply, spark_type)(F.make_valid_utf8(column))
 
 
 def use_small_batches(spark: SparkSession) -> None:

@@ -39,7 +39,7 @@ def encode(docs: DataFrame, model_file: str | Path, chunk_size: int = CHUNK_SIZE
     The model is a unigram or BPE model. Texts of more than ``chunk_size`` bytes are cut into
     chunks of as many characters. A null text gives null ids, an empty one none, and repeated
     rows repeat their result. BPE leaves no ties; of a unigram model's equally good paths, any
-    may be taken.
+    may be taken. Bytes that aren't UTF-8 are read as U+FFFD, also for the round trip.
     """
     model = Path(model_file).read_bytes()
     lattice, decoder = broadcast_object(docs.sparkSession, PieceLattice(model)), _Decoder(model)
@@ -50,7 +50,7 @@ def encode(docs: DataFrame, model_file: str | Path, chunk_size: int = CHUNK_SIZE
         masked = pa.ListArray.from_arrays(ids.offsets, ids.values, mask=texts.is_null())
         return [masked, round_trips]
 
-    docs = docs.drop(*_ENCODED.names)
+    docs = docs.drop(*_ENCODED.names).withColumn("text", F.make_valid_utf8("text"))
     is_giant = F.coalesce(F.octet_length("text") > chunk_size, F.lit(False))
     kept = docs.drop("text").schema
     whole = _converted(docs.where(~is_giant), "text", encode_whole, kept, _ENCODED)
