@@ -3,14 +3,41 @@
 # A bare reservation of rights, which any real licence in the same file overrides.
 PROPRIETARY = "LicenseRef-Proprietary"
 
-# The names under which a one-line notice or a title cites each licence.
+# The conditions of the Creative Commons licences, short and spelled out, and their versions.
+_COMMONS_TERMS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+_COMMONS_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
+
+
+def _commons_names(terms: str, version: str) -> list[str]:
+    spelled = _COMMONS_TERMS[terms]
+    if version != "4.0":
+        spelled = spelled.replace("NoDerivatives", "NoDerivs")
+    return [f"CC {terms} {version}", f"a Creative Commons {spelled} {version}"]
+
+
+# The verbs of a one-line notice, and the names under which it cites each licence.
+_VERBS = ("Licensed", "Released", "Distributed", "Available")
 _NAMES = {
     "MIT": ["the MIT License"],
     "ISC": ["the ISC License"],
+    "Zlib": ["the zlib License"],
+    "Unlicense": ["the Unlicense"],
+    "BSL-1.0": ["the Boost Software License, Version 1.0"],
+    "Artistic-2.0": ["the Artistic License 2.0"],
+    "Apache-1.1": ["the Apache Software License, Version 1.1"],
     "Apache-2.0": ["the Apache License, Version 2.0"],
     "BSD-2-Clause": ["the BSD 2-Clause License"],
     "BSD-3-Clause": ["the BSD 3-Clause License"],
+    "MPL-1.1": ["the Mozilla Public License, version 1.1"],
     "MPL-2.0": ["the Mozilla Public License, version 2.0"],
+    "EPL-1.0": ["the Eclipse Public License, version 1.0"],
     "EPL-2.0": ["the Eclipse Public License, version 2.0"],
     "GPL-2.0": ["the GNU General Public License, version 2"],
     "GPL-3.0": ["the GNU General Public License, version 3"],
@@ -18,10 +45,24 @@ _NAMES = {
     "LGPL-3.0": ["the GNU Lesser General Public License, version 3"],
     "AGPL-3.0": ["the GNU Affero General Public License, version 3"],
     "CC0-1.0": ["CC0 1.0 Universal"],
-    "CC-BY-4.0": ["CC BY 4.0", "Creative Commons Attribution 4.0"],
-    "CC-BY-SA-4.0": ["CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0"],
-    "CC-BY-NC-4.0": ["CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0"],
-    "CC-BY-ND-4.0": ["CC BY-ND 4.0", "Creative Commons Attribution-NoDerivatives 4.0"],
+    **{
+        f"CC-{terms}-{version}": _commons_names(terms, version)
+        for terms in _COMMONS_TERMS
+        for version in _COMMONS_VERSIONS
+    },
+}
+
+# The titles with which the full licence texts begin.
+_TITLES = {
+    "Apache-2.0": "Apache License Version 2.0, January 2004",
+    "BSL-1.0": "Boost Software License - Version 1.0 - August 17th, 2003",
+    "EPL-1.0": "Eclipse Public License - v 1.0",
+    "EPL-2.0": "Eclipse Public License - v 2.0",
+    "GPL-2.0": "GNU General Public License Version 2, June 1991",
+    "GPL-3.0": "GNU General Public License Version 3, 29 June 2007",
+    "LGPL-2.1": "GNU Lesser General Public License Version 2.1, February 1999",
+    "LGPL-3.0": "GNU Lesser General Public License Version 3, 29 June 2007",
+    "AGPL-3.0": "GNU Affero General Public License Version 3, 19 November 2007",
 }
 
 # The standard header of the GNU licences, and the name and version that each puts in.
@@ -70,9 +111,10 @@ TEMPLATES = (
         (license_id, f"{verb} under {name}")
         for license_id, names in _NAMES.items()
         for name in names
-        for verb in ("Licensed", "Released")
+        for verb in _VERBS
     ),
     *((license_id, f"SPDX-License-Identifier: {license_id}") for license_id in _NAMES),
     *((license_id, _GNU_HEADER.format(*parts)) for license_id, parts in _GNU.items()),
+    *_TITLES.items(),
     *_GRANTS.items(),
 )

@@ -8,7 +8,19 @@ MIT, APACHE = "Released under the MIT License.", "Licensed under the Apache Lice
 NOTICES = {
     "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0",
     "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
+    "Licensed under CC BY-NC-SA 4.0.": "CC-BY-NC-SA-4.0",
+    "Licensed under Creative Commons Attribution 4.0": "CC-BY-4.0",
+    "Text is available under the Creative Commons Attribution-ShareAlike 3.0 License": (
+        "CC-BY-SA-3.0"
+    ),
+    """This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivs 3.0
+    Unported License.""": "CC-BY-NC-ND-3.0",
+    "Distributed under the Boost Software License, Version 1.0.": "BSL-1.0",
+    "Licensed under the Eclipse Public License, version 1.0": "EPL-1.0",
+    "Apache License\n  Version 2.0, January 2004": "Apache-2.0",
+    "GNU LESSER GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007": "LGPL-3.0",
     "// SPDX-License-Identifier: BSD-3-Clause": "BSD-3-Clause",
+    "# SPDX-License-Identifier: Unlicense": "Unlicense",
     "Copyright 2020 A. Person. All rights reserved.": PROPRIETARY,
     f"All rights reserved. {MIT}": "MIT",
     """# Tool is free software; you can redistribute it and/or modify it under the
@@ -16,6 +28,7 @@ NOTICES = {
     # Foundation; either version 2.1 of the License, or (at your option) any later version.
     """: "LGPL-2.1",
     "Pubs are licensed under the local rules.": None,
+    "Grants are available under the license of the council.": None,
 }
 
 
