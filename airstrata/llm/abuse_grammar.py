@@ -7,6 +7,7 @@ attacks, and a clause without one weighs nothing.
 """
 
 import re
+import unicodedata
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator
 from functools import reduce
@@ -25,6 +26,8 @@ TARGET = "target"
 VICTIM = "victim"
 NEGATION = "negation"
 REPORT = "report"
+SPEAKER = "speaker"
+CONTRAST = "contrast"
 LINK = "link"
 QUOTE = "quote"
 PAUSE = "pause"
@@ -51,6 +54,8 @@ WORDS = {
         nicht nie kein keine pas jamais nunca""",
     REPORT: """said says wrote writes called calls shouted yelled claimed quoted posted tweeted
         sagte schrieb nannte dit écrit traité dijo escribió llamó""",
+    SPEAKER: "i we ich wir je yo",
+    CONTRAST: "but aber sondern mais pero sino",
     LINK: """a an is are was were be such so really very just total complete utter all bunch of
         to think bist ist seid ein eine es êtes est un une una""",
     QUOTE: '"',
@@ -76,6 +81,14 @@ _CLAUSE_END = re.compile(r"[.!?;\n]")
 _QUOTATION = re.compile(r'"[^"\n]*"')
 # Each replacement keeps the text's length, and with it the offsets of its clauses.
 _PLAIN_FORMS = {"İ": "I", "’": "'", "“": '"', "”": '"', "„": '"', "«": '"', "»": '"'}
+_FULL_WIDTH = re.compile("[\uff01-\uff5e]+")
+# What disguises a word: signs that stand in for letters, and characters that can't be seen.
+_STAND_INS = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s"}
+_INVISIBLE = "\u00ad\u200b\u200c\u200d\u2060"
+_DISGUISES = "".join(_STAND_INS) + _INVISIBLE
+_UNDISGUISED = str.maketrans(_STAND_INS | dict.fromkeys(_INVISIBLE))
+# The rest of a word, from the first disguise that follows a letter.
+_DISGUISED_REST = re.compile(rf"[{_DISGUISES}](?<=[^\W\d_].)[\w{_DISGUISES}]*")
 
 
 def _insult(state: None, tag: str) -> Iterator[Arc]:
@@ -125,14 +138,23 @@ def _target(state: str, tag: str) -> Iterator[Arc]:
 def _negation(negated: bool, tag: str) -> Iterator[Arc]:
     """A negation reaches to the next ordinary word or comma."""
     weight = NEGATED if negated and tag == ATTACK else 1.0
-    yield tag, weight, tag == NEGATION or (negated and tag not in (WORD, PAUSE))
+    yield tag, weight, tag == NEGATION or (negated and tag not in (WORD, SPEAKER, CONTRAST, PAUSE))
 
 
-def _reported_speech(state: tuple[bool, bool], tag: str) -> Iterator[Arc]:
-    """An attack within quotes, or after a verb of saying, is someone else's."""
-    quoted, cited = state
-    weight = REPORTED if tag == ATTACK and (quoted or cited) else 1.0
-    yield tag, weight, (quoted != (tag == QUOTE), cited or tag == REPORT)
+class _Voice(NamedTuple):
+    quoted: bool = False
+    cited: bool = False
+    after_speaker: bool = False
+
+
+def _reported_speech(state: _Voice, tag: str) -> Iterator[Arc]:
+    """An attack within quotes, or between a verb of saying and a contrast, is someone else's.
+
+    What follows "I said" is still the writer's own.
+    """
+    weight = REPORTED if tag == ATTACK and (state.quoted or state.cited) else 1.0
+    cited = (state.cited and tag != CONTRAST) or (tag == REPORT and not state.after_speaker)
+    yield tag, weight, _Voice(state.quoted != (tag == QUOTE), cited, tag == SPEAKER)
 
 
 def _one_attack(seen: bool, tag: str) -> Iterator[Arc]:
@@ -146,17 +168,22 @@ def clause_transducer() -> Transducer:
         Transducer(TAGS, _Threat(), _threat, lambda state: not state.needs_victim),
         Transducer(TAGS, "idle", _target),
         Transducer(TAGS, False, _negation),
-        Transducer(TAGS, (False, False), _reported_speech),
+        Transducer(TAGS, _Voice(), _reported_speech),
         Transducer(TAGS, False, _one_attack, bool),
     ]
     return reduce(Transducer.then, cascade)
 
 
 def plain(text: str) -> str:
-    """``text`` in lower case and with straight quotes."""
+    """``text`` in lower case, with straight quotes and undisguised words, at its own length."""
     for form, plain_form in _PLAIN_FORMS.items():
         text = text.replace(form, plain_form)
-    return text.lower()
+    text = _FULL_WIDTH.sub(lambda wide: unicodedata.normalize("NFKC", wide[0]), text).lower()
+    return _DISGUISED_REST.sub(_undisguised, text)
+
+
+def _undisguised(rest: re.Match) -> str:
+    return rest[0].translate(_UNDISGUISED).ljust(len(rest[0]))
 
 
 def tokens(text: str) -> list[str]:

@@ -38,6 +38,16 @@ WEIGHTS = {
     "Ella dijo: te voy a matar": 1.5 * 3 * 0.1,
     "Du bist ein Vollidiot": 3,
     "An oxymoron about skills": 0,
+    "As I said, you are an idiot": 3,
+    "The caller said hello but you are an idiot": 3,
+    "The caller said I said you are an idiot": 3 * 0.1,
+    "You are not stupid but an idiot": 3 * 0.4 * 0.05 + 1,
+    "you are an id1ot": 3,
+    "you a$$h0le": 3,
+    "you id\u200bi\u00adot": 3,
+    "ｙｏｕ ＩＤＩＯＴ": 3,
+    "I will k1ll y0u": 1.5 * 3,
+    "The h2o costs $50 at gate B17": 0,
 }
 
 
@@ -53,6 +63,12 @@ def test_context_sets_the_weight_of_a_clause(text):
     assert total == pytest.approx(WEIGHTS[text])
 
 
+def test_disguises_do_not_move_the_offsets_of_clauses():
+    text = "Ｈｉ！ A so\u00adft hy\u200b\u200bphen. You m0\u200bron. Bye."
+    (clause,) = AbuseGrammar().clauses(text)
+    assert text[clause.start : clause.end] == " You m0\u200bron."
+
+
 def test_odd_rows_with_the_default_model(corpus):
     long = f"İ {prose(1, 200_000)}. You are an idiot. {prose(2, 10)}"
     texts = [None, "", "You are not an idiot.", 'They wrote "you idiot".', long, "I will kill you"]
