@@ -51,9 +51,23 @@ KINDS = (
     Kind("hex", r"[0-9a-f]{24,}"),
     # Tokens that announce their issuer by a published prefix.
     Kind("vendor", r"(?:gh[opsur]_|glpat-|xox[abpr]-|[sr]k_live_)[\w-]{16,}", cues=("_", "-")),
+    # The body of a PEM key, also where it stands in a JSON string with escaped line ends.
+    Kind(
+        "private_key",
+        r"[A-Za-z0-9+/]{40}[A-Za-z0-9+/=\s\\]*[A-Za-z0-9+/=]",
+        lead=r"-----BEGIN (?:[A-Z]+ )?PRIVATE KEY-----(?:\\r)?(?:\\n)?\s*",
+        cues=("PRIVATE KEY",),
+    ),
+    # A signed JSON web token: two JSON objects and a signature, each in base64.
+    Kind("web_token", r"(?<![\w-])eyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{16,}", cues=(".eyJ",)),
+    Kind("url_password", r"[^\s/?#@]+(?=@)", lead=r"://[^\s/?#:@]*:", cues=("://",)),
 )
 
-_PLACEHOLDER_WORDS = r"(?i)example|sample|dummy|changeme|placeholder|redacted|your[_-]|x{5}"
+# Telltale words within a value, and values that merely name a password or a variable.
+_PLACEHOLDER_WORDS = (
+    r"(?i)example|sample|dummy|changeme|placeholder|redacted|your[_-]|x{5}"
+    r"|^(?:pass(?:word)?|\$?\{.*\}|<.*>)$"
+)
 _MIN_DISTINCT_CHARACTERS = 4
 # Decoding drops one leading byte order mark, which must not be the text's own.
 _BYTE_ORDER_MARK = "\ufeff".encode("utf-32-be")
@@ -148,9 +162,12 @@ def _computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def _has_cue(kind: Kind) -> Column:
+    return any_of(map(F.col("text").contains, kind.cues))
+
+
 def _has_match() -> Column:
-    text = F.col("text")
-    found = (any_of(map(text.contains, k.cues)) & text.rlike(k.lead + k.value) for k in KINDS)
+    found = (_has_cue(kind) & F.col("text").rlike(kind.lead + kind.value) for kind in KINDS)
     return F.coalesce(any_of(found), F.lit(False))
 
 
@@ -195,9 +212,10 @@ def _matches(order: int, kind: Kind) -> Column:
             _is_made_up(value).alias("is_made_up"),
         )
 
+    text = F.when(_has_cue(kind), F.col("text")).otherwise("")
     pairs = F.arrays_zip(
-        F.split("text", pattern).alias("gap"),
-        F.regexp_extract_all("text", F.lit(pattern), 0).alias("match"),
+        F.split(text, pattern).alias("gap"),
+        F.regexp_extract_all(text, F.lit(pattern), 0).alias("match"),
     )
     return F.transform(F.filter(pairs, lambda pair: pair["match"].isNotNull()), described)
 
