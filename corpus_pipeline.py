@@ -5,14 +5,20 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` holds the tables ``
 ones included, and all of them turn an empty table into an empty table.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airstrata.llm import decontamination, secret_scan, simhash, tokenization, toxicity
 from airstrata.llm.queries import tokenizer_file, toxicity_model
 from airstrata.llm.rows import read_table
+from airstrata.sources.paths import SharedPath
 from airstrata.sources.scratch import new_folder
 
+# Marks a complete result. Spark's own marker can be switched off for a cluster.
+_FINISHED = "_FINISHED"
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop abusive documents. Null and empty texts stay, and repeated rows share their fate."""
@@ -60,12 +66,30 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder and reread."""
-    folder = new_folder(spark, "corpus")
+def run(spark: SparkSession, sf_dir: str, work_folder: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is written as Parquet and reread.
+
+    Results go to a new folder within the shared one, or to ``work_folder``, which must serve
+    one corpus only. Given that folder again, a run that was cut off resumes after its last
+    finished stage. What it left unfinished is neither read nor removed.
+    """
+    folder = work_folder or new_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{folder}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
+        attempts = f"{folder.rstrip('/')}/{name}"
+        path = _finished(spark, attempts) or _written(stage(spark, docs, sf_dir), attempts)
+        docs = spark.read.parquet(path)
     return docs
+
+
+def _finished(spark: SparkSession, attempts: str) -> str | None:
+    """The path of a complete result among a stage's attempts."""
+    paths = (f"{attempts}/{name}" for name in sorted(SharedPath(spark, attempts).children()))
+    return next((path for path in paths if SharedPath(spark, f"{path}/{_FINISHED}").exists()), None)
+
+
+def _written(result: DataFrame, attempts: str) -> str:
+    path = f"{attempts}/{uuid.uuid4().hex}"
+    result.write.parquet(path)
+    SharedPath(result.sparkSession, f"{path}/{_FINISHED}").write_bytes(b"")
+    return path

@@ -49,3 +49,28 @@ def test_each_stage_takes_effect(run):
 
 def test_an_empty_corpus_stays_empty(run):
     assert run([]) == []
+
+
+def test_a_run_that_was_cut_off_resumes_after_its_last_finished_stage(
+    spark, corpus, tmp_path, monkeypatch
+):
+    corpus([(1, "a")]).write.parquet(str(tmp_path / "documents.parquet"))
+    work, started = tmp_path / "work", []
+
+    def appending(letter: str):
+        def stage(spark, docs, sf_dir):
+            started.append(letter)
+            if started == ["b", "c"]:
+                docs.write.parquet(str(work / letter / "unfinished"))
+                raise RuntimeError("killed by the test")
+            return docs.withColumn("text", F.concat("text", F.lit(letter)))
+
+        return letter, stage
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [appending(letter) for letter in "bcd"])
+    with pytest.raises(RuntimeError, match="killed by the test"):
+        corpus_pipeline.run(spark, str(tmp_path), str(work))
+    resumed = corpus_pipeline.run(spark, str(tmp_path), str(work))
+    assert [row.text for row in resumed.collect()] == ["abcd"]
+    assert started == ["b", "c", "c", "d"]
+    assert (work / "c" / "unfinished").exists()
