@@ -31,6 +31,9 @@ class Table:
     A replacement is staged by Spark's dynamic partition overwrite and swapped in when
     the job commits, so a failed job leaves the previous rows in place. A table that
     isn't split by time has the single period of ``Grain.ALL`` for the same reason.
+
+    A table with ``one_row_per_time`` has periods whose size the calendar bounds. Writing it
+    costs files rather than bytes, so its periods are spread over all cores, each in one piece.
     """
 
     spark: SparkSession
@@ -39,6 +42,7 @@ class Table:
     grain: Grain | KeyBuckets = Grain.ALL
     time: str = TIME
     order_by: Sequence[str] = ()
+    one_row_per_time: bool = False
 
     def periods(self, among: Periods | None = None) -> set[int]:
         """The periods that have a folder: all of them, or those ``among`` the given ones."""
@@ -84,6 +88,9 @@ class Table:
         """The rows with their period, which ``writers`` tasks share, or more if it is large."""
         partition = self.grain.value
         rows = rows.withColumn(partition, self.grain.period(self.time))
+        if self.one_row_per_time:
+            cores = self.spark.sparkContext.defaultParallelism
+            return rows.repartition(cores, partition).sortWithinPartitions(partition, self.time)
         if self.order_by:
             return rows.orderBy(partition, *self.order_by)
         if clustered:

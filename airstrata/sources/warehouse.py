@@ -44,17 +44,18 @@ class Warehouse:
         )
         self.station_hours = self.screened_hours.accepted
         self.quarantined_hours = self.screened_hours.quarantined
-        self.record_versions = self.table("silver/record_versions", schemas.FILE_VERSIONS)
-        self.hour_versions = self.table("silver/hour_versions", schemas.FILE_VERSIONS)
+        self.record_versions = self.table(
+            "silver/record_versions", schemas.FILE_VERSIONS, one_row_per_time=True
+        )
+        self.hour_versions = self.table(
+            "silver/hour_versions", schemas.FILE_VERSIONS, one_row_per_time=True
+        )
         self.restatements = self.table("silver/restatements", schemas.RESTATEMENT_LOG)
 
         self.aqi_wide = self.table("gold/aqi_wide", schemas.AQI_WIDE)
         self.air_quality_fact = self.table("gold/air_quality_fact", schemas.AIR_QUALITY_FACT)
         self.date_dim = self.table(
-            "gold/date_dim",
-            schemas.DATE_DIM,
-            time="measurement_time",
-            order_by=["measurement_time"],
+            "gold/date_dim", schemas.DATE_DIM, time="measurement_time", one_row_per_time=True
         )
         self.location_dim = self.table(
             "gold/location_dim", schemas.LOCATION_DIM, time=None, order_by=[*STATION, *POINT]
@@ -63,7 +64,9 @@ class Warehouse:
             "gold/place_activity", schemas.PLACE_ACTIVITY, time="first_seen"
         )
         self.city_hour = self.table("gold/city_hour", schemas.CITY_HOUR, time="measurement_time")
-        self.unplaced_facts = self.table("gold/unplaced_facts", schemas.UNPLACED_FACTS)
+        self.unplaced_facts = self.table(
+            "gold/unplaced_facts", schemas.UNPLACED_FACTS, one_row_per_time=True
+        )
         days = Grain.DAY if grain is Grain.HOUR else grain
         self.city_day = Table(
             spark, f"{self.root}/gold/city_day", schemas.CITY_DAY, days, "reading_day"
@@ -101,12 +104,13 @@ class Warehouse:
         *,
         time: str | None = TIME,
         order_by: Sequence[str] = (),
+        one_row_per_time: bool = False,
     ) -> Table:
         """The table of this name, split by the column ``time`` unless that is None."""
         path = f"{self.root}/{name}"
         if time is None:
             return Table(self.spark, path, schema, order_by=order_by)
-        return Table(self.spark, path, schema, self.grain, time, order_by)
+        return Table(self.spark, path, schema, self.grain, time, order_by, one_row_per_time)
 
     def publish(self, name: str, rows: DataFrame, *, time: str | None = None) -> DataFrame:
         """Replace the table of this name by ``rows``, and read it back."""

@@ -72,6 +72,17 @@ def test_an_ordered_table_is_stored_in_order(spark, tmp_path, grain):
     assert stored == list(range(101))
 
 
+def test_small_periods_are_written_by_several_tasks_each_whole_and_in_time_order(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "table"), SCHEMA, Grain.DAY, one_row_per_time=True)
+    hours = [n * 37 % 241 for n in range(241)]
+    table.replace(spark.createDataFrame([(NOON + timedelta(hours=n), n) for n in hours], SCHEMA))
+    files = sorted(stored_files(table.path))
+    stored = [value for file in files for value in pq.read_table(file)["value"].to_pylist()]
+    assert stored == sorted(hours)
+    assert len(files) == len(table.periods()) == 11
+    assert len({Path(file).name.split("-")[1] for file in files}) > 1
+
+
 def test_a_rewrite_that_lost_a_period_in_the_swap_is_completed(days, fail_writes):
     with fail_writes(days):
         rewrite(days, days.read([20240102]).replace(1, 5), [20240102])
