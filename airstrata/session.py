@@ -1,5 +1,6 @@
 """Spark sessions set up for this library's jobs."""
 
+import sys
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -18,6 +19,10 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Without its native library, Hadoop starts a process for each local file and folder it makes.
+# On Linux, the JVM can do that without a helper process in between.
+_QUICK_PROCESSES = {"spark.driver.defaultJavaOptions": "-Djdk.lang.Process.launchMechanism=VFORK"}
+
 
 def cluster_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session on whatever master ``spark-submit`` names."""
@@ -40,6 +45,7 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
             # Lets streams, which run in sessions of their own, reuse compiled classes.
             "spark.sql.artifact.isolation.enabled": "false",
+            **(_QUICK_PROCESSES if sys.platform == "linux" else {}),
             **(settings or {}),
         }
     )
