@@ -1,5 +1,6 @@
 """Aggregates that stay fast on long keys, and balanced when one key holds many rows."""
 
+import math
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -9,6 +10,13 @@ from pyspark.sql import functions as F
 from airstrata.functions.base import ColumnOrName
 from airstrata.operators.joins import join_nulls_equal
 
+ROWS_PER_TASK = 250_000
+
+_FEWEST_ROWS_PER_TASK = 10_000
+_MOST_ROWS_PER_TASK = 2_000_000
+# By default, Spark streams a shuffle to so many tasks, and sorts one to more in memory first.
+_STREAMED_TASKS = 200
+
 
 class Total(NamedTuple):
     """An aggregate that can merge its own partial results: ``F.sum``, ``F.min`` or ``F.max``."""
@@ -17,6 +25,20 @@ class Total(NamedTuple):
     value: ColumnOrName
 
 
+def tasks_for(rows: DataFrame) -> int:
+    """Count ``rows``, and tell among how many tasks to deal them before grouping or sorting.
+
+    Spark sizes tasks by stored bytes, and a reading takes up only a few. Where groups are
+    tiny, aggregating before the shuffle holds a whole file split in memory and saves little.
+    """
+    count, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
+    return max(
+        min(count // _FEWEST_ROWS_PER_TASK + 1, cores),
+        min(math.ceil(count / ROWS_PER_TASK), _STREAMED_TASKS),
+        math.ceil(count / _MOST_ROWS_PER_TASK),
+    )
+
+
 def sorted_aggregate(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """``groupBy(keys).agg(...)`` for aggregates that make Spark sort, such as a maximum of text.
 

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from airstrata.columns import CITY, PLACE, RECENCY, STATION, TIME
 from airstrata.functions import clock, documents
 from airstrata.layers import gold, silver, views
-from airstrata.operators.grouping import sorted_aggregate
+from airstrata.operators.grouping import sorted_aggregate, tasks_for
 from airstrata.operators.joins import broadcast_if_small, join_nulls_equal
 from airstrata.plans.backlog import Backlog
 from airstrata.sources import schemas
@@ -106,7 +106,10 @@ def start_city_pollutants(
 
     def condense(batch: DataFrame) -> DataFrame:
         hour_start = clock.hour_start(clock.hour_number()).alias("hour_start")
-        return views.usable(batch).select(*RECORD_COLUMNS, hour_start).distinct()
+        usable = views.usable(batch).select(*RECORD_COLUMNS, clock.day().alias("day"))
+        # A station's day travels together, so that its names compress in the shuffle.
+        distinct = usable.repartition(tasks_for(batch), *STATION, "day").distinct()
+        return distinct.select(*RECORD_COLUMNS, hour_start)
 
     def summarise(seen: DataFrame) -> DataFrame:
         value = F.col("pollutant_avg").cast("double")
@@ -214,22 +217,29 @@ def _upsert(
 ) -> None:
     arrived = condensed.withColumn("seen_at", F.current_timestamp())
     state, table = warehouse.table(f"operations/state/{name}", arrived.schema), summary.table
-    keys = broadcast_if_small(condensed.select(*summary.keys).distinct())
-
-    def own_state() -> DataFrame:
-        return join_nulls_equal(state.read(periods), keys, summary.keys, "left_semi")
 
     finish_rewrite(state)
-    stored = state.periods(periods)
+    stored = state.periods(periods) | table.periods(periods)
     if crowded := {p for p in stored if state.count_writes(p) >= APPENDS_BEFORE_COMPACTION}:
         rewrite(state, summary.merge(state.read(crowded)), crowded)
+
+    # The rows of a new period repeat nothing and replace nothing, so they enter no join.
+    is_stored = warehouse.grain.period().isin(sorted(stored))
+    keys = broadcast_if_small(condensed.where(is_stored).select(*summary.keys).distinct())
+
+    def own_state() -> DataFrame:
+        return join_nulls_equal(state.read(stored), keys, summary.keys, "left_semi")
+
     if stored:
-        arrived = join_nulls_equal(arrived, own_state(), condensed.columns, "left_anti")
+        late = arrived.where(is_stored)
+        unseen = join_nulls_equal(late, own_state(), condensed.columns, "left_anti")
+        arrived = arrived.where(~is_stored).union(unseen)
     state.append(arrived)
 
     backlog = Backlog(warehouse, f"backlog_of_{name}")
     if backlog.distrust(name) or not table.periods(periods):
         table.replace(summary.summarise(state.read(periods)), periods)
     else:
-        table.replace(upserted(table.read(periods), summary.summarise(own_state()), keys), periods)
+        fresh = summary.summarise(own_state().union(state.read(set(periods) - stored)))
+        table.replace(upserted(table.read(stored), fresh, keys), periods)
     backlog.clear(name)

@@ -89,3 +89,17 @@ def test_a_folder_is_listed_in_a_fixed_number_of_calls(spark, tmp_path, monkeypa
     monkeypatch.setattr(client, "send_command", counted)
     assert sorted(SharedPath(spark, str(tmp_path)).children()) == sorted(names)
     assert sum(command.startswith("c\n") for command in commands) < 20
+
+
+def test_only_late_records_are_joined_with_the_state(spark, warehouse, inbox, spy):
+    def send(*readings: tuple) -> None:
+        rows = [{TIME: time, "pollutant_avg": text} for time, text in readings]
+        stream = inbox(table(spark, "pollutant_readings", rows))
+        live.start_city_pollutants(warehouse, stream).awaitTermination()
+
+    send((NOON, "10"), (NOON + HOUR, "7"))
+    joined = spy(live, "broadcast_if_small", "hour_start")
+    send((NOON, "10"), (NOON, "20"), (NOON + DAY, "5"), (NOON + DAY, "5"))
+    assert joined == [{NOON}]
+    hours = values(live.city_pollutants_table(warehouse).read(), "hour_start", "readings")
+    assert hours == [(NOON, 2), (NOON + HOUR, 1), (NOON + DAY, 1)]
