@@ -8,10 +8,8 @@ set that, so a file restored from an archive carries its original upload time in
 name, and reading takes it out again.
 """
 
-import math
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial, reduce
-from itertools import islice
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
@@ -26,7 +24,8 @@ from airstrata.sources.scratch import checkpointed
 cloudpickle.register_pickle_by_value(stage_tasks)
 
 FILE_COLUMNS = ("file_name", "last_modified", "content")
-FILES_PER_BLOCK = 50_000
+FILES_PER_BLOCK = 32
+FILES_PER_BATCH = 50_000
 
 _BYTES_PER_TASK = 256 * 2**20
 _ENTRY_SCHEMA = "path STRING, is_folder BOOLEAN, size_bytes BIGINT, modified_millis BIGINT"
@@ -67,35 +66,29 @@ class Stage:
         return files.select("path", *identity, "size_bytes")
 
     def read(self, condense: Callable[[DataFrame], DataFrame] = lambda files: files) -> DataFrame:
-        """All files, or what ``condense`` keeps of each.
-
-        A block is saved in the shared folder when the next is opened, which frees its names.
-        """
-        parts = []
-        for block in self.blocks():
-            parts[-1:] = [*map(checkpointed, parts[-1:]), condense(block)]
-        return reduce(DataFrame.union, parts)
+        """All files, or what ``condense`` keeps of each."""
+        return reduce(DataFrame.union, map(condense, self.blocks()))
 
     def blocks(self, listing: DataFrame | None = None) -> Iterator[DataFrame]:
         """The files of a listing, by default all, in one or more blocks.
 
-        Spark's binary source reads the bytes. It holds the names of its files in one process,
-        so it gets ``block_files`` of them at a time. The last block also has the empty files,
-        which aren't opened, and those under names that only ``stage_tasks`` can open.
+        Spark's binary source looks up every name in one process and spends a task on every 32
+        small files, so it reads only a listing of up to ``block_files``. Longer ones, and names
+        that it can't open, are dealt out to tasks. Empty files aren't opened.
         """
         wanted = self.listing() if listing is None else listing
         is_empty, is_odd = F.col("size_bytes") == 0, F.col("path").rlike(_BEYOND_SPARK)
         plain, odd = ~is_empty & ~is_odd, ~is_empty & is_odd
-        plain_files, odd_bytes = wanted.select(
-            F.count_if(plain), F.sum(F.when(odd, F.col("size_bytes")))
+        plain_files, all_bytes, odd_bytes = wanted.select(
+            F.count_if(plain), F.sum("size_bytes"), F.sum(F.when(odd, F.col("size_bytes")))
         ).first()
-        count = max(1, math.ceil(plain_files / self.block_files))
-        paths = wanted.where(plain).select("path").repartition(count).toLocalIterator()
-        for _ in range(count - 1):
-            yield self._open(islice(paths, self.block_files))
+        if plain_files > self.block_files:
+            yield self._open_in_tasks(wanted, all_bytes)
+            return
         empty = wanted.where(is_empty).withColumn("content", F.lit(b"")).select(*FILE_COLUMNS)
-        last = self._open(paths).union(empty.coalesce(count))
-        yield last.union(self._open_in_tasks(wanted.where(odd), odd_bytes)) if odd_bytes else last
+        yield self._open(wanted.where(plain).select("path").collect()).union(empty.coalesce(1))
+        if odd_bytes:
+            yield self._open_in_tasks(wanted.where(odd), odd_bytes)
 
     def small_file_settings(self) -> dict[str, str]:
         """Spark's defaults spend a task on listing each file, and one on reading every 32."""
@@ -105,7 +98,7 @@ class Stage:
             "spark.sql.files.openCostInBytes": "128k",
         }
 
-    def stream(self, max_files: int = FILES_PER_BLOCK) -> DataFrame:
+    def stream(self, max_files: int = FILES_PER_BATCH) -> DataFrame:
         """Files as they arrive, however old they are, and at most ``max_files`` in a batch.
 
         Spark's source skips empty and hidden files, and remembers every name that it has seen.

@@ -70,14 +70,17 @@ def read_files(uri: str, batches: Batches) -> Iterator[pa.RecordBatch]:
     """Add the stored bytes of each ``path`` as ``content``, in batches of bounded size."""
     store, root = open_store(uri)
 
-    def content(path: str) -> bytes:
+    def content(path: str, size: int) -> bytes:
+        if not size:
+            return b""
         with store.open_input_stream(f"{root}/{path}", compression=None) as stream:
             return stream.read()
 
     with ThreadPoolExecutor(_READS_IN_FLIGHT) as pool:
         read_all = map if isinstance(store, fs.LocalFileSystem) else pool.map
         for files in chain.from_iterable(map(_cut_by_size, batches)):
-            contents = list(read_all(content, files["path"].to_pylist()))
+            paths, sizes = files["path"].to_pylist(), files["size_bytes"].to_pylist()
+            contents = list(read_all(content, paths, sizes))
             yield files.append_column("content", pa.array(contents, pa.binary()))
 
 

@@ -103,3 +103,10 @@ def test_only_late_records_are_joined_with_the_state(spark, warehouse, inbox, sp
     assert joined == [{NOON}]
     hours = values(live.city_pollutants_table(warehouse).read(), "hour_start", "readings")
     assert hours == [(NOON, 2), (NOON + HOUR, 1), (NOON + DAY, 1)]
+
+
+def test_a_refresh_opens_many_new_files_in_tasks(warehouse, stage, stage_dir, sources):
+    upload_many(stage_dir, 40)
+    assert medallion.incremental_refresh(warehouse, stage) == load.LoadResult(40, 40, 0)
+    assert "binaryFile" not in sources
+    assert values(warehouse.aqi_wide.read(), "aqi") == [(139,)]
