@@ -20,6 +20,7 @@ from airstrata.session import changed_settings
 from airstrata.sources import stage_tasks
 from airstrata.sources.paths import SharedPath
 from airstrata.sources.scratch import checkpointed
+from airstrata.sources.table import Table
 
 cloudpickle.register_pickle_by_value(stage_tasks)
 
@@ -31,7 +32,8 @@ _BYTES_PER_TASK = 256 * 2**20
 _ENTRY_SCHEMA = "path STRING, is_folder BOOLEAN, size_bytes BIGINT, modified_millis BIGINT"
 _BINARY_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 # Paths that Spark's file sources would hide, expand as a pattern or fail to parse.
-_BEYOND_SPARK = r"(^|/)[._]|[:*?\[\]{}\\]|_COPYING_$"
+_HIDDEN = r"(^|/)[._]|_COPYING_$"
+_BEYOND_SPARK = _HIDDEN + r"|[:*?\[\]{}\\]"
 _STAMP = r"(?<![^/])@(\d{4}-\d\d-\d\dT\d{6}\.\d{6})@"
 _STAMP_FORMAT = "yyyy-MM-dd'T'HHmmss.SSSSSS"
 
@@ -102,7 +104,7 @@ class Stage:
         """Files as they arrive, however old they are, and at most ``max_files`` in a batch.
 
         Spark's source skips empty and hidden files, and remembers every name that it has seen.
-        For a stage that keeps tens of millions of files, load it through ``listing`` instead.
+        For a stage that keeps more than some thousand files, use ``logged_stream`` instead.
         """
         self._folder.make_folder()
         reader = self.spark.readStream.format("binaryFile").schema(_BINARY_SCHEMA)
@@ -110,6 +112,23 @@ class Stage:
         reader = reader.option("maxFilesPerTrigger", max_files)
         return self._as_staged(reader.load(self.uri))
 
+    def logged_stream(self, log_folder: str) -> DataFrame:
+        """Add the files that have arrived to the log in ``log_folder``, and stream that log's.
+
+        Unlike in ``stream``, the names that were seen are a table, and tasks list and open the
+        files, so no process holds them all. Empty and hidden files are skipped likewise, and so
+        is one that is gone when its batch runs. Later arrivals need another call.
+        """
+        listing = self.listing()
+        log = Table(self.spark, log_folder, listing.schema.toNullable())
+        plain = listing.where((F.col("size_bytes") > 0) & ~F.col("path").rlike(_HIDDEN))
+        arrived = checkpointed(plain.join(log.read(), "path", "left_anti"))
+        log.append(arrived)
+        size = arrived.agg(F.sum("size_bytes")).first()[0] or 0
+        reader = self.spark.readStream.schema(log.schema)
+        logged = reader.parquet(log_folder, recursiveFileLookup=True)
+        return self._open_in_tasks(logged, size, missing_ok=True).where("content IS NOT NULL")
+
     def restore(self, files: DataFrame) -> int:
         """Write archived files back into the folder, and return how many there were."""
         written = self._spread(files.select(*FILE_COLUMNS), "file_name").mapInArrow(
@@ -123,10 +142,10 @@ class Stage:
         with changed_settings(self.spark, self.small_file_settings()):
             return self._as_staged(reader.load(uris, recursiveFileLookup=True))
 
-    def _open_in_tasks(self, listed: DataFrame, size: int) -> DataFrame:
+    def _open_in_tasks(self, listed: DataFrame, size: int, missing_ok: bool = False) -> DataFrame:
         tasks = max(self.spark.sparkContext.defaultParallelism, size // _BYTES_PER_TASK + 1)
         files = listed.repartition(tasks, "path").mapInArrow(
-            partial(stage_tasks.read_files, self.uri),
+            partial(stage_tasks.read_files, self.uri, missing_ok=missing_ok),
             StructType([*listed.schema, StructField("content", BinaryType())]),
         )
         return files.select(*FILE_COLUMNS)

@@ -10,7 +10,6 @@ from airstrata.plans import load
 from airstrata.plans.imports import import_raw
 from airstrata.plans.refresh import GOLD_TABLES, SILVER_TABLES, refresh
 from airstrata.plans.restate import apply_restatements
-from airstrata.session import changed_settings
 from airstrata.sources.stage import Stage
 from airstrata.sources.warehouse import Warehouse
 from airstrata.streaming.runner import start_batches
@@ -18,16 +17,22 @@ from airstrata.streaming.runner import start_batches
 
 def ingest_stage(warehouse: Warehouse, stage: Stage) -> None:
     """Stream in what has reached the stage since the last call, and return when done."""
-    with changed_settings(stage.spark, stage.small_file_settings()):
-        start_stage_ingest(warehouse, stage.stream()).awaitTermination()
+    files = stage.logged_stream(f"{warehouse.root}/operations/stage_arrivals")
+    start_stage_ingest(warehouse, files, name="logged_ingest").awaitTermination()
 
 
 def start_stage_ingest(
-    warehouse: Warehouse, files: DataFrame, interval: timedelta | None = None
+    warehouse: Warehouse,
+    files: DataFrame,
+    interval: timedelta | None = None,
+    name: str = "stage_ingest",
 ) -> StreamingQuery:
-    """Append each file of ``Stage.stream`` to the raw table once, and list the bad ones."""
+    """Append each file of a stage's stream to the raw table once, and list the bad ones.
+
+    Progress is kept under ``name``, so each source needs its own.
+    """
     return start_batches(
-        warehouse, "stage_ingest", files, lambda batch: load.load_files(warehouse, batch), interval
+        warehouse, name, files, lambda batch: load.load_files(warehouse, batch), interval
     )
 
 

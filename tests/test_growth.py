@@ -110,3 +110,18 @@ def test_a_refresh_opens_many_new_files_in_tasks(warehouse, stage, stage_dir, so
     assert medallion.incremental_refresh(warehouse, stage) == load.LoadResult(40, 40, 0)
     assert "binaryFile" not in sources
     assert values(warehouse.aqi_wide.read(), "aqi") == [(139,)]
+
+
+def test_the_ingest_resumes_from_its_log(warehouse, stage, stage_dir, sources, fail_writes):
+    upload_many(stage_dir, 2)
+    upload(stage_dir, "withdrawn.json", scored_document(NOON, 50))
+    with fail_writes(warehouse.raw_aqi):
+        ingest.ingest_stage(warehouse, stage)
+    (stage_dir / "withdrawn.json").unlink()
+    upload(stage_dir, "late.json.gz", scored_document(NOON, 50), NOON - 900 * DAY)
+    for _ in range(2):
+        ingest.ingest_stage(warehouse, stage)
+    names = [("000.json",), ("001.json",), ("late.json.gz",)]
+    assert values(warehouse.raw_aqi.read(), "_stg_file_name") == names
+    assert values(warehouse.file_history.read(), "file_name") == names
+    assert "binaryFile" not in sources
