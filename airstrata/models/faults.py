@@ -12,21 +12,23 @@ because real pollution moves the neighbours too; where one count is unknown, the
 A gap to the neighbours that lasts for hours is an offset, however slowly it came about.
 Scores are in standard deviations.
 
-A station's seven sensors travel side by side, one struct each, through all shuffles and
-sorts; they become separate rows only to be scored.
+A station's seven sensors travel side by side through two shuffles, one by city and hour and
+one by station; they become separate rows only to be scored.
 """
 
-from collections.abc import Callable
-
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airstrata.columns import CITY, POLLUTANTS, STATION
+from airstrata.columns import CITY, LABELS, POLLUTANTS, STATION
 from airstrata.functions import clock
-from airstrata.functions.base import stacked, sum_of
-from airstrata.operators.grouping import sorted_aggregate
-from airstrata.operators.joins import broadcast_if_small, join_nulls_equal
-from airstrata.sources.scratch import checkpointed
+from airstrata.functions.base import stacked
+from airstrata.models import sensor_history
+from airstrata.models.sensor_history import HABIT_COLUMNS
+from airstrata.operators.grouping import tasks_for
+from airstrata.operators.joins import BROADCAST_BYTES, broadcast_if_small, join_nulls_equal
+
+cloudpickle.register_pickle_by_value(sensor_history)
 
 FAULT_SCORE = 5.0
 # No sensor can measure less than nothing, whatever its habits.
@@ -37,11 +39,10 @@ _NORMAL_INTERQUARTILE_RANGE = 1.349
 _SMALLEST_SPREAD = 0.05
 # Added to values before taking logarithms, so that a step from 1 to 3 is no tripling.
 _NOISE_FLOOR = 5
-# A sensor's last three values stand for its recent level if the newest is no older than this.
-_RECENT_HOURS = 6
 _QUANTILE_ACCURACY = 100
 # Of only two sensors that disagree, either could be the faulty one.
 _FEWEST_FOR_A_MAJORITY = 3
+_HABIT_BYTES_PER_STATION = 1500
 
 
 def likely_faults(hours: DataFrame, min_score: float = FAULT_SCORE) -> DataFrame:
@@ -51,14 +52,18 @@ def likely_faults(hours: DataFrame, min_score: float = FAULT_SCORE) -> DataFrame
 
 def score_readings(hours: DataFrame) -> DataFrame:
     """Every sensor's hourly values with a ``fault_score`` and the likeliest ``fault_type``."""
-    readings = checkpointed(_with_history(_with_peers(hours)))
-    habits = sorted_aggregate(readings, STATION, *map(_habits, _SENSORS))
-    sensors = ((F.lit(p.label), p.prefix, f"{p.prefix}_habits") for p in POLLUTANTS)
+    tasks = tasks_for(hours)
+    hourly = _hourly_values(hours, tasks)
+    stations = broadcast_if_small(_stations(hourly))
+    peered = _with_peers(join_nulls_equal(hourly, stations, STATION))
+    levels = {f"{sensor}_level": _level(f"{sensor}_value") for sensor in _SENSORS}
+    by_station = peered.repartition(tasks, "station_id").withColumns(levels)
+    # Measuring the habits would take a job of their own, which can't share the shuffles above.
+    are_few = stations.count() * _HABIT_BYTES_PER_STATION <= BROADCAST_BYTES
+    habits = _habits(by_station).hint("broadcast" if are_few else "merge")
     compared = (
-        join_nulls_equal(readings, broadcast_if_small(habits), STATION)
-        .select(*STATION, "hour", stacked(sensors, "pollutant", "reading", "habits"))
-        .select(*STATION, "pollutant", "hour", "reading.*", "habits.*")
-        .where("value IS NOT NULL")
+        _with_history(by_station)
+        .join(habits, ["station_id", "sensor"])
         .withColumn("history_score", F.abs(_deviations("own_gap", "own_gap")))
         .withColumn("peer_score", F.abs(_deviations("peer_gap", "peer_gap")))
     )
@@ -76,9 +81,9 @@ def score_readings(hours: DataFrame) -> DataFrame:
         .when(F.coalesce("own_gap", "peer_gap") < 0, "dip")
         .otherwise("spike")
     )
-    return compared.select(
+    return compared.join(stations.select("station_id", *STATION), "station_id").select(
         *STATION,
-        "pollutant",
+        F.get(F.lit(list(LABELS)), F.col("sensor")).alias("pollutant"),
         clock.hour_start("hour").alias("hour_start"),
         "value",
         (F.exp(_level("value") - F.col("own_gap")) - _NOISE_FLOOR).alias("recent_value"),
@@ -95,29 +100,47 @@ def _level(name: str) -> Column:
     return F.when(value > 0, F.log(value + _NOISE_FLOOR))
 
 
-def _with_peers(hours: DataFrame) -> DataFrame:
-    """Each station's hourly values, levels and swings from its mean, with its city's swings."""
-    station = Window.partitionBy(*STATION)
-    swings = {
-        f"{sensor}_swing": F.col(f"{sensor}_level") - F.avg(f"{sensor}_level").over(station)
-        for sensor in _SENSORS
-    }
-    hourly = checkpointed(
-        hours.groupBy(*STATION, clock.hour_number().alias("hour"))
+def _hourly_values(hours: DataFrame, tasks: int) -> DataFrame:
+    """Each station's greatest non-zero values per clock hour, with a city's hour in one task."""
+    return (
+        hours.withColumn("hour", clock.hour_number())
+        .repartition(tasks, *CITY, "hour")
+        .groupBy(*STATION, "hour")
         .agg(*(F.max(F.nullifzero(p.average)).alias(f"{p.prefix}_value") for p in POLLUTANTS))
-        .withColumns({f"{sensor}_level": _level(f"{sensor}_value") for sensor in _SENSORS})
-        .withColumns(swings)
     )
-    totals = {"sum": F.sum, "count": F.count, "min": F.min, "max": F.max}
-    cities = hourly.groupBy(*CITY, "hour").agg(
-        *(
-            total(f"{sensor}_swing").alias(f"{sensor}_{name}")
-            for sensor in _SENSORS
-            for name, total in totals.items()
+
+
+def _stations(hourly: DataFrame) -> DataFrame:
+    """Each station's mean levels, and a number that is cheaper to sort by than its names."""
+    means = (F.avg(_level(f"{sensor}_value")).alias(f"{sensor}_mean") for sensor in _SENSORS)
+    stations = hourly.groupBy(*STATION).agg(*means)
+    return stations.withColumn("station_id", F.monotonically_increasing_id())
+
+
+def _with_peers(hourly: DataFrame) -> DataFrame:
+    """Each sensor's value, and the gap between its swing from its mean and its city's swings."""
+    city_hour = Window.partitionBy("key_hash", *CITY, "hour")
+    swings = {f"{name}_swing": _level(f"{name}_value") - F.col(f"{name}_mean") for name in _SENSORS}
+    totals = {
+        f"{sensor}_{name}": total(f"{sensor}_swing").over(city_hour)
+        for sensor in _SENSORS
+        for name, total in {"sum": F.sum, "count": F.count, "min": F.min, "max": F.max}.items()
+    }
+    return (
+        hourly.withColumns({"key_hash": F.xxhash64(*CITY, "hour"), **swings})
+        .withColumns(totals)
+        .select(
+            "station_id",
+            "hour",
+            *(f"{sensor}_value" for sensor in _SENSORS),
+            *(_has_majority(sensor).alias(f"{sensor}_has_majority") for sensor in _SENSORS),
+            *(_peer_gap(sensor).alias(f"{sensor}_gap") for sensor in _SENSORS),
         )
     )
-    gaps = {f"{sensor}_gap": _peer_gap(sensor) for sensor in _SENSORS}
-    return join_nulls_equal(hourly, cities, [*CITY, "hour"]).withColumns(gaps)
+
+
+def _has_majority(sensor: str) -> Column:
+    return F.col(f"{sensor}_count") >= _FEWEST_FOR_A_MAJORITY
 
 
 def _peer_gap(sensor: str) -> Column:
@@ -126,68 +149,45 @@ def _peer_gap(sensor: str) -> Column:
         F.col(f"{sensor}_{name}") for name in ("swing", "sum", "count", "min", "max")
     )
     extreme = F.when((highest + lowest) * count > 2 * total, highest).otherwise(lowest)
-    can_trim = (count >= _FEWEST_FOR_A_MAJORITY) & (swing != extreme)
+    can_trim = _has_majority(sensor) & (swing != extreme)
     trimmed = F.when(can_trim, F.try_divide(total - swing - extreme, count - 2))
     return swing - F.coalesce(trimmed, F.try_divide(total - swing, count - 1))
 
 
 def _with_history(hourly: DataFrame) -> DataFrame:
-    """Per sensor a struct: its value, its gaps to its past and its peers, and its repeats.
-
-    The gap to the peers stays above ``floor``, and below ``ceiling``, for three readings that
-    end or begin with this one.
-    """
-    in_order, hour = Window.partitionBy(*STATION).orderBy("hour"), F.col("hour")
-    follows = F.lag(hour).over(in_order) == hour - 1
-
-    def earlier(expression: str, back: int) -> Column:
-        return F.expr(f"lag({expression}, {back}) IGNORE NULLS").over(in_order)
-
-    def reading(sensor: str) -> Column:
-        value, level, gap = (F.col(f"{sensor}_{name}") for name in ("value", "level", "gap"))
-        last = [earlier(f"{sensor}_level", back) for back in (1, 2, 3)]
-        median = sum_of(last) - F.least(*last) - F.greatest(*last)
-        has_recent = earlier(f"nvl2({sensor}_level, hour, NULL)", 1) >= hour - _RECENT_HOURS
-        outvoted = F.when(F.col(f"{sensor}_count") >= _FEWEST_FOR_A_MAJORITY, gap)
-        spells = [
-            [outvoted, *(shift(outvoted, steps).over(in_order) for steps in (1, 2))]
-            for shift in (F.lag, F.lead)
-        ]
-
-        def bounds(extreme: Callable[..., Column]) -> list[Column]:
-            return [F.when(F.isnotnull(sum_of(spell)), extreme(*spell)) for spell in spells]
-
-        is_repeat = follows & (F.lag(value).over(in_order) == value)
-        return F.struct(
-            value.alias("value"),
-            F.when(has_recent, level - median).alias("own_gap"),
-            gap.alias("peer_gap"),
-            F.greatest(*bounds(F.least)).alias("floor"),
-            F.least(*bounds(F.greatest)).alias("ceiling"),
-            F.when(is_repeat, None).otherwise(hour).alias("changed_at"),
-        )
-
-    def with_repeats(sensor: str) -> Column:
-        repeats = hour - F.max(f"{sensor}.changed_at").over(in_order)
-        return F.col(sensor).withField("repeats", repeats).dropFields("changed_at")
+    """The ``sensor_history.readings`` of every station, whose hours the calendar bounds."""
+    return hourly.groupBy("station_id").applyInArrow(
+        lambda station: sensor_history.readings(_SENSORS, station), sensor_history.READINGS_SCHEMA
+    )
 
-    compared = hourly.select(*STATION, hour, *(reading(name).alias(name) for name in _SENSORS))
-    return compared.withColumns({name: with_repeats(name) for name in _SENSORS})
 
+def _habits(hourly: DataFrame) -> DataFrame:
+    """What is normal for each sensor. Repeated values don't count toward its spread."""
 
-def _habits(sensor: str) -> Column:
-    """What is normal for a sensor. Repeated values don't count toward its spread."""
-    repeats = F.when(F.isnotnull(f"{sensor}.value"), F.col(f"{sensor}.repeats"))
+    def habits(sensor: str) -> Column:
+        repeats = F.col(f"{sensor}_repeats")
 
-    def quartiles(gap: str) -> Column:
-        fresh = F.when(repeats < 2, F.col(f"{sensor}.{gap}"))
-        return F.percentile_approx(fresh, [0.25, 0.5, 0.75], _QUANTILE_ACCURACY)
+        def quartiles(gap: str) -> Column:
+            fresh = F.when(repeats < 2, F.col(f"{sensor}_{gap}"))
+            return F.percentile_approx(fresh, [0.25, 0.5, 0.75], _QUANTILE_ACCURACY)
 
-    return F.struct(
-        quartiles("own_gap").alias("own_gap_quartiles"),
-        quartiles("peer_gap").alias("peer_gap_quartiles"),
-        ((F.count_if(repeats == 1) + 1) / (F.count_if(repeats == 0) + 2)).alias("repeat_rate"),
-    ).alias(f"{sensor}_habits")
+        return F.struct(
+            quartiles("own_gap").alias("own_gap_quartiles"),
+            quartiles("peer_gap").alias("peer_gap_quartiles"),
+            ((F.count_if(repeats == 1) + 1) / (F.count_if(repeats == 0) + 2)).alias("repeat_rate"),
+        ).alias(sensor)
+
+    columns = (f"{s}_{name} {kind}" for s in _SENSORS for name, kind in HABIT_COLUMNS.items())
+    schema = ", ".join(["station_id BIGINT", *columns])
+    sensors = ((F.lit(position), sensor) for position, sensor in enumerate(_SENSORS))
+    return (
+        hourly.groupBy("station_id")
+        .applyInArrow(lambda station: sensor_history.side_by_side(_SENSORS, station), schema)
+        .groupBy("station_id")
+        .agg(*map(habits, _SENSORS))
+        .select("station_id", stacked(sensors, "sensor", "habits"))
+        .select("station_id", "sensor", "habits.*")
+    )
 
 
 def _deviations(value: str, gap: str) -> Column:

@@ -125,3 +125,18 @@ def test_the_ingest_resumes_from_its_log(warehouse, stage, stage_dir, sources, f
     assert values(warehouse.raw_aqi.read(), "_stg_file_name") == names
     assert values(warehouse.file_history.read(), "file_name") == names
     assert "binaryFile" not in sources
+
+
+def test_faults_are_scored_without_saving_the_readings(spark, spy):
+    levels = {0: 10, 1: 30, 2: 0, 3: 20, 4: 20, 5: -1, 6: 40, 13: 40}
+    rows = [{TIME: NOON + n * HOUR, "co_avg": value} for n, value in levels.items()]
+    hours = table(spark, "station_hours", rows)
+    saved = spy(type(hours), "checkpoint", "count(*)")
+    scores = faults.score_readings(hours).where("pollutant = 'CO'")
+    found = values(scores, "hour_start", "value", "hours_unchanged", "recent_value")
+    assert saved == [{1}]
+    assert [row[1:3] for row in found] == list(
+        zip((10, 30, 20, 20, -1, 40, 40), (1, 1, 1, 2, 1, 1, 1))
+    )
+    is_twenty = [recent and math.isclose(recent, 20) for *_, recent in found]
+    assert is_twenty == [None, None, None, True, None, True, None]
