@@ -140,3 +140,12 @@ def test_faults_are_scored_without_saving_the_readings(spark, spy):
     )
     is_twenty = [recent and math.isclose(recent, 20) for *_, recent in found]
     assert is_twenty == [None, None, None, True, None, True, None]
+
+
+def test_a_load_takes_no_more_tasks_for_more_small_files(spark, stage, stage_dir, settings):
+    settings({"spark.sql.files.openCostInBytes": "4m"})
+    upload_many(stage_dir, 600)
+    upload(stage_dir, "empty.json", "")
+    with load.examine(stage.blocks()) as files:
+        assert values(files, "count(*)", "count_if(is_bad)") == [(601, 1)]
+        assert len(files.inputFiles()) <= spark.sparkContext.defaultParallelism
