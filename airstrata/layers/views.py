@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from airstrata.columns import AVERAGES, CITY, STATION
 from airstrata.functions import clock, scoring, text
+from airstrata.operators.grouping import tasks_for
 
 
 def with_spaced_state(records: DataFrame) -> DataFrame:
@@ -34,9 +35,13 @@ def hourly_aqi(scored_hours: DataFrame) -> DataFrame:
 
 
 def hourly_averages(hours: DataFrame) -> DataFrame:
-    """Like ``hourly_aqi``, with the greatest of each of the seven averages."""
-    by_hour = hours.groupBy(*STATION, clock.hour_number().alias("hour"))
-    return by_hour.agg(*(F.max(name).alias(name) for name in AVERAGES))
+    """Like ``hourly_aqi``, with the greatest of each of the seven averages.
+
+    The stations are dealt out to tasks of bounded size, ready for a window over each.
+    """
+    tasks, key = tasks_for(hours), (*STATION, "hour")
+    by_hour = hours.withColumn("hour", clock.hour_number()).repartition(tasks, *key).groupBy(*key)
+    return by_hour.agg(*(F.max(name).alias(name) for name in AVERAGES)).repartition(tasks, *STATION)
 
 
 def daily_city_aqi(hours: DataFrame) -> DataFrame:

@@ -149,3 +149,9 @@ def test_a_load_takes_no_more_tasks_for_more_small_files(spark, stage, stage_dir
     with load.examine(stage.blocks()) as files:
         assert values(files, "count(*)", "count_if(is_bad)") == [(601, 1)]
         assert len(files.inputFiles()) <= spark.sparkContext.defaultParallelism
+
+
+def test_stuck_sensors_are_found_in_tasks_sized_by_rows(spark, two_rows_per_task):
+    runs = network.stuck_sensor_runs(forty_hours(spark, "station_hours"))
+    assert_dealt_out_first(plan(runs), [20, 20])
+    assert values(runs, "hours") == [(40,)] * 7
