@@ -155,3 +155,11 @@ def test_stuck_sensors_are_found_in_tasks_sized_by_rows(spark, two_rows_per_task
     runs = network.stuck_sensor_runs(forty_hours(spark, "station_hours"))
     assert_dealt_out_first(plan(runs), [20, 20])
     assert values(runs, "hours") == [(40,)] * 7
+
+
+def test_a_full_refresh_opens_many_files_in_tasks(warehouse, stage, stage_dir, sources):
+    upload_many(stage_dir, 40)
+    upload(stage_dir, "_hidden.json.gz", scored_document(NOON, 50), NOON + HOUR)
+    assert medallion.full_refresh(warehouse, stage) == load.LoadResult(41, 41, 0)
+    assert "binaryFile" not in sources
+    assert values(warehouse.aqi_wide.read(), "aqi") == [(50,)]
