@@ -163,3 +163,9 @@ def test_a_full_refresh_opens_many_files_in_tasks(warehouse, stage, stage_dir, s
     assert medallion.full_refresh(warehouse, stage) == load.LoadResult(41, 41, 0)
     assert "binaryFile" not in sources
     assert values(warehouse.aqi_wide.read(), "aqi") == [(50,)]
+
+
+def test_exposure_is_averaged_in_tasks_sized_by_rows(spark, two_rows_per_task):
+    exposure = stations.exposure_aqi(forty_hours(spark, "station_hours"))
+    assert_dealt_out_first(plan(exposure), [20, 20])
+    assert values(exposure, "aqi") == [(0,)] * 15 + [(10,)] * 25
