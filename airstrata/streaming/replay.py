@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -28,16 +28,16 @@ def replay(rows: DataFrame, arrival: str, start: Callable[[DataFrame], Streaming
     The job stops whenever it has caught up, and resumes from its checkpoint.
     """
     spark = rows.sparkSession
-    number = _delivery_number(arrival, _cuts(rows, arrival, DELIVERIES))
     with temporary_folder(spark, "replay") as folder:
-        waiting, inbox = f"{folder}/waiting", f"{folder}/inbox"
-        rows.withColumn("delivery", number).write.parquet(waiting, partitionBy="delivery")
+        inbox = f"{folder}/inbox"
         SharedPath(spark, inbox).make_folder()
         stream = spark.readStream.schema(rows.schema).parquet(inbox, recursiveFileLookup=True)
-        for part in range(DELIVERIES):
-            delivery = SharedPath(spark, f"{waiting}/delivery={part}")
-            if delivery.exists():
-                delivery.move_to(SharedPath(spark, f"{inbox}/{part}"))
+        # One write that is partitioned by delivery would make each task sort all that it reads.
+        for part, delivery in enumerate(deliveries(rows, arrival)):
+            waiting, written = f"{folder}/waiting/{part}", Observation()
+            delivery.observe(written, F.count("*").alias("rows")).write.parquet(waiting)
+            if written.get["rows"]:
+                SharedPath(spark, waiting).move_to(SharedPath(spark, f"{inbox}/{part}"))
                 start(stream).awaitTermination()
 
 

@@ -169,3 +169,17 @@ def test_exposure_is_averaged_in_tasks_sized_by_rows(spark, two_rows_per_task):
     exposure = stations.exposure_aqi(forty_hours(spark, "station_hours"))
     assert_dealt_out_first(plan(exposure), [20, 20])
     assert values(exposure, "aqi") == [(0,)] * 15 + [(10,)] * 25
+
+
+def test_a_replay_does_not_sort_its_rows_into_deliveries(spark, warehouse, written):
+    starts = []
+
+    def start(stream: DataFrame):
+        starts.append(stream)
+        return live.start_alerts(warehouse, stream)
+
+    replay(table(spark, "station_hours", [{"co_avg": 301}, {"co_avg": 450}]), TIME, start)
+    deliveries = [options for path, _, options in written if "/waiting" in path]
+    assert deliveries and not any("partitionBy" in options for options in deliveries)
+    assert len(starts) == 1
+    assert values(live.alerts_table(warehouse).read(), "peak_aqi") == [(450,)]
