@@ -183,3 +183,11 @@ def test_a_replay_does_not_sort_its_rows_into_deliveries(spark, warehouse, writt
     assert deliveries and not any("partitionBy" in options for options in deliveries)
     assert len(starts) == 1
     assert values(live.alerts_table(warehouse).read(), "peak_aqi") == [(450,)]
+
+
+def test_a_preview_takes_no_more_tasks_for_more_small_files(spark, odd_dir, stage_dir, settings):
+    settings({"spark.sql.files.openCostInBytes": "4m"})
+    upload_many(stage_dir, 600)
+    preview = bronze.stage_envelope_preview(spark, odd_dir, str(stage_dir))
+    assert values(preview, "count_if(readable)") == [(600,)]
+    assert preview.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
