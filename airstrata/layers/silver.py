@@ -24,7 +24,7 @@ from airstrata.columns import (
 )
 from airstrata.functions import documents, text
 from airstrata.functions.base import ColumnOrName, any_of
-from airstrata.operators.grouping import sorted_aggregate
+from airstrata.operators.grouping import sorted_aggregate, tasks_for
 
 
 def newest_documents(raw: DataFrame, count: int = 1) -> DataFrame:
@@ -75,7 +75,7 @@ def transpose(readings: DataFrame) -> DataFrame:
     """
     code, average = F.col("pollutant_id"), F.col("pollutant_avg")
     origin = F.col("raw_id") if "raw_id" in readings.columns else F.lit(None).cast("long")
-    spread = readings.select(
+    spread = readings.repartition(tasks_for(readings), TIME, *PLACE).select(
         TIME,
         *PLACE,
         *(F.when(code == p.code, average).alias(p.average_text) for p in POLLUTANTS),

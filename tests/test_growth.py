@@ -191,3 +191,13 @@ def test_a_preview_takes_no_more_tasks_for_more_small_files(spark, odd_dir, stag
     preview = bronze.stage_envelope_preview(spark, odd_dir, str(stage_dir))
     assert values(preview, "count_if(readable)") == [(600,)]
     assert preview.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+
+
+def test_a_batch_of_records_is_dealt_out_before_it_is_sorted(
+    spark, warehouse, inbox, written, two_rows_per_task
+):
+    stream = inbox(forty_hours(spark, "pollutant_readings", pollutant_avg="5"))
+    live.start_station_hour_aqi(warehouse, stream).awaitTermination()
+    (condensing,) = [steps for path, steps, _ in written if "/snapshot-" in path]
+    assert_dealt_out_first(condensing, [20])
+    assert values(live.wide_table(warehouse).accepted.read(), "pm10_avg") == [(5,)] * 40
