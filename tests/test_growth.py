@@ -201,3 +201,17 @@ def test_a_batch_of_records_is_dealt_out_before_it_is_sorted(
     (condensing,) = [steps for path, steps, _ in written if "/snapshot-" in path]
     assert_dealt_out_first(condensing, [20])
     assert values(live.wide_table(warehouse).accepted.read(), "pm10_avg") == [(5,)] * 40
+
+
+def test_the_history_takes_one_shuffle(spark, warehouse, settings, two_rows_per_task):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    versions = [{"restated_at": NOON + DAY}, {"restated_at": NOON + 2 * DAY, "co_avg": 90}]
+    figures = history.aqi_history(
+        table(spark, "station_hours", [{}]),
+        warehouse.hour_versions.read(),
+        table(spark, "restated_hours", versions),
+    )
+    by_station = [step for step in plan(figures).splitlines() if "station#" in step]
+    assert len(shuffle_sizes("\n".join(by_station))) == 1
+    expected = [(None, NOON + 2 * DAY, 10), (NOON + 2 * DAY, None, 90)]
+    assert values(figures, "valid_from", "valid_to", "aqi") == expected
