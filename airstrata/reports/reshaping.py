@@ -10,6 +10,7 @@ from airstrata.functions import clock, scoring, text
 from airstrata.functions.base import quotient, stacked, sum_of
 from airstrata.functions.sql_functions import register_functions
 from airstrata.layers.views import with_spaced_state
+from airstrata.operators.grouping import tasks_for
 
 # The three values of a reading, and how several readings combine into one.
 _STATISTICS = {"min": F.min, "avg": F.max, "max": F.max}
@@ -92,10 +93,11 @@ def interpolate(readings: DataFrame, max_gap: timedelta = timedelta(hours=6)) ->
     A time is measured if it has a positive number. A gap is short if the measurements on
     both sides of it are at most ``max_gap`` apart.
     """
-    sensor = (*STATION, "pollutant_id")
+    sensor, tasks = (*STATION, "pollutant_id"), tasks_for(readings)
     greatest = F.max(text.number("pollutant_avg"))
     values = (
         with_spaced_state(readings.where(text.is_known_code("pollutant_id")))
+        .repartition(tasks, *STATION, TIME)
         .groupBy(*sensor, TIME)
         .agg(F.when(greatest > 0, greatest).alias("value"))
         .withColumn("at", clock.microseconds())
@@ -111,6 +113,7 @@ def interpolate(readings: DataFrame, max_gap: timedelta = timedelta(hours=6)) ->
     bracketed = (
         values.withColumn("block", F.explode(blocks))
         .withColumn("block_hash", F.xxhash64(*sensor, "block"))
+        .repartition(tasks, *STATION, "block")
         .withColumn("measured", F.when(is_measured, F.struct("at", "value")))
         .select(
             "*",

@@ -215,3 +215,9 @@ def test_the_history_takes_one_shuffle(spark, warehouse, settings, two_rows_per_
     assert len(shuffle_sizes("\n".join(by_station))) == 1
     expected = [(None, NOON + 2 * DAY, 10), (NOON + 2 * DAY, None, 90)]
     assert values(figures, "valid_from", "valid_to", "aqi") == expected
+
+
+def test_gaps_are_bridged_in_tasks_sized_by_rows(spark, two_rows_per_task):
+    filled = reshaping.interpolate(forty_hours(spark, "pollutant_readings", pollutant_avg="5"))
+    assert_dealt_out_first(plan(filled), [20, 20])
+    assert values(filled, "value", "source") == [(5, "measured")] * 40
