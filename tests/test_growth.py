@@ -221,3 +221,9 @@ def test_gaps_are_bridged_in_tasks_sized_by_rows(spark, two_rows_per_task):
     filled = reshaping.interpolate(forty_hours(spark, "pollutant_readings", pollutant_avg="5"))
     assert_dealt_out_first(plan(filled), [20, 20])
     assert values(filled, "value", "source") == [(5, "measured")] * 40
+
+
+def test_readings_are_transposed_in_tasks_sized_by_rows(spark, two_rows_per_task):
+    hours = silver.transpose(forty_hours(spark, "pollutant_readings", pollutant_avg="5"))
+    assert_dealt_out_first(plan(hours), [20])
+    assert values(hours, "pm10_text") == [("5",)] * 40
