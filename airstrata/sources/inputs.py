@@ -6,15 +6,15 @@ the root of a warehouse. A stage folder can stand in for the table of staged fil
 
 import logging
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from airstrata.layers import restatements
 from airstrata.sources import schemas
 from airstrata.sources.current import current_hours
-from airstrata.sources.scratch import new_folder, temporary_folder
-from airstrata.sources.stage import Stage
+from airstrata.sources.scratch import new_folder
+from airstrata.sources.stage import Stage, temporary_stage
 from airstrata.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -67,11 +67,9 @@ class Inputs:
         log.info("writing tables under %s", warehouse.root)
         return warehouse
 
-    @contextmanager
-    def empty_stage(self) -> Iterator[Stage]:
+    def empty_stage(self) -> AbstractContextManager[Stage]:
         """A stage that lasts as long as the block."""
-        with temporary_folder(self.spark, "stage") as folder:
-            yield Stage(self.spark, folder)
+        return temporary_stage(self.spark)
 
     @contextmanager
     def stage(self) -> Iterator[Stage]:

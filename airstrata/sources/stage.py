@@ -9,6 +9,8 @@ name, and reading takes it out again.
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager, suppress
 from functools import partial, reduce
 
 from pyspark import cloudpickle
@@ -19,7 +21,7 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 from airstrata.session import changed_settings
 from airstrata.sources import stage_tasks
 from airstrata.sources.paths import SharedPath
-from airstrata.sources.scratch import checkpointed
+from airstrata.sources.scratch import checkpointed, temporary_folder
 from airstrata.sources.table import Table
 
 cloudpickle.register_pickle_by_value(stage_tasks)
@@ -29,6 +31,7 @@ FILES_PER_BLOCK = 32
 FILES_PER_BATCH = 50_000
 
 _BYTES_PER_TASK = 256 * 2**20
+_REMOVALS_IN_FLIGHT = 8
 _ENTRY_SCHEMA = "path STRING, is_folder BOOLEAN, size_bytes BIGINT, modified_millis BIGINT"
 _BINARY_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 # Paths that Spark's file sources would hide, expand as a pattern or fail to parse.
@@ -160,6 +163,38 @@ class Stage:
         return rows.repartition(self.spark.sparkContext.defaultParallelism, key)
 
 
+@contextmanager
+def temporary_stage(spark: SparkSession) -> Iterator[Stage]:
+    """An empty stage in a new scratch folder, which is removed when the block ends.
+
+    Removing a file waits for the store, and one process would wait for each in turn. Tasks
+    therefore empty the folder first, unless the block fails.
+    """
+    with temporary_folder(spark, "stage") as folder:
+        stage = Stage(spark, folder)
+        uri = stage.uri
+
+        def remove(batches: stage_tasks.Batches) -> stage_tasks.Batches:
+            store, root = stage_tasks.open_store(uri)
+
+            def remove_share(paths: list[str]) -> None:
+                for path in paths:
+                    # An earlier attempt of this task may have got this far.
+                    with suppress(FileNotFoundError):
+                        store.delete_file(f"{root}/{path}")
+
+            with ThreadPoolExecutor(_REMOVALS_IN_FLIGHT) as pool:
+                for batch in batches:
+                    paths = batch["path"].to_pylist()
+                    shares = (paths[n::_REMOVALS_IN_FLIGHT] for n in range(_REMOVALS_IN_FLIGHT))
+                    list(pool.map(remove_share, shares))
+                    yield batch
+
+        yield stage
+        own_files = stage._spread(stage.listing().select("path"))
+        own_files.mapInArrow(remove, own_files.schema).count()
+
+
 def decompressed_content() -> Column:
     """A staged file's bytes, gunzipped if it is named ``*.gz``; null if that fails."""
     is_gzip, content = F.col("file_name").endswith(".gz"), F.col("content")

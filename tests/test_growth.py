@@ -3,6 +3,7 @@
 import math
 import re
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter
@@ -227,3 +228,25 @@ def test_readings_are_transposed_in_tasks_sized_by_rows(spark, two_rows_per_task
     hours = silver.transpose(forty_hours(spark, "pollutant_readings", pollutant_avg="5"))
     assert_dealt_out_first(plan(hours), [20])
     assert values(hours, "pm10_text") == [("5",)] * 40
+
+
+def test_tasks_empty_a_restored_stage_but_no_given_one(spark, stage_dir, tmp_path, monkeypatch):
+    content = scored_document(NOON, 50).encode()
+    names = [*(f"feed{n % 2}/{n}.json" for n in range(40)), "_top.json", "long" * 80]
+    files = table(spark, "stage_files", [{"file_name": name, "content": content} for name in names])
+    files.write.parquet(str(tmp_path / "stage_files.parquet"))
+    discard, left = SharedPath.discard, {}
+
+    def watched(path: SharedPath) -> None:
+        folder = Path(path.uri().removeprefix("file:"))
+        if folder.name.startswith("stage-"):
+            left[folder] = sum(entry.is_file() for entry in folder.rglob("*"))
+        discard(path)
+
+    monkeypatch.setattr(SharedPath, "discard", watched)
+    loaded = bronze.bronze_load(spark, str(tmp_path))
+    assert values(loaded, "_stg_file_name") == [(name,) for name in sorted(names)]
+    upload_many(stage_dir, 2)
+    assert bronze.stage_envelope_preview(spark, str(tmp_path), str(stage_dir)).count() == 2
+    assert [(count, folder.exists()) for folder, count in left.items()] == [(0, False)]
+    assert len(list(stage_dir.iterdir())) == 2
