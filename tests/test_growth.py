@@ -19,7 +19,7 @@ from airstrata.reports import network, reshaping, stations
 from airstrata.sources.paths import SharedPath
 from airstrata.streaming import ingest, live
 from airstrata.streaming.replay import replay
-from tests.support import NOON, plan, scored_document, table, upload, values
+from tests.support import NOON, plan, scored_document, stored_files, table, upload, values
 
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
@@ -250,3 +250,13 @@ def test_tasks_empty_a_restored_stage_but_no_given_one(spark, stage_dir, tmp_pat
     assert bronze.stage_envelope_preview(spark, str(tmp_path), str(stage_dir)).count() == 2
     assert [(count, folder.exists()) for folder, count in left.items()] == [(0, False)]
     assert len(list(stage_dir.iterdir())) == 2
+
+
+def test_a_load_of_many_days_writes_one_file_for_each(warehouse, stage, stage_dir, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    for time in (NOON + day * DAY + hour * HOUR for day in range(64) for hour in range(3)):
+        upload(stage_dir, f"{time:%j-%H}.json", scored_document(time, 50), time)
+    assert load.load_stage(warehouse, stage) == load.LoadResult(192, 192, 0)
+    for loaded in (warehouse.raw_aqi, warehouse.file_history):
+        assert len(stored_files(loaded.path)) == 64
+        assert loaded.read().count() == 192
