@@ -7,9 +7,12 @@ from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from airstrata.audits import stage as stage_audits
 from airstrata.columns import TIME
+from airstrata.functions import documents
 from airstrata.layers import history, silver
 from airstrata.models import faults
 from airstrata.operators import grouping
@@ -260,3 +263,24 @@ def test_a_load_of_many_days_writes_one_file_for_each(warehouse, stage, stage_di
     for loaded in (warehouse.raw_aqi, warehouse.file_history):
         assert len(stored_files(loaded.path)) == 64
         assert loaded.read().count() == 192
+
+
+def test_a_preview_quotes_numbers_only_where_their_spelling_counts(spark, monkeypatch):
+    def preview(*texts: str) -> list[tuple]:
+        rows = [{"file_name": f"{n}.json", "content": t.encode()} for n, t in enumerate(texts)]
+        found = stage_audits.envelope_preview(table(spark, "stage_files", rows))
+        columns = ("file_name", "readable", "record_count", "json_version")
+        return [row[1:] for row in values(found, *columns)]
+
+    respelled = {
+        '{"version": 2.10, "total": 1}': (True, 1, "2.10"),
+        '{"version": -0, "total": "1"}': (True, 1, "-0"),
+        '{"version": "2", "total": 1.0}': (True, None, "2"),
+        '{"version": "2", "total": 1e2}': (True, None, "2"),
+        '{"version": "2", "total": 1, "size": ' + "9" * 2000 + "}": (True, 1, "2"),
+        '{"version": "2", "total": 1}, 2': (False, None, None),
+    }
+    assert preview(*respelled) == list(respelled.values())
+    monkeypatch.setattr(documents, "quote_numbers", lambda json: F.raise_error(F.col(json)))
+    usual = preview(scored_document(NOON, 50), '{"version": "2.10", "total": "7"}')
+    assert usual == [(True, 3, "2.1"), (True, 7, "2.10")]
