@@ -13,7 +13,6 @@ from airstrata.operators.joins import join_nulls_equal
 ROWS_PER_TASK = 250_000
 
 _FEWEST_ROWS_PER_TASK = 10_000
-_MOST_ROWS_PER_TASK = 2_000_000
 # By default, Spark streams a shuffle to so many tasks, and sorts one to more in memory first.
 _STREAMED_TASKS = 200
 
@@ -30,13 +29,15 @@ def tasks_for(rows: DataFrame) -> int:
 
     Spark sizes tasks by stored bytes, and a reading takes up only a few. Where groups are
     tiny, aggregating before the shuffle holds a whole file split in memory and saves little.
+    So does a shuffle to more than ``_STREAMED_TASKS``, which is therefore only used if every
+    split is smaller than one of that many tasks would be.
     """
     count, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
-    return max(
-        min(count // _FEWEST_ROWS_PER_TASK + 1, cores),
-        min(math.ceil(count / ROWS_PER_TASK), _STREAMED_TASKS),
-        math.ceil(count / _MOST_ROWS_PER_TASK),
-    )
+    tasks = math.ceil(count / ROWS_PER_TASK)
+    if tasks > _STREAMED_TASKS:
+        largest_split = rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+        tasks = max(_STREAMED_TASKS, min(tasks, math.ceil(count / largest_split)))
+    return max(min(count // _FEWEST_ROWS_PER_TASK + 1, cores), tasks)
 
 
 def sorted_aggregate(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:

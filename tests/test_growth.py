@@ -284,3 +284,11 @@ def test_a_preview_quotes_numbers_only_where_their_spelling_counts(spark, monkey
     monkeypatch.setattr(documents, "quote_numbers", lambda json: F.raise_error(F.col(json)))
     usual = preview(scored_document(NOON, 50), '{"version": "2.10", "total": "7"}')
     assert usual == [(True, 3, "2.1"), (True, 7, "2.10")]
+
+
+def test_large_splits_are_streamed_to_their_tasks(spark):
+    assert grouping.tasks_for(spark.range(0, 410_000_000, 1, 16)) == 200
+
+
+def test_small_splits_allow_more_tasks_than_are_streamed(spark, two_rows_per_task):
+    assert grouping.tasks_for(spark.range(0, 1000, 1, 250)) == 250
