@@ -158,3 +158,11 @@ def test_imported_versions_win_by_date_even_without_a_sound_row(spark, warehouse
     assert levels_after(version(0, "80")) == [(300,)]
     assert levels_after(version(2, "55")) == levels_after(version(1, "70")) == [(55,)]
     assert levels_after(version(3, "ERR")) == []
+
+
+def test_an_import_takes_empty_undated_unnamed_and_repeated_readings(spark, warehouse):
+    unnamed = {**dict.fromkeys(PLACE), "pollutant_avg": "7"}
+    for rows in ([], [unnamed, unnamed, {"pollutant_id": None}], [{"pollutant_avg": "9"}]):
+        import_readings(warehouse, table(spark, "pollutant_readings", rows))
+    assert values(warehouse.station_hours.read(), "station", "pm10_avg") == [(None, 7), ("Mill", 0)]
+    assert values(warehouse.hour_versions.read()) == [(NOON, None, None)]

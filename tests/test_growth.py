@@ -17,6 +17,7 @@ from airstrata.layers import history, silver
 from airstrata.models import faults
 from airstrata.operators import grouping
 from airstrata.plans import load, medallion
+from airstrata.plans.imports import import_readings
 from airstrata.queries import bronze
 from airstrata.reports import network, reshaping, stations
 from airstrata.sources.paths import SharedPath
@@ -292,3 +293,16 @@ def test_large_splits_are_streamed_to_their_tasks(spark):
 
 def test_small_splits_allow_more_tasks_than_are_streamed(spark, two_rows_per_task):
     assert grouping.tasks_for(spark.range(0, 1000, 1, 250)) == 250
+
+
+def test_an_import_goes_through_its_readings_twice(spark, warehouse, written, two_rows_per_task):
+    readings = forty_hours(spark, "pollutant_readings", pollutant_avg="5")
+    import_readings(warehouse, readings.where(F.day(TIME) == NOON.day))
+    passed = spark.sparkContext.accumulator(0)
+    counted = readings.rdd.map(lambda row: passed.add(1) or row).toDF(readings.schema)
+    written.clear()
+    import_readings(warehouse, counted)
+    assert passed.value == 2 * 40
+    # Only the 28 hours that are new are transposed, and the tasks are sized for those.
+    assert 14 in shuffle_sizes(written[0][1])
+    assert values(warehouse.station_hours.read(), "pm10_avg") == [(5,)] * 40
