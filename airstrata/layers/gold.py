gold_city_hour_refresh: sum facts per city before shuffling them

Symptom: Building the city hours shuffled nearly every fact two or three times before the result was written.
Evidence: At ten times sf0.1, the first build shuffled 96 MB by date, 97 MB by point and hour, and 122 MB by city name and hour. Summing per point removed only 2% of the rows.
Fix: A fact looks up its hour and a number for its city where it is read, so only narrow sums per city and hour are shuffled. Lookups are broadcast only when measured under the library's size limit, and points with many cities are still summed before they fan out.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2107 -> 2064 s, shuffle 8.77 -> 5.16 GB, spill 0.00 -> 0.00 GB, read 2.72 -> 2.72 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 571 -> 369 MB; at 6 GB of input CPU 7615 -> 6220 s, shuffle 54.02 -> 30.74 GB, spill 13.38 -> 13.39 GB, read 15.68 -> 15.71 GB, longest task 34 -> 34 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 2113 -> 1877 s, shuffle 8.77 -> 5.15 GB, spill 0.00 -> 0.00 GB, read 2.72 -> 2.71 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 571 -> 369 MB.

@@ -10,8 +10,12 @@ from pyspark.sql import functions as F
 
 from airstrata.columns import AVERAGES, CITY, POINT, STATION, TIME
 from airstrata.functions import clock, geo, keys, scoring
+from airstrata.operators.joins import broadcast_if_small, join_nulls_equal
 from airstrata.sources.periods import Grain
 
+# A single fact is copied to at most so many cities. A point that has more is crowded.
+_MOST_COPIES = 8
+
 
 def wide_table(hours: DataFrame) -> DataFrame:
     """Add calendar fields (hours 0 to 23) and the score to every station hour."""
@@ -79,22 +83,20 @@ def city_changes(before: DataFrame, after: DataFrame) -> DataFrame:
 def city_hours(facts: DataFrame, dates: DataFrame, locations: DataFrame) -> DataFrame:
     """Mean pollutant levels and their score per city and clock hour.
 
-    A fact counts once in every city at its coordinates. Facts are summed per point and
-    hour first, so a crowded point fans out to its cities as one row per hour. Neither
-    dimension is forced into a broadcast; Spark decides by their measured sizes.
+    A fact counts once in every city at its coordinates. It looks up its hour and its cities
+    where it is read, so that only sums per city and hour are shuffled, and without the names.
+    Neither dimension is forced into a broadcast; that depends on their measured sizes.
     """
-    sums = _summed_averages()
     hours = dates.select("date_id", clock.hour_number("measurement_time").alias("hour"))
+    cities, points = _numbered_cities(locations)
     at_points = (
         facts.where(geo.has_point())
-        .join(hours, "date_id")
-        .groupBy("hour", "location_id")
-        .agg(F.count("*").alias("fact_rows"), *sums)
+        .join(broadcast_if_small(hours), "date_id")
+        .select("hour", "location_id", F.lit(1).alias("fact_rows"), *AVERAGES)
     )
     in_cities = (
-        at_points.join(location_cities(locations), "location_id")
-        .groupBy("hour", *CITY)
-        .agg(F.sum("fact_rows").alias("fact_rows"), *sums)
+        _hourly_sums(_without_crowds(at_points, points).join(points, "location_id"), "city_id")
+        .join(cities, "city_id")
         .withColumn("measurement_time", clock.hour_start("hour"))
     )
     means = in_cities.select(
@@ -127,6 +129,31 @@ def city_days(hours: DataFrame) -> DataFrame:
     return means.select("*", *scoring.score_columns())
 
 
+def _numbered_cities(locations: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The cities under a ``city_id`` of this call's own, and those of each ``location_id``."""
+    named = location_cities(locations)
+    numbered = named.select(*CITY).distinct().withColumn("city_id", F.monotonically_increasing_id())
+    # Measuring stores the rows, so every reader sees the same numbers.
+    cities = broadcast_if_small(numbered)
+    points = join_nulls_equal(named, cities, CITY).select("location_id", "city_id")
+    return cities, broadcast_if_small(points)
+
+
+def _without_crowds(facts: DataFrame, points: DataFrame) -> DataFrame:
+    """Sum the facts of each crowded point, so that it fans out as one row per hour."""
+    crowded = points.groupBy("location_id").count().where(F.col("count") > _MOST_COPIES)
+    if crowded.isEmpty():
+        return facts
+    crowded = broadcast_if_small(crowded.select("location_id"))
+    summed = _hourly_sums(facts.join(crowded, "location_id", "left_semi"), "location_id")
+    return facts.join(crowded, "location_id", "left_anti").unionByName(summed)
+
+
+def _hourly_sums(facts: DataFrame, key: str) -> DataFrame:
+    counted = F.sum("fact_rows").alias("fact_rows")
+    return facts.groupBy("hour", key).agg(counted, *_summed_averages())
+
+
 def _summed_averages() -> list[Column]:
     return [F.sum(name).alias(name) for name in AVERAGES]
 

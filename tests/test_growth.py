@@ -3,6 +3,7 @@
 import math
 import re
 from datetime import timedelta
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
@@ -13,9 +14,9 @@ from pyspark.sql.streaming import DataStreamReader
 from airstrata.audits import stage as stage_audits
 from airstrata.columns import TIME
 from airstrata.functions import documents
-from airstrata.layers import history, silver
+from airstrata.layers import gold, history, silver
 from airstrata.models import faults
-from airstrata.operators import grouping
+from airstrata.operators import grouping, joins
 from airstrata.plans import load, medallion
 from airstrata.plans.imports import import_readings
 from airstrata.queries import bronze
@@ -306,3 +307,33 @@ def test_an_import_goes_through_its_readings_twice(spark, warehouse, written, tw
     # Only the 28 hours that are new are transposed, and the tasks are sized for those.
     assert 14 in shuffle_sizes(written[0][1])
     assert values(warehouse.station_hours.read(), "pm10_avg") == [(5,)] * 40
+
+
+def city_hours_of(spark, rows: list[dict]) -> DataFrame:
+    hours = table(spark, "station_hours", rows)
+    dimensions = gold.date_dimension(hours), gold.location_dimension(hours)
+    return gold.city_hours(gold.fact_table(hours), *dimensions)
+
+
+def test_facts_are_summed_per_city_before_their_only_shuffle(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    cities = city_hours_of(spark, [{"latitude": Decimal(n), "co_avg": n} for n in range(4)])
+    shuffled_by = re.findall(r"Exchange hashpartitioning\((\w+)#\S+, (\w+)", plan(cities))
+    assert shuffled_by == [("hour", "city_id")]
+    assert values(cities, "city", "fact_rows", "co_avg") == [("Avon", 4, 2)]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, joins.BROADCAST_BYTES])
+def test_crowded_shared_and_unnamed_points_count_in_every_city(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    towns = ["Avon", *(f"Town {n}" for n in range(9))]
+    crowd = [{"city": town, "latitude": Decimal(0), "co_avg": 36} for town in towns]
+    shared = [{}, {}, {"country": None, "state": None, "city": None}]
+    cities = city_hours_of(spark, [*crowd, *shared, {"city": "Nowhere", "latitude": None}])
+    assert re.search(r"Exchange hashpartitioning\(hour#\S+, location_id", plan(cities))
+    expected = [(None, 3, 10), ("Avon", 13, 30), *((town, 10, 36) for town in towns[1:])]
+    assert values(cities, "city", "fact_rows", "co_avg") == expected
+
+
+def test_no_facts_give_no_city_hours(spark):
+    assert values(city_hours_of(spark, [])) == []
