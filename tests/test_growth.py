@@ -18,7 +18,8 @@ from airstrata.layers import gold, history, silver
 from airstrata.models import faults
 from airstrata.operators import grouping, joins
 from airstrata.plans import load, medallion
-from airstrata.plans.imports import import_readings
+from airstrata.plans.imports import import_readings, import_station_hours
+from airstrata.plans.refresh import refresh
 from airstrata.queries import bronze
 from airstrata.reports import network, reshaping, stations
 from airstrata.sources.paths import SharedPath
@@ -337,3 +338,47 @@ def test_crowded_shared_and_unnamed_points_count_in_every_city(spark, monkeypatc
 
 def test_no_facts_give_no_city_hours(spark):
     assert values(city_hours_of(spark, [])) == []
+
+
+def history_of(spark, warehouse, hours: list[dict], restated: list[dict]) -> DataFrame:
+    return history.aqi_history(
+        table(spark, "station_hours", hours),
+        warehouse.hour_versions.read(),
+        table(spark, "restated_hours", restated),
+    )
+
+
+def test_the_history_is_written_by_the_tasks_that_build_it(spark, warehouse, written):
+    import_station_hours(warehouse, forty_hours(spark, "station_hours"))
+    refresh(warehouse, ["aqi_history"])
+    (steps,) = [steps for path, steps, _ in written if path == warehouse.aqi_history.path]
+    assert len(re.findall(r"\bExchange ", steps)) == len(re.findall(r"\bSort ", steps)) == 1
+    assert len(stored_files(warehouse.aqi_history.path)) == 3
+    assert values(warehouse.aqi_history.read(), "aqi") == [(10,)] * 40
+
+
+def test_the_history_spreads_a_large_time_over_tasks(
+    spark, warehouse, monkeypatch, two_rows_per_task
+):
+    monkeypatch.setattr(history, "ROWS_PER_TASK", 2, raising=False)
+    large = [{"station": str(n), "co_avg": level} for n in range(20) for level in (50, 50, 20)]
+    figures = history_of(spark, warehouse, [*large, {TIME: NOON + HOUR}], [])
+    found = values(figures, "aqi", "spark_partition_id()")
+    assert [aqi for aqi, _ in found] == [10] + [50] * 20
+    assert len({task for _, task in found}) > 8
+
+
+def test_runs_of_the_history_survive_gaps_repeats_and_missing_names(spark, warehouse):
+    levels = {1: [10, 10], 2: [10], 3: [], 4: [10], 5: [10, 90], 6: [90], 7: [10]}
+    restated = [{"restated_at": NOON + n * DAY} for n in levels]
+    for n, found in levels.items():
+        restated += [{"restated_at": NOON + n * DAY, "station": None, "co_avg": x} for x in found]
+    figures = history_of(spark, warehouse, [{"station": None}], restated)
+    assert values(figures, "station", "valid_from", "valid_to", "aqi") == [
+        (None, None, NOON + 3 * DAY, 10),
+        (None, NOON + 4 * DAY, NOON + 5 * DAY, 10),
+        (None, NOON + 5 * DAY, NOON + 7 * DAY, 90),
+        (None, NOON + 7 * DAY, None, 10),
+        ("Mill", NOON + DAY, None, 10),
+    ]
+    assert values(history_of(spark, warehouse, [], [])) == []
